@@ -1,4 +1,4 @@
-"""Setting aside the end of each device's history, to judge a model on what it has not seen."""
+"""Setting aside the end of each device's history, to test a model on what it has not seen."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ HELD_OUT_ONE_IN = 5
 
 
 def with_held_out(rows: DataFrame) -> DataFrame:
-    """Add ``held_out``: whether a row's ``position`` is in its device's last fifth, rounded down."""
+    """Add ``held_out``: whether a row's ``position`` is in its device's last whole fifth."""
     lengths = rows.groupBy("device_id").agg(F.count("*").alias("_length"))
     training_rows = F.col("_length") - F.floor(F.col("_length") / HELD_OUT_ONE_IN)
     return (

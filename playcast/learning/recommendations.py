@@ -30,9 +30,7 @@ def recommend_artists(plays: DataFrame, n: int = 10, seed: int = 0) -> DataFrame
     """For each device of ``plays``, the ``n`` best scored artists that only others have played."""
     known = checkpoint(plays.select(*_PAIR).dropna().distinct())
     devices = checkpoint(_with_taste(known, seed))
-    listeners = checkpoint(
-        known.join(devices, "device_id").groupBy("taste", "artist_name").count()
-    )
+    listeners = checkpoint(known.join(devices, "device_id").groupBy("taste", "artist_name").count())
     # Artists that nobody of a taste plays are found in the overall ranking, filed as taste 0.
     overall = listeners.groupBy("artist_name").agg((1 - 1 / (1 + F.sum("count"))).alias("score"))
     per_taste = listeners.join(overall, "artist_name").select(
@@ -41,7 +39,7 @@ def recommend_artists(plays: DataFrame, n: int = 10, seed: int = 0) -> DataFrame
     scores = per_taste.unionByName(overall.withColumn("taste", F.lit(0)))
     rankings = numbered(scores, ["taste"], [-F.col("score"), "artist_name"])
 
-    places = devices.select("device_id", "artists", F.explode(F.array("taste", F.lit(0))).alias("taste")).withColumn(
+    places = devices.withColumn("taste", F.explode(F.array("taste", F.lit(0)))).withColumn(
         "position", F.explode(F.sequence(F.lit(1), F.col("artists") + n))
     )
     candidates = (

@@ -94,7 +94,7 @@ def predict_skips(runs: DataFrame) -> DataFrame:
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         probability = F.lit((skips + 1) / (skips + plays + 2))
-    bounded = F.least(F.greatest(probability, F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
+    never_certain = LEAST_PROBABILITY + probability * (1 - 2 * LEAST_PROBABILITY)
     return cases.where("held_out").select(
-        "device_id", "start_seq", "skipped", bounded.alias("skip_probability")
+        "device_id", "start_seq", "skipped", never_certain.alias("skip_probability")
     )

@@ -8,6 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcast.operators.ordered import Latest, ordered_groups
+from playcast.session import checkpoint
+
+# Keys are broadcast as 8-byte hashes, so this bounds a broadcast whatever the keys are.
+MAX_BROADCAST_KEYS = 10_000_000
+
+
+def narrowed_to(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``history`` whose ``key`` is among the ``wanted`` ones.
+
+    This spares a later shuffle most of a long history. Only hashes are shuffled to find the keys
+    that both sides have. If those are few enough to broadcast, the history is filtered as it is
+    read; otherwise it is returned whole.
+    """
+    digest = F.xxhash64(key)
+    held, sought = (side.select(digest.alias("_digest")) for side in (history, wanted))
+    common = checkpoint(held.intersect(sought))
+    count = common.count()
+    if count > MAX_BROADCAST_KEYS:
+        return history
+    if count == 0:
+        return history.limit(0)
+    return history.join(F.broadcast(common), digest == F.col("_digest"), "left_semi")
 
 
 def join_summary(
@@ -37,7 +59,8 @@ def asof_join(
 
     Each order names a time column and a number that orders equal times; of facts with equal
     times the highest number wins. Both sides are merged into one timeline in which the facts are
-    carried forward, so no row ever meets more than one fact. Both inputs are read more than once.
+    carried forward, so no row ever meets more than one fact. Both inputs are read more than once,
+    and exact copies among ``rows`` may or may not stay.
     """
 
     def on_timeline(side: DataFrame, order: tuple[str, str], turn: int, column: str) -> DataFrame:
@@ -53,6 +76,6 @@ def asof_join(
     timeline = on_timeline(facts, facts_order, 0, "_fact").unionByName(
         on_timeline(rows, rows_order, 1, "_row"), allowMissingColumns=True
     )
-    groups = ordered_groups(timeline, keys, ["_time", "_turn", "_number"])
+    groups = ordered_groups(timeline, keys, ["_time", "_turn", "_number"], copies_matter=False)
     filled = groups.running(**{name: Latest(F.col("_fact"))}).rows
     return filled.where(F.col("_turn") == 1).select(*keys, "_row.*", name)

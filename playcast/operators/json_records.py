@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playcast.functions.evaluation import computed_once
+
 FieldReaders = Mapping[str, Callable[[Column], Column]]
 
 
@@ -60,9 +62,7 @@ def explode_records(files: DataFrame, readers: FieldReaders, required: Sequence[
             *file_columns,
             F.when(~refused, F.col("position").cast("long")).alias("position"),
             *readers,
-            # A filter cannot be pushed below the generator of its column. Pushed down, a filter
-            # on the reason would convert every required field again.
-            F.explode(F.array(reason)).alias("reason"),
+            computed_once(reason).alias("reason"),
         )
     )
 

@@ -58,42 +58,37 @@ def _cued_track() -> Column:
     return F.when(F.col("cue").isNotNull(), F.struct(track.alias("track_id")))
 
 
-def _starts_run() -> Column:
-    return F.col("cue").eqNullSafe("song") & ~F.col("track_id").eqNullSafe(F.col("before.track_id"))
-
-
-def heard_in_gap() -> Column:
-    """The microseconds heard between a row of ``player_timeline`` and the device's next row."""
-    return F.coalesce(F.when(F.col("playing"), F.col("next_us") - F.col("at_us")), F.lit(0))
-
-
 def player_timeline(signals: DataFrame, threshold: float = PLAY_THRESHOLD) -> OrderedGroups:
     """Each device's signals in order, with the state that each leaves behind.
 
-    ``run`` holds the ``start_seq`` and ``required_us`` of the open run, ``playing`` says whether
-    time counts until ``next_us``, and ``heard_us`` is all the device has heard by then.
+    ``starts`` marks a run's first row, and ``run`` holds the ``start_seq`` and ``required_us`` of
+    the open run. If the row leaves it ``playing``, the time until ``next_us`` is heard: that is
+    ``gap_us``, and ``heard_us`` is all that the device has heard by then.
     """
+    starts = F.col("cue").eqNullSafe("song") & ~F.equal_null("track_id", "before.track_id")
     run = F.struct("start_seq", _required_us(threshold).alias("required_us"))
     no_run = F.struct(F.lit(None).alias("start_seq"), F.lit(None).alias("required_us"))
+    gap_us = F.zeroifnull(F.when(F.col("playing"), F.col("next_us") - F.col("at_us")))
     return (
         ordered_groups(signals, ["device_id"], ["at_us", "seq"], copies_matter=False)
         .running(before=Previous(_cued_track()), next_us=Next(F.col("at_us")))
+        .with_columns(starts=starts)
         .running(
-            run=Latest(F.when(_starts_run(), run).when(F.col("cue") == "end", no_run)),
-            playing=Latest(F.coalesce("sets_playing", F.when(_starts_run(), False))),
+            run=Latest(F.when(F.col("starts"), run).when(F.col("cue") == "end", no_run)),
+            playing=Latest(F.coalesce("sets_playing", F.when(F.col("starts"), False))),
         )
-        .running(heard_us=Total(heard_in_gap()))
+        .with_columns(gap_us=gap_us)
+        .running(heard_us=Total(F.col("gap_us")))
     )
 
 
 def runs_of_signals(signals: DataFrame, threshold: float = PLAY_THRESHOLD) -> DataFrame:
     """``track_runs`` from signals, with the columns that ``resume_signals`` needs besides."""
-    heard_before_run = F.col("heard_us") - heard_in_gap() - F.col("banked_us")
+    heard_before_run = F.col("heard_us") - F.col("gap_us") - F.col("banked_us")
     steps = (
         player_timeline(signals, threshold)
-        .running(origin_us=Latest(F.when(_starts_run(), heard_before_run)))
+        .running(origin_us=Latest(F.when(F.col("starts"), heard_before_run)))
         .rows.where(F.col("run.start_seq").isNotNull())
-        .withColumns({"starts": _starts_run(), "gap_us": heard_in_gap()})
     )
     listened = F.col("heard_us") - F.col("origin_us")
     required = F.col("run.required_us")

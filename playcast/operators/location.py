@@ -56,10 +56,11 @@ def with_fix(rows: DataFrame, fixes: DataFrame, time: str, number: str) -> DataF
 
 def locate_observations(observations: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each distinct observation with the location that its device knew at that moment."""
-    moments = observations.select("device_id", "seq", "observed_at").distinct()
-    located = with_fix(moments, accepted_fixes(deliveries).distinct(), "observed_at", "seq")
+    moments = observations.select("device_id", "seq", "observed_at")
+    located = with_fix(moments, accepted_fixes(deliveries), "observed_at", "seq")
     fix = [F.col("fix")[name].alias(name) for name in ("fixed_at", *schemas.GPS_FIX.names)]
-    return located.select(*moments.columns, *fix)
+    # Copies go last, when they lie together already and need no shuffle of their own.
+    return located.select(*moments.columns, *fix).distinct()
 
 
 def play_events(plays: DataFrame) -> DataFrame:
@@ -90,5 +91,4 @@ def capture_plays(
 ) -> DataFrame:
     """Play events, timed when the track was first seen and located where it came to count."""
     plays = checkpoint(qualified_plays(observations, threshold))
-    fixes = accepted_fixes(deliveries).distinct()
-    return play_events(with_fix(plays, fixes, "committed_at", "start_seq"))
+    return play_events(with_fix(plays, accepted_fixes(deliveries), "committed_at", "start_seq"))

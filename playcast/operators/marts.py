@@ -50,9 +50,9 @@ def busiest_time_of_day(total: Callable[[str], Column] = F.sum) -> Column:
     return F.least(*[by_frequency(F.lit(name), total(name)) for name in TIMES_OF_DAY])["value"]
 
 
-def plays_by_artist(enriched: DataFrame) -> DataFrame:
-    """For each artist: how much was played, in what weather and at what time of day."""
-    subtotals = (
+def artist_subtotals(enriched: DataFrame) -> DataFrame:
+    """Sums per artist and track and, where ``per_weather``, per artist and weather category."""
+    return (
         enriched.withColumn("exact_temperature", exact_temperature())
         .groupingSets(
             [["artist_name", "track_id"], ["artist_name", "weather_category"]],
@@ -63,12 +63,17 @@ def plays_by_artist(enriched: DataFrame) -> DataFrame:
         .agg(
             (F.grouping("track_id") == 1).alias("per_weather"),
             *_subtotals(),
+            F.count("duration_ms").alias("durations"),
             *plays_per_time_of_day(),
             F.min("played_at").alias("first_played"),
             F.max("played_at").alias("last_played"),
         )
     )
 
+
+def roll_up_artists(subtotals: DataFrame) -> DataFrame:
+    """The artist mart from ``artist_subtotals``."""
+
     # Every play is in one subtotal per track and in one per weather; only the latter add up.
     def per_weather(name: str) -> Column:
         return F.when(F.col("per_weather"), F.col(name))
@@ -79,7 +84,7 @@ def plays_by_artist(enriched: DataFrame) -> DataFrame:
     return subtotals.groupBy("artist_name").agg(
         total("plays").alias("total_plays"),
         F.count("track_id").alias("unique_tracks"),
-        to_minutes(total("duration")).alias("total_minutes"),
+        to_minutes(F.when(total("durations") > 0, total("duration"))).alias("total_minutes"),
         mean_temperature(total("temperature"), total("readings")).alias("avg_temp_f"),
         most_frequent(F.col("weather_category"), per_weather("plays")).alias("most_common_weather"),
         busiest_time_of_day(total).alias("most_common_time_of_day"),
@@ -88,6 +93,11 @@ def plays_by_artist(enriched: DataFrame) -> DataFrame:
     )
 
 
+def plays_by_artist(enriched: DataFrame) -> DataFrame:
+    """For each artist: how much was played, in what weather and at what time of day."""
+    return roll_up_artists(artist_subtotals(enriched))
+
+
 def plays_by_weather(enriched: DataFrame) -> DataFrame:
     """Plays, minutes and artists for each known kind of weather and ten-degree band."""
     return (

@@ -13,24 +13,25 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from playcast.functions.evaluation import computed_once
 from playcast.session import checkpoint
 
 # Session setting that fixes the rows per block instead of deriving them from the input's size.
 BLOCK_ROWS = "spark.playcast.blockRows"
 
-# Bounds the cut points held in the plan and the block summaries that are broadcast.
+# Bounds the cut points and the block summaries, both of which are sent to every executor.
 MAX_CUTS = 20_000
 
 _MIN_BLOCK_ROWS = 5_000
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
@@ -127,6 +128,10 @@ class OrderedGroups:
         """The rows, with the running values added so far."""
         return self.frame.drop(_BLOCK)
 
+    def with_columns(self, **columns: Column) -> OrderedGroups:
+        """Add columns that each row can compute by itself."""
+        return replace(self, frame=self.frame.withColumns(columns))
+
     def running(self, **values: Running) -> OrderedGroups:
         """Add one column per running value. Later steps can use the columns of earlier ones."""
         if not self.is_split:
@@ -160,16 +165,19 @@ def ordered_groups(
     """Group ``rows`` by ``keys`` and sort each group by ``order``, ascending with nulls first.
 
     ``rows`` is read at once to measure it, and again later, so checkpoint it if it is costly.
-    No cut can separate rows that are equal in ``order``. If such rows are exact copies that
-    change nothing, pass ``copies_matter=False`` to let them be merged when groups are oversized.
+    No cut can separate rows that are equal in ``order``. If such rows are exact copies that change
+    nothing, ``copies_matter=False`` lets them be merged when there are enough to fill a block.
     """
     sizes = rows.groupBy(*keys).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     block_rows = _block_rows(rows.sparkSession, total or 0)
-    if total and largest > 2 * block_rows:
-        block = _block_number(rows, keys, order, block_rows)
-        rows = (rows if copies_matter else rows.distinct()).withColumn(_BLOCK, block)
-    return OrderedGroups(rows, keys, order)
+    if not total or largest <= 2 * block_rows:
+        return OrderedGroups(rows, keys, order)
+    cuts = checkpoint(_cuts(rows, keys, order, block_rows))
+    count, different = cuts.select(F.size("cuts"), "different").first()
+    if different < count and not copies_matter:
+        rows = rows.distinct()
+    return OrderedGroups(_with_block(rows, keys, order, cuts, count), keys, order)
 
 
 def _block_rows(spark: SparkSession, total: int) -> int:
@@ -178,34 +186,38 @@ def _block_rows(spark: SparkSession, total: int) -> int:
     return max(wanted, math.ceil(total / MAX_CUTS))
 
 
-def _block_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
-) -> Column:
-    """A number that rises along each oversized group, is unique to it, and is null elsewhere."""
-    group = F.struct(F.lit(0).alias("_all"), *keys)
-    place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-
+def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """One row whose sorted list ``cuts`` has about every ``block_rows``-th row of large groups."""
     step = min(_SAMPLES_PER_BLOCK, block_rows)
-    sampled = Window.partitionBy(*keys)
-    chosen = (
+    group, place = Window.partitionBy(*keys), F.struct(*keys, *order)
+    return (
         rows.select(*keys, *order)
         .sample(step / block_rows, seed=0)
-        .withColumn("_nth", F.row_number().over(sampled.orderBy(*order)))
-        .withColumn("_sampled", F.count("*").over(sampled))
+        .withColumn("_nth", F.row_number().over(group.orderBy(*order)))
+        .withColumn("_sampled", F.count("*").over(group))
         .where((F.col("_nth") % step == 0) & (F.col("_sampled") > 1.5 * step))
+        .agg(
+            F.sort_array(F.collect_list(place)).alias("cuts"),
+            F.size(F.collect_set(place)).alias("different"),
+        )
     )
-    points = [row[0] for row in chosen.select(F.to_json(place, _EXACT_TIMES)).collect()]
-    cuts_type = ArrayType(rows.select(place).schema[0].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), cuts_type, _EXACT_TIMES))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < place, passed + stride).otherwise(passed)
 
-    def number(passed: Column) -> Column:
-        after_own_cut = F.get(cuts, passed - 1)["group"] == group
-        before_own_cut = F.get(cuts, passed)["group"] == group
-        return F.when(after_own_cut, 2 * passed).when(before_own_cut, 2 * passed + 1)
+def _with_block(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, count: int
+) -> DataFrame:
+    """Add a number that rises along each group with cuts, is unique to it, and is null elsewhere."""
+    points, place, passed = cuts.select("cuts").scalar(), F.struct(*keys, *order), F.col("_passed")
+
+    # A binary search for the number of cuts before the row, unrolled so that it is compiled.
+    searched = rows.withColumn("_passed", F.lit(0))
+    for stride in (2**power for power in reversed(range(count.bit_length()))):
+        is_beyond = F.get(points, passed + (stride - 1)) < place
+        searched = searched.withColumn("_passed", passed + F.when(is_beyond, stride).otherwise(0))
+
+    def is_own(cut: Column) -> Column:
+        return reduce(and_, [cut[key].eqNullSafe(F.col(key)) for key in keys], cut.isNotNull())
 
-    # A binary search for the number of cuts that sort before the row.
-    strides = [2**power for power in range(len(points).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(strides), F.lit(0), advance, number)
+    behind, ahead = F.get(points, passed - 1), F.get(points, passed)
+    block = F.when(is_own(behind), 2 * passed).when(is_own(ahead), 2 * passed + 1)
+    return searched.select(*rows.columns, computed_once(block).alias(_BLOCK))

@@ -41,8 +41,6 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
     ``order`` is ascending with nulls first; negate a number to rank the largest first.
     """
-    fields = [F.col(by) if isinstance(by, str) else by for by in order]
-    sort_key = F.struct(*[field.alias(f"by_{index}") for index, field in enumerate(fields)])
-    sortable = checkpoint(rows).withColumn("_sort_key", sort_key)
-    groups = ordered_groups(sortable, keys, ["_sort_key"])
-    return groups.running(position=Total(F.lit(1))).rows.drop("_sort_key")
+    sort_keys = {f"_by_{n}": F.col(by) if isinstance(by, str) else by for n, by in enumerate(order)}
+    groups = ordered_groups(checkpoint(rows).withColumns(sort_keys), keys, list(sort_keys))
+    return groups.running(position=Total(F.lit(1))).rows.drop(*sort_keys)

@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.operators.joins import asof_join
-from playcast.operators.listening import (
-    PLAY_THRESHOLD,
-    heard_in_gap,
-    player_signals,
-    player_timeline,
-)
+from playcast.operators.listening import PLAY_THRESHOLD, player_signals, player_timeline
 from playcast.operators.ordered import Latest, Previous, Total
 from playcast.session import checkpoint
 
@@ -59,7 +54,8 @@ def _playing_gaps(observations: DataFrame, threshold: float) -> DataFrame:
             state_before=Previous(state),
             last_played_run=Previous(F.when(F.col("playing"), run)),
         )
-        .running(stretch=Total(opens_stretch.cast("long")))
+        .with_columns(opens_stretch=opens_stretch)
+        .running(stretch=Total(F.col("opens_stretch").cast("long")))
         .rows.where("playing")
         .select(
             "device_id",
@@ -68,9 +64,9 @@ def _playing_gaps(observations: DataFrame, threshold: float) -> DataFrame:
             "stretch",
             "at_us",
             "on_song",
-            opens_stretch.alias("opens_stretch"),
+            "opens_stretch",
             (~run.eqNullSafe(F.col("last_played_run"))).alias("opens_run"),
-            (F.col("heard_us") - heard_in_gap()).alias("heard_from_us"),
+            (F.col("heard_us") - F.col("gap_us")).alias("heard_from_us"),
             F.col("heard_us").alias("heard_to_us"),
         )
     )

@@ -49,25 +49,20 @@ def stage_weather(weather: DataFrame) -> DataFrame:
     return weather.select(*schemas.WEATHER.names).withColumnRenamed("date", "weather_date")
 
 
-def merge_changes(held: DataFrame, batch: DataFrame) -> DataFrame:
-    """What merging ``batch`` into the ``held`` winners changes, marked by ``merge_action``.
+def merge_changes(holders: DataFrame, challengers: DataFrame) -> DataFrame:
+    """What a new batch's winners change among the winners so far, marked by ``merge_action``.
 
-    A record of the batch that wins its id is ``inserted`` if the id is new, else ``updated``; a
-    held record that does not win any more is ``beaten``. A mere copy changes nothing. Only the
-    held records of the batch's ids are ranked.
+    A challenger that wins its id is ``inserted`` if the id is new, else ``updated``; a holder
+    that does not win any more is ``beaten``. A mere copy of a holder changes nothing.
     """
-    others = [name for name in batch.columns if name not in PLAY_COLUMNS]
-    challengers = first_per_group(batch, ["id"], [*PRECEDENCE, *others])
-    holders = held.join(challengers, "id", "left_semi")
     ranking = Window.partitionBy("id").orderBy(*PRECEDENCE, "_new")
-    wins = F.row_number().over(ranking) == 1
-    unopposed = F.lead("_new").over(ranking).isNull()
-    action = F.when(
-        F.col("_new") & wins, F.when(unopposed, "inserted").otherwise("updated")
-    ).when(~F.col("_new") & ~wins, BEATEN)
+    wins = F.rank().over(ranking) == 1
+    unopposed = F.every("_new").over(Window.partitionBy("id"))
+    entry = F.when(unopposed, "inserted").otherwise("updated")
+    action = F.when(F.col("_new") & wins, entry).when(~F.col("_new") & ~wins, BEATEN)
     return (
         challengers.withColumn("_new", F.lit(True))
         .unionByName(holders.withColumn("_new", F.lit(False)))
-        .select(*batch.columns, action.alias("merge_action"))
+        .select(*challengers.columns, action.alias("merge_action"))
         .where(F.col("merge_action").isNotNull())
     )

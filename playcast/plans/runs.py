@@ -11,7 +11,6 @@ from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playcast.operators.quality import failed_checks, run_checks
 from playcast.operators.weather import lookup_keys
@@ -37,11 +36,16 @@ class Outcome(NamedTuple):
         return not self.failed_checks
 
 
+def yesterday() -> date:
+    """The last arrival day that is complete."""
+    return datetime.now(UTC).date() - timedelta(days=1)
+
+
 def daily_run(
     warehouse: Warehouse, files: DataFrame, provider: Provider, day: date | str | None = None
 ) -> Outcome:
     """Process the raw ``files`` that arrived on ``day`` (``YYYY-MM-DD``), by default yesterday."""
-    day = _as_date(day) or datetime.now(UTC).date() - timedelta(days=1)
+    day = _as_date(day) or yesterday()
     run = Run(warehouse, "daily", f"daily_{day}")
     return _run_files(run, files_of_days(files, day, day), provider)
 
@@ -106,12 +110,14 @@ def _run_requests(run: Run, requests: DataFrame, provider: Provider) -> Outcome:
     with run.task("ingest_requests"):
         ingest_requests(run.warehouse, requests, run.run_id)
         # A load replaces whole days, so it takes what earlier batches landed on them too.
-        plays = landed.read(F.col("dt").isin(*landed.partitions_of(requests)))
+        plays = landed.read_partitions(landed.partitions_of(requests))
     _fetch_and_load(run, plays, provider)
     return _publish_and_check(run)
 
 
 def _fetch_and_load(run: Run, plays: DataFrame, provider: Provider) -> None:
+    with run.task("create_tables"):
+        run.warehouse.create_tables()
     with run.task("fetch_weather"):
         hours = fetch_weather(run.warehouse, lookup_keys(plays), provider, run.run_id)
     with run.task("load_plays"):

@@ -59,7 +59,7 @@ def fetch_weather(
 
 def _stored_on_dates_of(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     table = warehouse.weather.create()
-    return table.read(F.col("date").isin(*table.partitions_of(rows)))
+    return table.read_partitions(table.partitions_of(rows))
 
 
 def missing_hours(warehouse: Warehouse, hours: DataFrame) -> DataFrame:

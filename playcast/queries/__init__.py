@@ -3,3 +3,34 @@
 A query that stores something does so in a new warehouse in the session's shared folder, and
 returns what it reads back from there. The input folder is only ever read.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playcast.queries import (
+    audits,
+    estimates,
+    ingest,
+    listening,
+    models,
+    reports,
+    runs,
+    streams,
+    weather,
+)
+
+_TOPICS = (listening, ingest, weather, models, runs, reports, audits, streams, estimates)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions that the modules of this package define."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playcast.operators.staging import earliest_plays
 from playcast.plans.models import Models, silver_models
 from playcast.plans.warehouse import Warehouse
-from playcast.session import in_parallel
+from playcast.session import in_parallel, spread
 from playcast.sources.inputs import read_input
 from playcast.sources.providers import RecordedProvider
 
@@ -33,6 +33,21 @@ def unique_plays(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return earliest_plays(read_input(spark, folder, "bronze_plays"), *columns)
 
 
+def posted_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The input's requests, ready to be parsed on all cores."""
+    return spread(read_input(spark, folder, "play_requests"), "request_id")
+
+
+def play_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The input's raw play files, ready to be parsed on all cores."""
+    return spread(read_input(spark, folder, "raw_play_files"), "path")
+
+
+def weather_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The input's raw weather files, ready to be parsed on all cores."""
+    return spread(read_input(spark, folder, "raw_weather_files"), "path")
+
+
 def recorded_provider(spark: SparkSession, folder: str) -> RecordedProvider:
     """The weather provider whose calls the input has on record."""
     return RecordedProvider(read_input(spark, folder, "weather_responses"))

@@ -16,7 +16,13 @@ from playcast.operators.staging import stage_plays
 from playcast.plans import ingest, loads
 from playcast.plans.loads import LoadMode
 from playcast.plans.warehouse import Warehouse
-from playcast.queries.common import WHOLE_INPUT, warehouse_with
+from playcast.queries.common import (
+    WHOLE_INPUT,
+    play_files,
+    posted_requests,
+    warehouse_with,
+    weather_files,
+)
 from playcast.session import checkpoint
 from playcast.sources import raw_zone
 from playcast.sources.inputs import read_input
@@ -24,14 +30,14 @@ from playcast.sources.inputs import read_input
 
 def validate_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each posted payload is a valid play, and the fields at fault if not."""
-    checked = payloads.validate_payloads(read_input(spark, folder, "play_requests"))
+    checked = payloads.validate_payloads(posted_requests(spark, folder))
     return checked.select("request_id", "valid", "bad_fields")
 
 
 def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Land the valid requests in the raw zone, quarantine the rest, and read the zone back."""
     warehouse = Warehouse.scratch(spark)
-    ingest.ingest_requests(warehouse, read_input(spark, folder, "play_requests"), WHOLE_INPUT)
+    ingest.ingest_requests(warehouse, posted_requests(spark, folder), WHOLE_INPUT)
     return warehouse.landed.read().withColumn("dt", utc_date("received_at"))
 
 
@@ -52,22 +58,22 @@ def scan_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
 
     For files that lie in a folder, see ``raw_zone.read_files``.
     """
-    records = checkpoint(raw_zone.parse_play_files(read_input(spark, folder, "raw_play_files")))
+    records = checkpoint(raw_zone.parse_play_files(play_files(spark, folder)))
     Warehouse.scratch(spark).set_aside_plays.partition(WHOLE_INPUT).replace(set_aside(records))
     return usable(records)
 
 
 def scan_day_partition(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """The raw plays of one arrival day, by default the first. No other day's files are parsed."""
-    files = read_input(spark, folder, "raw_play_files")
+    files = play_files(spark, folder)
     chosen = date.fromisoformat(day) if day else raw_zone.first_arrival_day(files)
     return raw_zone.raw_plays(raw_zone.files_of_days(files, chosen, chosen))
 
 
 def raw_zone_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw file and record, of plays or of weather, that a load sets aside, and why."""
-    plays = raw_zone.parse_play_files(read_input(spark, folder, "raw_play_files"))
-    weather = raw_zone.parse_weather_files(read_input(spark, folder, "raw_weather_files"))
+    plays = raw_zone.parse_play_files(play_files(spark, folder))
+    weather = raw_zone.parse_weather_files(weather_files(spark, folder))
     return (
         set_aside(plays)
         .select(F.lit("plays").alias("dataset"), "*")
@@ -77,8 +83,7 @@ def raw_zone_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, folder: str, mode: LoadMode) -> DataFrame:
     warehouse = warehouse_with(spark, folder, "bronze_plays")
-    files = read_input(spark, folder, "raw_play_files")
-    with loads.scanned_plays(warehouse, files, WHOLE_INPUT) as plays:
+    with loads.scanned_plays(warehouse, play_files(spark, folder), WHOLE_INPUT) as plays:
         loads.load_plays(warehouse, plays, mode)
     return warehouse.plays.read()
 
@@ -111,7 +116,7 @@ def load_plays_append(spark: SparkSession, folder: str) -> DataFrame:
 def compact_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the raw zone into large files, and describe them per arrival day and channel."""
     warehouse = Warehouse.scratch(spark)
-    loads.compact_raw_zone(warehouse, read_input(spark, folder, "raw_play_files"), WHOLE_INPUT)
+    loads.compact_raw_zone(warehouse, play_files(spark, folder), WHOLE_INPUT)
     return (
         warehouse.compacted.read()
         .groupBy(utc_date("received_at").alias("dt"), "source")

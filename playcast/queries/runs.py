@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.plans import runs
-from playcast.queries.common import WHOLE_INPUT, recorded_provider, warehouse_with
+from playcast.queries.common import (
+    WHOLE_INPUT,
+    play_files,
+    posted_requests,
+    recorded_provider,
+    warehouse_with,
+)
 from playcast.sources.inputs import read_input
 from playcast.sources.raw_zone import first_arrival_day
 
@@ -15,7 +21,7 @@ STORED_TABLES = ("bronze_plays", "bronze_weather", "weather_codes", "run_log")
 def daily_run(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """The artist mart after running one arrival day, by default the first with a raw play."""
     warehouse = warehouse_with(spark, folder, *STORED_TABLES)
-    files = read_input(spark, folder, "raw_play_files")
+    files = play_files(spark, folder)
     chosen = day or first_arrival_day(files)
     runs.daily_run(warehouse, files, recorded_provider(spark, folder), chosen)
     return warehouse.artist_mart.read()
@@ -26,7 +32,7 @@ def backfill_days(
 ) -> DataFrame:
     """The location mart of a warehouse that is rebuilt from the raw zone alone."""
     warehouse = warehouse_with(spark, folder, "weather_codes")
-    files = read_input(spark, folder, "raw_play_files")
+    files = play_files(spark, folder)
     runs.backfill(warehouse, files, recorded_provider(spark, folder), first, last)
     return warehouse.marts["mart_plays_by_location"].read()
 
@@ -34,7 +40,7 @@ def backfill_days(
 def requests_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The weather mart of a warehouse that is built from the posted requests alone."""
     warehouse = warehouse_with(spark, folder, "weather_codes")
-    requests = read_input(spark, folder, "play_requests")
+    requests = posted_requests(spark, folder)
     runs.run_requests(warehouse, requests, recorded_provider(spark, folder), WHOLE_INPUT)
     return warehouse.marts["mart_plays_by_weather"].read()
 

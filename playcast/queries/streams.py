@@ -16,7 +16,7 @@ from playcast.plans.warehouse import Warehouse
 from playcast.queries.listening import RUN_COLUMNS
 from playcast.sources.inputs import read_input, stream_input
 from playcast.streaming import devices, ingest, plays
-from playcast.streaming.artist_mart import artist_mart
+from playcast.streaming.artist_mart import LiveArtistMart
 from playcast.streaming.runner import replay
 
 
@@ -73,8 +73,8 @@ def stream_hourly_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_artist_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The artist mart as a stream of plays keeps it."""
-    records = stream_input(spark, folder, "bronze_plays")
-    return artist_mart(Warehouse.scratch(spark), records, **_static_weather(spark, folder)).result()
+    mart = LiveArtistMart(Warehouse.scratch(spark), **_static_weather(spark, folder))
+    return mart.start(stream_input(spark, folder, "bronze_plays")).result()
 
 
 def stream_last_location(spark: SparkSession, folder: str) -> DataFrame:

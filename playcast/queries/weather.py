@@ -8,7 +8,13 @@ from playcast.operators import weather
 from playcast.plans import weather as jobs
 from playcast.plans.loads import load_plays, scanned_plays, store_buckets
 from playcast.plans.warehouse import Warehouse
-from playcast.queries.common import WHOLE_INPUT, recorded_provider, warehouse_with
+from playcast.queries.common import (
+    WHOLE_INPUT,
+    play_files,
+    recorded_provider,
+    warehouse_with,
+    weather_files,
+)
 from playcast.sources.inputs import read_input
 from playcast.sources.providers import Provider
 from playcast.sources.raw_zone import raw_plays
@@ -17,15 +23,14 @@ from playcast.sources.raw_zone import raw_plays
 def geo_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cells and hours in which each arrival day's raw plays were heard."""
     warehouse = Warehouse.scratch(spark)
-    files = read_input(spark, folder, "raw_play_files")
-    with scanned_plays(warehouse, files, WHOLE_INPUT) as plays:
+    with scanned_plays(warehouse, play_files(spark, folder), WHOLE_INPUT) as plays:
         store_buckets(warehouse, plays)
     return warehouse.buckets.read()
 
 
 def weather_lookup_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The cells and days of the raw plays, and which of them still lack weather."""
-    plays = raw_plays(read_input(spark, folder, "raw_play_files"))
+    plays = raw_plays(play_files(spark, folder))
     return weather.lookup_plan(plays, read_input(spark, folder, "bronze_weather"))
 
 
@@ -38,7 +43,7 @@ def explode_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fetched(spark: SparkSession, folder: str, provider: Provider | None) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    keys = weather.lookup_keys(raw_plays(read_input(spark, folder, "raw_play_files")))
+    keys = weather.lookup_keys(raw_plays(play_files(spark, folder)))
     jobs.fetch_weather(warehouse, keys, provider or recorded_provider(spark, folder), WHOLE_INPUT)
     return warehouse
 
@@ -56,7 +61,7 @@ def failed_lookups(spark: SparkSession, folder: str, provider: Provider | None =
 def load_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather table after adding the hours that it lacked from the raw weather files."""
     warehouse = warehouse_with(spark, folder, "bronze_weather")
-    files = read_input(spark, folder, "raw_weather_files")
+    files = weather_files(spark, folder)
     jobs.load_weather(warehouse, jobs.scan_weather_files(warehouse, files, WHOLE_INPUT))
     return warehouse.weather.read()
 
@@ -71,8 +76,7 @@ def upsert_weather_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Raw plays that arrived after their play day, with the weather of that earlier day."""
     warehouse = warehouse_with(spark, folder, "bronze_weather", "weather_codes")
-    files = read_input(spark, folder, "raw_play_files")
-    with scanned_plays(warehouse, files, WHOLE_INPUT) as plays:
+    with scanned_plays(warehouse, play_files(spark, folder), WHOLE_INPUT) as plays:
         load_plays(warehouse, plays)
         provider = recorded_provider(spark, folder)
         return jobs.weather_for_late_plays(warehouse, plays, provider, WHOLE_INPUT)

@@ -10,9 +10,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,6 +25,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams checkpoint a little in every micro-batch; let Spark drop what is no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations repeat the same plans: keep their generated code, and do not
+    # record a Python call site for every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -80,13 +87,18 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) ->
         action.result()
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """A few constant rows as part of the plan, so that reading them needs no Python worker."""
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few constant rows as part of the plan. A Python list would need workers to read it."""
+    nullable = schema.toNullable()
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(nullable)), nullable)
 
-    def record(values: Sequence):
-        pairs = zip(values, schema.fields, strict=True)
-        return F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in pairs])
 
-    if not rows:
-        return literal_rows(spark, [[None] * len(schema)], schema).limit(0)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(record, rows))))
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt out over all cores by a unique ``key``, if they come from too few files.
+
+    Spark sizes scan tasks by compressed bytes, which leaves cores idle when each row is costly to
+    parse. An input with a file for every core is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows

@@ -7,18 +7,10 @@ stops the others.
 
 from __future__ import annotations
 
-import json
-import threading
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,19 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from playcast import schemas
 from playcast.operators.ranking import first_per_group, top_per_group
 from playcast.operators.weather import CELL_DAY, graded_responses, unusable_reason
+from playcast.sources import remote_calls
+
+# The calls travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(remote_calls)
 
 ATTEMPTS = 3
 TIMEOUT_S = 30.0
 RETRY_PAUSE_S = 5.0
 
-# The units that the weather table's column names promise.
-UNITS = {"temperature_unit": "fahrenheit", "wind_speed_unit": "mph", "precipitation_unit": "inch"}
-
 Provider = Callable[[DataFrame], DataFrame]
 
-# (latitude, longitude, day, timeout in seconds) to a reply like {"hourly": {"time": [...], ...}}.
-Fetch = Callable[[float, float, date, float], Mapping]
-
 _REPLY = (
     schemas.extend(schemas.CELL_DAY)
     .add("timed_out", "boolean")
@@ -72,72 +62,19 @@ class RemoteProvider:
     it before using it twice.
     """
 
-    fetch: Fetch
+    fetch: remote_calls.Fetch
     concurrency: int = 8
     attempts: int = ATTEMPTS
     timeout_s: float = TIMEOUT_S
     retry_pause_s: float = RETRY_PAUSE_S
 
     def __call__(self, keys: DataFrame) -> DataFrame:
-        callers = keys.select(*CELL_DAY).repartition(self.concurrency, *CELL_DAY)
-        replies = callers.mapInArrow(self._answer_all, _REPLY)
+        caller = remote_calls.Caller(
+            self.fetch, self.attempts, self.timeout_s, self.retry_pause_s, to_arrow_schema(_REPLY)
+        )
+        # Each task makes one call at a time, so the number of tasks bounds the concurrency.
+        shares = keys.select(*CELL_DAY).repartition(self.concurrency, *CELL_DAY)
         reason = F.coalesce("error", unusable_reason())
-        return replies.select(*CELL_DAY, "hourly", reason.alias("reason"))
-
-    def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(_REPLY)
-
-        def answer(key: dict) -> pa.RecordBatch:
-            try:
-                return pa.RecordBatch.from_pylist([key | self._look_up(key)], schema)
-            except Exception as error:
-                # A refusal, or a reply of the wrong shape, fails this lookup and no other.
-                return pa.RecordBatch.from_pylist([key | {"error": repr(error)}], schema)
-
-        for batch in batches:
-            yield from map(answer, batch.to_pylist())
-
-    def _look_up(self, key: dict) -> dict:
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.retry_pause_s)
-            try:
-                return {"timed_out": False, "hourly": self._fetch_in_time(key).get("hourly")}
-            except TimeoutError:
-                continue
-        return {"timed_out": True}
-
-    def _fetch_in_time(self, key: dict) -> Mapping:
-        """``fetch`` is told the timeout, and is left behind if it does not keep to it."""
-        reply = Future()
-
-        def call() -> None:
-            try:
-                reply.set_result(self.fetch(*(key[name] for name in CELL_DAY), self.timeout_s))
-            except Exception as error:
-                reply.set_exception(error)
-
-        threading.Thread(target=call, daemon=True).start()
-        return reply.result(self.timeout_s)
-
-
-@dataclass(frozen=True)
-class HttpFetch:
-    """A ``Fetch`` that asks the hourly-weather service at ``url`` for one cell and day."""
-
-    url: str
-
-    def __call__(self, latitude: float, longitude: float, day: date, timeout_s: float) -> Mapping:
-        variables = [name for name in schemas.HOURLY.names if name != "time"]
-        place = {"latitude": latitude, "longitude": longitude}
-        span = {"start_date": day.isoformat(), "end_date": day.isoformat()}
-        query = urllib.parse.urlencode({**place, **span, "hourly": ",".join(variables), **UNITS})
-        separator = "&" if "?" in self.url else "?"
-        try:
-            with urllib.request.urlopen(self.url + separator + query, timeout=timeout_s) as reply:
-                return json.load(reply)
-        except urllib.error.URLError as error:
-            # A timeout while connecting comes wrapped; it deserves another attempt all the same.
-            if isinstance(error.reason, TimeoutError):
-                raise error.reason from error
-            raise
+        return shares.mapInArrow(caller.replies, _REPLY).select(
+            *CELL_DAY, "hourly", reason.alias("reason")
+        )

@@ -58,18 +58,22 @@ class Table:
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
-        self._writer(self.no_rows()).mode("ignore").save(self.path)
+        self._writer(self._nothing_to_write()).mode("ignore").save(self.path)
         return self
 
     def no_rows(self) -> DataFrame:
-        """An empty DataFrame that fits the table."""
-        return literal_rows(self.spark, [], self._stored_schema())
+        """What reading the table would give if it were empty."""
+        return literal_rows(self.spark, [], self.schema)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may use the layout's columns to skip folders."""
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         rows = reader.schema(self._stored_schema()).load(self.path)
-        return (rows if where is None else rows.where(where)).select(*self.schema.names)
+        return (rows if where is None else rows.where(where)).selectExpr(*self.schema.names)
+
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The rows in some top-level folders, as named by ``partitions_of``."""
+        return self.read(F.col(self.layout[0].name).cast("string").isin(*values))
 
     def partition(self, value: object) -> Table:
         """One top-level folder as a table of its own."""
@@ -88,10 +92,9 @@ class Table:
         """Replace the folders for which there are ``rows``, once all new files are written."""
         self._overwrite(rows, "dynamic")
 
-    def empty_partitions(self, values: Iterable[object]) -> None:
-        """Replace top-level folders by nothing, which ``replace_partitions`` cannot express."""
-        for value in values:
-            self.partition(value).replace(self.no_rows())
+    def clear(self) -> None:
+        """Replace everything by nothing, which ``replace_partitions`` cannot do to a folder."""
+        self.replace(self._nothing_to_write())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], stale: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their (non-null) ``keys``.
@@ -100,7 +103,6 @@ class Table:
         from other folders, or without a successor, are named in ``stale``. Both inputs are read
         several times and must not depend on this table: checkpoint or cache them.
         """
-        (level,) = self.layout
         written = self.partitions_of(rows)
         vacated = set() if stale is None else self.partitions_of(stale) - written
         if not written and not vacated:
@@ -109,20 +111,20 @@ class Table:
         if stale is not None:
             outgoing = outgoing.unionByName(stale.select(*keys))
 
-        def kept(folders: set) -> DataFrame:
-            stored = self.read(F.col(level.name).isin(*folders))
-            return stored.join(outgoing, list(keys), "left_anti")
+        def kept(folders: set[str]) -> DataFrame:
+            return self.read_partitions(folders).join(outgoing, list(keys), "left_anti")
 
         emptied = vacated - self.partitions_of(kept(vacated)) if vacated else ()
         merged = kept(written | vacated).unionByName(rows.select(*self.schema.names))
         self.replace_partitions(merged)
-        self.empty_partitions(emptied)
+        for folder in emptied:
+            self.partition(folder).clear()
 
-    def partitions_of(self, rows: DataFrame) -> set:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The top-level folders that ``rows`` belong in."""
         level = self.layout[0]
-        value = level.name if level.value is None else level.value
-        return {row[0] for row in rows.select(value).distinct().collect()}
+        value = F.col(level.name) if level.value is None else level.value
+        return {row[0] for row in rows.select(value.cast("string")).distinct().collect()}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they would be stored; a null in a required column fails their job.
@@ -140,11 +142,14 @@ class Table:
         if misfits:
             raise SchemaMismatch(f"{self.path}: {'; '.join(misfits)}")
 
-        def required(name: str) -> Column:
-            return F.coalesce(name, F.raise_error(f"{name} must not be null")).alias(name)
+        def required(name: str) -> str:
+            return f"coalesce({name}, raise_error('{name} must not be null')) AS {name}"
 
         columns = [field.name if field.nullable else required(field.name) for field in wanted]
-        return rows.select(*columns, *[value.alias(name) for name, value in derived.items()])
+        return rows.selectExpr(*columns).withColumns(derived)
+
+    def _nothing_to_write(self) -> DataFrame:
+        return literal_rows(self.spark, [], self._stored_schema())
 
     def _stored_schema(self) -> StructType:
         stored = extend(self.schema)

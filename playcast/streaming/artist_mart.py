@@ -1,53 +1,125 @@
-"""Keeping an artist mart current while plays stream in, in any order."""
+"""Keeping an artist mart current while play records stream in, in any order.
+
+A replay with an earlier ``played_at`` takes the place of a record that is counted already, so the
+mart cannot only add. Each micro-batch appends to a ledger the records that won their id and those
+that were beaten, adds and subtracts them in stored subtotals, and rolls up the artists concerned.
+The history is searched for ids that come again, but it is never joined or summed again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playcast import schemas
 from playcast.operators.enrichment import enrich_plays
-from playcast.operators.marts import plays_by_artist
+from playcast.operators.joins import narrowed_to
+from playcast.operators.marts import artist_subtotals, roll_up_artists
 from playcast.operators.staging import (
     BEATEN,
     PLAY_COLUMNS,
     merge_changes,
+    stage_plays,
     stage_weather,
-    with_cell_and_hour,
 )
 from playcast.plans.incremental import upsert_artists
-from playcast.plans.warehouse import Warehouse
-from playcast.sources.table import Partition
-from playcast.streaming.runner import Stream, start
-
-_LEDGER = schemas.extend(schemas.STAGED_PLAYS).add("won_in", "long").add("merge_action", "string")
-
-
-def artist_mart(
-    warehouse: Warehouse,
-    plays: DataFrame,
-    weather: DataFrame,
-    codes: DataFrame,
-    every: str | None = None,
-) -> Stream:
-    """After each micro-batch the table equals the artist mart over the records so far."""
-    ledger = warehouse.table("state/artist_ledger", _LEDGER, [Partition("batch", "long")]).create()
-    gold = warehouse.artist_mart
-    mart = warehouse.table("live/artist_mart", gold.schema, gold.layout).create()
-    beaten = F.col("merge_action") == BEATEN
-
-    def apply(batch: DataFrame, number: int) -> None:
-        staged = with_cell_and_hour(batch.select(*PLAY_COLUMNS)).withColumn(
-            "won_in", F.lit(number).cast("long")
+from playcast.plans.warehouse import BATCH, Warehouse
+from playcast.session import checkpoint
+from playcast.streaming.runner import CarriedState, Stream, start
+
+# A record is kept with the weather it was counted with, so that exactly that is subtracted.
+_COUNTED = [*PLAY_COLUMNS, "temperature_f", "weather_category", "time_of_day"]
+_LEDGER = (
+    StructType([schemas.ENRICHED_PLAYS[name] for name in _COUNTED])
+    .add("sign", "long", False)
+    .add("number", "long", False)
+)
+
+_SUBTOTAL_KEY = ["artist_name", "track_id", "weather_category", "per_weather"]
+_SPAN = ["first_played", "last_played"]
+
+
+class LiveArtistMart:
+    """After each micro-batch, ``table`` is the artist mart of all records received so far."""
+
+    def __init__(self, warehouse: Warehouse, weather: DataFrame, codes: DataFrame):
+        self.warehouse = warehouse
+        self.weather = stage_weather(weather)
+        self.codes = codes
+        gold = warehouse.artist_mart
+        self.table = warehouse.table("live/artist_mart", gold.schema, gold.layout).create()
+        self._ledger = warehouse.table("state/artist_mart/ledger", _LEDGER, [BATCH])
+        subtotals = artist_subtotals(self._ledger.no_rows()).drop(*_SPAN).schema.toNullable()
+        self._subtotals = CarriedState(warehouse, "artist_mart/subtotals", subtotals)
+        self._sums = [field for field in subtotals if field.name not in _SUBTOTAL_KEY]
+
+    def start(self, plays: DataFrame, every: str | None = None) -> Stream:
+        """Start or resume on a stream of play records."""
+        return Stream(start(self.warehouse, "artist_mart", plays, self._apply, every), self.table)
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        entries = self._enter(batch, number)
+        self._subtotals.save(number, self._add_up(self._subtotals.before(number), entries))
+
+        artists = entries.select("artist_name")
+        subtotals = self._subtotals.after(number).join(artists, "artist_name", "left_semi")
+        unknown_span = {name: F.lit(None).cast("timestamp") for name in _SPAN}
+        totals = roll_up_artists(subtotals.withColumns(unknown_span)).drop(*_SPAN)
+        upsert_artists(self.table, artists, totals.join(self._spans(entries), "artist_name"))
+
+    def _enter(self, batch: DataFrame, number: int) -> DataFrame:
+        """Write and return the micro-batch's ledger entries: ``sign`` 1 if won, -1 if beaten."""
+        challengers = enrich_plays(stage_plays(batch), self.weather, self.codes)
+        earlier_wins = self._ledger.no_rows()
+        if number:
+            earlier = self._ledger.read(F.col(BATCH.name) != str(number))
+            earlier_wins = narrowed_to(earlier.where(F.col("sign") > 0), batch, "id")
+        newest = F.rank().over(Window.partitionBy("id").orderBy(F.desc("number")))
+        holders = earlier_wins.withColumn("place", newest).where(F.col("place") == 1)
+        changes = merge_changes(holders.select(*_COUNTED), challengers.select(*_COUNTED))
+        sign = F.when(F.col("merge_action") == BEATEN, -1).otherwise(1)
+        page = self._ledger.partition(number)
+        page.replace(
+            changes.withColumns({"sign": sign.cast("long"), "number": F.lit(number).cast("long")})
+        )
+        return page.read()
+
+    def _add_up(self, subtotals: DataFrame, entries: DataFrame) -> DataFrame:
+        won = artist_subtotals(entries.where(F.col("sign") > 0))
+        lost = artist_subtotals(entries.where(F.col("sign") < 0)).withColumns(
+            {field.name: -F.col(field.name) for field in self._sums}
         )
-        held = ledger.read((F.col("batch") < number) & ~beaten).drop("merge_action")
-        ledger.partition(number).replace(merge_changes(held, staged))
-        artists = ledger.partition(number).read().select("artist_name").distinct()
-        current = (
-            ledger.read(~beaten)
-            .join(artists, "artist_name", "left_semi")
-            .join(ledger.read(beaten), ["id", "won_in"], "left_anti")
+        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in self._sums]
+        return (
+            subtotals.unionByName(won.unionByName(lost).drop(*_SPAN))
+            .groupBy(*_SUBTOTAL_KEY)
+            .agg(*sums)
+            .where(F.col("plays") > 0)
         )
-        upsert_artists(mart, artists, plays_by_artist(enrich_plays(current, stage_weather(weather), codes)))
 
-    return Stream(start(warehouse, "artist_mart", plays, apply, every), mart)
+    def _spans(self, entries: DataFrame) -> DataFrame:
+        """The first and last play of the artists of ``entries``.
+
+        These cannot be subtracted. An artist who has just lost one of them is looked up in the
+        ledger; for all others the stored span can only widen.
+        """
+        stored = self.table.read().join(entries, "artist_name", "left_semi")
+        played = F.col("played_at")
+        at_an_end = (played <= F.col("first_played")) | (played >= F.col("last_played"))
+        lost = entries.where(F.col("sign") < 0).join(stored, "artist_name")
+        shrunk = checkpoint(lost.where(at_an_end).select("artist_name").distinct())
+
+        moments = entries.where(F.col("sign") > 0).select("artist_name", "played_at")
+        standing = stored.join(shrunk, "artist_name", "left_anti")
+        moments = moments.union(standing.select("artist_name", F.explode(F.array(*_SPAN))))
+        if not shrunk.isEmpty():
+            counted = (
+                narrowed_to(self._ledger.read(), shrunk, "artist_name")
+                .groupBy("artist_name", "played_at")
+                .agg(F.sum("sign").alias("records"))
+            )
+            moments = moments.union(counted.where(F.col("records") > 0).drop("records"))
+        return moments.groupBy("artist_name").agg(
+            F.min(played).alias("first_played"), F.max(played).alias("last_played")
+        )

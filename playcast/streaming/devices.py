@@ -26,8 +26,8 @@ from playcast.operators.listening import (
 from playcast.operators.location import accepted_fixes, last_fixes, play_events, with_fix
 from playcast.plans.warehouse import BATCH, Warehouse
 from playcast.session import cached, in_parallel, literal_rows
-from playcast.sources.table import Partition, shards
-from playcast.streaming.runner import Stream, start
+from playcast.sources.table import shards
+from playcast.streaming.runner import CarriedState, Stream, start, upserting
 
 MAX_LATENESS = timedelta(days=2)
 DEVICE_SHARDS = 8
@@ -35,9 +35,6 @@ DEVICE_SHARDS = 8
 _MICROSECOND = timedelta(microseconds=1)
 _BEFORE_ALL_TIME = -(2**63)
 
-# A micro-batch reads one slot and writes the other, so repeating it finds its input unchanged.
-_SLOT = Partition("slot", "long")
-
 _PROGRESS = StructType().add("number", "long").add("feed", "string").add("received_us", "long")
 _COMMIT = (
     StructType()
@@ -52,11 +49,7 @@ def last_location(warehouse: Warehouse, deliveries: DataFrame, every: str | None
     latest = last_fixes(accepted_fixes(deliveries))
     layout = [shards(DEVICE_SHARDS, "device_id")]
     table = warehouse.table("live/last_location", latest.schema, layout).create()
-
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            table.upsert(changed, ["device_id"])
-
+    store = upserting(table, ["device_id"])
     return Stream(start(warehouse, "last_location", latest, store, every), table)
 
 
@@ -109,8 +102,8 @@ class QualifiedPlays:
         ).schema.toNullable()
         self.table = warehouse.table(f"live/{self.name}", self.schema, [BATCH])
         self.too_late = warehouse.table(f"quarantine/{self.name}", signal, [BATCH])
-        self._waiting = warehouse.table(f"state/{self.name}/waiting", signal, [_SLOT])
-        self._progress = warehouse.table(f"state/{self.name}/progress", _PROGRESS, [_SLOT])
+        self._waiting = CarriedState(warehouse, f"{self.name}/waiting", signal)
+        self._progress = CarriedState(warehouse, f"{self.name}/progress", _PROGRESS)
 
     def start(self, observations: DataFrame, *, every: str | None = None) -> Stream:
         """Start or resume on a stream of observations in ``received_at`` order."""
@@ -123,22 +116,21 @@ class QualifiedPlays:
         If the stream is resumed after all, that micro-batch replaces them, and each is stored for
         good when it is settled. So the table never holds a play twice.
         """
-        (last,) = self._progress.create().read().agg(F.max("number")).first()
+        (last,) = self._progress.last_two().agg(F.max("number")).first()
         if last is not None:
-            signals = self._waiting.partition(last % 2).read()
+            signals = self._waiting.after(last)
             with cached(self._runs(signals)) as runs:
                 plays, _ = self._settle(runs, signals)
                 self.table.partition(last + 1).replace(plays)
         return self.table.create().read()
 
     def _start(self, signals: DataFrame, every: str | None) -> Stream:
+        signals = signals.to(schemas.extend(self.too_late.schema).add("received_at", "timestamp"))
         return Stream(start(self.warehouse, self.name, signals, self._advance, every), self.table)
 
     def _advance(self, batch: DataFrame, number: int) -> None:
-        spark, old, new = batch.sparkSession, (number - 1) % 2, number % 2
-        waiting = self._waiting.partition(old).read() if number else self._waiting.no_rows()
-        progress = self._progress.partition(old).read().collect() if number else []
-        received = {row.feed: row.received_us for row in progress}
+        spark, waiting = batch.sparkSession, self._waiting.before(number)
+        received = {row.feed: row.received_us for row in self._progress.before(number).collect()}
         in_time = F.col("at_us") >= self._settled_until(received)
 
         with cached(batch):
@@ -158,8 +150,8 @@ class QualifiedPlays:
                     spark,
                     [
                         lambda: self.table.partition(number).replace(plays),
-                        lambda: self._waiting.partition(new).replace(still_waiting),
-                        lambda: self._progress.partition(new).replace(reached),
+                        lambda: self._waiting.save(number, still_waiting),
+                        lambda: self._progress.save(number, reached),
                     ],
                 )
 
@@ -196,10 +188,8 @@ class CapturedPlays(QualifiedPlays):
 
     def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
         _, open_runs = super()._settle(runs, signals)
-        fixes = (
-            signals.where(F.col("feed") == "gps")
-            .select("device_id", "seq", "fixed_at", *schemas.GPS_FIX.names)
-            .distinct()
+        fixes = signals.where(F.col("feed") == "gps").select(
+            "device_id", "seq", "fixed_at", *schemas.GPS_FIX.names
         )
         # A run that is playing when its device falls silent commits in the past once the device
         # is heard from again, so the fix for the moment it is due is put by now.

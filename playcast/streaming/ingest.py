@@ -11,9 +11,8 @@ from playcast.operators.payloads import hourly_ingest_health
 from playcast.plans.ingest import ingest_requests
 from playcast.plans.loads import scanned_plays
 from playcast.plans.warehouse import BATCH, Warehouse, arrival_day
-from playcast.session import cached
 from playcast.sources.table import Partition
-from playcast.streaming.runner import Stream, start
+from playcast.streaming.runner import Stream, start, upserting
 
 
 def ingest(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> Stream:
@@ -33,11 +32,7 @@ def ingest_health(warehouse: Warehouse, requests: DataFrame, every: str | None =
     counts = hourly_ingest_health(requests)
     day = Partition("dt", "date", utc_date("hour_start"))
     table = warehouse.table("live/ingest_health", counts.schema, [day]).create()
-
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            table.upsert(changed, ["source", "hour_start"])
-
+    store = upserting(table, ["source", "hour_start"])
     return Stream(start(warehouse, "ingest_health", counts, store, every), table)
 
 

@@ -108,7 +108,7 @@ def hourly_cells(warehouse: Warehouse, plays: DataFrame, every: str | None = Non
             F.lit(number).cast("long").alias("last_batch"),
         )
         with cached(add_up(singles)) as additions:
-            stored = table.read(F.col(day.name).isin(*table.partitions_of(additions)))
+            stored = table.read_partitions(table.partitions_of(additions))
             done = stored.where(F.col("last_batch") == number)
             due = additions.join(done, _CELL_HOUR, "left_anti")
             table.replace_partitions(add_up(due.unionByName(stored)))

@@ -11,12 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playcast.plans.warehouse import Warehouse
-from playcast.session import in_parallel, scratch_path
-from playcast.sources.table import Table
+from playcast.session import cached, in_parallel, scratch_path
+from playcast.sources.table import Partition, Table
 
-REPLAY_SLICES = 3
+REPLAY_SLICES = 2
 
 # Keys are remembered for good, so state belongs on disk and only its changes in the checkpoint.
 _STATE_DEFAULTS = {
@@ -41,6 +42,33 @@ class Stream(NamedTuple):
         return self.table.create().read()
 
 
+class CarriedState:
+    """Rows that each micro-batch hands on to the next, in two folders that take turns.
+
+    A micro-batch reads one folder and replaces the other, so if it is repeated it finds its
+    input as it was, and old state never piles up.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+        self._slots = warehouse.table(f"state/{name}", schema, [Partition("slot", "long")])
+
+    def before(self, number: int) -> DataFrame:
+        """The state that the micro-batch ``number`` starts from."""
+        return self.after(number - 1) if number else self._slots.no_rows()
+
+    def after(self, number: int) -> DataFrame:
+        """The state that the latest micro-batch, ``number``, saved."""
+        return self._slots.partition(number % 2).read()
+
+    def save(self, number: int, rows: DataFrame) -> None:
+        """Store the state after the micro-batch ``number``."""
+        self._slots.partition(number % 2).replace(rows)
+
+    def last_two(self) -> DataFrame:
+        """Everything that is stored: the states after the last two micro-batches."""
+        return self._slots.create().read()
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -86,6 +114,17 @@ def start(
         )
 
 
+def upserting(table: Table, keys: Sequence[str]) -> BatchHandler:
+    """A handler that keeps ``table`` equal to a streaming aggregation by ``keys``."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        # Spark fails to cache a micro-batch that claims a sort order; the shuffle drops the claim.
+        with cached(batch.hint("rebalance")) as changed:
+            table.upsert(changed, keys)
+
+    return store
+
+
 def replay(
     job: Callable[..., Stream], tables: Sequence[DataFrame], slices: int = REPLAY_SLICES
 ) -> Stream:
