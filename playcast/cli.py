@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from playcast.session import build_session
 from playcast.sources import raw_zone
 from playcast.sources.providers import Provider, RecordedProvider, RemoteProvider
 from playcast.sources.remote_calls import HttpFetch
+from playcast.streaming.devices import MAX_LATENESS
+from playcast.streaming.jobs import StreamJob, start_job
 
 _ARGUMENTS = {
     "name": {"help": "a name that the command 'list' shows", "metavar": "NAME"},
@@ -42,6 +45,14 @@ _ARGUMENTS = {
     "--first": {"help": "first arrival day", "type": date.fromisoformat},
     "--last": {"help": "last arrival day", "type": date.fromisoformat},
     "--mode": {"choices": [mode.value for mode in loads.LoadMode], "default": "replace-days"},
+    "--responses": {"help": "Parquet table of the provider's replies", "required": True},
+    "job": {"choices": [job.value for job in StreamJob]},
+    "--every": {"help": "time between micro-batches, like '1 minute'; else catch up and end"},
+    "--max-lateness-hours": {
+        "help": "how long 'qualify' and 'capture' wait for late signals",
+        "type": float,
+        "default": MAX_LATENESS / timedelta(hours=1),
+    },
 }
 _WAREHOUSE = ("--warehouse", "--database")
 _PROVIDER = ("--provider", "--concurrency")
@@ -59,8 +70,9 @@ def _provider(spark: SparkSession, args: Namespace) -> Provider:
 
 def _play_files(spark: SparkSession, args: Namespace) -> tuple[DataFrame, str]:
     """The raw files of the chosen day or of all days, and a name for that batch."""
-    files = raw_zone.read_files(spark, args.raw, args.day, missing_ok=args.day is not None)
-    return files, f"{args.command}_{args.day or 'all'}"
+    if args.day is None:
+        return raw_zone.read_files(spark, args.raw), f"{args.command}_all"
+    return raw_zone.read_days(spark, args.raw, args.day, args.day), f"{args.command}_{args.day}"
 
 
 def _exit_code(failures: Sequence[str]) -> int:
@@ -92,14 +104,18 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Process one arrival day of the raw zone, by default yesterday."""
     day = args.day or runs.yesterday()
-    files = raw_zone.read_files(spark, args.raw, day, missing_ok=True)
+    files = raw_zone.read_days(spark, args.raw, day, day)
     outcome = runs.daily_run(_warehouse(spark, args), files, _provider(spark, args), day)
     return _exit_code(outcome.failed_checks)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:
     """Process a range of arrival days, by default all."""
-    files, provider = raw_zone.read_files(spark, args.raw), _provider(spark, args)
+    if args.first and args.last:
+        files = raw_zone.read_days(spark, args.raw, args.first, args.last)
+    else:
+        files = raw_zone.read_files(spark, args.raw)
+    provider = _provider(spark, args)
     outcome = runs.backfill(_warehouse(spark, args), files, provider, args.first, args.last)
     return _exit_code(outcome.failed_checks)
 
@@ -136,6 +152,19 @@ def _load_weather(spark: SparkSession, args: Namespace) -> None:
     weather.load_weather(warehouse, weather.scan_weather_files(warehouse, files, args.command))
 
 
+def _revise_weather(spark: SparkSession, args: Namespace) -> None:
+    """Correct and complete the weather table with the provider's newest replies."""
+    replies = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(args.responses)
+    weather.upsert_revisions(_warehouse(spark, args), replies)
+
+
+def _merge_plays(spark: SparkSession, args: Namespace) -> None:
+    """Merge raw plays into the stored table of one record per id."""
+    warehouse = _warehouse(spark, args)
+    with loads.scanned_plays(warehouse, *_play_files(spark, args)) as plays:
+        incremental.merge_staged_plays(warehouse, plays)
+
+
 def _refresh_artists(spark: SparkSession, args: Namespace) -> None:
     """Load raw plays and weather, and update only the artists that they affect."""
     warehouse, files = _warehouse(spark, args), raw_zone.read_files(spark, args.raw_weather)
@@ -162,6 +191,13 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return _exit_code(failed_checks(run_checks(models.attach(_warehouse(spark, args)))))
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume a streaming job that watches a folder of input tables."""
+    lateness = timedelta(hours=args.max_lateness_hours)
+    stream = start_job(args.job, _warehouse(spark, args), args.input, args.every, lateness)
+    stream.query.awaitTermination()
+
+
 _COMMANDS = {
     "query": (_query, ("name", "--input", "--output")),
     "init": (_init, (*_WAREHOUSE, "--codes")),
@@ -171,10 +207,13 @@ _COMMANDS = {
     "signals": (_signals, (*_WAREHOUSE, *_PROVIDER, "--observations", "--deliveries", "--batch")),
     "load-plays": (_load_plays, (*_WAREHOUSE, "--raw", "--day", "--mode")),
     "load-weather": (_load_weather, (*_WAREHOUSE, "--raw-weather")),
+    "revise-weather": (_revise_weather, (*_WAREHOUSE, "--responses")),
+    "merge-plays": (_merge_plays, (*_WAREHOUSE, "--raw", "--day")),
     "refresh-artists": (_refresh_artists, (*_WAREHOUSE, "--raw", "--day", "--raw-weather")),
     "compact": (_compact, (*_WAREHOUSE, "--raw", "--day")),
     "build": (_build, _WAREHOUSE),
     "check": (_check, _WAREHOUSE),
+    "stream": (_stream, ("job", *_WAREHOUSE, "--input", "--every", "--max-lateness-hours")),
 }
 
 
@@ -199,5 +238,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query" and args.name not in queries.by_name():
         parser.error(f"there is no query {args.name!r}; the command 'list' shows them all")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("playcast").setLevel(logging.INFO)
     job, _ = _COMMANDS[args.command]
     return job(SparkSession.getActiveSession() or build_session(), args) or 0

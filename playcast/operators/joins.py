@@ -17,19 +17,21 @@ MAX_BROADCAST_KEYS = 10_000_000
 def narrowed_to(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least the rows of ``history`` whose ``key`` is among the ``wanted`` ones.
 
-    This spares a later shuffle most of a long history. Only hashes are shuffled to find the keys
-    that both sides have. If those are few enough to broadcast, the history is filtered as it is
-    read; otherwise it is returned whole.
+    This spares a later shuffle most of a long history, by filtering it as it is read. The filter
+    is a broadcast of the wanted keys or, if they are too many, of those that the history has too.
+    If even those are too many, the history is returned whole.
     """
     digest = F.xxhash64(key)
-    held, sought = (side.select(digest.alias("_digest")) for side in (history, wanted))
-    common = checkpoint(held.intersect(sought))
-    count = common.count()
+    sought = checkpoint(wanted.select(digest.alias("_digest")).distinct())
+    count = sought.count()
+    if count > MAX_BROADCAST_KEYS:
+        sought = checkpoint(sought.intersect(history.select(digest)))
+        count = sought.count()
     if count > MAX_BROADCAST_KEYS:
         return history
     if count == 0:
         return history.limit(0)
-    return history.join(F.broadcast(common), digest == F.col("_digest"), "left_semi")
+    return history.join(F.broadcast(sought), digest == F.col("_digest"), "left_semi")
 
 
 def join_summary(

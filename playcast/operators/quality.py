@@ -69,32 +69,47 @@ def offending_values(
 ) -> DataFrame:
     """One row per check and ``bad_value``, with the ``row_count`` of rows that hold it.
 
-    Each model is read once however many checks it has, and all checks share one shuffle.
+    Each model is read once, however many checks it has.
     """
-
-    def suspect(number: int, check: Check) -> Column:
-        value = F.col(check.column_name).cast("string")
-        found = F.struct(F.lit(number).alias("number"), value.alias("bad_value"))
-        return F.when(check.suspects(), found)
-
-    def suspects_of(model: str) -> DataFrame:
-        own = [suspect(n, check) for n, check in enumerate(checks) if check.model == model]
-        return models[model].select(F.inline(F.array(*own))).where(F.col("number").isNotNull())
-
-    checked_models = dict.fromkeys(check.model for check in checks)
+    by_model: dict[str, dict[int, Check]] = {}
+    for number, check in enumerate(checks):
+        by_model.setdefault(check.model, {})[number] = check
+    found = [_offenders(models[model], own) for model, own in by_model.items()]
     names = [
         F.get(F.lit([getattr(check, part) for check in checks]), "number").alias(part)
         for part in CHECK_KEY.names
     ]
     return (
-        reduce(DataFrame.unionByName, map(suspects_of, checked_models))
+        reduce(DataFrame.unionByName, found)
         .groupBy("number", "bad_value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("rows").alias("row_count"))
         .select(*names, "bad_value", "row_count")
         .where((F.col("check_name") != "unique") | (F.col("row_count") > 1))
     )
 
 
+def _offenders(model: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """The ``number`` of a check, a ``bad_value`` that may break it, and a count of its ``rows``."""
+
+    def suspect(number: int, check: Check) -> Column:
+        value = F.col(check.column_name).cast("string")
+        found = F.struct(F.lit(number).alias("number"), value.alias("bad_value"))
+        return F.when(check.suspects(), found)
+
+    findings = F.inline(F.array(*[suspect(*numbered) for numbered in checks.items()]))
+    suspects = model.select("*", findings).where(F.col("number").isNotNull())
+    key_check = next((n for n, check in checks.items() if check.check_name == "unique"), None)
+    if key_check is None:
+        return suspects.select("number", "bad_value", F.lit(1).alias("rows"))
+    # With the key itself among the groups, a model that is partitioned by it is not shuffled.
+    return (
+        suspects.groupBy(checks[key_check].column_name, "number", "bad_value")
+        .agg(F.count("*").alias("rows"))
+        .where((F.col("number") != key_check) | (F.col("rows") > 1))
+        .select("number", "bad_value", "rows")
+    )
+
+
 def run_checks(
     models: Mapping[str, DataFrame], checks: Sequence[Check] = MODEL_CHECKS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from playcast.operators.location import capture_plays
 from playcast.operators.payloads import encode_payload, validate_payloads
 from playcast.plans.warehouse import BATCH, Warehouse
-from playcast.session import cached, checkpoint, in_parallel
+from playcast.session import cached, checkpoint
 from playcast.sources.table import Table
 
 PHONE_CHANNEL = "ios"
@@ -24,15 +24,9 @@ def ingest_requests(warehouse: Warehouse, requests: DataFrame, batch: str) -> No
     batch again under its name does not add it again.
     """
     with cached(validate_payloads(requests)) as checked:
-        valid = checked.where(F.col("valid")).withColumn("batch", F.lit(batch))
-        rejected = checked.where(~F.col("valid"))
-        in_parallel(
-            warehouse.spark,
-            [
-                lambda: warehouse.landed.replace_partitions(valid),
-                lambda: warehouse.rejected_requests.partition(batch).replace(rejected),
-            ],
-        )
+        warehouse.rejected_requests.partition(batch).replace(checked.where(~F.col("valid")))
+        valid = checked.where(F.col("valid"))
+        warehouse.landed.replace_partitions(valid.withColumn(BATCH.name, F.lit(batch)))
 
 
 def export_payloads(warehouse: Warehouse, plays: DataFrame, batch: str) -> Table:

@@ -85,8 +85,7 @@ def published(warehouse: Warehouse, silver: Models) -> Iterator[Models]:
     """
     for name, model in silver.items():
         model.createOrReplaceTempView(name)
-    with cached(silver["plays_enriched"]) as enriched:
-        enriched.count()
+    with cached(silver["stg_plays"]), cached(silver["plays_enriched"], fill=True) as enriched:
         in_parallel(
             warehouse.spark, [partial(write_mart, warehouse, name, enriched) for name in MARTS]
         )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import logging
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +16,8 @@ from playcast.operators.run_log import FAILURE, SUCCESS
 from playcast.plans.warehouse import Warehouse
 from playcast.session import literal_rows
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -26,11 +30,13 @@ class Run:
     @contextmanager
     def task(self, name: str) -> Iterator[None]:
         """Log the run as failed in the task ``name`` if the block raises or is interrupted."""
+        started = time.monotonic()
         try:
             yield
         except BaseException:
             self.log_failure(name)
             raise
+        logger.info("%s: %s took %.1f s", self.run_id, name, time.monotonic() - started)
 
     def log_failure(self, task: str) -> None:
         """Log that the run failed in ``task``."""
@@ -42,6 +48,7 @@ class Run:
             marts = {name: table.read() for name, table in self.warehouse.marts.items()}
             counts = dict(row_counts(marts).collect())
         except Exception as error:
+            logger.warning("%s: the marts could not be counted: %s", self.run_id, error)
             counts = {"error": str(error)}
         self._append(SUCCESS, None, counts)
 

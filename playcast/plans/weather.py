@@ -58,8 +58,7 @@ def fetch_weather(
 
 
 def _stored_on_dates_of(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    table = warehouse.weather.create()
-    return table.read_partitions(table.partitions_of(rows))
+    return warehouse.weather.read_partitions(warehouse.weather.partitions_of(rows))
 
 
 def missing_hours(warehouse: Warehouse, hours: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def missing_hours(warehouse: Warehouse, hours: DataFrame) -> DataFrame:
 
 def load_weather(warehouse: Warehouse, hours: DataFrame) -> None:
     """Append the ``hours`` that the weather table lacks; stored rows never change."""
-    warehouse.weather.append(missing_hours(warehouse, hours))
+    warehouse.weather.create().append(missing_hours(warehouse, hours))
 
 
 def scan_weather_files(warehouse: Warehouse, files: DataFrame, batch: str) -> DataFrame:

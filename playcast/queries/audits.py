@@ -1,17 +1,35 @@
-"""Audits of the stored plays, the stored weather and the run log."""
+"""Audits of the incoming feeds, the stored plays, the stored weather and the run log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcast.operators import audits, run_log
+from playcast.operators import audits, feeds, run_log
 from playcast.operators.staging import stage_plays
-from playcast.queries.common import unique_plays
+from playcast.queries.common import play_files, posted_requests, unique_plays
 from playcast.sources.inputs import read_input
+from playcast.sources.raw_zone import raw_plays
 
 _WHEN_AND_WHERE = ("played_at", "latitude", "longitude")
 
 
+def signal_health(spark: SparkSession, folder: str) -> DataFrame:
+    """For each phone and feed: messages received, repeated and lost, and the longest delay."""
+    observations = read_input(spark, folder, "player_observations")
+    return feeds.signal_health(observations, read_input(spark, folder, "gps_deliveries"))
+
+
+def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that make posted requests invalid, counted per arrival day and channel."""
+    return feeds.rejection_reasons(posted_requests(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw zone against the plays table, day by day, to find the days that need loading."""
+    landed = raw_plays(play_files(spark, folder))
+    return feeds.load_reconciliation(landed, read_input(spark, folder, "bronze_plays"))
+
+
 def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The play ids that came more than once, and in how many versions."""
     return audits.replay_audit(read_input(spark, folder, "bronze_plays"))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playcast.operators.staging import earliest_plays
 from playcast.plans.models import Models, silver_models
 from playcast.plans.warehouse import Warehouse
-from playcast.session import in_parallel, spread
-from playcast.sources.inputs import read_input
+from playcast.session import in_parallel
+from playcast.sources.inputs import documents_input, read_input
 from playcast.sources.providers import RecordedProvider
 
 # A query takes its whole input as one batch, and files side output under this name.
@@ -35,17 +35,17 @@ def unique_plays(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def posted_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The input's requests, ready to be parsed on all cores."""
-    return spread(read_input(spark, folder, "play_requests"), "request_id")
+    return documents_input(spark, folder, "play_requests")
 
 
 def play_files(spark: SparkSession, folder: str) -> DataFrame:
     """The input's raw play files, ready to be parsed on all cores."""
-    return spread(read_input(spark, folder, "raw_play_files"), "path")
+    return documents_input(spark, folder, "raw_play_files")
 
 
 def weather_files(spark: SparkSession, folder: str) -> DataFrame:
     """The input's raw weather files, ready to be parsed on all cores."""
-    return spread(read_input(spark, folder, "raw_weather_files"), "path")
+    return documents_input(spark, folder, "raw_weather_files")
 
 
 def recorded_provider(spark: SparkSession, folder: str) -> RecordedProvider:

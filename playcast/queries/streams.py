@@ -6,6 +6,7 @@ a restart between slices. The others read the table's own files as their stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from playcast.functions.clock import utc_date
 from playcast.plans.warehouse import Warehouse
 from playcast.queries.listening import RUN_COLUMNS
-from playcast.sources.inputs import read_input, stream_input
+from playcast.sources.inputs import documents_input, read_input, stream_input
 from playcast.streaming import devices, ingest, plays
 from playcast.streaming.artist_mart import LiveArtistMart
-from playcast.streaming.runner import replay
+from playcast.streaming.reordering import greatest_lateness
+from playcast.streaming.runner import Stream, replay
 
 
-def _replayed(spark: SparkSession, folder: str, table: str, job) -> DataFrame:
-    history = read_input(spark, folder, table)
+def _over_replayed_plays(spark: SparkSession, folder: str, job: Callable[..., Stream]) -> DataFrame:
+    history = read_input(spark, folder, "bronze_plays")
     return replay(partial(job, Warehouse.scratch(spark)), [history]).result()
 
 
@@ -34,41 +36,42 @@ def _static_weather(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The raw zone after validating and landing the requests as a stream."""
-    requests = stream_input(spark, folder, "play_requests")
+    requests = documents_input(spark, folder, "play_requests", streaming=True)
     landed = ingest.ingest(Warehouse.scratch(spark), requests).result()
     return landed.withColumn("dt", utc_date("received_at"))
 
 
 def stream_ingest_health(spark: SparkSession, folder: str) -> DataFrame:
     """Live counts of accepted, rejected and late requests per channel and hour."""
-    return _replayed(spark, folder, "play_requests", ingest.ingest_health)
+    job = partial(ingest.ingest_health, Warehouse.scratch(spark))
+    return replay(job, [documents_input(spark, folder, "play_requests")]).result()
 
 
 def stream_load_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """A plays table filled from the raw files as a stream, each file once."""
-    files = stream_input(spark, folder, "raw_play_files")
+    files = documents_input(spark, folder, "raw_play_files", streaming=True)
     return ingest.load_raw_zone(Warehouse.scratch(spark), files).result()
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each play as it first arrived."""
-    return _replayed(spark, folder, "bronze_plays", plays.dedup)
+    return _over_replayed_plays(spark, folder, plays.dedup)
 
 
 def stream_enrich_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Each play as it first arrived, with weather and calendar labels."""
     job = partial(plays.enrich, **_static_weather(spark, folder))
-    return _replayed(spark, folder, "bronze_plays", job)
+    return _over_replayed_plays(spark, folder, job)
 
 
 def stream_weather_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """The queue of weather lookups: one per cell and play day, from when it first appeared."""
-    return _replayed(spark, folder, "bronze_plays", plays.weather_lookups)
+    return _over_replayed_plays(spark, folder, plays.weather_lookups)
 
 
 def stream_hourly_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Live play counts per cell and hour of listening."""
-    return _replayed(spark, folder, "bronze_plays", plays.hourly_cells).drop("last_batch")
+    return _over_replayed_plays(spark, folder, plays.hourly_cells).drop("last_batch")
 
 
 def stream_artist_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +92,7 @@ def stream_qualify_plays(
     """The plays of live observations. By default it waits as long as the latest row needs."""
     observations = read_input(spark, folder, "player_observations")
     if max_lateness is None:
-        max_lateness = devices.greatest_lateness(observations, "observed_at")
+        max_lateness = greatest_lateness(observations, "observed_at")
     job = devices.QualifiedPlays(Warehouse.scratch(spark), max_lateness)
     replay(job.start, [observations])
     return job.drain().select(*RUN_COLUMNS, "started_at", "committed_at")
@@ -103,8 +106,8 @@ def stream_capture_plays(
     deliveries = read_input(spark, folder, "gps_deliveries")
     if max_lateness is None:
         max_lateness = max(
-            devices.greatest_lateness(observations, "observed_at"),
-            devices.greatest_lateness(deliveries, "delivered_at"),
+            greatest_lateness(observations, "observed_at"),
+            greatest_lateness(deliveries, "delivered_at"),
         )
     job = devices.CapturedPlays(Warehouse.scratch(spark), max_lateness)
     replay(job.start, [observations, deliveries])

@@ -70,10 +70,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block; lost blocks are recomputed."""
+def cached(rows: DataFrame, *, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions inside the block; what an executor loses is computed again.
+
+    With ``fill`` they are computed at once, so that parallel actions do not race to do it.
+    """
     rows.persist()
     try:
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
@@ -92,13 +97,3 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     nullable = schema.toNullable()
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(nullable)), nullable)
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` dealt out over all cores by a unique ``key``, if they come from too few files.
-
-    Spark sizes scan tasks by compressed bytes, which leaves cores idle when each row is costly to
-    parse. An input with a file for every core is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows

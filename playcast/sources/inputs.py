@@ -19,6 +19,13 @@ INPUT_SCHEMAS = {
     "run_log": schemas.RUN_LOG,
 }
 
+# The tables of JSON texts, each with the column that tells its rows apart.
+_DOCUMENT_KEYS = {
+    "play_requests": "request_id",
+    "raw_play_files": "path",
+    "raw_weather_files": "path",
+}
+
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A whole input table, with its declared schema."""
@@ -29,3 +36,18 @@ def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table as a stream of its files, which takes up new ones as they appear."""
     # A file stream takes a folder or a pattern; as a pattern, a single file will do too.
     return spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(f"{folder}/{{{table}.parquet}}")
+
+
+def documents_input(
+    spark: SparkSession, folder: str, table: str, *, streaming: bool = False
+) -> DataFrame:
+    """An input table of JSON texts, dealt out over all cores if it is small and has few files.
+
+    Spark sizes scan tasks by compressed bytes, which leaves cores idle when each row is costly to
+    parse. A larger table keeps them busy by itself and is not shuffled.
+    """
+    stored = read_input(spark, folder, table)
+    rows = stream_input(spark, folder, table) if streaming else stored
+    cores = spark.sparkContext.defaultParallelism
+    is_small = stored.rdd.getNumPartitions() <= cores and len(stored.inputFiles()) < cores
+    return rows.repartition(cores, _DOCUMENT_KEYS[table]) if is_small else rows

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playcast import schemas
 from playcast.functions import json_values
@@ -18,6 +18,7 @@ from playcast.functions.clock import utc_date
 from playcast.functions.raw_keys import key_arrival, key_channel
 from playcast.operators.json_records import explode_records, usable, with_document
 from playcast.session import literal_rows
+from playcast.sources.folders import days_from, folders_pattern, load_if_present
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
@@ -36,21 +37,19 @@ def _path_and_body(texts: DataFrame) -> DataFrame:
     return texts.select(F.url_decode(uri).alias("path"), F.col("value").alias("body"))
 
 
-def read_files(
-    spark: SparkSession, path: str, day: date | None = None, *, missing_ok: bool = False
-) -> DataFrame:
-    """The file at ``path``, or all files below it; ``path`` may be a pattern such as ``site-*``.
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file at ``path``, or all files below it; ``path`` may be a pattern such as ``site-*``."""
+    return _path_and_body(spark.read.text(path, **_WHOLE_FILES))
 
-    With a ``day``, ``path`` is the folder that holds the ``dt=`` folders, and only that day's is
-    listed. With ``missing_ok``, a path that does not exist gives no rows instead of an error.
+
+def read_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+    """The files of the arrival days ``first`` to ``last``; ``path`` holds the ``dt=`` folders.
+
+    No other day is listed, and a day on which nothing arrived is no error.
     """
-    try:
-        texts = spark.read.text(path if day is None else f"{path}/dt={day}", **_WHOLE_FILES)
-    except AnalysisException as error:
-        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
-            return literal_rows(spark, [], schemas.RAW_FILES)
-        raise
-    return _path_and_body(texts)
+    wanted = folders_pattern(path, "dt", days_from(first, last))
+    texts = load_if_present(spark.read.format("text").options(**_WHOLE_FILES), wanted)
+    return literal_rows(spark, [], schemas.RAW_FILES) if texts is None else _path_and_body(texts)
 
 
 def stream_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -72,7 +71,7 @@ def files_of_days(files: DataFrame, first: date | None, last: date | None) -> Da
     return files
 
 
-def _typed_records(files: DataFrame, schema) -> DataFrame:
+def _typed_records(files: DataFrame, schema: StructType) -> DataFrame:
     readers = {field.name: _READER_OF_TYPE[field.dataType.typeName()] for field in schema}
     return explode_records(files, readers, [field.name for field in schema if not field.nullable])
 

@@ -1,17 +1,18 @@
-"""A stored table: a folder of Parquet, JSON Lines or text files with a declared schema and layout."""
+"""A stored table: a folder of Parquet, JSON Lines or text files with a declared schema."""
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playcast.schemas import extend
 from playcast.session import literal_rows
+from playcast.sources.folders import folder_name, folders_pattern, load_if_present
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -67,18 +68,22 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may use the layout's columns to skip folders."""
-        reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
-        rows = reader.schema(self._stored_schema()).load(self.path)
+        rows = self._reader().load(self.path)
         return (rows if where is None else rows.where(where)).selectExpr(*self.schema.names)
 
-    def read_partitions(self, values: Iterable[str]) -> DataFrame:
-        """The rows in some top-level folders, as named by ``partitions_of``."""
-        return self.read(F.col(self.layout[0].name).cast("string").isin(*values))
+    def read_partitions(self, values: Collection[object]) -> DataFrame:
+        """The rows in some top-level folders, which need not exist. No other one is listed."""
+        if not values:
+            return self.no_rows()
+        wanted = folders_pattern(self.path, self.layout[0].name, values)
+        rows = load_if_present(self._reader().option("basePath", self.path), wanted)
+        return self.no_rows() if rows is None else rows.selectExpr(*self.schema.names)
 
     def partition(self, value: object) -> Table:
         """One top-level folder as a table of its own."""
         first, *rest = self.layout
-        return dataclasses.replace(self, path=f"{self.path}/{first.name}={value}", layout=rest)
+        path = f"{self.path}/{folder_name(first.name, value)}"
+        return dataclasses.replace(self, path=path, layout=rest)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -121,7 +126,7 @@ class Table:
             self.partition(folder).clear()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The top-level folders that ``rows`` belong in."""
+        """The top-level folders that ``rows`` belong in: days or shards, so never many."""
         level = self.layout[0]
         value = F.col(level.name) if level.value is None else level.value
         return {row[0] for row in rows.select(value.cast("string")).distinct().collect()}
@@ -158,6 +163,10 @@ class Table:
                 stored.add(level.name, level.type)
         return stored
 
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
+        return reader.schema(self._stored_schema())
+
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
 

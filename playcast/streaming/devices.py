@@ -1,16 +1,16 @@
 """Streams over the phones' signals: last locations, qualified plays and located play events.
 
-Signals come late and out of order, and one late row can undo a play. So a signal waits until
-every feed has been received ``max_lateness`` beyond its time. Then it is *settled*: the batch
-operators run over the settled signals, and all that remains of them is one row per open run and
-at most two fixes per device. Unlike a state function per device, this spreads a very busy device
-over many tasks, and the listening rules exist only once.
+Signals come late and out of order, and one late row can undo a play, so they wait in a
+``ReorderBuffer``. The batch operators then run over the signals that it releases, and all that is
+carried on is one row per open run and at most two fixes per device. Unlike a state function per
+device, this spreads a very busy device over many tasks, and the listening rules exist only once.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +27,14 @@ from playcast.operators.location import accepted_fixes, last_fixes, play_events,
 from playcast.plans.warehouse import BATCH, Warehouse
 from playcast.session import cached, in_parallel, literal_rows
 from playcast.sources.table import shards
+from playcast.streaming.reordering import ReorderBuffer
 from playcast.streaming.runner import CarriedState, Stream, start, upserting
 
 MAX_LATENESS = timedelta(days=2)
 DEVICE_SHARDS = 8
 
-_MICROSECOND = timedelta(microseconds=1)
-_BEFORE_ALL_TIME = -(2**63)
+_PLAYER, _GPS = "player", "gps"
 
-_PROGRESS = StructType().add("number", "long").add("feed", "string").add("received_us", "long")
 _COMMIT = (
     StructType()
     .add("device_id", "string", False)
@@ -53,38 +52,27 @@ def last_location(warehouse: Warehouse, deliveries: DataFrame, every: str | None
     return Stream(start(warehouse, "last_location", latest, store, every), table)
 
 
-def greatest_lateness(rows: DataFrame, time: str) -> timedelta:
-    """The longest that any of ``rows`` took from ``time`` to ``received_at``."""
-    delay = F.unix_micros("received_at") - F.unix_micros(time)
-    return rows.agg(F.greatest(F.max(delay), F.lit(0))).first()[0] * _MICROSECOND
-
-
-def _feed(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumn("feed", F.lit(name))
+def _player_feed(signals: DataFrame) -> DataFrame:
+    return signals.withColumn("feed", F.lit(_PLAYER))
 
 
 def _gps_feed(fixes: DataFrame) -> DataFrame:
-    return _feed(fixes.withColumn("at_us", F.unix_micros("fixed_at")), "gps")
+    return fixes.withColumns({"at_us": F.unix_micros("fixed_at"), "feed": F.lit(_GPS)})
 
 
 def _merged(*feeds: DataFrame) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), feeds)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
 
 
-class QualifiedPlays:
-    """Applies the listening rule to live observations and stores each play once, in ``table``.
+class _PlayStream(ABC):
+    """Applies the listening rule to live signals and stores each play once, in ``table``.
 
-    Signals that come after their time was settled are kept in ``too_late`` and not counted.
+    Signals that are later than ``max_lateness`` allows are kept in ``too_late`` and not counted.
     """
 
-    name = "qualified_plays"
-    feeds = ("player",)
-    schema = (
-        schemas.extend(_COMMIT)
-        .add("track_id", "string")
-        .add("artist_name", "string")
-        .add("started_at", "timestamp")
-    )
+    name: str
+    feeds: tuple[str, ...]
+    schema: StructType
 
     def __init__(
         self,
@@ -93,21 +81,15 @@ class QualifiedPlays:
         threshold: float = PLAY_THRESHOLD,
     ):
         self.warehouse = warehouse
-        self.max_lateness = max_lateness
         self.threshold = threshold
-        spark = warehouse.spark
-        signal = _merged(
-            player_signals(literal_rows(spark, [], schemas.PLAYER_OBSERVATIONS)),
-            _gps_feed(accepted_fixes(literal_rows(spark, [], schemas.GPS_DELIVERIES))),
+        self._signal = _merged(
+            player_signals(literal_rows(warehouse.spark, [], schemas.PLAYER_OBSERVATIONS)),
+            _gps_feed(accepted_fixes(literal_rows(warehouse.spark, [], schemas.GPS_DELIVERIES))),
         ).schema.toNullable()
+        self._buffer = ReorderBuffer(warehouse, self.name, self._signal, self.feeds, max_lateness)
+        self._carried = CarriedState(warehouse, f"{self.name}/carried", self._signal)
         self.table = warehouse.table(f"live/{self.name}", self.schema, [BATCH])
-        self.too_late = warehouse.table(f"quarantine/{self.name}", signal, [BATCH])
-        self._waiting = CarriedState(warehouse, f"{self.name}/waiting", signal)
-        self._progress = CarriedState(warehouse, f"{self.name}/progress", _PROGRESS)
-
-    def start(self, observations: DataFrame, *, every: str | None = None) -> Stream:
-        """Start or resume on a stream of observations in ``received_at`` order."""
-        return self._start(_feed(player_signals(observations, "received_at"), "player"), every)
+        self.too_late = self._buffer.too_late
 
     def drain(self) -> DataFrame:
         """After the query has ended: store the plays that still wait, and read the table.
@@ -116,79 +98,77 @@ class QualifiedPlays:
         If the stream is resumed after all, that micro-batch replaces them, and each is stored for
         good when it is settled. So the table never holds a play twice.
         """
-        (last,) = self._progress.last_two().agg(F.max("number")).first()
+        last = self._buffer.last_number()
         if last is not None:
-            signals = self._waiting.after(last)
+            signals = self._buffer.waiting_after(last).unionByName(self._carried.after(last))
             with cached(self._runs(signals)) as runs:
                 plays, _ = self._settle(runs, signals)
                 self.table.partition(last + 1).replace(plays)
         return self.table.create().read()
 
     def _start(self, signals: DataFrame, every: str | None) -> Stream:
-        signals = signals.to(schemas.extend(self.too_late.schema).add("received_at", "timestamp"))
+        signals = signals.to(schemas.extend(self._signal).add("received_at", "timestamp"))
         return Stream(start(self.warehouse, self.name, signals, self._advance, every), self.table)
 
     def _advance(self, batch: DataFrame, number: int) -> None:
-        spark, waiting = batch.sparkSession, self._waiting.before(number)
-        received = {row.feed: row.received_us for row in self._progress.before(number).collect()}
-        in_time = F.col("at_us") >= self._settled_until(received)
-
         with cached(batch):
-            news = batch.groupBy("feed").agg(F.unix_micros(F.max("received_at")), F.every(in_time))
-            for feed, latest, all_in_time in news.collect():
-                received[feed] = max(latest, received.get(feed, latest))
-                if not all_in_time:
-                    self.too_late.partition(number).replace(batch.where(~in_time))
-
-            signals = _merged(batch.where(in_time).drop("received_at"), waiting)
-            is_settled = F.col("at_us") < self._settled_until(received)
-            with cached(self._runs(signals.where(is_settled))) as runs:
-                plays, remains = self._settle(runs, signals.where(is_settled))
-                still_waiting = _merged(signals.where(~is_settled), remains)
-                reached = literal_rows(spark, [(number, *it) for it in received.items()], _PROGRESS)
+            signals = self._buffer.admit(batch, number).unionByName(self._carried.before(number))
+            with cached(self._runs(signals), fill=True) as runs:
+                plays, stand_ins = self._settle(runs, signals)
                 in_parallel(
-                    spark,
+                    batch.sparkSession,
                     [
                         lambda: self.table.partition(number).replace(plays),
-                        lambda: self._waiting.save(number, still_waiting),
-                        lambda: self._progress.save(number, reached),
+                        lambda: self._carried.save(number, stand_ins.to(self._signal)),
                     ],
                 )
 
-    def _settled_until(self, received: dict[str, int]) -> int:
-        """The time before which no signal can still come. It follows the slowest feed's arrival
-        times, which a phone with a wrong clock cannot move."""
-        if len(received) < len(self.feeds):
-            return _BEFORE_ALL_TIME
-        return min(received.values()) - self.max_lateness // _MICROSECOND
-
     def _runs(self, signals: DataFrame) -> DataFrame:
-        runs = runs_of_signals(signals.where(F.col("feed") == "player"), self.threshold)
+        runs = runs_of_signals(signals.where(F.col("feed") == _PLAYER), self.threshold)
         return runs.withColumn("is_new", F.col("committed_at").isNotNull() & ~F.col("counted"))
 
+    @abstractmethod
     def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The new plays of settled ``signals``, and the few signals that stand in for these."""
-        return runs.where("is_new"), _feed(resume_signals(runs), "player")
 
 
-class CapturedPlays(QualifiedPlays):
-    """Like ``QualifiedPlays``, but stores whole play events, located by a second stream."""
+class QualifiedPlays(_PlayStream):
+    """The runs of a stream of observations that count as plays."""
+
+    name = "qualified_plays"
+    feeds = (_PLAYER,)
+    schema = (
+        schemas.extend(_COMMIT)
+        .add("track_id", "string")
+        .add("artist_name", "string")
+        .add("started_at", "timestamp")
+    )
+
+    def start(self, observations: DataFrame, every: str | None = None) -> Stream:
+        """Start or resume on a stream of observations in ``received_at`` order."""
+        return self._start(_player_feed(player_signals(observations, "received_at")), every)
+
+    def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return runs.where("is_new"), _player_feed(resume_signals(runs))
+
+
+class CapturedPlays(_PlayStream):
+    """Whole play events, from a stream of observations and one of GPS deliveries."""
 
     name = "captured_plays"
-    feeds = ("player", "gps")
+    feeds = (_PLAYER, _GPS)
     schema = StructType([*_COMMIT, *schemas.PLAY_EVENT.toNullable()])
 
     def start(
-        self, observations: DataFrame, deliveries: DataFrame, *, every: str | None = None
+        self, observations: DataFrame, deliveries: DataFrame, every: str | None = None
     ) -> Stream:
         """Start or resume on two streams in ``received_at`` order; either may run ahead."""
-        player = _feed(player_signals(observations, "received_at"), "player")
+        player = _player_feed(player_signals(observations, "received_at"))
         gps = _gps_feed(accepted_fixes(deliveries, "received_at"))
         return self._start(_merged(player, gps), every)
 
     def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        _, open_runs = super()._settle(runs, signals)
-        fixes = signals.where(F.col("feed") == "gps").select(
+        fixes = signals.where(F.col("feed") == _GPS).select(
             "device_id", "seq", "fixed_at", *schemas.GPS_FIX.names
         )
         # A run that is playing when its device falls silent commits in the past once the device
@@ -200,4 +180,5 @@ class CapturedPlays(QualifiedPlays):
         located = with_fix(wanted, fixes, "moment", "start_seq")
         put_by = located.where(~F.col("is_new") & F.col("fix").isNotNull())
         kept_fixes = last_fixes(fixes).unionByName(put_by.select("device_id", "fix.*"))
-        return play_events(located.where("is_new")), _merged(open_runs, _gps_feed(kept_fixes))
+        stand_ins = _merged(_player_feed(resume_signals(runs)), _gps_feed(kept_fixes))
+        return play_events(located.where("is_new")), stand_ins

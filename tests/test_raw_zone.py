@@ -72,16 +72,17 @@ def test_a_folder_is_read_whole_by_day_or_by_file(spark, tmp_path):
         (tmp_path / file["path"]).write_text(file["body"].replace(",", ",\n"))
     zone = f"{tmp_path}/*/bronze/plays"
 
-    def read(path, day=None, **options):
-        files = raw_zone.read_files(spark, path, day, **options)
+    def plays_in(files):
         return bag(raw_zone.raw_plays(files), *schemas.PLAYS.names)
 
-    assert read(zone) == bag(plays)
-    assert read(zone, DAY) == bag(plays[:2])
-    assert read(str(tmp_path / raw_file(plays[2])["path"])) == bag(plays[2:])
-    assert not read(zone, DAY - timedelta(days=1), missing_ok=True)
+    one_file, day_before = str(tmp_path / raw_file(plays[2])["path"]), DAY - timedelta(days=1)
+    assert plays_in(raw_zone.read_files(spark, zone)) == bag(plays)
+    assert plays_in(raw_zone.read_files(spark, one_file)) == bag(plays[2:])
+    assert plays_in(raw_zone.read_days(spark, zone, DAY, DAY)) == bag(plays[:2])
+    assert plays_in(raw_zone.read_days(spark, zone, day_before, DAY + timedelta(9))) == bag(plays)
+    assert not plays_in(raw_zone.read_days(spark, zone, day_before, day_before))
     with pytest.raises(AnalysisException):
-        read(zone, DAY - timedelta(days=1))
+        raw_zone.read_files(spark, f"{zone}/dt={day_before}")
 
 
 def test_weather_files_may_hold_bare_nan(spark):
