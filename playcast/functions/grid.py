@@ -24,11 +24,12 @@ def grid_cell_half_even(coordinate: Column) -> Column:
     return F.bround(finite(coordinate), CELL_DECIMALS)
 
 
-def cell_columns() -> list[Column]:
+def cell_columns(*, half_even: bool = False) -> list[Column]:
     """``lat_bucket`` and ``lon_bucket`` of a row's ``latitude`` and ``longitude``."""
+    on_grid = grid_cell_half_even if half_even else grid_cell
     return [
-        grid_cell(F.col("latitude")).alias("lat_bucket"),
-        grid_cell(F.col("longitude")).alias("lon_bucket"),
+        on_grid(F.col("latitude")).alias("lat_bucket"),
+        on_grid(F.col("longitude")).alias("lon_bucket"),
     ]
 
 

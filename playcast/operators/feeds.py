@@ -62,10 +62,11 @@ def load_reconciliation(raw_plays: DataFrame, stored_plays: DataFrame) -> DataFr
     landed = checkpoint(raw_plays.select(dt, "id", F.lit(True).alias("is_raw")))
     stored = stored_plays.select(dt, "id", F.lit(False).alias("is_raw"))
     # A filter, not a join on the day, which would send a busy day through one task.
-    days = [day for (day,) in landed.select("dt").distinct().collect()]
+    day = F.unix_date("dt")
+    raw_days = [number for (number,) in landed.select(day).distinct().collect()]
     shortfall = F.col("raw") - F.col("stored")
     return (
-        landed.unionByName(stored.where(F.col("dt").isin(days)))
+        landed.unionByName(stored.where(day.isin(raw_days)))
         .groupBy("dt", "id")
         .agg(F.count_if("is_raw").alias("raw"), F.count_if(~F.col("is_raw")).alias("stored"))
         .groupBy("dt")

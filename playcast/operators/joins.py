@@ -14,14 +14,14 @@ from playcast.session import checkpoint
 MAX_BROADCAST_KEYS = 10_000_000
 
 
-def narrowed_to(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """At least the rows of ``history`` whose ``key`` is among the ``wanted`` ones.
+def narrowed_to(history: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """At least the rows of ``history`` whose ``keys`` are among the ``wanted`` ones.
 
     This spares a later shuffle most of a long history, by filtering it as it is read. The filter
     is a broadcast of the wanted keys or, if they are too many, of those that the history has too.
     If even those are too many, the history is returned whole.
     """
-    digest = F.xxhash64(key)
+    digest = F.xxhash64(*keys)
     sought = checkpoint(wanted.select(digest.alias("_digest")).distinct())
     count = sought.count()
     if count > MAX_BROADCAST_KEYS:

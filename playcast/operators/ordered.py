@@ -2,9 +2,9 @@
 
 A window function sends each group through one task, which does not do when one device, or one
 ranking, holds a large share of the rows. ``ordered_groups`` measures the groups first. If none is
-oversized it uses plain windows. Otherwise it cuts the oversized groups into blocks at sampled
-points of their order, runs the window inside each block, and hands each block a one-row summary
-of the blocks around it. The sample decides how even the blocks are, never what the result is.
+oversized it uses plain windows. Otherwise it range-partitions the oversized groups into blocks,
+runs the window inside each block, and hands each block a one-row summary of the blocks around it.
+Where the blocks end decides how even the tasks are, never what the result is.
 """
 
 from __future__ import annotations
@@ -13,24 +13,20 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playcast.functions.evaluation import computed_once
 from playcast.session import checkpoint
 
 # Session setting that fixes the rows per block instead of deriving them from the input's size.
 BLOCK_ROWS = "spark.playcast.blockRows"
 
-# Bounds the cut points and the block summaries, both of which are sent to every executor.
-MAX_CUTS = 20_000
+# Bounds the list of oversized groups and the block summaries, which go to every executor.
+MAX_BLOCKS = 20_000
 
 _MIN_BLOCK_ROWS = 5_000
 _BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
 
 
@@ -64,49 +60,49 @@ class Running(ABC):
 class Total(Running):
     """The sum of a non-null value up to and including each row."""
 
-    def within(self, rows):
+    def within(self, rows: WindowSpec) -> Column:
         return F.sum(self.value).over(_up_to(rows, 0))
 
-    def summary(self, place):
+    def summary(self, place: Column) -> Column:
         return F.sum(self.value)
 
-    def carried(self, summary, blocks):
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
         return F.sum(summary).over(_up_to(blocks, -1))
 
-    def combine(self, within, carried):
+    def combine(self, within: Column, carried: Column) -> Column:
         return within + F.coalesce(carried, F.lit(0))
 
 
 class Latest(Running):
     """The last non-null value up to and including each row."""
 
-    def within(self, rows):
+    def within(self, rows: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(_up_to(rows, 0))
 
-    def summary(self, place):
+    def summary(self, place: Column) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), place))
 
-    def carried(self, summary, blocks):
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
         return F.last(summary, ignorenulls=True).over(_up_to(blocks, -1))
 
 
 class Previous(Latest):
     """The last non-null value before each row."""
 
-    def within(self, rows):
+    def within(self, rows: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(_up_to(rows, -1))
 
 
 class Next(Running):
     """A non-null value as the following row has it; null in the group's last row."""
 
-    def within(self, rows):
+    def within(self, rows: WindowSpec) -> Column:
         return F.lead(self.value).over(rows)
 
-    def summary(self, place):
+    def summary(self, place: Column) -> Column:
         return F.min_by(self.value, place)
 
-    def carried(self, summary, blocks):
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
         return F.lead(summary).over(blocks)
 
 
@@ -143,9 +139,13 @@ class OrderedGroups:
             name: value.combine(value.within(window), F.col("_carried")[name])
             for name, value in values.items()
         }
-        # One row per block, and there are at most two blocks per cut.
-        joined = self.frame.join(F.broadcast(self._carried(values)), _BLOCK, "left")
-        return replace(self, frame=joined.withColumns(added).drop("_carried"))
+        summaries = F.broadcast(self._carried(values))
+        joined = self.frame.join(summaries, self._block_key() == F.col("_key"), "left")
+        return replace(self, frame=joined.withColumns(added).drop("_key", "_carried"))
+
+    def _block_key(self) -> Column:
+        """Tells the blocks of all groups apart; as a struct, it matches on null keys too."""
+        return F.struct(*self.keys, _BLOCK)
 
     def _carried(self, values: dict[str, Running]) -> DataFrame:
         place = F.struct(*self.order)
@@ -156,7 +156,9 @@ class OrderedGroups:
         )
         blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         carried = [value.carried(F.col(name), blocks).alias(name) for name, value in values.items()]
-        return checkpoint(summaries.select(_BLOCK, F.struct(*carried).alias("_carried")))
+        return checkpoint(
+            summaries.select(self._block_key().alias("_key"), F.struct(*carried).alias("_carried"))
+        )
 
 
 def ordered_groups(
@@ -165,59 +167,27 @@ def ordered_groups(
     """Group ``rows`` by ``keys`` and sort each group by ``order``, ascending with nulls first.
 
     ``rows`` is read at once to measure it, and again later, so checkpoint it if it is costly.
-    No cut can separate rows that are equal in ``order``. If such rows are exact copies that change
-    nothing, ``copies_matter=False`` lets them be merged when there are enough to fill a block.
+    Rows that are equal in ``order`` always share a block. If they are exact copies that change
+    nothing, ``copies_matter=False`` lets an oversized group drop them instead.
     """
-    sizes = rows.groupBy(*keys).count()
+    group = F.xxhash64(F.struct(*keys))
+    sizes = rows.groupBy(group).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     block_rows = _block_rows(rows.sparkSession, total or 0)
     if not total or largest <= 2 * block_rows:
         return OrderedGroups(rows, keys, order)
-    cuts = checkpoint(_cuts(rows, keys, order, block_rows))
-    count, different = cuts.select(F.size("cuts"), "different").first()
-    if different < count and not copies_matter:
-        rows = rows.distinct()
-    return OrderedGroups(_with_block(rows, keys, order, cuts, count), keys, order)
+
+    oversized = dict(sizes.where(F.col("count") > 2 * block_rows).collect())
+    is_oversized = group.isin(*oversized)
+    large = rows.where(is_oversized) if copies_matter else rows.where(is_oversized).distinct()
+    ranges = large.repartitionByRange(sum(oversized.values()) // block_rows, *keys, *order)
+    # Ranges are chosen from a sample, so they are stored for every step to see the same ones.
+    blocks = checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+    frame = blocks.unionByName(rows.where(~is_oversized), allowMissingColumns=True)
+    return OrderedGroups(frame, keys, order)
 
 
 def _block_rows(spark: SparkSession, total: int) -> int:
     blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = int(spark.conf.get(BLOCK_ROWS, None) or max(_MIN_BLOCK_ROWS, total // blocks))
-    return max(wanted, math.ceil(total / MAX_CUTS))
-
-
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """One row whose sorted list ``cuts`` has about every ``block_rows``-th row of large groups."""
-    step = min(_SAMPLES_PER_BLOCK, block_rows)
-    group, place = Window.partitionBy(*keys), F.struct(*keys, *order)
-    return (
-        rows.select(*keys, *order)
-        .sample(step / block_rows, seed=0)
-        .withColumn("_nth", F.row_number().over(group.orderBy(*order)))
-        .withColumn("_sampled", F.count("*").over(group))
-        .where((F.col("_nth") % step == 0) & (F.col("_sampled") > 1.5 * step))
-        .agg(
-            F.sort_array(F.collect_list(place)).alias("cuts"),
-            F.size(F.collect_set(place)).alias("different"),
-        )
-    )
-
-
-def _with_block(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, count: int
-) -> DataFrame:
-    """Add a number that rises along each group with cuts, is unique to it, and is null elsewhere."""
-    points, place, passed = cuts.select("cuts").scalar(), F.struct(*keys, *order), F.col("_passed")
-
-    # A binary search for the number of cuts before the row, unrolled so that it is compiled.
-    searched = rows.withColumn("_passed", F.lit(0))
-    for stride in (2**power for power in reversed(range(count.bit_length()))):
-        is_beyond = F.get(points, passed + (stride - 1)) < place
-        searched = searched.withColumn("_passed", passed + F.when(is_beyond, stride).otherwise(0))
-
-    def is_own(cut: Column) -> Column:
-        return reduce(and_, [cut[key].eqNullSafe(F.col(key)) for key in keys], cut.isNotNull())
-
-    behind, ahead = F.get(points, passed - 1), F.get(points, passed)
-    block = F.when(is_own(behind), 2 * passed).when(is_own(ahead), 2 * passed + 1)
-    return searched.select(*rows.columns, computed_once(block).alias(_BLOCK))
+    return max(wanted, math.ceil(total / MAX_BLOCKS))

@@ -27,13 +27,16 @@ def lookup_keys(plays: DataFrame) -> DataFrame:
     return play_hours(plays).select(*CELL_DAY).distinct()
 
 
-def geo_time_buckets(plays: DataFrame) -> DataFrame:
-    """The distinct cells and play hours of each arrival day ``dt``."""
+def geo_time_buckets(plays: DataFrame, *, half_even: bool = False) -> DataFrame:
+    """The distinct cells and play hours of each arrival day ``dt``.
+
+    ``half_even`` is for comparing with tools that round so; the models never use those cells.
+    """
     return (
         plays.where(is_located())
         .select(
             utc_date("received_at").alias("dt"),
-            *cell_columns(),
+            *cell_columns(half_even=half_even),
             hour_start("played_at").alias("time_bucket"),
         )
         .distinct()

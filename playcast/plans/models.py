@@ -13,6 +13,7 @@ from playcast.operators.marts import MARTS
 from playcast.operators.staging import stage_plays, stage_weather
 from playcast.plans.warehouse import Warehouse
 from playcast.session import cached, in_parallel
+from playcast.sources.table import Table
 
 VIEWS = ("stg_plays", "stg_weather", "plays_enriched")
 
@@ -31,14 +32,15 @@ def stored_silver(warehouse: Warehouse) -> Models:
     return silver_models(*(table.read() for table in tables))
 
 
-def write_mart(warehouse: Warehouse, name: str, enriched: DataFrame) -> DataFrame:
-    """Replace the mart ``name`` and return it as read by its name in the catalog."""
-    warehouse.marts[name].replace(MARTS[name].build(enriched))
-    return named_mart(warehouse, name)
+def write_mart(warehouse: Warehouse, name: str, enriched: DataFrame) -> Table:
+    """Replace the mart ``name`` by that of ``enriched`` plays, and return its table."""
+    table = warehouse.marts[name]
+    table.replace(MARTS[name].build(enriched))
+    return table
 
 
-def named_mart(warehouse: Warehouse, name: str) -> DataFrame:
-    """Point the catalog's table ``name`` at the mart's current files, and read it."""
+def register_mart(warehouse: Warehouse, name: str) -> None:
+    """Point the catalog's table ``name`` at the mart's current files."""
     spark, table = warehouse.spark, warehouse.marts[name]
     qualified = f"{warehouse.database}.{name}"
     gold = _sql_text(f"{warehouse.root}/gold")
@@ -51,7 +53,6 @@ def named_mart(warehouse: Warehouse, name: str) -> DataFrame:
         spark.catalog.createTable(
             qualified, table.path, "parquet", table.schema, recursiveFileLookup="true"
         )
-    return spark.table(qualified)
 
 
 def _sql_text(text: str) -> str:
@@ -72,7 +73,7 @@ def attach(warehouse: Warehouse) -> Models:
     for name, model in stored_silver(warehouse).items():
         model.createOrReplaceTempView(name)
     for name in MARTS:
-        named_mart(warehouse, name)
+        register_mart(warehouse, name)
     return named_models(warehouse)
 
 
@@ -83,10 +84,13 @@ def published(warehouse: Warehouse, silver: Models) -> Iterator[Models]:
     Plays are de-duplicated and matched with weather once, for the four marts and for whatever
     the block reads, such as checks and reports. The names stay after the block.
     """
+
+    def publish_mart(name: str) -> None:
+        write_mart(warehouse, name, silver["plays_enriched"])
+        register_mart(warehouse, name)
+
     for name, model in silver.items():
         model.createOrReplaceTempView(name)
-    with cached(silver["stg_plays"]), cached(silver["plays_enriched"], fill=True) as enriched:
-        in_parallel(
-            warehouse.spark, [partial(write_mart, warehouse, name, enriched) for name in MARTS]
-        )
+    with cached(silver["stg_plays"]), cached(silver["plays_enriched"], fill=True):
+        in_parallel(warehouse.spark, [partial(publish_mart, name) for name in MARTS])
         yield named_models(warehouse)

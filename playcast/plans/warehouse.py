@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -72,8 +73,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), database="playcast_scratch")
+        """A new, empty warehouse in the session's shared folder, with a database of its own."""
+        return cls(spark, scratch_path(spark, "warehouse"), f"playcast_{uuid.uuid4().hex}")
 
     def table(
         self,

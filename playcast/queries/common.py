@@ -17,10 +17,15 @@ from playcast.sources.providers import RecordedProvider
 WHOLE_INPUT = "all"
 
 
+def bronze(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The input's play records, weather and weather codes."""
+    tables = ("bronze_plays", "bronze_weather", "weather_codes")
+    return [read_input(spark, folder, table) for table in tables]
+
+
 def silver(spark: SparkSession, folder: str) -> Models:
     """The staging and enriched models over the input's bronze tables."""
-    tables = ("bronze_plays", "bronze_weather", "weather_codes")
-    return silver_models(*(read_input(spark, folder, table) for table in tables))
+    return silver_models(*bronze(spark, folder))
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:

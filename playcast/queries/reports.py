@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from playcast.functions.grid import cell_columns
 from playcast.functions.labels import DISPLAY_ZONE
 from playcast.operators import charts, marts, reports
+from playcast.operators.joins import narrowed_to
+from playcast.operators.ranking import top
 from playcast.plans.dashboard import refresh_dashboard
-from playcast.plans.models import published
+from playcast.plans.models import published, silver_models
 from playcast.plans.warehouse import Warehouse
-from playcast.queries.common import enriched, silver, unique_plays
+from playcast.queries.common import bronze, enriched, silver, unique_plays
 
 
 def summary_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,11 @@ def recent_plays(
     spark: SparkSession, folder: str, n: int = 20, zone: str = DISPLAY_ZONE
 ) -> DataFrame:
     """The latest plays, with their local time and weather."""
-    return reports.recent_plays(enriched(spark, folder), n, zone)
+    # Ids and times alone tell which plays these are, so no others are staged or given weather.
+    latest = top(unique_plays(spark, folder, "played_at"), [F.desc("played_at"), "id"], n)
+    plays, weather, codes = bronze(spark, folder)
+    models = silver_models(narrowed_to(plays, latest, "id"), weather, codes)
+    return reports.recent_plays(models["plays_enriched"], n, zone)
 
 
 def enriched_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,12 @@ SELECT
     request_date AS date,
     i - 1 AS hour,
     hourly.time[i] AS time,
-    nullif(hourly.temperature_2m[i], 'NaN'::DOUBLE) AS temperature_f,
-    nullif(hourly.apparent_temperature[i], 'NaN'::DOUBLE) AS apparent_temp_f,
-    nullif(hourly.precipitation[i], 'NaN'::DOUBLE) AS precipitation_in,
+    if(isnan(hourly.temperature_2m[i]), NULL, hourly.temperature_2m[i]) AS temperature_f,
+    if(isnan(hourly.apparent_temperature[i]), NULL, hourly.apparent_temperature[i])
+        AS apparent_temp_f,
+    if(isnan(hourly.precipitation[i]), NULL, hourly.precipitation[i]) AS precipitation_in,
     hourly.weather_code[i] AS weather_code,
-    nullif(hourly.wind_speed_10m[i], 'NaN'::DOUBLE) AS wind_speed_mph
+    if(isnan(hourly.wind_speed_10m[i]), NULL, hourly.wind_speed_10m[i]) AS wind_speed_mph
 FROM (
     SELECT *, len(hourly.temperature_2m) AS n, generate_subscripts(hourly.temperature_2m, 1) AS i
     FROM weather_responses

@@ -21,7 +21,7 @@ SELECT
     dt - date AS days_late,
     lat_bucket,
     lon_bucket,
-    nullif(temperature_f, 'NaN'::DOUBLE) AS temperature_f,
+    if(isnan(temperature_f), NULL, temperature_f) AS temperature_f,
     category AS weather_category,
     coalesce(origin, 'none') AS weather_origin
 FROM winners

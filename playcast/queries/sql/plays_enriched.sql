@@ -1,10 +1,10 @@
 -- uses: dated_plays
 SELECT
     p.* EXCLUDE (play_date),
-    nullif(w.temperature_f, 'NaN'::DOUBLE) AS temperature_f,
-    nullif(w.apparent_temp_f, 'NaN'::DOUBLE) AS apparent_temp_f,
-    nullif(w.precipitation_in, 'NaN'::DOUBLE) AS precipitation_in,
-    nullif(w.wind_speed_mph, 'NaN'::DOUBLE) AS wind_speed_mph,
+    if(isnan(w.temperature_f), NULL, w.temperature_f) AS temperature_f,
+    if(isnan(w.apparent_temp_f), NULL, w.apparent_temp_f) AS apparent_temp_f,
+    if(isnan(w.precipitation_in), NULL, w.precipitation_in) AS precipitation_in,
+    if(isnan(w.wind_speed_mph), NULL, w.wind_speed_mph) AS wind_speed_mph,
     w.weather_code,
     c.description AS weather_description,
     c.category AS weather_category,

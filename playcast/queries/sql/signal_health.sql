@@ -10,6 +10,6 @@ SELECT
     count(DISTINCT seq) AS messages,
     count(*) - count(DISTINCT seq) AS repeats,
     max(seq) - min(seq) + 1 - count(DISTINCT seq) AS lost,
-    floor(max(epoch_us(received_at) - epoch_us(sent_at)) / 1000000)::BIGINT AS max_delay_s
-FROM messages
+    max(delay_us // 1000000 - (delay_us % 1000000 < 0)::INT) AS max_delay_s
+FROM (SELECT *, epoch_us(received_at) - epoch_us(sent_at) AS delay_us FROM messages)
 GROUP BY device_id, feed

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playcast import schemas
 from playcast.operators.ranking import first_per_group, top_per_group
@@ -30,10 +31,7 @@ RETRY_PAUSE_S = 5.0
 Provider = Callable[[DataFrame], DataFrame]
 
 _REPLY = (
-    schemas.extend(schemas.CELL_DAY)
-    .add("timed_out", "boolean")
-    .add("hourly", schemas.HOURLY)
-    .add("error", "string")
+    StructType().add("timed_out", "boolean").add("hourly", schemas.HOURLY).add("error", "string")
 )
 
 
@@ -74,7 +72,6 @@ class RemoteProvider:
         )
         # Each task makes one call at a time, so the number of tasks bounds the concurrency.
         shares = keys.select(*CELL_DAY).repartition(self.concurrency, *CELL_DAY)
+        replies = shares.mapInArrow(caller.replies, StructType([*schemas.CELL_DAY, *_REPLY]))
         reason = F.coalesce("error", unusable_reason())
-        return shares.mapInArrow(caller.replies, _REPLY).select(
-            *CELL_DAY, "hourly", reason.alias("reason")
-        )
+        return replies.select(*CELL_DAY, "hourly", reason.alias("reason"))

@@ -58,16 +58,19 @@ class Caller:
     reply_schema: pa.Schema
 
     def replies(self, keys: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per key, with ``timed_out`` and ``hourly``, or with an ``error``."""
+        """Each key with the columns of ``reply_schema``: its answer, or an ``error``."""
         for batch in keys:
-            yield from map(self._reply, batch.to_pylist())
+            names = [*batch.schema.names, *self.reply_schema.names]
+            for index in range(batch.num_rows):
+                key = batch.slice(index, 1)
+                yield pa.record_batch([*key.columns, *self._reply(key).columns], names)
 
-    def _reply(self, key: dict) -> pa.RecordBatch:
+    def _reply(self, key: pa.RecordBatch) -> pa.RecordBatch:
         try:
-            return pa.RecordBatch.from_pylist([key | self._look_up(key)], self.reply_schema)
+            return pa.RecordBatch.from_pylist([self._look_up(*key.to_pylist())], self.reply_schema)
         except Exception as error:
-            # A refusal, or a reply of the wrong shape, fails this lookup and no other.
-            return pa.RecordBatch.from_pylist([key | {"error": repr(error)}], self.reply_schema)
+            # An impossible date, a refusal or a misshapen reply fails this lookup and no other.
+            return pa.RecordBatch.from_pylist([{"error": repr(error)}], self.reply_schema)
 
     def _look_up(self, key: dict) -> dict:
         for attempt in range(self.attempts):

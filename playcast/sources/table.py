@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import secrets
 from collections.abc import Collection, Sequence
 from typing import Literal, NamedTuple
 
@@ -25,6 +26,9 @@ _FORMAT_OPTIONS = {
     },
 }
 
+# Names the folder in which Hadoop's committer gathers a job's files until the job succeeds.
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 class SchemaMismatch(ValueError):
     """Rows lack a column of the table they were meant for, or have it with another type."""
@@ -87,7 +91,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self._writer(rows).mode("append").save(self.path)
+        # Under the usual attempt number 0, the commit would also publish a killed job's files.
+        own_attempt = {_ATTEMPT_NUMBER: 1 + secrets.randbits(30)}
+        self._writer(rows).options(**own_attempt).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace everything. The old rows go first, so after a stop this must be run again."""

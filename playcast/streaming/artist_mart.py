@@ -62,11 +62,12 @@ class LiveArtistMart:
         entries = self._enter(batch, number)
         self._subtotals.save(number, self._add_up(self._subtotals.before(number), entries))
 
-        artists = entries.select("artist_name")
+        spans = self._spans(entries)
+        artists = entries.select("artist_name").distinct()
         subtotals = self._subtotals.after(number).join(artists, "artist_name", "left_semi")
         unknown_span = {name: F.lit(None).cast("timestamp") for name in _SPAN}
         totals = roll_up_artists(subtotals.withColumns(unknown_span)).drop(*_SPAN)
-        upsert_artists(self.table, artists, totals.join(self._spans(entries), "artist_name"))
+        upsert_artists(self.table, artists, totals.join(spans, "artist_name"))
 
     def _enter(self, batch: DataFrame, number: int) -> DataFrame:
         """Write and return the micro-batch's ledger entries: ``sign`` 1 if won, -1 if beaten."""
@@ -104,22 +105,36 @@ class LiveArtistMart:
         These cannot be subtracted. An artist who has just lost one of them is looked up in the
         ledger; for all others the stored span can only widen.
         """
-        stored = self.table.read().join(entries, "artist_name", "left_semi")
-        played = F.col("played_at")
-        at_an_end = (played <= F.col("first_played")) | (played >= F.col("last_played"))
-        lost = entries.where(F.col("sign") < 0).join(stored, "artist_name")
-        shrunk = checkpoint(lost.where(at_an_end).select("artist_name").distinct())
-
-        moments = entries.where(F.col("sign") > 0).select("artist_name", "played_at")
-        standing = stored.join(shrunk, "artist_name", "left_anti")
-        moments = moments.union(standing.select("artist_name", F.explode(F.array(*_SPAN))))
-        if not shrunk.isEmpty():
-            counted = (
-                narrowed_to(self._ledger.read(), shrunk, "artist_name")
-                .groupBy("artist_name", "played_at")
-                .agg(F.sum("sign").alias("records"))
+        won = F.when(F.col("sign") > 0, F.col("played_at"))
+        lost = F.when(F.col("sign") < 0, F.col("played_at"))
+        first, last = map(F.col, _SPAN)
+        spans = checkpoint(
+            entries.groupBy("artist_name")
+            .agg(
+                F.min(won).alias("first_won"),
+                F.max(won).alias("last_won"),
+                F.min(lost).alias("first_lost"),
+                F.max(lost).alias("last_lost"),
             )
-            moments = moments.union(counted.where(F.col("records") > 0).drop("records"))
-        return moments.groupBy("artist_name").agg(
-            F.min(played).alias("first_played"), F.max(played).alias("last_played")
+            .join(self.table.read(), "artist_name", "left")
+            .select(
+                "artist_name",
+                F.least(first, "first_won").alias("first_played"),
+                F.greatest(last, "last_won").alias("last_played"),
+                ((F.col("first_lost") <= first) | (F.col("last_lost") >= last)).alias("shrunk"),
+            )
+            .fillna({"shrunk": False})
+        )
+        widened, shrunk = spans.where(~F.col("shrunk")).drop("shrunk"), spans.where("shrunk")
+        return widened if shrunk.isEmpty() else widened.unionByName(self._spans_in_ledger(shrunk))
+
+    def _spans_in_ledger(self, artists: DataFrame) -> DataFrame:
+        return (
+            narrowed_to(self._ledger.read(), artists, "artist_name")
+            .groupBy("artist_name", "played_at")
+            .agg(F.sum("sign").alias("records"))
+            .where(F.col("records") > 0)
+            .groupBy("artist_name")
+            .agg(F.min("played_at").alias("first_played"), F.max("played_at").alias("last_played"))
+            .join(artists, "artist_name", "left_semi")
         )

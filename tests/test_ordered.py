@@ -71,5 +71,7 @@ def test_a_summary_joins_on_null_keys_too(spark):
 def test_narrowing_broadcasts_only_below_its_bound(spark, monkeypatch):
     history, wanted = spark.range(100), spark.range(97, 200)
     assert sorted(tuples(joins.narrowed_to(history, wanted, "id"))) == [(97,), (98,), (99,)]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    assert sorted(tuples(joins.narrowed_to(history, wanted, "id"))) == [(97,), (98,), (99,)]
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     assert joins.narrowed_to(history, wanted, "id") is history

@@ -1,5 +1,6 @@
 """Stored tables, and the session's shared folder."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -70,3 +71,27 @@ def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.in_parallel(spark, [lambda: 1 / 0, lambda: done.append(spark.range(3).count())])
     assert done == [3]
+
+
+def test_reading_some_folders_touches_no_other(table, tmp_path):
+    # A stray folder, made up for the test, on which a listing of the whole table would fail.
+    (tmp_path / "table/folder=c/deeper=1").mkdir()
+    (tmp_path / "table/folder=c/deeper=1/stray.parquet").write_text("not a table")
+    assert sorted(tuples(table.read_partitions({"a", "absent"}), "key")) == [(1,), (2,)]
+    assert tuples(table.read_partitions({"b"})) == [(3, "b", "old")]
+    assert not tuples(table.read_partitions({"absent"}))
+    assert not tuples(table.read_partitions(set()))
+
+
+@pytest.mark.parametrize("name", ["a/../..", "*", ""])
+def test_a_folder_name_cannot_lead_out_of_its_table(table, name):
+    with pytest.raises(ValueError, match="may hold only"):
+        table.partition(name)
+
+
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(table, rows, tmp_path):
+    # The output of a finished task whose job never committed, made up for the test.
+    leftover = tmp_path / "table/_temporary/0/task_1_0001_m_000000/folder=killed"
+    shutil.copytree(tmp_path / "table/folder=c", leftover)
+    table.append(rows((5, "a")))
+    assert sorted(tuples(table.read(), "key")) == [(1,), (2,), (3,), (4,), (5,)]
