@@ -59,7 +59,7 @@ def _cued_track() -> Column:
 
 
 def player_timeline(signals: DataFrame, threshold: float = PLAY_THRESHOLD) -> OrderedGroups:
-    """Each device's signals in order, with the state that each leaves behind.
+    """Each device's signals in order, heartbeats aside, with the state that each leaves behind.
 
     ``starts`` marks a run's first row, and ``run`` holds the ``start_seq`` and ``required_us`` of
     the open run. If the row leaves it ``playing``, the time until ``next_us`` is heard: that is
@@ -69,11 +69,19 @@ def player_timeline(signals: DataFrame, threshold: float = PLAY_THRESHOLD) -> Or
     run = F.struct("start_seq", _required_us(threshold).alias("required_us"))
     no_run = F.struct(F.lit(None).alias("start_seq"), F.lit(None).alias("required_us"))
     gap_us = F.zeroifnull(F.when(F.col("playing"), F.col("next_us") - F.col("at_us")))
+    # Most signals only repeat the one before. Of these, just a device's last says anything new:
+    # how far its time has come.
+    message = F.struct("cue", "sets_playing", "on_song")
+    is_heartbeat = message.eqNullSafe(F.col("said")) & ~F.col("starts") & F.isnotnull("followed")
     return (
         ordered_groups(signals, ["device_id"], ["at_us", "seq"], copies_matter=False)
-        .running(before=Previous(_cued_track()), next_us=Next(F.col("at_us")))
+        .running(
+            before=Previous(_cued_track()), said=Previous(message), followed=Next(F.col("seq"))
+        )
         .with_columns(starts=starts)
+        .where(~is_heartbeat)
         .running(
+            next_us=Next(F.col("at_us")),
             run=Latest(F.when(F.col("starts"), run).when(F.col("cue") == "end", no_run)),
             playing=Latest(F.coalesce("sets_playing", F.when(F.col("starts"), False))),
         )

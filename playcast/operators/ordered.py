@@ -128,6 +128,10 @@ class OrderedGroups:
         """Add columns that each row can compute by itself."""
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def where(self, condition: Column) -> OrderedGroups:
+        """Leave out rows; later steps do not see them."""
+        return replace(self, frame=self.frame.where(condition))
+
     def running(self, **values: Running) -> OrderedGroups:
         """Add one column per running value. Later steps can use the columns of earlier ones."""
         if not self.is_split:

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playcast.schemas import extend
 from playcast.session import literal_rows
 
 CHANNELS = ("ios", "lastfm")
@@ -75,19 +76,23 @@ def offending_values(
     for number, check in enumerate(checks):
         by_model.setdefault(check.model, {})[number] = check
     found = [_offenders(models[model], own) for model, own in by_model.items()]
-    names = [
-        F.get(F.lit([getattr(check, part) for check in checks]), "number").alias(part)
-        for part in CHECK_KEY.names
-    ]
-    return (
+    counts = (
         reduce(DataFrame.unionByName, found)
         .groupBy("number", "bad_value")
         .agg(F.sum("rows").alias("row_count"))
-        .select(*names, "bad_value", "row_count")
+    )
+    return (
+        counts.join(F.broadcast(_listed(counts.sparkSession, checks)), "number")
+        .select(*CHECK_KEY.names, "bad_value", "row_count")
         .where((F.col("check_name") != "unique") | (F.col("row_count") > 1))
     )
 
 
+def _listed(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    rows = [(*check.key, number) for number, check in enumerate(checks)]
+    return literal_rows(spark, rows, extend(CHECK_KEY).add("number", "integer"))
+
+
 def _offenders(model: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """The ``number`` of a check, a ``bad_value`` that may break it, and a count of its ``rows``."""
 
@@ -116,7 +121,7 @@ def run_checks(
     """One row per check: its ``failures`` (null rows, or offending values) and ``passed``."""
     offenders = offending_values(models, checks)
     weight = F.when(F.col("check_name") == "not_null", F.col("row_count")).otherwise(1)
-    listed = literal_rows(offenders.sparkSession, [check.key for check in checks], CHECK_KEY)
+    listed = _listed(offenders.sparkSession, checks).drop("number")
     return (
         offenders.select(*CHECK_KEY.names, weight.alias("failures"))
         .unionByName(listed.withColumn("failures", F.lit(0)))

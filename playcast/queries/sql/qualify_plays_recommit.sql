@@ -28,7 +28,8 @@ walk AS (
     SELECT
         device_id, start_seq, turn, required_us, due_us,
         due_us <= start_us + length_us
-            AND coalesce(len([b FOR b IN breaks IF b[1] < due_us AND due_us <= b[2]]), 0) = 0 AS met,
+            AND coalesce(len([b FOR b IN breaks IF b[1] < due_us AND due_us <= b[2]]), 0) = 0
+            AS met,
         length_us + if(met, 0, bank_us)
     FROM (
         SELECT s.*, required_us, bank_us, start_us + greatest(required_us - bank_us, 0) AS due_us

@@ -11,7 +11,8 @@ WITH model_rows AS (
 )
 SELECT *
 FROM (
-    SELECT model, column_name, check_name, fields ->> column_name AS bad_value, count(*) AS row_count
+    SELECT
+        model, column_name, check_name, fields ->> column_name AS bad_value, count(*) AS row_count
     FROM model_rows JOIN model_checks USING (model)
     GROUP BY ALL
 )

@@ -1,4 +1,5 @@
--- uses: mart_plays_by_artist, mart_plays_by_weather, mart_plays_by_location, mart_new_album_rotation
+-- uses: mart_plays_by_artist, mart_plays_by_weather
+-- uses: mart_plays_by_location, mart_new_album_rotation
 SELECT
     mart,
     row_number() OVER (

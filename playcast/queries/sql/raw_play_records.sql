@@ -13,7 +13,8 @@ WITH files AS (
             )) IS NOT TRUE THEN 'unexpected path'
             WHEN (json_type(content) IN ('ARRAY', 'OBJECT')) IS NOT TRUE THEN 'unreadable body'
         END AS refusal,
-        if(refusal IS NULL AND json_type(content) = 'ARRAY', content -> '$[*]', [content]) AS records
+        if(refusal IS NULL AND json_type(content) = 'ARRAY', content -> '$[*]', [content])
+            AS records
     FROM raw_play_files
 ),
 typed AS (
@@ -22,10 +23,12 @@ typed AS (
         CASE WHEN refusal IS NULL THEN place - 1 END AS position,
         CASE WHEN json_type(j -> 'id') = 'VARCHAR' THEN j ->> 'id' END AS id,
         CASE WHEN json_type(j -> 'track_id') = 'VARCHAR' THEN j ->> 'track_id' END AS track_id,
-        CASE WHEN json_type(j -> 'track_name') = 'VARCHAR' THEN j ->> 'track_name' END AS track_name,
+        CASE WHEN json_type(j -> 'track_name') = 'VARCHAR' THEN j ->> 'track_name' END
+            AS track_name,
         CASE WHEN json_type(j -> 'artist_name') = 'VARCHAR'
             THEN j ->> 'artist_name' END AS artist_name,
-        CASE WHEN json_type(j -> 'album_name') = 'VARCHAR' THEN j ->> 'album_name' END AS album_name,
+        CASE WHEN json_type(j -> 'album_name') = 'VARCHAR' THEN j ->> 'album_name' END
+            AS album_name,
         CASE WHEN regexp_full_match((j -> 'duration_ms')::VARCHAR, '-?\d+(\.0+)?')
             THEN try_cast(j ->> 'duration_ms' AS BIGINT) END AS duration_ms,
         regexp_extract(

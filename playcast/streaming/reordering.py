@@ -58,7 +58,7 @@ class ReorderBuffer:
         self._progress = CarriedState(warehouse, f"{name}/progress", _PROGRESS)
 
     def admit(self, batch: DataFrame, number: int) -> DataFrame:
-        """Take in a cached micro-batch that has ``feed`` and ``received_at``; return what is due."""
+        """Take in a cached micro-batch with ``feed`` and ``received_at``; return what is due."""
         spark, time = batch.sparkSession, F.col("at_us")
         received = _by_feed(self._progress.before(number))
         since = self._settled_until(received)
@@ -74,7 +74,8 @@ class ReorderBuffer:
             lambda: self._progress.save(number, reached),
         ]
         if any(earliest < since for _, _, earliest in news):
-            writes.append(lambda: self.too_late.partition(number).replace(batch.where(time < since)))
+            late = batch.where(time < since)
+            writes.append(lambda: self.too_late.partition(number).replace(late))
         in_parallel(spark, writes)
 
         due_at_once = batch.where((time >= since) & (time < until)).drop("received_at")

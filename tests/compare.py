@@ -45,5 +45,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     got, wanted = _bag(actual.cast(expected.schema)), _bag(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows, like {surplus[:3]}; {len(missing)} missing, like {missing[:3]}"
+        f"{len(surplus)} surplus rows, like {surplus[:3]}; "
+        f"{len(missing)} missing, like {missing[:3]}"
     )

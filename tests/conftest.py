@@ -11,6 +11,17 @@ from playcast.plans.warehouse import Warehouse
 from playcast.session import build_session
 from tests.rows import CODES, frame
 
+# Thousands of tiny queries spend their time on compiling, describing plans and creating files.
+_FOR_TINY_QUERIES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,8 +33,7 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Thousands of tiny queries gain nothing from the JVM's slow, optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            **_FOR_TINY_QUERIES,
         }
     )
     session.sparkContext.setLogLevel("OFF")

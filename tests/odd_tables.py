@@ -95,7 +95,8 @@ def _requests() -> list[dict]:
 def _play_files() -> list[dict]:
     pick = random.Random(2).choice
     posted = _posted(2, 300)
-    lists = [json.dumps([*posted[n : n + 4], *pick([[], [], [None], [7]])]) for n in range(0, 280, 4)]
+    strays = [[], [], [None], [7]]
+    lists = [json.dumps(posted[n : n + 4] + pick(strays)) for n in range(0, 280, 4)]
     bodies = [*lists, *map(json.dumps, posted[280:]), "[]", "[{", "", "7", f"{lists[0]} and more"]
     paths = [
         raw_path(at(pick([24, 48, 72]) * HOUR + second), pick(["ios", "lastfm"]))

@@ -26,7 +26,10 @@ def test_skipped_numbers_are_lost_messages_and_feeds_count_apart(spark):
         frame(spark, schemas.PLAYER_OBSERVATIONS, observations),
         frame(spark, schemas.GPS_DELIVERIES, [delivery(3, received_at=at(2.5))]),
     )
-    assert sorted(tuples(found)) == [("phone", "gps", 1, 0, 0, -1), ("phone", "player", 3, 1, 2, 60)]
+    assert sorted(tuples(found)) == [
+        ("phone", "gps", 1, 0, 0, -1),
+        ("phone", "player", 3, 1, 2, 60),
+    ]
 
 
 def test_equal_counts_do_not_hide_a_broken_load(spark):

@@ -183,3 +183,21 @@ def test_a_stopped_refresh_still_reaches_every_affected_artist(spark, warehouse,
     }
     rebuilt = plays_by_artist(stored_silver(warehouse)["plays_enriched"])
     assert bag(spark.table("under_test.mart_plays_by_artist")) == bag(rebuilt)
+
+
+def test_a_small_refresh_sees_the_rivals_for_its_ids_and_changes_nobody_else(
+    spark, warehouse, codes, plays_of
+):
+    bystanders = [play(f"b{n}", artist_name="Bystander") for n in range(9)]
+    beaten_by_a_bystander = play("b0", artist_name="Few", played_at=at(10 * HOUR + 1))
+    warehouse.create_tables()
+    warehouse.weather_codes.replace(codes)
+    stored = [*bystanders, beaten_by_a_bystander, play("f", artist_name="Few")]
+    warehouse.plays.append(plays_of(*stored))
+    write_mart(warehouse, "mart_plays_by_artist", stored_silver(warehouse)["plays_enriched"])
+
+    news = plays_of(play("new", artist_name="Few", **NEXT_DAY))
+    changes = incremental.refresh_artist_mart(warehouse, news, frame(spark, schemas.WEATHER, []))
+    assert tuples(changes) == [("Few", "updated")]
+    totals = tuples(warehouse.artist_mart.read(), "artist_name", "total_plays")
+    assert sorted(totals) == [("Bystander", 9), ("Few", 2)]

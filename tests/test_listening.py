@@ -107,7 +107,8 @@ def test_a_play_is_timed_at_its_start_and_located_at_its_commit(spark):
 def events_at(spark, *events):
     schema = (
         "device_id string, start_seq long, committed_at timestamp, played_at timestamp,"
-        " track_name string, artist_name string, duration_ms long, latitude double, longitude double"
+        " track_name string, artist_name string, duration_ms long,"
+        " latitude double, longitude double"
     )
     rows = [
         {"device_id": "phone", "start_seq": n, "committed_at": at(second), "played_at": at(second)}

@@ -38,7 +38,10 @@ FIELD_CASES = [
     ("latitude", '"-12.50"', -12.5),
     ("longitude", "-180.0", -180.0),
     ("longitude", "1e-05", 0.00001),
-    *[("latitude", text, REJECTED) for text in ("90.01", '"NaN"', '""', "false", "1e999", r'"1\n"')],
+    *[
+        ("latitude", text, REJECTED)
+        for text in ("90.01", '"NaN"', '""', "false", "1e999", r'"1\n"')
+    ],
     ("played_at", '"2024-01-02T01:30:00+02:00"', datetime(2024, 1, 1, 23, 30, tzinfo=UTC)),
     ("played_at", '"2024-01-02T01:30:00-23:59"', datetime(2024, 1, 3, 1, 29, tzinfo=UTC)),
     ("played_at", '"2024-03-10 02:30:00"', datetime(2024, 3, 10, 2, 30, tzinfo=UTC)),
@@ -63,7 +66,8 @@ FIELD_CASES = [
     ("release_date", '"2020-02-29"', date(2020, 2, 29)),
     *[
         ("release_date", json.dumps(value), REJECTED)
-        for value in ("abcd", 0, "0000", 10**12, "99", "1999-07", "1999-02-30", "1999-7-1", "", True)
+        for value in ("abcd", 0, "0000", 10**12, "99", "", True)
+        + ("1999-07", "1999-02-30", "1999-7-1")
     ],
 ]
 
@@ -95,7 +99,8 @@ def test_field(field_results, field, text, expected):
 
 def test_anything_but_one_object_is_unreadable(spark):
     tails = [GOOD + tail for tail in (" x", "]", "}", GOOD, f",{GOOD}", ",1]")]
-    texts = [None, "", "null", "7", '"text"', f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), *tails]
+    texts = [None, "", "null", "7", '"text"', f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")]
+    texts += tails
     assert {row["bad_fields"] for row in validate(spark, texts)} == {"payload"}
 
 

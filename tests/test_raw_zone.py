@@ -22,7 +22,8 @@ def files_of(spark, bodies):
 def test_lists_and_lone_objects_give_plays_and_the_rest_is_set_aside(spark):
     mixed = [RECORD, None, [RECORD], RECORD | {"id": 5, "played_at": "soon"}, RECORD]
     whole = json.dumps([RECORD])
-    bodies = [json.dumps(mixed), json.dumps(RECORD, indent=2), "[]", whole[:-1], whole + "]", "3", ""]
+    unreadable = [whole[:-1], whole + "]", "3", ""]
+    bodies = [json.dumps(mixed), json.dumps(RECORD, indent=2), "[]", *unreadable]
     records = raw_zone.parse_play_files(files_of(spark, bodies))
     assert sorted(tuples(usable(records), "received_at", "position")) == [
         (at(0), 0),
@@ -87,7 +88,8 @@ def test_a_folder_is_read_whole_by_day_or_by_file(spark, tmp_path):
 
 def test_weather_files_may_hold_bare_nan(spark):
     key = '"lat_bucket": 1, "lon_bucket": 2.5, "date": "2024-03-18"'
-    record = rf'{{{key}, "hour": 3.0, "time": "\" NaN", "temperature_f": NaN, "weather_code": 210.0}}'
+    values = r'"time": "\" NaN", "temperature_f": NaN, "weather_code": 210.0'
+    record = f'{{{key}, "hour": 3.0, {values}}}'
     bodies = [
         f"[{', '.join([record] * 3_000)}]",
         f'[{{{key}, "hour": NaN}}, {{{key}, "hour": 1, "time": NaN, "weather_code": 2.5}}]',

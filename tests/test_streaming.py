@@ -240,3 +240,20 @@ def test_a_drained_stream_can_go_on_and_sets_aside_what_is_too_late(warehouse, f
     feed(job.start, (schemas.PLAYER_OBSERVATIONS, [[straggler, observation(400, None)]]))
     assert sorted(tuples(job.drain(), "track_id")) == [("a",), ("b",), ("z",)]
     assert tuples(job.too_late.read(), "seq") == [(50,)]
+
+
+def test_a_waiting_signal_is_written_once_and_released_on_its_own_day(warehouse, feed):
+    day = 24 * HOUR
+    job = devices.QualifiedPlays(warehouse, timedelta(days=2))
+    fast_clock = [
+        observation(300 * day + second, track, device_id="fast", received_at=at(second))
+        for second, track in ((0, "f"), (200, None))
+    ]
+    across_midnight = [observation(day - 100, "a"), observation(day + 100, None)]
+
+    feed(job.start, (schemas.PLAYER_OBSERVATIONS, [fast_clock + across_midnight]))
+    waiting = set(Path(warehouse.root, "state", job.name, "waiting").rglob("*.parquet"))
+    for days, settled in ((3, []), (4, ["a"]), (303, ["a", "f"])):
+        found = feed(job.start, (schemas.PLAYER_OBSERVATIONS, [[observation(days * day, None)]]))
+        assert sorted(track for (track,) in tuples(found, "track_id")) == settled
+    assert waiting and all(file.exists() for file in waiting)

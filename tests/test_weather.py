@@ -9,9 +9,10 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from playcast import schemas
-from playcast.operators.weather import explode_hourly, graded_responses
+from playcast.operators.weather import explode_hourly, geo_time_buckets, graded_responses
 from playcast.plans import weather as jobs
 from playcast.sources import remote_calls
 from playcast.sources.providers import RecordedProvider, RemoteProvider
@@ -150,7 +151,8 @@ def test_late_plays_cause_no_lookup_of_a_stored_day(spark, warehouse, codes):
     ]
     answers = [response(n, lat_bucket=lat) for n, lat in enumerate([42.3, 1.0, 2.0])]
     provider = RecordedProvider(frame(spark, schemas.WEATHER_RESPONSES, answers))
-    found = jobs.weather_for_late_plays(warehouse, frame(spark, schemas.PLAYS, plays), provider, "b")
+    arrived = frame(spark, schemas.PLAYS, plays)
+    found = jobs.weather_for_late_plays(warehouse, arrived, provider, "b")
     assert sorted(tuples(found, "id", "dt", "days_late", "weather_origin")) == [
         ("gap", date(2024, 3, 20), 2, "none"),
         ("new cell", date(2024, 3, 20), 2, "fetched"),
@@ -160,7 +162,8 @@ def test_late_plays_cause_no_lookup_of_a_stored_day(spark, warehouse, codes):
 
 
 def test_any_text_survives_the_code_list_file(spark, warehouse, tmp_path):
-    texts = ["", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "32 °F", '""', "#"]
+    texts = ["", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\slash\\"]
+    texts += ["32 °F", '""', "#"]
     listed = [
         {"weather_code": code, "description": text, "category": text, "severity": 0}
         for code, text in enumerate(texts)
@@ -172,11 +175,31 @@ def test_any_text_survives_the_code_list_file(spark, warehouse, tmp_path):
 
 @pytest.mark.parametrize(
     ("lines", "complaint"),
-    [("1,A,B,0\r\n1,C,D,0", "more than once"), ("one,A,B,0", "MALFORMED"), (",A,B,0", "not be null")],
+    [
+        ("1,A,B,0\r\n1,C,D,0", "more than once"),
+        ("one,A,B,0", "MALFORMED"),
+        (",A,B,0", "not be null"),
+    ],
 )
 def test_a_faulty_code_list_leaves_the_stored_one(warehouse, tmp_path, lines, complaint):
     jobs.seed_weather_codes(warehouse)
-    (tmp_path / "codes.csv").write_text(f"weather_code,description,category,severity\r\n{lines}\r\n")
+    header = "weather_code,description,category,severity"
+    (tmp_path / "codes.csv").write_text(f"{header}\r\n{lines}\r\n")
     with pytest.raises(Exception, match=complaint):
         jobs.seed_weather_codes(warehouse, str(tmp_path / "codes.csv"))
     assert sorted(tuples(warehouse.weather_codes.read())) == list(WMO_CODES)
+
+
+def test_a_date_that_python_cannot_hold_fails_only_its_own_lookup(spark):
+    answer = {"hourly": hourly()}
+    year_zero = keys_at(spark, [1]).withColumn("date", F.expr("make_date(0, 12, 31)"))
+    replies = RemoteProvider(lambda *_: answer, 1)(keys_at(spark, [0]).union(year_zero))
+    reasons = dict(tuples(replies, "lat_bucket", "reason"))
+    assert reasons[0] is None and "out of range" in reasons[1]
+
+
+def test_buckets_can_be_rounded_the_way_other_tools_do(spark):
+    plays = frame(spark, schemas.PLAYS, [play("p", latitude=42.25, longitude=-71.25)])
+    for half_even, cell in ((False, (42.3, -71.3)), (True, (42.2, -71.2))):
+        buckets = geo_time_buckets(plays, half_even=half_even)
+        assert tuples(buckets, "lat_bucket", "lon_bucket") == [cell]
