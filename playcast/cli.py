@@ -24,7 +24,7 @@ from playcast.sources import raw_zone
 from playcast.sources.providers import Provider, RecordedProvider, RemoteProvider
 from playcast.sources.remote_calls import HttpFetch
 from playcast.streaming.devices import MAX_LATENESS
-from playcast.streaming.jobs import StreamJob, start_job
+from playcast.streaming.jobs import StreamJob, StreamSettings, start_job
 
 _ARGUMENTS = {
     "name": {"help": "a name that the command 'list' shows", "metavar": "NAME"},
@@ -48,6 +48,8 @@ _ARGUMENTS = {
     "--responses": {"help": "Parquet table of the provider's replies", "required": True},
     "job": {"choices": [job.value for job in StreamJob]},
     "--every": {"help": "time between micro-batches, like '1 minute'; else catch up and end"},
+    "--max-batch-bytes": {"help": "input per micro-batch; else all that is there", "type": int},
+    "--remember": {"help": "how long replays are recognised, like '30 days'; else for good"},
     "--max-lateness-hours": {
         "help": "how long 'qualify' and 'capture' wait for late signals",
         "type": float,
@@ -56,6 +58,7 @@ _ARGUMENTS = {
 }
 _WAREHOUSE = ("--warehouse", "--database")
 _PROVIDER = ("--provider", "--concurrency")
+_STREAM = ("--every", "--max-batch-bytes", "--remember", "--max-lateness-hours")
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -194,8 +197,8 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job that watches a folder of input tables."""
     lateness = timedelta(hours=args.max_lateness_hours)
-    stream = start_job(args.job, _warehouse(spark, args), args.input, args.every, lateness)
-    stream.query.awaitTermination()
+    settings = StreamSettings(args.every, args.max_batch_bytes, lateness, args.remember)
+    start_job(args.job, _warehouse(spark, args), args.input, settings).query.awaitTermination()
 
 
 _COMMANDS = {
@@ -213,7 +216,7 @@ _COMMANDS = {
     "compact": (_compact, (*_WAREHOUSE, "--raw", "--day")),
     "build": (_build, _WAREHOUSE),
     "check": (_check, _WAREHOUSE),
-    "stream": (_stream, ("job", *_WAREHOUSE, "--input", "--every", "--max-lateness-hours")),
+    "stream": (_stream, ("job", *_WAREHOUSE, "--input", *_STREAM)),
 }
 
 

@@ -32,10 +32,11 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """An input table as a stream of its files, which takes up new ones as they appear."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options)
     # A file stream takes a folder or a pattern; as a pattern, a single file will do too.
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
 def documents_input(

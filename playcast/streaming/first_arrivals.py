@@ -26,20 +26,28 @@ def start_first_arrivals(
     order: Sequence[str],
     handle: BatchHandler,
     every: str | None,
+    remember: str | None,
 ) -> StreamingQuery:
     """Like ``runner.start``, but ``handle`` gets only each new key's first row by ``order``.
 
-    That row has the columns ``keys`` and ``order``. Keys never expire, so a copy is absorbed
-    however long after the first it comes, and no micro-batch reads earlier output.
+    That row has the columns ``keys`` and ``order``, which begins with the time of arrival. No
+    micro-batch reads earlier output. With ``remember=None`` keys never expire, so a copy is
+    absorbed however late it comes. A span such as ``"30 days"`` bounds the state instead: a copy
+    that comes later than that may pass as new, and bare keys are shuffled without being summed.
     """
-    totals = rows.groupBy(*keys).agg(F.count("*").alias("ever"))
+    if remember is None:
+        sightings = rows.groupBy(*keys).agg(F.count("*").alias("ever"))
+    else:
+        recent = rows.select(*keys, order[0]).withWatermark(order[0], remember)
+        unseen = recent.dropDuplicatesWithinWatermark(list(keys))
+        sightings = unseen.select(*keys, F.lit(1).alias("ever"))
     arrivals = rows.select(*keys, F.struct(*order).alias("row"))
 
     def handle_new(batch: DataFrame, number: int) -> None:
         per_key = batch.groupBy(*keys).agg(
-            F.min("row").alias("first"), (F.count("row") == F.max("ever")).alias("is_new")
+            F.min("row").alias("first"), (F.count("row") >= F.max("ever")).alias("is_new")
         )
         handle(per_key.where("is_new").select(*keys, "first.*"), number)
 
-    both = arrivals.unionByName(totals, allowMissingColumns=True)
+    both = arrivals.unionByName(sightings, allowMissingColumns=True)
     return start(warehouse, name, both, handle_new, every)

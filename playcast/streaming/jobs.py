@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
 from functools import partial
 
 from playcast.plans.warehouse import Warehouse
 from playcast.sources.inputs import stream_input
+from playcast.sources.raw_zone import stream_files
 from playcast.streaming import devices, ingest, plays
 from playcast.streaming.artist_mart import LiveArtistMart
 from playcast.streaming.runner import Stream
@@ -19,6 +21,7 @@ class StreamJob(StrEnum):
     INGEST = "ingest"
     INGEST_HEALTH = "ingest-health"
     LOAD_RAW_ZONE = "load-raw-zone"
+    LOAD_RAW_FOLDER = "load-raw-folder"
     DEDUP = "dedup"
     ENRICH = "enrich"
     WEATHER_LOOKUPS = "weather-lookups"
@@ -29,15 +32,23 @@ class StreamJob(StrEnum):
     CAPTURE = "capture"
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a job paces itself, and how long it waits for late rows and remembers old ones."""
+
+    every: str | None = None
+    max_batch_bytes: int | None = None
+    max_lateness: timedelta = devices.MAX_LATENESS
+    remember: str | None = None
+
+
 def start_job(
-    job: StreamJob,
-    warehouse: Warehouse,
-    folder: str,
-    every: str | None = None,
-    max_lateness: timedelta = devices.MAX_LATENESS,
+    job: StreamJob, warehouse: Warehouse, folder: str, settings: StreamSettings
 ) -> Stream:
     """Start or resume ``job``. One that needs weather uses what the warehouse has at its start."""
-    watch = partial(stream_input, warehouse.spark, folder)
+    spark, every, remember = warehouse.spark, settings.every, settings.remember
+    pace = {"maxBytesPerTrigger": str(settings.max_batch_bytes)} if settings.max_batch_bytes else {}
+    watch = partial(stream_input, spark, folder, **pace)
     match StreamJob(job):
         case StreamJob.INGEST:
             return ingest.ingest(warehouse, watch("play_requests"), every)
@@ -45,23 +56,25 @@ def start_job(
             return ingest.ingest_health(warehouse, watch("play_requests"), every)
         case StreamJob.LOAD_RAW_ZONE:
             return ingest.load_raw_zone(warehouse, watch("raw_play_files"), every)
+        case StreamJob.LOAD_RAW_FOLDER:
+            return ingest.load_raw_zone(warehouse, stream_files(spark, folder, **pace), every)
         case StreamJob.DEDUP:
-            return plays.dedup(warehouse, watch("bronze_plays"), every)
+            return plays.dedup(warehouse, watch("bronze_plays"), every, remember)
         case StreamJob.ENRICH:
             weather, codes = warehouse.weather.read(), warehouse.weather_codes.read()
-            return plays.enrich(warehouse, watch("bronze_plays"), weather, codes, every)
+            return plays.enrich(warehouse, watch("bronze_plays"), weather, codes, every, remember)
         case StreamJob.WEATHER_LOOKUPS:
-            return plays.weather_lookups(warehouse, watch("bronze_plays"), every)
+            return plays.weather_lookups(warehouse, watch("bronze_plays"), every, remember)
         case StreamJob.HOURLY_CELLS:
-            return plays.hourly_cells(warehouse, watch("bronze_plays"), every)
+            return plays.hourly_cells(warehouse, watch("bronze_plays"), every, remember)
         case StreamJob.ARTIST_MART:
             weather, codes = warehouse.weather.read(), warehouse.weather_codes.read()
             return LiveArtistMart(warehouse, weather, codes).start(watch("bronze_plays"), every)
         case StreamJob.LAST_LOCATION:
             return devices.last_location(warehouse, watch("gps_deliveries"), every)
         case StreamJob.QUALIFY:
-            qualified = devices.QualifiedPlays(warehouse, max_lateness)
+            qualified = devices.QualifiedPlays(warehouse, settings.max_lateness)
             return qualified.start(watch("player_observations"), every)
         case StreamJob.CAPTURE:
-            captured = devices.CapturedPlays(warehouse, max_lateness)
+            captured = devices.CapturedPlays(warehouse, settings.max_lateness)
             return captured.start(watch("player_observations"), watch("gps_deliveries"), every)

@@ -1,10 +1,12 @@
-"""Streams over play records that come in ``received_at`` order. No play is ever too late."""
+"""Streams over play records that come in ``received_at`` order. No play is ever too late.
+
+Each remembers the ids or keys it has seen: for good, or for the span given as ``remember``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playcast import schemas
@@ -16,8 +18,9 @@ from playcast.plans.warehouse import BATCH, Warehouse
 from playcast.session import cached
 from playcast.sources.table import Partition
 from playcast.streaming.first_arrivals import start_first_arrivals
-from playcast.streaming.runner import BatchHandler, Stream
+from playcast.streaming.runner import Stream
 
+_BY_ARRIVAL = ["received_at", *PRECEDENCE]
 _CELL_HOUR = [*CELL, "hour_start"]
 
 _HOURLY_CELLS = (
@@ -31,21 +34,19 @@ _HOURLY_CELLS = (
 )
 
 
-def _start_unique_plays(
-    warehouse: Warehouse, name: str, plays: DataFrame, handle: BatchHandler, every: str | None
-) -> StreamingQuery:
-    order = ["received_at", *PRECEDENCE]
-    return start_first_arrivals(warehouse, name, plays, ["id"], order, handle, every)
-
-
-def dedup(warehouse: Warehouse, plays: DataFrame, every: str | None = None) -> Stream:
+def dedup(
+    warehouse: Warehouse, plays: DataFrame, every: str | None = None, remember: str | None = None
+) -> Stream:
     """Append each id's first arrival to a table, absorbing the phones' replays."""
     table = warehouse.table("live/unique_plays", schemas.PLAYS, [BATCH])
 
     def append(new: DataFrame, number: int) -> None:
         table.partition(number).replace(new)
 
-    return Stream(_start_unique_plays(warehouse, "dedup", plays, append, every), table)
+    query = start_first_arrivals(
+        warehouse, "dedup", plays, ["id"], _BY_ARRIVAL, append, every, remember
+    )
+    return Stream(query, table)
 
 
 def enrich(
@@ -54,6 +55,7 @@ def enrich(
     weather: DataFrame,
     codes: DataFrame,
     every: str | None = None,
+    remember: str | None = None,
 ) -> Stream:
     """Append each id's first arrival with the static ``weather`` of when it was played."""
     table = warehouse.table("live/enriched_plays", schemas.ENRICHED_PLAYS, [BATCH])
@@ -62,10 +64,15 @@ def enrich(
         enriched = enrich_plays(with_cell_and_hour(new), stage_weather(weather), codes)
         table.partition(number).replace(enriched)
 
-    return Stream(_start_unique_plays(warehouse, "enrich", plays, append, every), table)
+    query = start_first_arrivals(
+        warehouse, "enrich", plays, ["id"], _BY_ARRIVAL, append, every, remember
+    )
+    return Stream(query, table)
 
 
-def weather_lookups(warehouse: Warehouse, plays: DataFrame, every: str | None = None) -> Stream:
+def weather_lookups(
+    warehouse: Warehouse, plays: DataFrame, every: str | None = None, remember: str | None = None
+) -> Stream:
     """Queue one lookup the first time that a cell and play day appear, replays included."""
     wanted = plays.where(is_located()).select(
         *cell_columns(),
@@ -77,13 +84,16 @@ def weather_lookups(warehouse: Warehouse, plays: DataFrame, every: str | None =
     def append(new: DataFrame, number: int) -> None:
         queue.partition(number).replace(new)
 
+    cell_day = [*CELL, "play_date"]
     query = start_first_arrivals(
-        warehouse, "weather_lookups", wanted, [*CELL, "play_date"], ["requested_at"], append, every
+        warehouse, "weather_lookups", wanted, cell_day, ["requested_at"], append, every, remember
     )
     return Stream(query, queue)
 
 
-def hourly_cells(warehouse: Warehouse, plays: DataFrame, every: str | None = None) -> Stream:
+def hourly_cells(
+    warehouse: Warehouse, plays: DataFrame, every: str | None = None, remember: str | None = None
+) -> Stream:
     """Keep the plays and their duration per cell and play hour, counting each id once.
 
     A micro-batch rewrites only the play days it adds to. Each row notes the ``last_batch`` that
@@ -113,4 +123,7 @@ def hourly_cells(warehouse: Warehouse, plays: DataFrame, every: str | None = Non
             due = additions.join(done, _CELL_HOUR, "left_anti")
             table.replace_partitions(add_up(due.unionByName(stored)))
 
-    return Stream(_start_unique_plays(warehouse, "hourly_cells", plays, add, every), table)
+    query = start_first_arrivals(
+        warehouse, "hourly_cells", plays, ["id"], _BY_ARRIVAL, add, every, remember
+    )
+    return Stream(query, table)

@@ -39,6 +39,9 @@ def inputs(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("inputs")
     for name, rows in TABLES.items():
         pq.write_table(arrow(INPUT_SCHEMAS[name], rows), folder / f"{name}.parquet")
+    landed = raw_file(play("p"))
+    (folder / landed["path"]).parent.mkdir(parents=True)
+    (folder / landed["path"]).write_text(landed["body"])
     return folder
 
 
@@ -60,10 +63,10 @@ def test_every_query_is_listed_and_can_be_stored(spark, inputs, tmp_path, capsys
 
 
 def test_loads_and_revisions_reach_the_marts_and_reports(warehouse, run, inputs, tmp_path):
-    landed = raw_file(play("p"), play("p"))
-    (tmp_path / landed["path"]).parent.mkdir(parents=True)
-    (tmp_path / landed["path"]).write_text(landed["body"])
     (tmp_path / "hours.json").write_text(json.dumps([weather_hour(date=str(DAY))]))
+    replayed = raw_file(play("p"), play("p"))
+    (tmp_path / replayed["path"]).parent.mkdir(parents=True)
+    (tmp_path / replayed["path"]).write_text(replayed["body"])
     raw = ["--raw", tmp_path / "site/bronze/plays", "--day", DAY]
 
     run("init")
@@ -83,9 +86,11 @@ def test_loads_and_revisions_reach_the_marts_and_reports(warehouse, run, inputs,
 
 @pytest.mark.parametrize("job", StreamJob)
 def test_a_stream_catches_up_and_stores_its_one_row(spark, warehouse, run, inputs, job):
+    watched = inputs / "site" if job == StreamJob.LOAD_RAW_FOLDER else inputs
     warehouse.weather.create()
     warehouse.weather_codes.create()
-    run("stream", job, "--input", inputs, "--max-lateness-hours", 0)
+    settings = ["--max-lateness-hours=0", "--max-batch-bytes=1000000", "--remember=1 day"]
+    run("stream", job, "--input", watched, *settings)
     if job == StreamJob.INGEST:
         assert warehouse.landed.read().count() == 1
     else:

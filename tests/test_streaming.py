@@ -101,6 +101,17 @@ def test_dedup_keeps_first_arrivals(warehouse, feed):
     assert bag(feed(partial(plays.dedup, warehouse), PLAY_BATCHES)) == bag(FIRST_ARRIVALS)
 
 
+def test_a_long_memory_changes_nothing_and_a_short_one_forgets(warehouse, feed):
+    def on_day(day, id):
+        return play(id, received_at=at(day * 24 * HOUR))
+
+    job = partial(plays.dedup, warehouse, remember="5 days")
+    assert bag(feed(job, PLAY_BATCHES)) == bag(FIRST_ARRIVALS)
+    weeks_later = [[on_day(20, "new")], [on_day(21, "new"), on_day(21, "hot")]]
+    found = feed(job, (schemas.PLAYS, weeks_later))
+    assert bag(found) == bag([*FIRST_ARRIVALS, on_day(20, "new"), on_day(21, "hot")])
+
+
 def test_enrichment_equals_the_batch_view_of_first_arrivals(spark, warehouse, feed, codes):
     weather = frame(spark, schemas.WEATHER, WEATHER)
     found = feed(partial(plays.enrich, warehouse, weather=weather, codes=codes), PLAY_BATCHES)
