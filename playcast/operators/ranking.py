@@ -22,8 +22,8 @@ def top(rows: DataFrame, order: Order, n: int) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``position``.
 
-    Spark applies the limit before the shuffle too (``WindowGroupLimit``), so a huge group
-    shrinks to ``n`` rows per input task before it meets in one place.
+    For ``n`` up to 1,000 Spark applies the limit before the shuffle too (``WindowGroupLimit``),
+    so a huge group shrinks to ``n`` rows per input task before it meets in one place.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     kept = rows.withColumn("position", position).where(F.col("position") <= n)

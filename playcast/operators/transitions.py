@@ -12,6 +12,7 @@ from playcast.session import checkpoint
 DAMPING = 0.85
 TOLERANCE = 1e-9
 
+_FINEST_TOLERANCE = 1e-13
 _STEPS_PER_CHECKPOINT = 8
 
 
@@ -39,6 +40,8 @@ def transition_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"rounding errors rule out a tolerance below {_FINEST_TOLERANCE}")
     moves = checkpoint(artist_moves(plays))
     is_move = F.col("origin").isNotNull()
     arriving = moves.groupBy("artist_name").agg(
