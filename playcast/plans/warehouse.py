@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from playcast import schemas
 from playcast.functions.clock import utc_date
 from playcast.operators.marts import MARTS
-from playcast.session import in_parallel, scratch_path
+from playcast.session import absolute_path, in_parallel, scratch_path
 from playcast.sources.table import Partition, Table, shards
 
 ARTIST_SHARDS = 8
@@ -37,7 +37,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str = "gold"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute_path(spark, root).rstrip("/")
         self.database = database
         day, source, table = arrival_day(), channel(), self.table
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import os
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -42,6 +44,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("playcast").config(map=chosen).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same to Spark's writers and to its catalog.
+
+    The two resolve a relative path against different folders, so a cluster may not use one.
+    """
+    if path.startswith("/") or urlsplit(path).scheme:
+        return path
+    if not _is_local(spark):
+        raise ValueError(f"{path!r} must be an absolute path or a URI")
+    return os.path.abspath(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and scratch tables.
 
@@ -51,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="playcast-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

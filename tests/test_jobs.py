@@ -1,6 +1,7 @@
 """Loads, runs and incremental updates: repeating them, and stopping them halfway."""
 
 import json
+import os
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from playcast.operators.marts import MARTS, plays_by_artist
 from playcast.operators.staging import PLAY_COLUMNS
 from playcast.plans import incremental, loads, runs
 from playcast.plans.loads import LoadMode
-from playcast.plans.models import stored_silver, write_mart
+from playcast.plans.models import published, silver_models, stored_silver, write_mart
 from playcast.plans.run_log import Run
+from playcast.plans.warehouse import Warehouse
 from playcast.sources.providers import RecordedProvider
 from playcast.sources.table import Table
 from tests import brute_force
@@ -139,6 +141,13 @@ def test_the_command_line_runs_from_a_folder_of_raw_files(spark, warehouse, tmp_
     assert "accepted_values on stg_plays.source" in capsys.readouterr().out
 
 
+def test_marts_under_a_relative_root_are_found_by_their_names(spark, codes, plays_of, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "music"), "relative")
+    silver = silver_models(plays_of(play("p")), frame(spark, schemas.WEATHER, []), codes)
+    with published(warehouse, silver) as models:
+        assert tuples(models["mart_plays_by_artist"], "total_plays") == [(1,)]
+
+
 def test_merging_in_pieces_equals_staging_everything(warehouse, plays_of):
     records = random_plays(seed=3, count=240)
     for piece in (records[160:], records[:80], records[80:160]):

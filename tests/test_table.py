@@ -66,6 +66,13 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         session.shared_folder(cluster_session()[0])
 
 
+def test_a_cluster_refuses_a_relative_path():
+    spark, _ = cluster_session()
+    assert session.absolute_path(spark, "hdfs:///music") == "hdfs:///music"
+    with pytest.raises(ValueError, match="absolute"):
+        session.absolute_path(spark, "music")
+
+
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
