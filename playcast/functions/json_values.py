@@ -2,6 +2,9 @@
 
 Spark's own conversions are generous: 12.7 becomes 12, ``true`` becomes 1, and ``2001-06`` a date.
 Each reader here gives null unless the value really is of the wanted kind, and none ever raises.
+
+There is no reader for free text. Spark decodes a variant's strings in the JVM's default charset,
+which garbles all but ASCII on Java 17 without a UTF-8 locale. ``json_records`` reads them safely.
 """
 
 from __future__ import annotations
@@ -25,9 +28,13 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def as_text(value: Column) -> Column:
-    """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def is_text(value: Column) -> Column:
+    """Whether a value is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _as_ascii(value: Column) -> Column:
+    return F.when(is_text(value), value.try_cast("string"))
 
 
 def as_number(value: Column) -> Column:
@@ -51,13 +58,13 @@ def as_whole_number(value: Column) -> Column:
 
 def as_quotable_number(value: Column) -> Column:
     """A JSON number, or a string that holds a plain decimal."""
-    quoted = F.regexp_extract(as_text(value), r"\A-?\d+(?:\.\d+)?\z", 0)
+    quoted = F.regexp_extract(_as_ascii(value), r"\A-?\d+(?:\.\d+)?\z", 0)
     return F.coalesce(as_number(value), quoted.try_cast("double"))
 
 
 def as_quotable_whole_number(value: Column) -> Column:
     """A whole JSON number, or a string that holds one as a plain decimal."""
-    quoted = F.regexp_extract(as_text(value), r"\A(-?\d+)(?:\.0+)?\z", 1)
+    quoted = F.regexp_extract(_as_ascii(value), r"\A(-?\d+)(?:\.0+)?\z", 1)
     return F.coalesce(as_whole_number(value), quoted.try_cast("long"))
 
 
@@ -68,7 +75,7 @@ def as_date(value: Column) -> Column:
 
 def as_date_or_year(value: Column) -> Column:
     """A date, or 1 January of a year from 1 to 9999 given as an integer or as four digits."""
-    quoted = F.regexp_extract(as_text(value), r"\A\d{4}\z", 0).try_cast("long")
+    quoted = F.regexp_extract(_as_ascii(value), r"\A\d{4}\z", 0).try_cast("long")
     year = F.coalesce(as_integer(value), quoted)
     real_year = F.when(year.between(1, 9999), year).cast("int")
     return F.coalesce(as_date(value), F.make_date(real_year, F.lit(1), F.lit(1)))

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.functions.evaluation import computed_once
+from playcast.functions.json_values import is_text
 
-FieldReaders = Mapping[str, Callable[[Column], Column]]
+
+class RecordShape(NamedTuple):
+    """The fields of a JSON record: those that hold text, and a reader for each of the others."""
+
+    texts: Sequence[str]
+    readers: Mapping[str, Callable[[Column], Column]]
+
+    @property
+    def names(self) -> list[str]:
+        """All fields."""
+        return [*self.texts, *self.readers]
+
+    @property
+    def texts_type(self) -> str:
+        """The type as which ``from_json`` reads the fields that hold text."""
+        return f"struct<{', '.join(f'{name}: string' for name in self.texts)}>"
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
@@ -29,41 +46,56 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def object_fields(value: Column, names: Iterable[str]) -> Column:
-    """The named fields of a JSON object as a struct of variants; null for any other value."""
-    return value.try_cast(f"struct<{', '.join(f'{name}: variant' for name in names)}>")
+def with_record(rows: DataFrame, value: Column, texts: Column, shape: RecordShape) -> DataFrame:
+    """Add the typed fields of the variant ``value``, taking its strings from the struct ``texts``.
+
+    A field that is absent or of another kind is null. The struct ``fields`` has them all as
+    variants, and is null if the value is no object.
+    """
+    as_variants = f"struct<{', '.join(f'{name}: variant' for name in shape.names)}>"
+    fields = F.col("fields")
+    typed = {name: F.when(is_text(fields[name]), F.col("_texts")[name]) for name in shape.texts}
+    typed |= {name: read(fields[name]) for name, read in shape.readers.items()}
+    return (
+        rows.withColumns({"fields": value.try_cast(as_variants), "_texts": texts})
+        .withColumns(typed)
+        .drop("_texts")
+    )
 
 
-def read_fields(fields: Column, readers: FieldReaders) -> dict[str, Column]:
-    """Each field of ``object_fields`` converted by its reader."""
-    return {name: read(fields[name]) for name, read in readers.items()}
+def _texts_of_records(shape: RecordShape) -> Column:
+    """The strings of each record in ``body``, which is a list of records or a single one."""
+    at_once = F.from_json("body", f"array<{shape.texts_type}>")
+    # One element that is no object makes all of that null.
+    elements = F.from_json("body", "array<string>")
+    return F.coalesce(at_once, F.transform(elements, lambda it: F.from_json(it, shape.texts_type)))
 
 
-def explode_records(files: DataFrame, readers: FieldReaders, required: Sequence[str]) -> DataFrame:
-    """One typed row per element of the variant list ``records``, numbered by ``position``.
+def explode_records(files: DataFrame, shape: RecordShape, required: Sequence[str]) -> DataFrame:
+    """One typed row per record of each file's JSON ``body``, numbered by ``position``.
 
-    A file whose ``reason`` is set gives one row that keeps it. A record gets a ``reason`` if it
-    is no object or lacks a ``required`` field. Usable records have a null ``reason``.
+    ``records`` is the body as a list of variants. A file whose ``reason`` is set gives one row
+    that keeps it. A record gets a ``reason`` if it is no object or lacks a ``required`` field.
+    Usable records have a null ``reason``.
     """
     refused = F.col("reason").isNotNull()
-    records = F.when(refused, F.array(F.lit(None).cast("variant"))).otherwise(F.col("records"))
+    elements = F.arrays_zip(
+        F.col("records").alias("value"), _texts_of_records(shape).alias("texts")
+    )
+    numbered = F.posexplode(F.when(~refused, elements).otherwise(F.array(F.lit(None))))
     lacking = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in required])
     reason = (
         F.when(refused, F.col("reason"))
-        .when(F.col("_fields").isNull(), "not an object")
+        .when(F.col("fields").isNull(), "not an object")
         .when(lacking != "", F.concat(F.lit("lacks "), lacking))
     )
-    file_columns = [name for name in files.columns if name not in ("records", "reason")]
-    return (
-        files.select(*file_columns, "reason", F.posexplode(records).alias("position", "_record"))
-        .withColumn("_fields", object_fields(F.col("_record"), readers))
-        .withColumns(read_fields(F.col("_fields"), readers))
-        .select(
-            *file_columns,
-            F.when(~refused, F.col("position").cast("long")).alias("position"),
-            *readers,
-            computed_once(reason).alias("reason"),
-        )
+    file_columns = [name for name in files.columns if name not in ("body", "records", "reason")]
+    records = files.select(*file_columns, "reason", numbered.alias("position", "record"))
+    return with_record(records, F.col("record.value"), F.col("record.texts"), shape).select(
+        *file_columns,
+        F.when(~refused, F.col("position").cast("long")).alias("position"),
+        *shape.names,
+        computed_once(reason).alias("reason"),
     )
 
 

@@ -16,14 +16,13 @@ from playcast import schemas
 from playcast.functions import json_values
 from playcast.functions.clock import utc_date
 from playcast.functions.raw_keys import key_arrival, key_channel
-from playcast.operators.json_records import explode_records, usable, with_document
+from playcast.operators.json_records import RecordShape, explode_records, usable, with_document
 from playcast.session import literal_rows
 from playcast.sources.folders import days_from, folders_pattern, load_if_present
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 _READER_OF_TYPE = {
-    "string": json_values.as_text,
     "long": json_values.as_whole_number,
     "double": json_values.as_number,
     "date": json_values.as_date,
@@ -72,8 +71,12 @@ def files_of_days(files: DataFrame, first: date | None, last: date | None) -> Da
 
 
 def _typed_records(files: DataFrame, schema: StructType) -> DataFrame:
-    readers = {field.name: _READER_OF_TYPE[field.dataType.typeName()] for field in schema}
-    return explode_records(files, readers, [field.name for field in schema if not field.nullable])
+    types = {field.name: field.dataType.typeName() for field in schema}
+    shape = RecordShape(
+        texts=[name for name, kind in types.items() if kind == "string"],
+        readers={name: _READER_OF_TYPE[kind] for name, kind in types.items() if kind != "string"},
+    )
+    return explode_records(files, shape, [field.name for field in schema if not field.nullable])
 
 
 def parse_play_files(files: DataFrame) -> DataFrame:
@@ -85,6 +88,7 @@ def parse_play_files(files: DataFrame) -> DataFrame:
     lone_object = F.when(document.try_cast("struct<id: variant>").isNotNull(), F.array(document))
     listed = with_document(files, F.col("body")).select(
         "path",
+        "body",
         key_channel("path").alias("source"),
         key_arrival("path").alias("received_at"),
         F.coalesce(document.try_cast("array<variant>"), lone_object).alias("records"),
@@ -114,6 +118,7 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
     """One row per record of bodies that are JSON lists of weather hours; ``NaN`` means null."""
     listed = with_document(
         files.withColumn("body", json_values.bare_nan_as_null("body")), F.col("body")
-    ).select("path", F.col("document").try_cast("array<variant>").alias("records"))
+    ).select("path", "body", F.col("document").try_cast("array<variant>").alias("records"))
     reason = F.when(F.col("records").isNull(), "unreadable body")
-    return _typed_records(listed.withColumn("reason", reason), schemas.WEATHER)
+    records = _typed_records(listed.withColumn("reason", reason), schemas.WEATHER)
+    return records.select("path", "position", *schemas.WEATHER.names, "reason")

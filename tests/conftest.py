@@ -11,12 +11,19 @@ from playcast.plans.warehouse import Warehouse
 from playcast.session import build_session
 from tests.rows import CODES, frame
 
-# Thousands of tiny queries spend their time on compiling, describing plans and creating files.
+_JVM_OPTIONS = (
+    # No result may depend on the default charset, which is this one on a host without a locale.
+    "-Dfile.encoding=US-ASCII",
+    # Tiny queries gain nothing from the slow, optimising compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
+# Thousands of tiny queries spend their time on starting tasks, describing plans and making files.
 _FOR_TINY_QUERIES = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-    ),
     "spark.sql.leafNodeDefaultParallelism": "2",
     "spark.sql.ui.explainMode": "simple",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -33,6 +40,7 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             **_FOR_TINY_QUERIES,
         }
     )

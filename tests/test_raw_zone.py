@@ -101,3 +101,15 @@ def test_weather_files_may_hold_bare_nan(spark):
         (1, None, None, None): 1,
     }
     assert bag(set_aside(records), "reason") == {("lacks hour",): 1, ("unreadable body",): 1}
+
+
+def test_text_survives_any_default_charset_and_any_neighbours_in_its_list(spark):
+    title = "Bröv 歌 🎵"
+    titled = RECORD | {"track_name": title}
+    lists = [[titled], [None, titled], ["", titled], [json.dumps(RECORD), [RECORD], titled, 7]]
+    files = [
+        {"path": raw_path(at(second)), "body": json.dumps(content, ensure_ascii=second % 2 == 0)}
+        for second, content in enumerate([titled, *lists])
+    ]
+    found = raw_zone.raw_plays(frame(spark, schemas.RAW_FILES, files)).orderBy("path")
+    assert tuples(found, "position", "track_name") == [(n, title) for n in (0, 0, 1, 1, 2)]
