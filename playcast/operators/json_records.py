@@ -23,6 +23,11 @@ class RecordShape(NamedTuple):
         """All fields."""
         return [*self.texts, *self.readers]
 
+    @property
+    def fields_type(self) -> str:
+        """The type that picks all fields from a JSON object, each as a variant."""
+        return f"struct<{', '.join(f'{name}: variant' for name in self.names)}>"
+
     @property
     def texts_type(self) -> str:
         """The type as which ``from_json`` reads the fields that hold text."""
@@ -30,7 +35,7 @@ class RecordShape(NamedTuple):
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the variant ``document``: ``text`` parsed, or null unless it is exactly one JSON value.
+    """Parse ``text`` into the column ``document``, to be read with ``document_as``.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
     as the first element of a list whose second element is the text's hash: the hash is found in
@@ -38,29 +43,26 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """
     seal = F.xxhash64(text)
     pair = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_pair", "$[1]", "long") == seal
-    return (
-        rows.withColumn("_pair", F.try_parse_json(pair))
-        .withColumn("document", F.when(intact, F.try_variant_get("_pair", "$[0]", "variant")))
-        .drop("_pair")
-    )
+    intact = F.try_variant_get("document", "$[1]", "long") == seal
+    parsed = rows.withColumn("document", F.try_parse_json(pair))
+    return parsed.withColumn("document", F.when(intact, F.col("document")))
 
 
-def with_record(rows: DataFrame, value: Column, texts: Column, shape: RecordShape) -> DataFrame:
-    """Add the typed fields of the variant ``value``, taking its strings from the struct ``texts``.
+def document_as(data_type: str) -> Column:
+    """The value of ``document``; null unless its text was exactly one JSON value of that type."""
+    return F.try_variant_get("document", "$[0]", data_type)
 
-    A field that is absent or of another kind is null. The struct ``fields`` has them all as
-    variants, and is null if the value is no object.
+
+def with_record(rows: DataFrame, fields: Column, texts: Column, shape: RecordShape) -> DataFrame:
+    """Add the typed fields of a record, given as ``fields_type`` and as ``texts_type``.
+
+    A field that is absent or of another kind is null. The variants stay in the column ``fields``,
+    which is null if the record is no object.
     """
-    as_variants = f"struct<{', '.join(f'{name}: variant' for name in shape.names)}>"
-    fields = F.col("fields")
-    typed = {name: F.when(is_text(fields[name]), F.col("_texts")[name]) for name in shape.texts}
-    typed |= {name: read(fields[name]) for name, read in shape.readers.items()}
-    return (
-        rows.withColumns({"fields": value.try_cast(as_variants), "_texts": texts})
-        .withColumns(typed)
-        .drop("_texts")
-    )
+    variants, strings = F.col("fields"), F.col("_texts")
+    typed = {name: F.when(is_text(variants[name]), strings[name]) for name in shape.texts}
+    typed |= {name: read(variants[name]) for name, read in shape.readers.items()}
+    return rows.withColumns({"fields": fields, "_texts": texts}).withColumns(typed).drop("_texts")
 
 
 def _texts_of_records(shape: RecordShape) -> Column:
@@ -74,13 +76,13 @@ def _texts_of_records(shape: RecordShape) -> Column:
 def explode_records(files: DataFrame, shape: RecordShape, required: Sequence[str]) -> DataFrame:
     """One typed row per record of each file's JSON ``body``, numbered by ``position``.
 
-    ``records`` is the body as a list of variants. A file whose ``reason`` is set gives one row
-    that keeps it. A record gets a ``reason`` if it is no object or lacks a ``required`` field.
+    ``records`` is the body as a list of ``fields_type``. A file whose ``reason`` is set gives one
+    row that keeps it. A record gets a ``reason`` if it is no object or lacks a ``required`` field.
     Usable records have a null ``reason``.
     """
     refused = F.col("reason").isNotNull()
     elements = F.arrays_zip(
-        F.col("records").alias("value"), _texts_of_records(shape).alias("texts")
+        F.col("records").alias("fields"), _texts_of_records(shape).alias("texts")
     )
     numbered = F.posexplode(F.when(~refused, elements).otherwise(F.array(F.lit(None))))
     lacking = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in required])
@@ -91,7 +93,7 @@ def explode_records(files: DataFrame, shape: RecordShape, required: Sequence[str
     )
     file_columns = [name for name in files.columns if name not in ("body", "records", "reason")]
     records = files.select(*file_columns, "reason", numbered.alias("position", "record"))
-    return with_record(records, F.col("record.value"), F.col("record.texts"), shape).select(
+    return with_record(records, F.col("record.fields"), F.col("record.texts"), shape).select(
         *file_columns,
         F.when(~refused, F.col("position").cast("long")).alias("position"),
         *shape.names,

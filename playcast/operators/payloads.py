@@ -11,7 +11,7 @@ from playcast.functions.clock import hour_start, iso_seconds, utc_date
 from playcast.functions.grid import finite
 from playcast.functions.raw_keys import raw_key
 from playcast.operators.joins import join_summary
-from playcast.operators.json_records import RecordShape, with_document, with_record
+from playcast.operators.json_records import RecordShape, document_as, with_document, with_record
 
 UNREADABLE = "payload"
 
@@ -48,7 +48,7 @@ def validate_payloads(requests: DataFrame) -> DataFrame:
     parsed = with_document(requests, F.col("payload"))
     texts = F.from_json("payload", _PAYLOAD.texts_type)
     return (
-        with_record(parsed, F.col("document"), texts, _PAYLOAD)
+        with_record(parsed, document_as(_PAYLOAD.fields_type), texts, _PAYLOAD)
         .withColumn("bad_fields", F.when(F.col("fields").isNull(), UNREADABLE).otherwise(failing))
         .withColumn("valid", F.col("bad_fields") == "")
         .drop("document", "fields")

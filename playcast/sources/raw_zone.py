@@ -16,7 +16,13 @@ from playcast import schemas
 from playcast.functions import json_values
 from playcast.functions.clock import utc_date
 from playcast.functions.raw_keys import key_arrival, key_channel
-from playcast.operators.json_records import RecordShape, explode_records, usable, with_document
+from playcast.operators.json_records import (
+    RecordShape,
+    document_as,
+    explode_records,
+    usable,
+    with_document,
+)
 from playcast.session import literal_rows
 from playcast.sources.folders import days_from, folders_pattern, load_if_present
 
@@ -70,13 +76,16 @@ def files_of_days(files: DataFrame, first: date | None, last: date | None) -> Da
     return files
 
 
-def _typed_records(files: DataFrame, schema: StructType) -> DataFrame:
+def _shape_of(schema: StructType) -> RecordShape:
     types = {field.name: field.dataType.typeName() for field in schema}
-    shape = RecordShape(
+    return RecordShape(
         texts=[name for name, kind in types.items() if kind == "string"],
         readers={name: _READER_OF_TYPE[kind] for name, kind in types.items() if kind != "string"},
     )
-    return explode_records(files, shape, [field.name for field in schema if not field.nullable])
+
+
+def _required_in(schema: StructType) -> list[str]:
+    return [field.name for field in schema if not field.nullable]
 
 
 def parse_play_files(files: DataFrame) -> DataFrame:
@@ -84,19 +93,20 @@ def parse_play_files(files: DataFrame) -> DataFrame:
 
     A body is a JSON list of plays, or one play.
     """
-    document = F.col("document")
-    lone_object = F.when(document.try_cast("struct<id: variant>").isNotNull(), F.array(document))
+    shape = _shape_of(schemas.PLAY_EVENT)
+    many, one = document_as(f"array<{shape.fields_type}>"), document_as(shape.fields_type)
     listed = with_document(files, F.col("body")).select(
         "path",
         "body",
         key_channel("path").alias("source"),
         key_arrival("path").alias("received_at"),
-        F.coalesce(document.try_cast("array<variant>"), lone_object).alias("records"),
+        F.coalesce(many, F.when(one.isNotNull(), F.array(one))).alias("records"),
     )
     reason = F.when(F.col("received_at").isNull(), "unexpected path").when(
         F.col("records").isNull(), "unreadable body"
     )
-    records = _typed_records(listed.withColumn("reason", reason), schemas.PLAY_EVENT)
+    graded = listed.withColumn("reason", reason)
+    records = explode_records(graded, shape, _required_in(schemas.PLAY_EVENT))
     return records.select("path", "position", *schemas.PLAYS.names, "reason")
 
 
@@ -116,9 +126,11 @@ def first_arrival_day(files: DataFrame) -> date | None:
 
 def parse_weather_files(files: DataFrame) -> DataFrame:
     """One row per record of bodies that are JSON lists of weather hours; ``NaN`` means null."""
-    listed = with_document(
-        files.withColumn("body", json_values.bare_nan_as_null("body")), F.col("body")
-    ).select("path", "body", F.col("document").try_cast("array<variant>").alias("records"))
-    reason = F.when(F.col("records").isNull(), "unreadable body")
-    records = _typed_records(listed.withColumn("reason", reason), schemas.WEATHER)
+    shape = _shape_of(schemas.WEATHER)
+    strict = files.withColumn("body", json_values.bare_nan_as_null("body"))
+    listed = with_document(strict, F.col("body")).select(
+        "path", "body", document_as(f"array<{shape.fields_type}>").alias("records")
+    )
+    graded = listed.withColumn("reason", F.when(F.col("records").isNull(), "unreadable body"))
+    records = explode_records(graded, shape, _required_in(schemas.WEATHER))
     return records.select("path", "position", *schemas.WEATHER.names, "reason")

@@ -105,7 +105,7 @@ def test_weather_files_may_hold_bare_nan(spark):
 
 def test_text_survives_any_default_charset_and_any_neighbours_in_its_list(spark):
     title = "Bröv 歌 🎵"
-    titled = RECORD | {"track_name": title}
+    titled = RECORD | {"track_name": title, "é": 1, "è": 2}
     lists = [[titled], [None, titled], ["", titled], [json.dumps(RECORD), [RECORD], titled, 7]]
     files = [
         {"path": raw_path(at(second)), "body": json.dumps(content, ensure_ascii=second % 2 == 0)}
