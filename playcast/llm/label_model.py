@@ -12,7 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 25
+_ITERATIONS = 30
+
+# Agreement can be put down to the hidden label or to a dependency, and whichever is tried first
+# tends to keep it. So the fit is run with the dependencies let in at each of these iterations.
+_FIRST_DEPENDENT_ITERATIONS = (0, 3)
 
 # Imagined rows, by label and vote. They keep rates off zero and say which class is the toxic one.
 _PRIOR_ROWS = np.array([[1.0, 0.02], [1.0, 0.1]])
@@ -34,22 +38,36 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> LabelModel:
         """Fit to ballots: their ``votes`` of 0 or 1, number of ``rows`` and label, or NaN."""
-        toxic = 1 - _CLEAN_WITHOUT_VOTES * _CLEAN_PER_VOTE ** votes.sum(axis=1)
-        for _ in range(_ITERATIONS):
-            toxic = np.where(np.isnan(labels), toxic, labels)
-            model = cls._most_likely(votes, np.stack([rows * (1 - toxic), rows * toxic]))
-            toxic = model.posterior(votes)
-        return model
+
+        def fitted(first_dependent: int) -> LabelModel:
+            toxic = 1 - _CLEAN_WITHOUT_VOTES * _CLEAN_PER_VOTE ** votes.sum(axis=1)
+            for iteration in range(_ITERATIONS):
+                toxic = np.where(np.isnan(labels), toxic, labels)
+                weights = np.stack([rows * (1 - toxic), rows * toxic])
+                model = cls._most_likely(votes, weights, iteration >= first_dependent)
+                toxic = model.posterior(votes)
+            return model
+
+        def merit(model: LabelModel) -> float:
+            clean, toxic = model._log_chances(votes)
+            seen = np.select([labels == 0, labels == 1], [clean, toxic], np.logaddexp(clean, toxic))
+            dependencies = np.count_nonzero(model.parents != np.arange(votes.shape[1]))
+            return rows @ seen - dependencies * _price_of_dependency(rows.sum())
+
+        return max(map(fitted, _FIRST_DEPENDENT_ITERATIONS), key=merit)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with each row of ``votes`` is toxic."""
-        voters = np.arange(len(self.parents))
-        clean, toxic = np.log(self.chances[:, voters, votes[:, self.parents], votes]).sum(axis=2)
-        odds = toxic - clean + np.log(self.toxic_share / (1 - self.toxic_share))
-        return sigmoid(odds)
+        clean, toxic = self._log_chances(votes)
+        return sigmoid(toxic - clean)
+
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """For each label, the log probability of it and each row of ``votes`` together."""
+        each = self.chances[:, np.arange(len(self.parents)), votes[:, self.parents], votes]
+        return np.log(each).sum(axis=2) + np.log([[1 - self.toxic_share], [self.toxic_share]])
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray, dependent: bool) -> LabelModel:
         n_voters, totals = votes.shape[1], weights.sum(axis=1)
         voters = np.arange(n_voters)
         outcomes = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * n_voters)
@@ -61,8 +79,7 @@ class LabelModel:
         expected = alone[:, :, None, :, None] * alone[:, None, :, None, :]
         expected /= np.maximum(totals, 1e-9)[:, None, None, None, None]
         information = (together * np.log((together + 1e-9) / (expected + 1e-9))).sum(axis=(0, 3, 4))
-        # A dependency costs two parameters, and must be worth them by Schwarz's criterion.
-        parents = _spanning_forest(information - np.log(totals.sum() + 2))
+        parents = _spanning_forest(dependent * information - _price_of_dependency(totals.sum()))
 
         own_rates = alone + _PRIOR_ROWS[:, None]
         own_rates /= own_rates.sum(axis=2, keepdims=True)
@@ -86,6 +103,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _price_of_dependency(rows: float) -> float:
+    """The log-likelihood that its two parameters must gain, by Schwarz's criterion."""
+    return np.log(rows + 2)
+
+
 def _spanning_forest(gains: np.ndarray) -> np.ndarray:
     """Each node's parent in the heaviest forest of positive ``gains``, by Prim's algorithm."""
     parents, best = np.arange(len(gains)), np.zeros(len(gains))

@@ -38,7 +38,7 @@ from playcast.session import checkpoint
 
 THRESHOLD = 0.7
 
-# Bounds the classifier, which travels with each task.
+# Bounds the terms found in one search, and so the classifier, which travels with each task.
 MAX_TERMS = 1000
 
 _MAX_VOTERS = 50
@@ -111,7 +111,8 @@ class ToxicityModel:
         distinct = np.unique(cast)
         inferred = {"ballot": distinct, "target": label_model.posterior(_votes(distinct, voters))}
         posteriors = docs.sparkSession.createDataFrame(pa.table(inferred))
-        examples = _examples(voted.join(F.broadcast(posteriors), "ballot"))
+        listed = [term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms]
+        examples = _examples(voted.join(F.broadcast(posteriors), "ballot"), listed)
         weights, bias = _logistic_regression(examples)
         used = np.flatnonzero(weights)
         return cls([examples.terms[n] for n in used], weights[used], bias, voters, label_model)
@@ -212,9 +213,9 @@ def _telling_terms(texts: DataFrame) -> list[str]:
     return [row.term for row in telling.collect()]
 
 
-def _examples(texts: DataFrame) -> _Examples:
-    """The sampled ``texts`` over their telling terms; only these few numbers are collected."""
-    terms = _telling_terms(texts)
+def _examples(texts: DataFrame, listed: Sequence[str] = ()) -> _Examples:
+    """The sampled ``texts`` over the telling and ``listed`` terms, as the few numbers they give."""
+    terms = list(dict.fromkeys([*_telling_terms(texts), *listed]))
 
     def features(block: pa.Array) -> pa.Array:
         rows, columns, values = TermCounter(block).strengths(terms)
