@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playcast.llm.arrays import as_lists, as_strings, blocks, bounds_of, list_bounds, string_bytes
+from playcast.llm.arrays import as_lists, blocks, bounds_of, list_bounds
+from playcast.llm.byte_level import TextEncoder
 from playcast.llm.storage import read_binary, write_binary
 from playcast.llm.tasks import broadcast_if_few, share, text_blocks, whole_text
-from playcast.llm.tokenizing import Cuts, WordTable, allows
 from playcast.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 22
@@ -102,26 +102,8 @@ class _Shard(NamedTuple):
 _POSITIONS = "position long, token_id long, doc_id long, offset long"
 
 
-def _cut_before_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words with the white space before them, and each text's bounds among them."""
-    data, bounds = string_bytes(texts)
-    padded = np.frombuffer(b"  " + data + b" ", np.uint8)
-    second_last, last, following = padded[:-2], padded[1:-1], padded[2:]
-    # Beyond ASCII, white space has one of these before its last byte. Not cutting is always safe.
-    is_cut = (following == ord(" ")) | (following == ord("\n"))
-    is_cut &= last > ord(" ")
-    for byte in (0x80, 0x81, 0x9A, 0xC2):
-        is_cut &= (second_last != byte) | (last < 0x80)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return as_strings(data, cuts), np.searchsorted(cuts, bounds)
-
-
-def _encoded(block: pa.RecordBatch, table: WordTable, by_word: bool, end_id: int) -> pa.RecordBatch:
-    texts = block["text"].cast(pa.large_string())
-    words, bounds = _cut_before_space(texts) if by_word else (texts, np.arange(len(texts) + 1))
-    per_word = table.ids_of(words)
-    ids, bounds = per_word.flatten().to_numpy(), list_bounds(per_word)[bounds]
+def _encoded(block: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> pa.RecordBatch:
+    ids, bounds = encoder.encode(block["text"])
     ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
     ended = as_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
     return pa.record_batch({"doc_id": block["doc_id"], "ids": ended})
@@ -167,10 +149,10 @@ class TokenShards:
         takes about 20 bytes of memory for each of its ``shard_tokens``.
         """
         spark = docs.sparkSession
-        table, by_word = share(spark, WordTable(tokenizer)), allows(tokenizer, Cuts.BEFORE_SPACE)
+        encoder = share(spark, TextEncoder(tokenizer))
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoded = (_encoded(rows, table.value, by_word, end_id) for rows in text_blocks(batches))
+            encoded = (_encoded(rows, encoder.value, end_id) for rows in text_blocks(batches))
             first = TaskContext.get().partitionId() << 32
             for number, rows in enumerate(_in_shards(encoded, shard_tokens), first):
                 yield pa.record_batch({"content": [_Shard.of(rows).to_bytes(number)]})

@@ -60,9 +60,9 @@ class WordTable:
     def __init__(self, tokenizer: Tokenizer):
         self._definition = tokenizer.to_str()
         self._special_as_text = tokenizer.encode_special_tokens
-        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self.id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._words = pa.array([], pa.large_string())
-        self._ids = as_lists(np.zeros(0, self._id_type), [0])
+        self._ids = as_lists(np.zeros(0, self.id_type), [0])
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -100,4 +100,4 @@ class WordTable:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [word.ids for word in encoded]
         sizes = np.fromiter(map(len, ids), np.int64)
-        return as_lists(np.fromiter(chain.from_iterable(ids), self._id_type), bounds_of(sizes))
+        return as_lists(np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of(sizes))
