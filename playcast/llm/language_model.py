@@ -35,19 +35,15 @@ from playcast.llm.arrays import (
     run_heads,
     sum_by_key,
 )
-from playcast.llm.tasks import (
-    BLOCK_BYTES,
-    ids_and_texts,
-    of_text,
-    text_blocks,
-    text_size,
-    whole_text,
-)
+from playcast.llm.tasks import BLOCK_BYTES, ids_and_texts, text_blocks, text_size, whole_text
 from playcast.llm.words import split_words
 from playcast.session import checkpoint
 
 MAX_BROADCAST_BYTES = 256 << 20
 
+# A worker that holds a broadcast model has less memory left for its texts.
+_BLOCK_BYTES_BESIDE_MODEL = 1 << 20
+
 _ADDED_COUNT = 0.1
 _END_KEY = 1
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -219,8 +215,13 @@ class LanguageModel:
             at = _shard_of(keys, shards)
             return count_filter.estimate_counts(data, bounds[at], bounds[at + 1], keys, probes)
 
-        scores = of_text(lambda texts: scorer.scores(texts, lookup), _SCORES)
-        return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches, _BLOCK_BYTES_BESIDE_MODEL):
+                scores = pa.RecordBatch.from_struct_array(scorer.scores(block["text"], lookup))
+                yield scores.add_column(0, "doc_id", block["doc_id"])
+
+        texts = ids_and_texts(docs)
+        return texts.mapInArrow(score, f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORES}")
 
     def _gathered(self, n_tokens: int) -> tuple[np.ndarray, ...]:
         """All shards end to end: token keys, their counts, the filter and its sections' bounds."""
