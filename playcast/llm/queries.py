@@ -21,6 +21,20 @@ from playcast.session import scratch_path
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# What ``archived_pages`` returns, stated a second time for DuckDB.
+ARCHIVED_PAGES_SQL = """
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    sha1(payload) AS payload_digest,
+    if(payload_bytes >= 1000 AND page_id < newest, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', newest, NULL) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS newest
+    FROM pages
+)
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of ``folder``."""
@@ -62,9 +76,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's WARC record, as put together again from a content-addressed archive."""
+    """Each page's WARC record: archived, put together again, written to a file and read back."""
     archive = warc.archive_pages(read_table(spark, folder, "pages"), scratch_path(spark, "archive"))
-    return warc.describe(archive.records()).drop("record_id", "url")
+    files = scratch_path(spark, "warc")
+    warc.write_files(archive.records(), files)
+    return warc.describe(warc.read_files(spark, files)).drop("record_id", "url")
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:

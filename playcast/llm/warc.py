@@ -159,6 +159,7 @@ def write_files(records: DataFrame, folder: str, compressed: bool = True) -> Non
         ".warc.gz" if compressed else ".warc",
         lineSep=_BLANK_LINE,
         compression="gzip" if compressed else "none",
+        **{"zlib.compress.level": "BEST_SPEED"},
     )
 
 
