@@ -1,10 +1,9 @@
-"""Strict readers of single JSON values held as variants.
+"""Strict readers of single JSON values.
 
 Spark's own conversions are generous: 12.7 becomes 12, ``true`` becomes 1, and ``2001-06`` a date.
-Each reader here gives null unless the value really is of the wanted kind, and none ever raises.
-
-There is no reader for free text. Spark decodes a variant's strings in the JVM's default charset,
-which garbles all but ASCII on Java 17 without a UTF-8 locale. ``json_records`` reads them safely.
+So all fields are parsed as strings, from text that ``spelled_out`` has prepared. A JSON string
+then begins with a mark, and any other value is as it was written. Each reader here takes such a
+value and gives null unless it really is of the wanted kind. None ever raises.
 """
 
 from __future__ import annotations
@@ -12,82 +11,114 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = "="
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT = rf"\A({_DATE}[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?)(?:Z|[+-]{_HOUR_MINUTE})?\z"
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+_INSTANT = rf"\A{_MARK}({_DATE}[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?)(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
+_NUMBER = r"(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?"
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CHARACTERS}"'
+# A quote after anything else neither opens a string nor is escaped, so this is the end of a name.
+_AFTER_NAME = r'"(?<=[^\\\s,:\[{]")\s*+:\s*+'
 
-def bare_nan_as_null(text: Column | str) -> Column:
-    """JSON text with ``null`` for each ``NaN`` that stands outside a string."""
-    return F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
 
+def spelled_out(text: Column) -> Column:
+    """JSON text in which the fields' strings are marked and their numbers quoted.
+
+    It is valid JSON only if ``text`` was.
+    """
+    marked = F.regexp_replace(text, f'{_AFTER_NAME}"', f"$0{_MARK}")
+    return F.regexp_replace(marked, f"({_AFTER_NAME})({_NUMBER})", '$1"$2"')
 
-def is_given(value: Column) -> Column:
-    """Whether a field is present and not JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
 
+def with_marked_elements(text: Column) -> Column:
+    """JSON text in which the strings that are elements of lists are marked too."""
+    other = rf'[^"]++|{_STRING}\s*+:\s*+(?:{_STRING})?'
+    return F.regexp_replace(text, rf'\G((?:{other})*+")({_CHARACTERS}")', f"$1{_MARK}$2")
 
-def is_text(value: Column) -> Column:
-    """Whether a value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+
+def without_long_names(text: Column, limit: int) -> Column:
+    """JSON text in which every field name of more than ``limit`` characters is empty."""
+    long_name = rf'(")(?:[^"\\]|\\.){{{limit},}}+(")(?=\s*+:)'
+    shortened = F.regexp_replace(text, f"{long_name}|({_STRING}?)", "$1$2$3")
+    return F.when(F.octet_length(text) > limit, shortened).otherwise(text)
+
+
+def bare_nan_as_null(text: Column | str) -> Column:
+    """JSON text with ``null`` for each ``NaN`` that stands outside a string."""
+    return F.regexp_replace(text, rf'\G((?:[^"N]++|{_STRING})*+)NaN', "$1null")
 
 
-def _as_ascii(value: Column) -> Column:
-    return F.when(is_text(value), value.try_cast("string"))
+def as_text(value: Column) -> Column:
+    """A JSON string."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def as_number(value: Column) -> Column:
     """A JSON number, as a double."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    return value.try_cast("double")
 
 
 def as_integer(value: Column) -> Column:
     """A JSON number that is written without fraction or exponent and fits a bigint."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return value.try_cast("long")
 
 
 def as_whole_number(value: Column) -> Column:
-    """A JSON number that is whole and fits a bigint, be it ``210``, ``210.0`` or ``2.1e2``."""
-    kind = F.schema_of_variant(value)
-    whole_double = (kind == "DOUBLE") & (value.try_cast("double") % 1 == 0)
-    is_whole = (kind == "BIGINT") | kind.like("DECIMAL(%,0)") | whole_double
-    return F.when(is_whole, value.try_cast("long"))
+    """A JSON number that is whole and fits a bigint, be it ``210``, ``210.0`` or ``2.1e2``.
+
+    It is judged by its digits, as a double would lose some of them.
+    """
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(value, rf"\A{_NUMBER}\z", group) for group in range(1, 5)
+    )
+    zero = F.lit("0")
+    digits = F.rtrim(F.concat(whole, fraction), zero)
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    zeros = F.length(whole) + shift - F.length(digits)
+    plain = (
+        F.when(value.rlike(r"\A-?\d++\z"), value)
+        .when((whole != "") & (digits == ""), zero)
+        .when((whole != "") & zeros.between(0, 18), F.concat(sign, digits, F.repeat(zero, zeros)))
+    )
+    return plain.try_cast("long")
+
+
+def _quoted(value: Column, pattern: str) -> Column:
+    """The first group of ``pattern``, if that matches the whole of a JSON string."""
+    return F.nullif(F.regexp_extract(value, rf"\A{_MARK}{pattern}\z", 1), F.lit(""))
 
 
 def as_quotable_number(value: Column) -> Column:
     """A JSON number, or a string that holds a plain decimal."""
-    quoted = F.regexp_extract(_as_ascii(value), r"\A-?\d+(?:\.\d+)?\z", 0)
-    return F.coalesce(as_number(value), quoted.try_cast("double"))
+    return as_number(F.coalesce(_quoted(value, r"(-?\d+(?:\.\d+)?)"), value))
 
 
 def as_quotable_whole_number(value: Column) -> Column:
     """A whole JSON number, or a string that holds one as a plain decimal."""
-    quoted = F.regexp_extract(_as_ascii(value), r"\A(-?\d+)(?:\.0+)?\z", 1)
-    return F.coalesce(as_whole_number(value), quoted.try_cast("long"))
+    return F.coalesce(as_whole_number(value), as_integer(_quoted(value, r"(-?\d+)(?:\.0+)?")))
 
 
 def as_date(value: Column) -> Column:
     """A string that is a real ``YYYY-MM-DD`` date."""
-    return F.regexp_extract(value.try_cast("string"), rf"\A{_DATE}\z", 0).try_cast("date")
+    return _quoted(value, f"({_DATE})").try_cast("date")
 
 
 def as_date_or_year(value: Column) -> Column:
     """A date, or 1 January of a year from 1 to 9999 given as an integer or as four digits."""
-    quoted = F.regexp_extract(_as_ascii(value), r"\A\d{4}\z", 0).try_cast("long")
-    year = F.coalesce(as_integer(value), quoted)
+    year = as_integer(F.coalesce(_quoted(value, r"(\d{4})"), value))
     real_year = F.when(year.between(1, 9999), year).cast("int")
     return F.coalesce(as_date(value), F.make_date(real_year, F.lit(1), F.lit(1)))
 
 
 def as_instant(value: Column) -> Column:
     """An ISO 8601 string with date and time, cut to microseconds; UTC if it has no offset."""
-    text = value.try_cast("string")
-    as_if_utc = F.concat(F.regexp_extract(text, _INSTANT, 1), F.lit("Z")).try_cast("timestamp")
+    as_if_utc = F.concat(F.regexp_extract(value, _INSTANT, 1), F.lit("Z")).try_cast("timestamp")
     # The offset is applied here because a cast refuses any beyond 18 hours.
-    sign = F.substring(text, -6, 1)
-    hours, minutes = (F.substring(text, start, 2).try_cast("long") for start in (-5, -2))
+    sign = F.substring(value, -6, 1)
+    hours, minutes = (F.substring(value, start, 2).try_cast("long") for start in (-5, -2))
     offset_us = (hours * 60 + minutes) * 60_000_000
     ahead_us = F.when(sign == "+", offset_us).when(sign == "-", -offset_us).otherwise(0)
     return F.timestamp_micros(F.unix_micros(as_if_utc) - ahead_us)

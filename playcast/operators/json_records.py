@@ -1,90 +1,120 @@
-"""Turning columns of untrusted JSON text into typed records, inside the JVM."""
+"""Turning columns of untrusted JSON text into typed records, inside the JVM.
+
+Only the wanted fields are built. Others are checked for their syntax and skipped, whatever their
+size or depth, and of fields with one name the last counts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playcast.functions import json_values
 from playcast.functions.evaluation import computed_once
-from playcast.functions.json_values import is_text
 
+# The fields of a JSON record, each with its reader from ``json_values``.
+RecordShape = Mapping[str, Callable[[Column], Column]]
+
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 
-class RecordShape(NamedTuple):
-    """The fields of a JSON record: those that hold text, and a reader for each of the others."""
+# Well below the parser's limit on the length of a name, which no option lifts.
+_LONGEST_NAME = 20_000
 
-    texts: Sequence[str]
-    readers: Mapping[str, Callable[[Column], Column]]
 
-    @property
-    def names(self) -> list[str]:
-        """All fields."""
-        return [*self.texts, *self.readers]
+def _object_type(names: Sequence[str] | None) -> str:
+    if names is None:
+        return "map<string, string>"
+    return f"struct<{', '.join(f'{name}: string' for name in (*names, 'seal'))}>"
 
-    @property
-    def fields_type(self) -> str:
-        """The type that picks all fields from a JSON object, each as a variant."""
-        return f"struct<{', '.join(f'{name}: variant' for name in self.names)}>"
 
-    @property
-    def texts_type(self) -> str:
-        """The type as which ``from_json`` reads the fields that hold text."""
-        return f"struct<{', '.join(f'{name}: string' for name in self.texts)}>"
+def _prepared(text: Column) -> Column:
+    return json_values.spelled_out(json_values.without_long_names(text, _LONGEST_NAME))
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Parse ``text`` into the column ``document``, to be read with ``document_as``.
+def _with_values(rows: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
+    """Add the list ``name`` of the JSON values that ``text`` separates by commas, or null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    as the first element of a list whose second element is the text's hash: the hash is found in
-    its place only if the text ended where its value did.
+    between two seals that hold its hash, which are in their places only if it closes nothing
+    that it did not open.
     """
-    seal = F.xxhash64(text)
-    pair = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("document", "$[1]", "long") == seal
-    parsed = rows.withColumn("document", F.try_parse_json(pair))
-    return parsed.withColumn("document", F.when(intact, F.col("document")))
+    text_and_hash = rows.withColumn("_text", text).withColumn("_hash", F.hex(F.xxhash64("_text")))
+    seal = F.concat(F.lit('{"seal":"'), "_hash", F.lit('"}'))
+    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), "_text", F.lit(","), seal, F.lit("]}"))
+    schema = f"list array<{element_type}>, damaged string"
+    values = F.col("_parsed.list")
+
+    def is_sealed(place: int) -> Column:
+        end = F.try_element_at(values, F.lit(place))
+        return end == seal if element_type == "string" else end["seal"] == F.col("_hash")
+
+    intact = F.col("_parsed.damaged").isNull() & (F.size(values) > 2) & is_sealed(1) & is_sealed(-1)
+    return (
+        text_and_hash.withColumn("_parsed", F.from_json(sealed, schema, _STRICT_AND_UNLIMITED))
+        .withColumn(name, F.when(intact, F.slice(values, 2, F.size(values) - 2)))
+        .drop("_text", "_hash", "_parsed")
+    )
 
 
-def document_as(data_type: str) -> Column:
-    """The value of ``document``; null unless its text was exactly one JSON value of that type."""
-    return F.try_variant_get("document", "$[0]", data_type)
+def with_fields(rows: DataFrame, text: Column, names: Sequence[str] | None = None) -> DataFrame:
+    """Add ``fields``, which is null unless ``text`` is exactly one JSON object.
 
+    It is a struct of ``names``, or without them a map of all fields, for ``json_values`` to read.
+    """
+    listed = _with_values(rows, "fields", _prepared(text), _object_type(names))
+    return listed.withColumn("fields", F.when(F.size("fields") == 1, F.col("fields")[0]))
 
-def with_record(rows: DataFrame, fields: Column, texts: Column, shape: RecordShape) -> DataFrame:
-    """Add the typed fields of a record, given as ``fields_type`` and as ``texts_type``.
 
-    A field that is absent or of another kind is null. The variants stay in the column ``fields``,
-    which is null if the record is no object.
-    """
-    variants, strings = F.col("fields"), F.col("_texts")
-    typed = {name: F.when(is_text(variants[name]), strings[name]) for name in shape.texts}
-    typed |= {name: read(variants[name]) for name, read in shape.readers.items()}
-    return rows.withColumns({"fields": fields, "_texts": texts}).withColumns(typed).drop("_texts")
+def typed_fields(shape: RecordShape) -> dict[str, Column]:
+    """The columns of a record, from its ``fields``; null where absent or of another kind."""
+    return {name: read(F.col("fields")[name]) for name, read in shape.items()}
 
 
-def _texts_of_records(shape: RecordShape) -> Column:
-    """The strings of each record in ``body``, which is a list of records or a single one."""
-    at_once = F.from_json("body", f"array<{shape.texts_type}>")
-    # One element that is no object makes all of that null.
-    elements = F.from_json("body", "array<string>")
-    return F.coalesce(at_once, F.transform(elements, lambda it: F.from_json(it, shape.texts_type)))
+def with_records(files: DataFrame, body: Column, shape: RecordShape, *, lone: bool) -> DataFrame:
+    """Add ``records``: the ``fields`` of each element of the JSON list ``body``, else null.
+
+    With ``lone``, a single object counts as a list of one.
+    """
+    object_type, trimmed = _object_type(list(shape)), F.col("_body")
+    is_list = trimmed.startswith("[") & trimmed.endswith("]")
+    inside = F.when(is_list, trimmed.substr(F.lit(2), F.length(trimmed) - 2))
+    if lone:
+        inside = inside.when(trimmed.startswith("{"), trimmed)
+    files = files.withColumn("_body", F.btrim(body, F.lit(" \t\r\n")))
+    files = files.withColumn("_inside", _prepared(inside))
+    files = _with_values(files, "_objects", F.col("_inside"), object_type)
+
+    # One element that is no object fails all of that. Such a list is first split as text.
+    mixed = F.when(F.col("_objects").isNull(), json_values.with_marked_elements(F.col("_inside")))
+    files = _with_values(files, "_elements", mixed, "string")
+
+    def as_object(element: Column) -> Column:
+        parsed = F.from_json(element, object_type, _STRICT_AND_UNLIMITED)
+        return F.when(element.startswith("{"), parsed)
+
+    records = (
+        F.when(~is_list, F.when(F.size("_objects") == 1, F.col("_objects")))
+        .when(trimmed.rlike(r"\A\[[ \t\r\n]*+\]\z"), F.array())
+        .otherwise(F.coalesce("_objects", F.transform("_elements", as_object)))
+    )
+    return files.withColumn("records", records).drop("_body", "_inside", "_objects", "_elements")
 
 
 def explode_records(files: DataFrame, shape: RecordShape, required: Sequence[str]) -> DataFrame:
-    """One typed row per record of each file's JSON ``body``, numbered by ``position``.
+    """One typed row for each of a file's ``records``, numbered by ``position``.
 
-    ``records`` is the body as a list of ``fields_type``. A file whose ``reason`` is set gives one
-    row that keeps it. A record gets a ``reason`` if it is no object or lacks a ``required`` field.
-    Usable records have a null ``reason``.
+    A file whose ``reason`` is set gives one row that keeps it. A record gets a ``reason`` if it
+    is no object or lacks a ``required`` field. Usable records have a null ``reason``.
     """
     refused = F.col("reason").isNotNull()
-    elements = F.arrays_zip(
-        F.col("records").alias("fields"), _texts_of_records(shape).alias("texts")
-    )
-    numbered = F.posexplode(F.when(~refused, elements).otherwise(F.array(F.lit(None))))
+    numbered = F.posexplode(F.when(~refused, F.col("records")).otherwise(F.array(F.lit(None))))
     lacking = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in required])
     reason = (
         F.when(refused, F.col("reason"))
@@ -92,11 +122,11 @@ def explode_records(files: DataFrame, shape: RecordShape, required: Sequence[str
         .when(lacking != "", F.concat(F.lit("lacks "), lacking))
     )
     file_columns = [name for name in files.columns if name not in ("body", "records", "reason")]
-    records = files.select(*file_columns, "reason", numbered.alias("position", "record"))
-    return with_record(records, F.col("record.fields"), F.col("record.texts"), shape).select(
+    records = files.select(*file_columns, "reason", numbered.alias("position", "fields"))
+    return records.withColumns(typed_fields(shape)).select(
         *file_columns,
         F.when(~refused, F.col("position").cast("long")).alias("position"),
-        *shape.names,
+        *shape,
         computed_once(reason).alias("reason"),
     )
 

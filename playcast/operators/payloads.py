@@ -11,20 +11,22 @@ from playcast.functions.clock import hour_start, iso_seconds, utc_date
 from playcast.functions.grid import finite
 from playcast.functions.raw_keys import raw_key
 from playcast.operators.joins import join_summary
-from playcast.operators.json_records import RecordShape, document_as, with_document, with_record
+from playcast.operators.json_records import RecordShape, typed_fields, with_fields
 
 UNREADABLE = "payload"
 
-_PAYLOAD = RecordShape(
-    texts=("id", "track_id", "track_name", "artist_name", "album_name"),
-    readers={
-        "duration_ms": json_values.as_quotable_whole_number,
-        "played_at": json_values.as_instant,
-        "release_date": json_values.as_date_or_year,
-        "latitude": json_values.as_quotable_number,
-        "longitude": json_values.as_quotable_number,
-    },
-)
+_PAYLOAD: RecordShape = {
+    "id": json_values.as_text,
+    "track_id": json_values.as_text,
+    "track_name": json_values.as_text,
+    "artist_name": json_values.as_text,
+    "album_name": json_values.as_text,
+    "duration_ms": json_values.as_quotable_whole_number,
+    "played_at": json_values.as_instant,
+    "release_date": json_values.as_date_or_year,
+    "latitude": json_values.as_quotable_number,
+    "longitude": json_values.as_quotable_number,
+}
 _OPTIONAL = ("release_date", "latitude", "longitude")
 _RANGES = {"duration_ms": (0, 2**63 - 1), "latitude": (-90, 90), "longitude": (-180, 180)}
 
@@ -34,7 +36,7 @@ def _fails(name: str) -> Column:
     if name in _RANGES:
         failed |= ~F.col(name).between(*_RANGES[name])
     if name in _OPTIONAL:
-        failed &= json_values.is_given(F.col("fields")[name])
+        failed &= F.col("fields")[name].isNotNull()
     return failed
 
 
@@ -44,14 +46,13 @@ def validate_payloads(requests: DataFrame) -> DataFrame:
     ``bad_fields`` lists the failing fields alphabetically, or is ``payload`` if the text is not
     one JSON object. No payload can make the job fail.
     """
-    failing = F.concat_ws(",", *[F.when(_fails(name), name) for name in sorted(_PAYLOAD.names)])
-    parsed = with_document(requests, F.col("payload"))
-    texts = F.from_json("payload", _PAYLOAD.texts_type)
+    failing = F.concat_ws(",", *[F.when(_fails(name), name) for name in sorted(_PAYLOAD)])
     return (
-        with_record(parsed, document_as(_PAYLOAD.fields_type), texts, _PAYLOAD)
+        with_fields(requests, F.col("payload"), list(_PAYLOAD))
+        .withColumns(typed_fields(_PAYLOAD))
         .withColumn("bad_fields", F.when(F.col("fields").isNull(), UNREADABLE).otherwise(failing))
         .withColumn("valid", F.col("bad_fields") == "")
-        .drop("document", "fields")
+        .drop("fields")
     )
 
 

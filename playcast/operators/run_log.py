@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playcast.functions.json_values import as_integer
 from playcast.functions.measures import most_frequent
-from playcast.operators.json_records import document_as, with_document
+from playcast.operators.json_records import with_fields
 from playcast.operators.ordered import Previous, ordered_groups
 from playcast.session import checkpoint
 
@@ -46,10 +46,9 @@ def run_history(log: DataFrame) -> DataFrame:
 
 def mart_count_drift(log: DataFrame, alarm_ratio: float = 0.5) -> DataFrame:
     """Each mart's logged row count from run to run; ``dropped`` if it fell below the ratio."""
-    fields = document_as("map<string, variant>")
     counts = (
-        with_document(log.where(F.col("status") == SUCCESS), F.col("row_counts"))
-        .select("dag_id", "run_id", "ran_at", F.explode(fields).alias("mart", "value"))
+        with_fields(log.where(F.col("status") == SUCCESS), F.col("row_counts"))
+        .select("dag_id", "run_id", "ran_at", F.explode("fields").alias("mart", "value"))
         .withColumn("row_count", as_integer(F.col("value")))
         .where(F.col("mart").startswith("mart_") & F.col("row_count").isNotNull())
         .groupBy("dag_id", "run_id", "mart")

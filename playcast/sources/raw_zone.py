@@ -16,19 +16,14 @@ from playcast import schemas
 from playcast.functions import json_values
 from playcast.functions.clock import utc_date
 from playcast.functions.raw_keys import key_arrival, key_channel
-from playcast.operators.json_records import (
-    RecordShape,
-    document_as,
-    explode_records,
-    usable,
-    with_document,
-)
+from playcast.operators.json_records import RecordShape, explode_records, usable, with_records
 from playcast.session import literal_rows
 from playcast.sources.folders import days_from, folders_pattern, load_if_present
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 _READER_OF_TYPE = {
+    "string": json_values.as_text,
     "long": json_values.as_whole_number,
     "double": json_values.as_number,
     "date": json_values.as_date,
@@ -36,6 +31,14 @@ _READER_OF_TYPE = {
 }
 
 
+class NoRawFiles(FileNotFoundError):
+    """No file, readable or not, lies under some arrival days. Often the path is wrong."""
+
+    def __init__(self, *days: date):
+        super().__init__(f"there are no raw files for {', '.join(map(str, days))}")
+        self.days = days
+
+
 def _path_and_body(texts: DataFrame) -> DataFrame:
     # Spark gives the path as a URI, in which "+" stands for itself and not for a space.
     uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
@@ -63,9 +66,14 @@ def stream_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return _path_and_body(reader.text(path, **_WHOLE_FILES))
 
 
+def folder_day() -> Column:
+    """The arrival day, as ``YYYY-MM-DD``, of the folder that a file's ``path`` lies under."""
+    return F.regexp_extract("path", r"(?s).*dt=(\d{4}-\d\d-\d\d)/", 1)
+
+
 def files_of_days(files: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The play files that lie under the arrival days ``first`` to ``last``; ``None`` is open."""
-    day = F.regexp_extract("path", r"(?s).*dt=(\d{4}-\d\d-\d\d)/[^/]+/", 1)
+    day = folder_day()
     if first is not None and first == last:
         # Cheaper than the pattern, and pushed into the scan.
         files = files.where(F.col("path").contains(f"dt={first}/"))
@@ -77,11 +85,7 @@ def files_of_days(files: DataFrame, first: date | None, last: date | None) -> Da
 
 
 def _shape_of(schema: StructType) -> RecordShape:
-    types = {field.name: field.dataType.typeName() for field in schema}
-    return RecordShape(
-        texts=[name for name, kind in types.items() if kind == "string"],
-        readers={name: _READER_OF_TYPE[kind] for name, kind in types.items() if kind != "string"},
-    )
+    return {field.name: _READER_OF_TYPE[field.dataType.typeName()] for field in schema}
 
 
 def _required_in(schema: StructType) -> list[str]:
@@ -94,13 +98,11 @@ def parse_play_files(files: DataFrame) -> DataFrame:
     A body is a JSON list of plays, or one play.
     """
     shape = _shape_of(schemas.PLAY_EVENT)
-    many, one = document_as(f"array<{shape.fields_type}>"), document_as(shape.fields_type)
-    listed = with_document(files, F.col("body")).select(
+    listed = with_records(files, F.col("body"), shape, lone=True).select(
         "path",
-        "body",
         key_channel("path").alias("source"),
         key_arrival("path").alias("received_at"),
-        F.coalesce(many, F.when(one.isNotNull(), F.array(one))).alias("records"),
+        "records",
     )
     reason = F.when(F.col("received_at").isNull(), "unexpected path").when(
         F.col("records").isNull(), "unreadable body"
@@ -128,9 +130,7 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
     """One row per record of bodies that are JSON lists of weather hours; ``NaN`` means null."""
     shape = _shape_of(schemas.WEATHER)
     strict = files.withColumn("body", json_values.bare_nan_as_null("body"))
-    listed = with_document(strict, F.col("body")).select(
-        "path", "body", document_as(f"array<{shape.fields_type}>").alias("records")
-    )
+    listed = with_records(strict, F.col("body"), shape, lone=False).select("path", "records")
     graded = listed.withColumn("reason", F.when(F.col("records").isNull(), "unreadable body"))
     records = explode_records(graded, shape, _required_in(schemas.WEATHER))
     return records.select("path", "position", *schemas.WEATHER.names, "reason")

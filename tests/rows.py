@@ -19,6 +19,15 @@ DAY = date(2024, 3, 18)
 HOUR = 3_600
 NAN = float("nan")
 
+# Valid JSON values, made up to be awkward for a parser.
+OUTSIZED = [
+    '{"k": 1, "k": 2, "é": [":", "{", ", "]}',
+    f'"{"s" * 21_000_000}"',
+    "[" * 1_100 + "]" * 1_100,
+    f"[{'7' * 1_100}]",
+    f'{{"{"n" * 60_000}": 1}}',
+]
+
 CODES = [
     {"weather_code": 1, "description": "Bright", "category": "Fair", "severity": 0},
     {"weather_code": 2, "description": "Drizzle", "category": "Wet", "severity": 2},

@@ -10,7 +10,7 @@ from playcast.operators import payloads
 from playcast.plans.ingest import export_payloads, ingest_requests
 from playcast.queries.ingest import encode_play_payloads
 from playcast.queries.models import stg_plays
-from tests.rows import HOUR, NAN, at, bag, dicts, frame, play, request, tuples, wire
+from tests.rows import HOUR, NAN, OUTSIZED, at, bag, dicts, frame, play, request, tuples, wire
 
 GOOD = json.dumps(wire(play("p")))
 REJECTED = object()
@@ -32,6 +32,15 @@ FIELD_CASES = [
         ("duration_ms", text, REJECTED)
         for text in ("-1", "12.7", "127e-1", "true", '" 5"', '"1e3"', "9223372036854775808", "1e19")
     ],
+    ("duration_ms", "9007199254740993e0", 9_007_199_254_740_993),
+    ("duration_ms", "92233720368547758070e-1", 2**63 - 1),
+    ("duration_ms", "0.00120E+4", 12),
+    ("duration_ms", "0e99999999999999999999", 0),
+    *[("duration_ms", text, REJECTED) for text in ("9223372036854775808e0", "1e-400", "1e9999999999")],
+    ("latitude", '{"é": 1, "ü": 2, "ü": [3]}', REJECTED),
+    ("latitude", "[1]", REJECTED),
+    ("track_name", r'"a\": \"b\": 1"', 'a": "b": 1'),
+    ("id", '"first", "id": "last"', "last"),
     ("latitude", None, None),
     ("latitude", "null", None),
     ("latitude", "90", 90.0),
@@ -100,10 +109,15 @@ def test_field(field_results, field, text, expected):
 def test_anything_but_one_object_is_unreadable(spark):
     tails = [GOOD + tail for tail in (" x", "]", "}", GOOD, f",{GOOD}", ",1]")]
     texts = [None, "", "null", "7", '"text"', f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")]
-    texts += tails
+    texts += tails + [f'{{}}], "list": [{GOOD}', f'{GOOD}], "other": [{{}}']
+    texts += [payload_with("x", bad) for bad in ("01", "1.", "NaN", r'"\q"', '"\n"', "[1,]", "1 2")]
     assert {row["bad_fields"] for row in validate(spark, texts)} == {"payload"}
 
 
+def test_an_ignored_field_may_hold_anything(spark):
+    assert all(row["valid"] for row in validate(spark, [payload_with("x", x) for x in OUTSIZED]))
+
+
 def test_all_failing_fields_are_named_in_order(spark):
     spaced, wrong_case = validate(spark, [f"\n {GOOD}\t", '{"ID": "p", "latitude": 99}'])
     assert spaced["valid"]

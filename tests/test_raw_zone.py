@@ -9,7 +9,20 @@ from pyspark.errors import AnalysisException
 from playcast import schemas
 from playcast.operators.json_records import set_aside, usable
 from playcast.sources import raw_zone
-from tests.rows import DAY, HOUR, at, bag, dicts, frame, play, raw_file, raw_path, tuples, wire
+from tests.rows import (
+    DAY,
+    HOUR,
+    OUTSIZED,
+    at,
+    bag,
+    dicts,
+    frame,
+    play,
+    raw_file,
+    raw_path,
+    tuples,
+    wire,
+)
 
 RECORD = wire(play("p"))
 
@@ -113,3 +126,14 @@ def test_text_survives_any_default_charset_and_any_neighbours_in_its_list(spark)
     ]
     found = raw_zone.raw_plays(frame(spark, schemas.RAW_FILES, files)).orderBy("path")
     assert tuples(found, "position", "track_name") == [(n, title) for n in (0, 0, 1, 1, 2)]
+
+
+def test_no_field_of_one_record_costs_the_others(spark):
+    good = json.dumps(RECORD)
+    odd = [f'{good[:-1]}, "x": {value}}}' for value in OUTSIZED]
+    odd.append(f'{good[:-1]}, "latitude": {{"é": 1, "ü": 2}}}}')
+    records = raw_zone.parse_play_files(files_of(spark, [f"[{good}, {x}, {good}]" for x in odd]))
+    assert bag(records, "latitude", "reason") == {(42.31, None): 3 * len(odd) - 1, (None, None): 1}
+
+    hour = '[{"lat_bucket": 1, "lon_bucket": 2, "date": "2024-03-18", "hour": 1, "hour": 2}]'
+    assert tuples(usable(raw_zone.parse_weather_files(files_of(spark, [hour]))), "hour") == [(2,)]
