@@ -7,6 +7,7 @@ stops the others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ ATTEMPTS = 3
 TIMEOUT_S = 30.0
 RETRY_PAUSE_S = 5.0
 
+_CALLS_PER_TASK = 4
+
 Provider = Callable[[DataFrame], DataFrame]
 
 _REPLY = (
@@ -54,7 +57,7 @@ class RecordedProvider:
 
 @dataclass(frozen=True)
 class RemoteProvider:
-    """Calls ``fetch`` from the executors, waiting for at most ``concurrency`` calls at a time.
+    """Calls ``fetch`` from the executors, with at most ``concurrency`` calls in flight.
 
     The calls are side effects that Spark repeats whenever it computes the result, so checkpoint
     it before using it twice.
@@ -67,11 +70,12 @@ class RemoteProvider:
     retry_pause_s: float = RETRY_PAUSE_S
 
     def __call__(self, keys: DataFrame) -> DataFrame:
-        caller = remote_calls.Caller(
-            self.fetch, self.attempts, self.timeout_s, self.retry_pause_s, to_arrow_schema(_REPLY)
-        )
-        # Each task makes one call at a time, so the number of tasks bounds the concurrency.
-        shares = keys.select(*CELL_DAY).repartition(self.concurrency, *CELL_DAY)
+        # The tasks share out the calls, and each waits for several at once on its one core.
+        tasks = math.ceil(self.concurrency / _CALLS_PER_TASK)
+        patience = self.attempts, self.timeout_s, self.retry_pause_s
+        slots = self.concurrency // tasks
+        caller = remote_calls.Caller(self.fetch, slots, *patience, to_arrow_schema(_REPLY))
+        shares = keys.select(*CELL_DAY).repartition(tasks, *CELL_DAY)
         replies = shares.mapInArrow(caller.replies, StructType([*schemas.CELL_DAY, *_REPLY]))
         reason = F.coalesce("error", unusable_reason())
         return replies.select(*CELL_DAY, "hourly", reason.alias("reason"))

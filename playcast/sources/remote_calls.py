@@ -6,9 +6,11 @@ import json
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from urllib.error import URLError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -49,9 +51,15 @@ class HttpFetch:
 
 @dataclass(frozen=True)
 class Caller:
-    """Makes one task's lookups in turn, trying again after timeouts only."""
+    """Makes one task's lookups, with at most ``slots`` calls in flight.
+
+    Only a timeout is tried again. A call that outlasts its timeout keeps its slot until it really
+    ends. An attempt for which no slot comes free in time, or which finds the lookup's last call
+    still running, counts as timed out.
+    """
 
     fetch: Fetch
+    slots: int
     attempts: int
     timeout_s: float
     retry_pause_s: float
@@ -59,31 +67,37 @@ class Caller:
 
     def replies(self, keys: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each key with the columns of ``reply_schema``: its answer, or an ``error``."""
-        for batch in keys:
-            names = [*batch.schema.names, *self.reply_schema.names]
-            for index in range(batch.num_rows):
-                key = batch.slice(index, 1)
-                yield pa.record_batch([*key.columns, *self._reply(key).columns], names)
-
-    def _reply(self, key: pa.RecordBatch) -> pa.RecordBatch:
+        reply = partial(self._reply, threading.Semaphore(self.slots))
+        with ThreadPoolExecutor(self.slots) as pool:
+            for batch in filter(len, keys):
+                each = (batch.slice(index, 1) for index in range(batch.num_rows))
+                replies = pa.concat_batches(list(pool.map(reply, each)))
+                names = [*batch.schema.names, *self.reply_schema.names]
+                yield pa.record_batch([*batch.columns, *replies.columns], names)
+
+    def _reply(self, free: threading.Semaphore, key: pa.RecordBatch) -> pa.RecordBatch:
         try:
-            return pa.RecordBatch.from_pylist([self._look_up(*key.to_pylist())], self.reply_schema)
+            answer = self._look_up(free, *key.to_pylist())
+            return pa.RecordBatch.from_pylist([answer], self.reply_schema)
         except Exception as error:
             # An impossible date, a refusal or a misshapen reply fails this lookup and no other.
             return pa.RecordBatch.from_pylist([{"error": repr(error)}], self.reply_schema)
 
-    def _look_up(self, key: dict) -> dict:
+    def _look_up(self, free: threading.Semaphore, key: dict) -> dict:
+        call = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.retry_pause_s)
-            try:
-                return {"timed_out": False, "hourly": self._fetch_in_time(key).get("hourly")}
-            except TimeoutError:
+            still_running = call is not None and wait([call], self.timeout_s).not_done
+            if still_running or not free.acquire(timeout=self.timeout_s):
                 continue
+            call = self._start(free, key)
+            with suppress(TimeoutError):
+                return {"timed_out": False, "hourly": call.result(self.timeout_s).get("hourly")}
         return {"timed_out": True}
 
-    def _fetch_in_time(self, key: dict) -> Mapping:
-        """``fetch`` is told the timeout, and is left behind if it does not keep to it."""
+    def _start(self, free: threading.Semaphore, key: dict) -> Future:
+        """Call ``fetch`` in a thread that the task need not wait for, and then free its slot."""
         reply = Future()
 
         def call() -> None:
@@ -93,6 +107,8 @@ class Caller:
                 )
             except Exception as error:
                 reply.set_exception(error)
+            finally:
+                free.release()
 
         threading.Thread(target=call, daemon=True).start()
-        return reply.result(self.timeout_s)
+        return reply

@@ -4,6 +4,7 @@ import io
 import json
 import time
 from datetime import date
+from itertools import accumulate
 from urllib.error import URLError
 from urllib.parse import parse_qs, urlsplit
 
@@ -71,7 +72,7 @@ def test_a_remote_service_is_called_once_per_attempt_and_may_misbehave(spark, wa
         if latitude == 1 and len(log.read_text()) < 3:
             raise TimeoutError
         if latitude == 2:
-            time.sleep(5 * timeout_s)
+            time.sleep(1.4 * timeout_s)
         if latitude == 3:
             raise OSError("refused")
         return {4: {"hourly": {"time": 7}}, 5: {"error": True}}.get(latitude, answer)
@@ -88,6 +89,21 @@ def test_a_remote_service_is_called_once_per_attempt_and_may_misbehave(spark, wa
     assert len(set("".join(tasks))) <= 2
 
 
+def test_calls_that_hang_still_count_as_in_flight(spark, warehouse, tmp_path):
+    journal = tmp_path / "journal"
+
+    def hanging(latitude, longitude, day, timeout_s):
+        with journal.open("a", buffering=1) as entries:
+            entries.write("+1\n")
+            time.sleep(4 * timeout_s)
+            entries.write("-1\n")
+
+    provider = RemoteProvider(hanging, concurrency=6, timeout_s=0.05, retry_pause_s=0)
+    jobs.fetch_weather(warehouse, keys_at(spark, range(60)), provider, "batch")
+    assert bag(warehouse.failed_lookups.read(), "reason") == {("timed out",): 60}
+    assert 3 <= max(accumulate(map(int, journal.read_text().split()))) <= 6
+
+
 def test_the_http_request_asks_for_one_day_in_the_tables_units(monkeypatch):
     asked = {}
 
