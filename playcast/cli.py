@@ -18,13 +18,15 @@ from playcast import queries, schemas
 from playcast.operators.quality import failed_checks, run_checks
 from playcast.plans import incremental, loads, models, runs, weather
 from playcast.plans.dashboard import refresh_dashboard
+from playcast.plans.late_signals import CapturedHistory
+from playcast.plans.listeners import ListenerDashboards
 from playcast.plans.warehouse import Warehouse
 from playcast.session import build_session
 from playcast.sources import raw_zone
 from playcast.sources.providers import Provider, RecordedProvider, RemoteProvider
 from playcast.sources.remote_calls import HttpFetch
-from playcast.streaming.devices import MAX_LATENESS
-from playcast.streaming.jobs import StreamJob, StreamSettings, start_job
+from playcast.streaming.devices import MAX_LATENESS, MAX_SILENCE
+from playcast.streaming.jobs import StreamJob, StreamSettings, run_job
 
 _ARGUMENTS = {
     "name": {"help": "a name that the command 'list' shows", "metavar": "NAME"},
@@ -32,6 +34,9 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
     "--warehouse": {"help": "root folder of the stored tables", "required": True},
     "--database": {"help": "catalog database that names the marts", "default": "gold"},
+    "--zone": {"help": "time zone of weekdays, months and times of day", "default": "UTC"},
+    "--allow-empty": {"help": "a day without raw files is no error", "action": "store_true"},
+    "--device": {"help": "the id of a listener's device", "required": True},
     "--codes": {"help": "CSV file of weather codes; by default the WMO codes"},
     "--raw": {"help": "folder or pattern that holds the dt= folders of plays", "required": True},
     "--raw-weather": {"help": "folder or pattern of raw weather files", "required": True},
@@ -49,20 +54,25 @@ _ARGUMENTS = {
     "job": {"choices": [job.value for job in StreamJob]},
     "--every": {"help": "time between micro-batches, like '1 minute'; else catch up and end"},
     "--max-batch-bytes": {"help": "input per micro-batch; else all that is there", "type": int},
-    "--remember": {"help": "how long replays are recognised, like '30 days'; else for good"},
     "--max-lateness-hours": {
-        "help": "how long 'qualify' and 'capture' wait for late signals",
+        "help": "how long the listening streams wait for late signals",
         "type": float,
         "default": MAX_LATENESS / timedelta(hours=1),
     },
+    "--max-silence-hours": {
+        "help": "how long 'capture' waits for a feed that lags behind the other",
+        "type": float,
+        "default": MAX_SILENCE / timedelta(hours=1),
+    },
 }
-_WAREHOUSE = ("--warehouse", "--database")
+_WAREHOUSE = ("--warehouse", "--database", "--zone")
 _PROVIDER = ("--provider", "--concurrency")
-_STREAM = ("--every", "--max-batch-bytes", "--remember", "--max-lateness-hours")
+_SIGNALS = ("--observations", "--deliveries")
+_STREAM = ("--every", "--max-batch-bytes", "--max-lateness-hours", "--max-silence-hours")
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database)
+    return Warehouse(spark, args.warehouse, args.database, args.zone)
 
 
 def _provider(spark: SparkSession, args: Namespace) -> Provider:
@@ -78,6 +88,19 @@ def _play_files(spark: SparkSession, args: Namespace) -> tuple[DataFrame, str]:
     return raw_zone.read_days(spark, args.raw, args.day, args.day), f"{args.command}_{args.day}"
 
 
+def _files_of_range(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.first and args.last:
+        return raw_zone.read_days(spark, args.raw, args.first, args.last)
+    return raw_zone.read_files(spark, args.raw)
+
+
+def _phone_signals(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return (
+        spark.read.schema(schemas.PLAYER_OBSERVATIONS).parquet(args.observations),
+        spark.read.schema(schemas.GPS_DELIVERIES).parquet(args.deliveries),
+    )
+
+
 def _exit_code(failures: Sequence[str]) -> int:
     for failure in failures:
         print(f"check failed: {failure}")
@@ -106,23 +129,29 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Process one arrival day of the raw zone, by default yesterday."""
-    day = args.day or runs.yesterday()
-    files = raw_zone.read_days(spark, args.raw, day, day)
-    outcome = runs.daily_run(_warehouse(spark, args), files, _provider(spark, args), day)
+    day, warehouse = args.day or runs.yesterday(), _warehouse(spark, args)
+    files, provider = raw_zone.read_days(spark, args.raw, day, day), _provider(spark, args)
+    outcome = runs.daily_run(warehouse, files, provider, day, require_files=not args.allow_empty)
     return _exit_code(outcome.failed_checks)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:
     """Process a range of arrival days, by default all."""
-    if args.first and args.last:
-        files = raw_zone.read_days(spark, args.raw, args.first, args.last)
-    else:
-        files = raw_zone.read_files(spark, args.raw)
-    provider = _provider(spark, args)
+    files, provider = _files_of_range(spark, args), _provider(spark, args)
     outcome = runs.backfill(_warehouse(spark, args), files, provider, args.first, args.last)
     return _exit_code(outcome.failed_checks)
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> int:
+    """Process those days of a range that were missed or whose load broke off."""
+    files, provider = _files_of_range(spark, args), _provider(spark, args)
+    done = runs.catch_up(_warehouse(spark, args), files, provider, args.first, args.last)
+    code = _exit_code(done.failed_checks)
+    if not args.allow_empty:
+        done.require_files()
+    return code
+
+
 def _requests(spark: SparkSession, args: Namespace) -> int:
     """Carry posted requests all the way to the marts."""
     posted = spark.read.schema(schemas.PLAY_REQUESTS).parquet(args.requests)
@@ -132,16 +161,29 @@ def _requests(spark: SparkSession, args: Namespace) -> int:
 
 def _signals(spark: SparkSession, args: Namespace) -> int:
     """Carry the phones' observations and fixes all the way to the marts."""
-    outcome = runs.run_signals(
-        _warehouse(spark, args),
-        spark.read.schema(schemas.PLAYER_OBSERVATIONS).parquet(args.observations),
-        spark.read.schema(schemas.GPS_DELIVERIES).parquet(args.deliveries),
-        _provider(spark, args),
-        args.batch,
-    )
+    signals, provider = _phone_signals(spark, args), _provider(spark, args)
+    outcome = runs.run_signals(_warehouse(spark, args), *signals, provider, args.batch)
     return _exit_code(outcome.failed_checks)
 
 
+def _replay_signals(spark: SparkSession, args: Namespace) -> None:
+    """Add phone signals, however late, to the stored ones, and correct their devices' plays."""
+    CapturedHistory(_warehouse(spark, args)).replay(*_phone_signals(spark, args))
+
+
+def _listeners(spark: SparkSession, args: Namespace) -> None:
+    """Build every listener's own marts and figures from the phones' signals."""
+    dashboards = ListenerDashboards(_warehouse(spark, args))
+    dashboards.build(*_phone_signals(spark, args), _provider(spark, args))
+
+
+def _listener(spark: SparkSession, args: Namespace) -> None:
+    """Show the marts and figures of one listener."""
+    for name, rows in ListenerDashboards(_warehouse(spark, args)).of_device(args.device).items():
+        print(name)
+        rows.show()
+
+
 def _load_plays(spark: SparkSession, args: Namespace) -> None:
     """Load raw play files into the plays table."""
     warehouse = _warehouse(spark, args)
@@ -189,6 +231,12 @@ def _build(spark: SparkSession, args: Namespace) -> int:
         return _exit_code(failed_checks(run_checks(built)))
 
 
+def _fill_weather(spark: SparkSession, args: Namespace) -> int:
+    """Fetch the weather that stored plays still lack, and rebuild the models."""
+    weather.fill_weather_gaps(_warehouse(spark, args), _provider(spark, args), args.command)
+    return _build(spark, args)
+
+
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on the models as they are."""
     return _exit_code(failed_checks(run_checks(models.attach(_warehouse(spark, args)))))
@@ -196,21 +244,29 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job that watches a folder of input tables."""
-    lateness = timedelta(hours=args.max_lateness_hours)
-    settings = StreamSettings(args.every, args.max_batch_bytes, lateness, args.remember)
-    start_job(args.job, _warehouse(spark, args), args.input, settings).query.awaitTermination()
+    waits = (timedelta(hours=args.max_lateness_hours), timedelta(hours=args.max_silence_hours))
+    settings = StreamSettings(args.every, args.max_batch_bytes, *waits)
+    run_job(StreamJob(args.job), _warehouse(spark, args), args.input, settings)
 
 
 _COMMANDS = {
     "query": (_query, ("name", "--input", "--output")),
     "init": (_init, (*_WAREHOUSE, "--codes")),
-    "daily": (_daily, (*_WAREHOUSE, *_PROVIDER, "--raw", "--day")),
+    "daily": (_daily, (*_WAREHOUSE, *_PROVIDER, "--raw", "--day", "--allow-empty")),
     "backfill": (_backfill, (*_WAREHOUSE, *_PROVIDER, "--raw", "--first", "--last")),
+    "catch-up": (
+        _catch_up,
+        (*_WAREHOUSE, *_PROVIDER, "--raw", "--first", "--last", "--allow-empty"),
+    ),
     "requests": (_requests, (*_WAREHOUSE, *_PROVIDER, "--requests", "--batch")),
-    "signals": (_signals, (*_WAREHOUSE, *_PROVIDER, "--observations", "--deliveries", "--batch")),
+    "signals": (_signals, (*_WAREHOUSE, *_PROVIDER, *_SIGNALS, "--batch")),
+    "replay-signals": (_replay_signals, (*_WAREHOUSE, *_SIGNALS)),
+    "listeners": (_listeners, (*_WAREHOUSE, *_PROVIDER, *_SIGNALS)),
+    "listener": (_listener, (*_WAREHOUSE, "--device")),
     "load-plays": (_load_plays, (*_WAREHOUSE, "--raw", "--day", "--mode")),
     "load-weather": (_load_weather, (*_WAREHOUSE, "--raw-weather")),
     "revise-weather": (_revise_weather, (*_WAREHOUSE, "--responses")),
+    "fill-weather": (_fill_weather, (*_WAREHOUSE, *_PROVIDER)),
     "merge-plays": (_merge_plays, (*_WAREHOUSE, "--raw", "--day")),
     "refresh-artists": (_refresh_artists, (*_WAREHOUSE, "--raw", "--day", "--raw-weather")),
     "compact": (_compact, (*_WAREHOUSE, "--raw", "--day")),

@@ -6,6 +6,9 @@ round the way they read.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,13 +31,35 @@ def to_minutes(total_ms: Column) -> Column:
 
 
 def exact_temperature() -> Column:
-    """``temperature_f`` as the decimal it prints as; null if no thermometer could show it."""
+    """``temperature_f`` as the decimal it prints as; null if it is too large for that."""
     return F.col("temperature_f").try_cast("decimal(28,18)")
 
 
-def mean_temperature(total: Column, readings: Column) -> Column:
-    """A sum of exact temperatures over their number, with one decimal; null without any."""
-    return F.round(F.try_divide(total, readings), 1).cast("double")
+def temperature_sums() -> list[Column]:
+    """Aggregates over ``exact_temperature`` and ``temperature_f`` that can be added and subtracted.
+
+    What the decimal cannot hold is summed as a double, and infinities are counted.
+    """
+    value, exact = F.col("temperature_f"), F.col("exact_temperature")
+    return [
+        F.sum(exact).alias("temperature"),
+        F.count(value).alias("readings"),
+        F.sum(F.when(exact.isNull() & (F.abs(value) < math.inf), value)).alias("outsized"),
+        F.count_if(value == math.inf).alias("infinitely_hot"),
+        F.count_if(value == -math.inf).alias("infinitely_cold"),
+    ]
+
+
+def mean_temperature(total: Callable[[str], Column] = F.sum) -> Column:
+    """Aggregate over ``temperature_sums``: the mean with one decimal; null without a reading."""
+    exact, outsized, readings = total("temperature"), total("outsized"), total("readings")
+    hot, cold = total("infinitely_hot") > 0, total("infinitely_cold") > 0
+    return (
+        F.when(hot, F.when(cold, math.nan).otherwise(math.inf))
+        .when(cold, -math.inf)
+        .when(outsized != 0, F.round(F.try_divide(F.zeroifnull(exact) + outsized, readings), 1))
+        .otherwise(F.round(F.try_divide(F.zeroifnull(exact), readings), 1).cast("double"))
+    )
 
 
 def temperature_band(temperature: Column | str) -> Column:

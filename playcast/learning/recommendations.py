@@ -17,19 +17,27 @@ from pyspark.sql import functions as F
 
 from playcast.learning.holdout import with_held_out
 from playcast.operators.devices import PLAY_ORDER
+from playcast.operators.joins import join_summary
 from playcast.operators.ranking import numbered, top_per_group
 from playcast.session import checkpoint
 
-MAX_TASTES = 48
+TASTES = 12
+MAX_PAIRS_PER_ID = 100_000
 
 _PAIR = ["device_id", "artist_name"]
 _PAIRS_PER_BLOCK = 1_000_000
 
 
-def recommend_artists(plays: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
-    """For each device of ``plays``, the ``n`` best scored artists that only others have played."""
+def recommend_artists(
+    plays: DataFrame, n: int = 10, tastes: int = TASTES, seed: int = 0
+) -> DataFrame:
+    """For each device of ``plays``, the ``n`` best scored artists that only others have played.
+
+    ``tastes`` is the number of factors, and so of rankings. More of them suit a larger audience;
+    the cost of the fit grows with their square.
+    """
     known = checkpoint(plays.select(*_PAIR).dropna().distinct())
-    devices = checkpoint(_with_taste(known, seed))
+    devices = checkpoint(_with_taste(known, tastes, seed))
     listeners = checkpoint(known.join(devices, "device_id").groupBy("taste", "artist_name").count())
     # Artists that nobody of a taste plays are found in the overall ranking, filed as taste 0.
     overall = listeners.groupBy("artist_name").agg((1 - 1 / (1 + F.sum("count"))).alias("score"))
@@ -52,16 +60,16 @@ def recommend_artists(plays: DataFrame, n: int = 10, seed: int = 0) -> DataFrame
     return best.select("device_id", "position", "artist_name", "score")
 
 
-def _with_taste(known: DataFrame, seed: int) -> DataFrame:
+def _with_taste(known: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Each device with the number of ``artists`` it knows and its ``taste``, from 1."""
     devices = known.groupBy("device_id").agg(F.count("*").alias("artists"))
-    device_count, pair_count = devices.agg(F.count("*"), F.sum("artists")).first()
-    if not device_count:
+    (pair_count,) = devices.agg(F.sum("artists")).first()
+    if not pair_count:
         return devices.withColumn("taste", F.lit(1))
     blocks = math.ceil(pair_count / _PAIRS_PER_BLOCK) + 1
-    # ALS needs 32-bit ids. A hash collision blurs two tastes; names are matched exactly elsewhere.
+    pairs = checkpoint(with_factor_ids(known))
     model = ALS(
-        rank=min(MAX_TASTES, math.ceil(math.sqrt(device_count) * 0.6)),
+        rank=tastes,
         implicitPrefs=True,
         nonnegative=True,
         alpha=4.0,
@@ -70,25 +78,40 @@ def _with_taste(known: DataFrame, seed: int) -> DataFrame:
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(
-        known.select(
-            F.hash("device_id").alias("user"),
-            F.hash("artist_name").alias("item"),
-            F.lit(1.0).alias("rating"),
-        )
-    )
+    ).fit(pairs.select("user", "item", F.lit(1.0).alias("rating")))
     strongest = F.array_position("features", F.array_max("features"))
-    return devices.join(model.userFactors, F.hash("device_id") == F.col("id")).select(
-        *devices.columns, strongest.alias("taste")
+    return (
+        pairs.groupBy("device_id", F.col("user").alias("id"))
+        .count()
+        .join(model.userFactors, "id")
+        .groupBy("device_id")
+        .agg(F.sum("count").alias("artists"), F.min_by(strongest, "id").alias("taste"))
     )
 
 
-def evaluate_recommendations(plays: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
+def with_factor_ids(pairs: DataFrame, max_pairs: int = MAX_PAIRS_PER_ID) -> DataFrame:
+    """Add the numbers by which the factorisation knows a ``user`` and an ``item``.
+
+    All pairs of one number meet in one task. So an artist with more than ``max_pairs`` listeners
+    gets several numbers, each for a share of them, and so does a device with that many artists.
+    """
+    for name, other, number in (("device_id", "artist_name", "user"), (*_PAIR[::-1], "item")):
+        shares = pairs.groupBy(name).agg(F.ceil(F.count("*") / max_pairs).alias("share"))
+        dealt = join_summary(pairs, shares, [name])
+        pairs = checkpoint(dealt.withColumn("share", F.pmod(F.xxhash64(other), F.col("share"))))
+        ids = numbered(pairs.select(name, "share").distinct(), [], [name, "share"])
+        pairs = pairs.join(ids.withColumnRenamed("position", number), [name, "share"]).drop("share")
+    return pairs
+
+
+def evaluate_recommendations(
+    plays: DataFrame, n: int = 10, tastes: int = TASTES, seed: int = 0
+) -> DataFrame:
     """Recommend from each device's earlier plays; ``hit`` says if its held-out ones agree."""
     named = plays.where(F.col("artist_name").isNotNull()).select(*_PAIR, *PLAY_ORDER)
     history = with_held_out(numbered(named, ["device_id"], PLAY_ORDER))
     pairs = checkpoint(history.select(*_PAIR, "held_out").distinct())
-    recommended = recommend_artists(pairs.where(~F.col("held_out")), n, seed)
+    recommended = recommend_artists(pairs.where(~F.col("held_out")), n, tastes, seed)
     return recommended.join(pairs.where("held_out"), _PAIR, "left").select(
         *recommended.columns, F.col("held_out").isNotNull().alias("hit")
     )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcast.functions.clock import day_of_week, time_of_day, utc_date
+from playcast.functions.clock import day_of_week, time_of_day, utc_date, utc_hour
 from playcast.functions.grid import CELL
 from playcast.functions.measures import nan_to_null
+from playcast.operators.joins import narrowed_to
+from playcast.operators.weather import play_hours
 
 MEASURES = ("temperature_f", "apparent_temp_f", "precipitation_in", "wind_speed_mph")
 CODE_LABELS = ("weather_description", "weather_category", "weather_severity")
@@ -35,16 +39,40 @@ def join_weather_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.join(codes.select("weather_code", *labels), "weather_code", "left")
 
 
-def enrich_plays(plays: DataFrame, weather: DataFrame, codes: DataFrame) -> DataFrame:
-    """Staged plays with their weather, its meaning, calendar labels and the album's age."""
+def weather_for(plays: DataFrame, weather: DataFrame) -> DataFrame:
+    """At least the staged ``weather`` that some ``plays`` can match, which are read at once.
+
+    Their days are chosen in the scan, and their cells and hours before any shuffle.
+    """
+    wanted = play_hours(plays).withColumnRenamed("date", "weather_date")
+    days = wanted.select(F.unix_date("weather_date")).distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days) or "NULL"
+    of_days = weather.where(f"weather_date IN ({listed})")
+    return narrowed_to(of_days, wanted, *CELL, "weather_date", "hour")
+
+
+def enrich_plays(
+    plays: DataFrame,
+    weather: DataFrame,
+    codes: DataFrame,
+    zone: str = "UTC",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Staged plays with their weather, its meaning, calendar labels and the album's age.
+
+    Weekday, month and time of day follow the clock of ``zone``; all else is UTC. Columns of the
+    weather that are named in ``keep`` come last.
+    """
+    clock = F.col("played_at") if zone == "UTC" else F.from_utc_timestamp("played_at", zone)
     return join_weather_codes(join_weather(plays, weather), codes).select(
         *plays.columns,
         *MEASURES,
         "weather_code",
         *CODE_LABELS,
         "play_date",
-        day_of_week("play_date").alias("day_of_week"),
-        F.month("play_date").cast("long").alias("month"),
-        time_of_day(F.col("hour")).alias("time_of_day"),
+        day_of_week(utc_date(clock)).alias("day_of_week"),
+        F.month(utc_date(clock)).cast("long").alias("month"),
+        time_of_day(utc_hour(clock)).alias("time_of_day"),
         F.datediff("play_date", "release_date").cast("long").alias("days_since_release"),
+        *keep,
     )

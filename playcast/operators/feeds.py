@@ -53,20 +53,28 @@ def signal_health(observations: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(raw_plays: DataFrame, stored_plays: DataFrame) -> DataFrame:
-    """For each arrival day of the raw zone: the records that the plays table lacks or has beyond.
+    """For each arrival day: the raw records that the plays table lacks, and those it has beyond.
 
-    Records are compared by id and by how often each id occurs. A day with a difference
-    ``needs_load``, be it that it was never loaded or that its load broke off.
+    Records are compared by id and by how often each id occurs. A day's ``status`` is ``complete``,
+    ``no_raw`` if it has only stored plays, ``not_loaded`` or ``differs``. In the last two cases
+    it ``needs_load``.
     """
-    dt = utc_date("received_at").alias("dt")
-    landed = checkpoint(raw_plays.select(dt, "id", F.lit(True).alias("is_raw")))
-    stored = stored_plays.select(dt, "id", F.lit(False).alias("is_raw"))
-    # A filter, not a join on the day, which would send a busy day through one task.
-    day = F.unix_date("dt")
-    raw_days = [number for (number,) in landed.select(day).distinct().collect()]
-    shortfall = F.col("raw") - F.col("stored")
+    dt = utc_date("received_at")
+    landed = checkpoint(raw_plays.select(dt.alias("dt"), "id", F.lit(True).alias("is_raw")))
+    # A list, not a join on the day, which would send a busy day through one task.
+    raw_days = [number for (number,) in landed.select(F.unix_date("dt")).distinct().collect()]
+    # On other days the stored plays are only counted, so their ids need no shuffle.
+    compared_id = F.when(F.unix_date(dt).isin(raw_days), F.col("id"))
+    shortfall, has_raw = F.col("raw") - F.col("stored"), F.sum("raw") > 0
+    differs = F.bool_or(shortfall != 0)
+    status = (
+        F.when(~has_raw, "no_raw")
+        .when(~differs, "complete")
+        .when(F.sum("stored") == 0, "not_loaded")
+        .otherwise("differs")
+    )
     return (
-        landed.unionByName(stored.where(day.isin(raw_days)))
+        landed.union(stored_plays.select(dt, compared_id, F.lit(False)))
         .groupBy("dt", "id")
         .agg(F.count_if("is_raw").alias("raw"), F.count_if(~F.col("is_raw")).alias("stored"))
         .groupBy("dt")
@@ -75,6 +83,7 @@ def load_reconciliation(raw_plays: DataFrame, stored_plays: DataFrame) -> DataFr
             F.sum("stored").alias("stored_plays"),
             F.sum(F.greatest(shortfall, F.lit(0))).alias("missing"),
             F.sum(F.greatest(-shortfall, F.lit(0))).alias("surplus"),
-            F.bool_or(shortfall != 0).alias("needs_load"),
+            (has_raw & differs).alias("needs_load"),
+            status.alias("status"),
         )
     )

@@ -13,6 +13,9 @@ from playcast.session import checkpoint
 # Keys are broadcast as 8-byte hashes, so this bounds a broadcast whatever the keys are.
 MAX_BROADCAST_KEYS = 10_000_000
 
+# Up to this many values are named in a filter, which lets the scan skip the pages without them.
+_MAX_NAMED_VALUES = 500
+
 
 def narrowed_to(history: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """At least the rows of ``history`` whose ``keys`` are among the ``wanted`` ones.
@@ -34,6 +37,14 @@ def narrowed_to(history: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return history.join(F.broadcast(sought), digest == F.col("_digest"), "left_semi")
 
 
+def looked_up(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``narrowed_to`` for one text ``key``, but reading little if few values are wanted."""
+    named = wanted.select(key).distinct().limit(_MAX_NAMED_VALUES + 1).collect()
+    if len(named) > _MAX_NAMED_VALUES:
+        return narrowed_to(history, wanted, key)
+    return history.where(F.col(key).isin([value for (value,) in named]))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -61,8 +72,8 @@ def asof_join(
 
     Each order names a time column and a number that orders equal times; of facts with equal
     times the highest number wins. Both sides are merged into one timeline in which the facts are
-    carried forward, so no row ever meets more than one fact. Both inputs are read more than once,
-    and exact copies among ``rows`` may or may not stay.
+    carried forward, so no row ever meets more than one fact. Both inputs are read more than once.
+    Every one of ``rows`` stays, copies included.
     """
 
     def on_timeline(side: DataFrame, order: tuple[str, str], turn: int, column: str) -> DataFrame:
@@ -78,6 +89,6 @@ def asof_join(
     timeline = on_timeline(facts, facts_order, 0, "_fact").unionByName(
         on_timeline(rows, rows_order, 1, "_row"), allowMissingColumns=True
     )
-    groups = ordered_groups(timeline, keys, ["_time", "_turn", "_number"], copies_matter=False)
+    groups = ordered_groups(timeline, keys, ["_time", "_turn", "_number"])
     filled = groups.running(**{name: Latest(F.col("_fact"))}).rows
     return filled.where(F.col("_turn") == 1).select(*keys, "_row.*", name)

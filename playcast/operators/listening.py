@@ -46,7 +46,7 @@ def player_signals(observations: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _required_us(threshold: float) -> Column:
+def required_us(threshold: float) -> Column:
     """The listening that makes a play: 0 without a duration, null if it is beyond all time."""
     duration = F.greatest("duration_ms", F.lit(0)).cast("decimal(19,0)")
     return F.ceil(duration * (Decimal(str(threshold)) * 1000)).try_cast("long")
@@ -66,7 +66,7 @@ def player_timeline(signals: DataFrame, threshold: float = PLAY_THRESHOLD) -> Or
     ``gap_us``, and ``heard_us`` is all that the device has heard by then.
     """
     starts = F.col("cue").eqNullSafe("song") & ~F.equal_null("track_id", "before.track_id")
-    run = F.struct("start_seq", _required_us(threshold).alias("required_us"))
+    run = F.struct("start_seq", required_us(threshold).alias("required_us"))
     no_run = F.struct(F.lit(None).alias("start_seq"), F.lit(None).alias("required_us"))
     gap_us = F.zeroifnull(F.when(F.col("playing"), F.col("next_us") - F.col("at_us")))
     # Most signals only repeat the one before. Of these, just a device's last says anything new:
@@ -74,7 +74,7 @@ def player_timeline(signals: DataFrame, threshold: float = PLAY_THRESHOLD) -> Or
     message = F.struct("cue", "sets_playing", "on_song")
     is_heartbeat = message.eqNullSafe(F.col("said")) & ~F.col("starts") & F.isnotnull("followed")
     return (
-        ordered_groups(signals, ["device_id"], ["at_us", "seq"], copies_matter=False)
+        ordered_groups(signals, ["device_id"], ["at_us", "seq"])
         .running(
             before=Previous(_cued_track()), said=Previous(message), followed=Next(F.col("seq"))
         )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast import schemas
 from playcast.functions.clock import whole_seconds
+from playcast.functions.measures import nan_to_null
 from playcast.operators.joins import asof_join
 from playcast.operators.listening import PLAY_THRESHOLD, qualified_plays
 from playcast.session import checkpoint
@@ -14,22 +15,29 @@ from playcast.session import checkpoint
 MAX_ACCURACY_M = 500.0
 
 
+def newest_fixes(deliveries: DataFrame, *keep: str) -> DataFrame:
+    """The last fix of each delivery, good or not; works on streams."""
+    newest = F.try_element_at("fixes", F.lit(-1))
+    return deliveries.select(
+        "device_id",
+        "seq",
+        F.col("delivered_at").alias("fixed_at"),
+        *[newest[name].alias(name) for name in schemas.GPS_FIX.names],
+        *keep,
+    )
+
+
+def is_good_fix(max_accuracy_m: float = MAX_ACCURACY_M) -> Column:
+    """Whether a fix is complete and exact enough."""
+    latitude, longitude = (nan_to_null(name).isNotNull() for name in ("latitude", "longitude"))
+    return latitude & longitude & (F.col("accuracy_m") < max_accuracy_m)
+
+
 def accepted_fixes(
     deliveries: DataFrame, *keep: str, max_accuracy_m: float = MAX_ACCURACY_M
 ) -> DataFrame:
-    """The newest fix of each delivery, if it is complete and exact enough; works on streams."""
-    newest = F.try_element_at("fixes", F.lit(-1))
-    return (
-        deliveries.select(
-            "device_id",
-            "seq",
-            F.col("delivered_at").alias("fixed_at"),
-            *[newest[name].alias(name) for name in schemas.GPS_FIX.names],
-            *keep,
-        )
-        .dropna(subset=schemas.GPS_FIX.names)
-        .where(F.col("accuracy_m") < max_accuracy_m)
-    )
+    """The newest fix of each delivery, if it is good; works on streams."""
+    return newest_fixes(deliveries, *keep).where(is_good_fix(max_accuracy_m))
 
 
 def last_fixes(fixes: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Distinct counts and most frequent values are found in two steps: count per group and value, then
 reduce per group. Both steps combine rows before they shuffle and hold a fixed amount per key, so
 the most played artist or cell costs no more memory than any other.
+
+Each mart takes further key columns ``by``, such as a device, and is then built for each of them.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from playcast.functions.measures import (
     most_frequent,
     sum_duration,
     temperature_band,
+    temperature_sums,
     to_minutes,
 )
 
@@ -32,12 +35,7 @@ WEATHER_KIND = ("weather_category", "weather_description", "weather_severity", "
 
 
 def _subtotals() -> list[Column]:
-    return [
-        F.count("*").alias("plays"),
-        sum_duration().alias("duration"),
-        F.sum("exact_temperature").alias("temperature"),
-        F.count("exact_temperature").alias("readings"),
-    ]
+    return [F.count("*").alias("plays"), sum_duration().alias("duration"), *temperature_sums()]
 
 
 def plays_per_time_of_day() -> list[Column]:
@@ -50,18 +48,18 @@ def busiest_time_of_day(total: Callable[[str], Column] = F.sum) -> Column:
     return F.least(*[by_frequency(F.lit(name), total(name)) for name in TIMES_OF_DAY])["value"]
 
 
-def artist_subtotals(enriched: DataFrame) -> DataFrame:
-    """Sums per artist and track and, where ``per_weather``, per artist and weather category."""
+def artist_subtotals(enriched: DataFrame, *by: str, per_day: bool = False) -> DataFrame:
+    """Sums per artist and track and, where ``per_weather``, per artist and weather category.
+
+    With ``per_day`` there are also sums per artist and ``play_date``.
+    """
+    artist = [*by, "artist_name"]
+    details = ["track_id", "weather_category", *(["play_date"] if per_day else [])]
     return (
         enriched.withColumn("exact_temperature", exact_temperature())
-        .groupingSets(
-            [["artist_name", "track_id"], ["artist_name", "weather_category"]],
-            "artist_name",
-            "track_id",
-            "weather_category",
-        )
+        .groupingSets([[*artist, detail] for detail in details], *artist, *details)
         .agg(
-            (F.grouping("track_id") == 1).alias("per_weather"),
+            (F.grouping("weather_category") == 0).alias("per_weather"),
             *_subtotals(),
             F.count("duration_ms").alias("durations"),
             *plays_per_time_of_day(),
@@ -71,7 +69,7 @@ def artist_subtotals(enriched: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_artists(subtotals: DataFrame) -> DataFrame:
+def roll_up_artists(subtotals: DataFrame, *by: str) -> DataFrame:
     """The artist mart from ``artist_subtotals``."""
 
     # Every play is in one subtotal per track and in one per weather; only the latter add up.
@@ -81,11 +79,11 @@ def roll_up_artists(subtotals: DataFrame) -> DataFrame:
     def total(name: str) -> Column:
         return F.sum(per_weather(name))
 
-    return subtotals.groupBy("artist_name").agg(
+    return subtotals.groupBy(*by, "artist_name").agg(
         total("plays").alias("total_plays"),
         F.count("track_id").alias("unique_tracks"),
         to_minutes(F.when(total("durations") > 0, total("duration"))).alias("total_minutes"),
-        mean_temperature(total("temperature"), total("readings")).alias("avg_temp_f"),
+        mean_temperature(total).alias("avg_temp_f"),
         most_frequent(F.col("weather_category"), per_weather("plays")).alias("most_common_weather"),
         busiest_time_of_day(total).alias("most_common_time_of_day"),
         F.min("first_played").alias("first_played"),
@@ -93,17 +91,24 @@ def roll_up_artists(subtotals: DataFrame) -> DataFrame:
     )
 
 
-def plays_by_artist(enriched: DataFrame) -> DataFrame:
+def plays_by_artist(enriched: DataFrame, *by: str) -> DataFrame:
     """For each artist: how much was played, in what weather and at what time of day."""
-    return roll_up_artists(artist_subtotals(enriched))
+    return roll_up_artists(artist_subtotals(enriched, *by), *by)
+
+
+def artist_totals(enriched: DataFrame) -> DataFrame:
+    """Only the plays and minutes of the artist mart, which need no subtotals."""
+    return enriched.groupBy("artist_name").agg(
+        F.count("*").alias("total_plays"), to_minutes(sum_duration()).alias("total_minutes")
+    )
 
 
-def plays_by_weather(enriched: DataFrame) -> DataFrame:
+def plays_by_weather(enriched: DataFrame, *by: str) -> DataFrame:
     """Plays, minutes and artists for each known kind of weather and ten-degree band."""
     return (
         enriched.where(F.col("weather_category").isNotNull())
         .withColumn("temp_bucket_f", temperature_band("temperature_f"))
-        .groupBy(*WEATHER_KIND)
+        .groupBy(*by, *WEATHER_KIND)
         .agg(
             F.count("*").alias("play_count"),
             to_minutes(sum_duration()).alias("minutes_listened"),
@@ -112,7 +117,7 @@ def plays_by_weather(enriched: DataFrame) -> DataFrame:
     )
 
 
-def plays_by_location(enriched: DataFrame) -> DataFrame:
+def plays_by_location(enriched: DataFrame, *by: str) -> DataFrame:
     """Plays, minutes, artists, the top artist and the mean temperature for each cell.
 
     Plays with a latitude but no longitude stay, so that the quality checks report them.
@@ -120,24 +125,24 @@ def plays_by_location(enriched: DataFrame) -> DataFrame:
     return (
         enriched.where(F.col("lat_bucket").isNotNull())
         .withColumn("exact_temperature", exact_temperature())
-        .groupBy(*CELL, "artist_name")
+        .groupBy(*by, *CELL, "artist_name")
         .agg(*_subtotals())
-        .groupBy(*CELL)
+        .groupBy(*by, *CELL)
         .agg(
             F.sum("plays").alias("play_count"),
             to_minutes(F.sum("duration")).alias("minutes_listened"),
             F.count("artist_name").alias("unique_artists"),
             most_frequent(F.col("artist_name"), F.col("plays")).alias("top_artist"),
-            mean_temperature(F.sum("temperature"), F.sum("readings")).alias("avg_temp_f"),
+            mean_temperature().alias("avg_temp_f"),
         )
     )
 
 
-def album_rotation(enriched: DataFrame) -> DataFrame:
+def album_rotation(enriched: DataFrame, *by: str) -> DataFrame:
     """For each album with a release date: its plays and its age at the first and the last."""
     return (
         enriched.where(F.col("release_date").isNotNull())
-        .groupBy(*ALBUM)
+        .groupBy(*by, *ALBUM)
         .agg(
             F.min("days_since_release").alias("days_until_first_play"),
             F.count("*").alias("total_plays"),
@@ -150,7 +155,7 @@ def album_rotation(enriched: DataFrame) -> DataFrame:
 class Mart(NamedTuple):
     """How a mart is built, what it holds, what identifies a row and which column counts plays."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     schema: StructType
     keys: tuple[str, ...]
     plays: str

@@ -27,7 +27,7 @@ MAX_BLOCKS = 20_000
 
 _MIN_BLOCK_ROWS = 5_000
 _BLOCKS_PER_PARTITION = 4
-_BLOCK = "_block"
+_BLOCK, _TIE = "_block", "_tie"
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
@@ -122,7 +122,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the running values added so far."""
-        return self.frame.drop(_BLOCK)
+        return self.frame.drop(_BLOCK, _TIE)
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add columns that each row can compute by itself."""
@@ -165,14 +165,11 @@ class OrderedGroups:
         )
 
 
-def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, copies_matter: bool = True
-) -> OrderedGroups:
+def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group ``rows`` by ``keys`` and sort each group by ``order``, ascending with nulls first.
 
     ``rows`` is read at once to measure it, and again later, so checkpoint it if it is costly.
-    Rows that are equal in ``order`` always share a block. If they are exact copies that change
-    nothing, ``copies_matter=False`` lets an oversized group drop them instead.
+    Rows that are equal in ``order`` come in no particular order, and a mass of them is split too.
     """
     group = F.xxhash64(F.struct(*keys))
     sizes = rows.groupBy(group).count()
@@ -183,7 +180,8 @@ def ordered_groups(
 
     oversized = dict(sizes.where(F.col("count") > 2 * block_rows).collect())
     is_oversized = group.isin(*oversized)
-    large = rows.where(is_oversized) if copies_matter else rows.where(is_oversized).distinct()
+    large = checkpoint(rows.where(is_oversized).withColumn(_TIE, F.monotonically_increasing_id()))
+    order = [*order, _TIE]
     ranges = large.repartitionByRange(sum(oversized.values()) // block_rows, *keys, *order)
     # Ranges are chosen from a sample, so they are stored for every step to see the same ones.
     blocks = checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id()))

@@ -13,17 +13,106 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcast.operators.joins import asof_join
-from playcast.operators.listening import PLAY_THRESHOLD, player_signals, player_timeline
+from playcast.operators.listening import (
+    PLAY_THRESHOLD,
+    TRACK,
+    player_signals,
+    player_timeline,
+    required_us,
+)
 from playcast.operators.ordered import Latest, Previous, Total
-from playcast.session import checkpoint
+from playcast.session import checkpoint, written
 
 _RUN = ["device_id", "start_seq"]
 _STRETCH = [*_RUN, "stretch"]
 
+COMMIT_COLUMNS = (*_RUN, "commit_no", "track_id", "started_at", "committed_at")
+COUNTERS = ("past_commits", "untold_commits")
+
 
 def repeated_commits(observations: DataFrame, threshold: float = PLAY_THRESHOLD) -> DataFrame:
     """One row per commit under the repeat rule, numbered by ``commit_no`` within its run."""
-    stretches = checkpoint(_linked_stretches(checkpoint(_playing_gaps(observations, threshold))))
+    return _commits(_stretches(player_signals(observations), threshold)).select(*COMMIT_COLUMNS)
+
+
+def resumed_commits(
+    signals: DataFrame, runs: DataFrame, threshold: float = PLAY_THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """The new commits of ``signals``, and signals that stand in for those of their open ``runs``.
+
+    The stand-ins tell a short story with the same end: one stretch that fills the bank, and then
+    the stretch that is still playing, if any. Their ``COUNTERS`` say how many commits the run has
+    had, and how many of these the story does not tell again.
+    """
+    counters = signals.where(F.col(COUNTERS[0]).isNotNull()).select(*_RUN, *COUNTERS).distinct()
+    stretches = _stretches(signals, threshold)
+    commits = checkpoint(
+        _commits(stretches)
+        .join(counters, _RUN, "left")
+        .withColumn("commit_no", F.col("commit_no") + F.zeroifnull("untold_commits"))
+    )
+    ends = (
+        stretches.unionByName(commits, allowMissingColumns=True)
+        .unionByName(counters, allowMissingColumns=True)
+        .groupBy(*_RUN)
+        .agg(
+            F.min("heard_from_us").alias("run_from_us"),
+            F.max("at_us").alias("stretch_at_us"),
+            F.max("stretch").alias("stretch"),
+            F.max(F.greatest("commit_no", "past_commits")).alias("past_commits"),
+            F.max_by(F.struct("stretch", "heard_from_us"), "commit_no").alias("last_commit"),
+        )
+    )
+    open_runs = runs.where(F.col("open_end").isNotNull()).join(ends, _RUN, "left")
+    new = commits.where(F.col("commit_no") > F.zeroifnull("past_commits"))
+    return new.select(*COMMIT_COLUMNS), _stand_ins(open_runs, threshold)
+
+
+def _stand_ins(open_runs: DataFrame, threshold: float) -> DataFrame:
+    now, playing = F.col("open_end.at_us"), F.col("open_end.playing")
+    required = required_us(threshold)
+    began = F.when(playing, F.col("stretch_at_us")).otherwise(now)
+    has_committed = playing & F.equal_null("stretch", "last_commit.stretch")
+    spent_us = F.zeroifnull(F.col("last_commit.heard_from_us") - F.col("run_from_us"))
+    banked = F.col("listened_us") - spent_us - (now - began)
+    bank = F.when(has_committed, required).otherwise(banked)
+    told = F.zeroifnull((bank >= required).cast("long")) + has_committed.cast("long")
+
+    def signal(seq: int, at_us: Column, plays: Column | bool, on_song: Column | bool) -> Column:
+        return F.struct(
+            F.lit(seq).cast("long").alias("seq"),
+            at_us.alias("at_us"),
+            F.lit(plays).alias("sets_playing"),
+            F.lit(on_song).alias("on_song"),
+        )
+
+    story = F.array(
+        signal(0, began - bank, True, True),
+        signal(1, began, False, True),
+        # A deadline that has passed without a commit fell where no song was current.
+        signal(2, began, playing, has_committed),
+        signal(3, now, playing, F.col("open_end.on_song")),
+    )
+    past = F.zeroifnull("past_commits")
+    return open_runs.select(
+        *_RUN,
+        "started_at",
+        *TRACK,
+        F.inline(story),
+        F.lit("song").alias("cue"),
+        F.lit(0).cast("long").alias("banked_us"),
+        F.lit(False).alias("counted"),
+        past.alias("past_commits"),
+        (past - told).alias("untold_commits"),
+    )
+
+
+def _stretches(signals: DataFrame, threshold: float) -> DataFrame:
+    return checkpoint(_linked_stretches(checkpoint(_playing_gaps(signals, threshold))))
+
+
+def _commits(stretches: DataFrame) -> DataFrame:
+    """The ``stretches`` that commit, with their ``commit_no`` and ``committed_at``."""
     first_commits = stretches.where(F.col("first_commit").isNotNull()).select(
         *_RUN, "first_commit.*", F.lit(1).cast("long").alias("commit_no")
     )
@@ -32,25 +121,19 @@ def repeated_commits(observations: DataFrame, threshold: float = PLAY_THRESHOLD)
     return (
         _follow_links(first_commits, links)
         .join(stretches, _STRETCH)
-        .select(
-            *_RUN,
-            "commit_no",
-            "track_id",
-            "started_at",
-            F.timestamp_micros(F.coalesce("commit_us", "at_us")).alias("committed_at"),
-        )
+        .withColumn("committed_at", F.timestamp_micros(F.coalesce("commit_us", "at_us")))
     )
 
 
-def _playing_gaps(observations: DataFrame, threshold: float) -> DataFrame:
+def _playing_gaps(signals: DataFrame, threshold: float) -> DataFrame:
     """The rows after which time counts, placed on the axis of the device's heard time."""
     run = F.col("run.start_seq")
     state = F.struct("playing", run.alias("start_seq"))
     opens_stretch = F.col("playing").eqNullSafe(True) & ~state.eqNullSafe(F.col("state_before"))
     return (
-        player_timeline(player_signals(observations), threshold)
+        player_timeline(signals, threshold)
         .running(
-            head=Latest(F.when(F.col("seq") == run, F.struct("track_id", "started_at"))),
+            head=Latest(F.when(F.col("starts"), F.struct("track_id", "started_at"))),
             state_before=Previous(state),
             last_played_run=Previous(F.when(F.col("playing"), run)),
         )
@@ -82,6 +165,7 @@ def _linked_stretches(gaps: DataFrame) -> DataFrame:
         "track_id",
         "started_at",
         "at_us",
+        "heard_from_us",
         "opens_run",
         "required_us",
         F.try_add("heard_from_us", "required_us").alias("target_us"),
@@ -120,6 +204,7 @@ def _linked_stretches(gaps: DataFrame) -> DataFrame:
         "track_id",
         "started_at",
         "at_us",
+        "heard_from_us",
         F.when(F.col("opens_run"), first).alias("first_commit"),
         following.alias("next_commit"),
     )
@@ -142,6 +227,6 @@ def _follow_links(commits: DataFrame, links: DataFrame) -> DataFrame:
         )
         halfway = links.select(*_RUN, F.col("stretch").alias("origin"), "next_commit.stretch")
         doubled = halfway.join(links, _STRETCH)
-        links = checkpoint(doubled.select(*_RUN, F.col("origin").alias("stretch"), "next_commit"))
+        links = written(doubled.select(*_RUN, F.col("origin").alias("stretch"), "next_commit"))
         reach *= 2
     return commits

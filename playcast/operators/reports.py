@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playcast.functions import labels
 from playcast.functions.clock import TIMES_OF_DAY, day_of_week, time_of_day, utc_date, utc_hour
 from playcast.functions.grid import CELL
+from playcast.functions.measures import most_frequent
 from playcast.operators.marts import ALBUM, MARTS, WEATHER_KIND, plays_per_time_of_day
 from playcast.operators.ranking import numbered, top
 from playcast.session import literal_rows
@@ -34,15 +35,20 @@ FEED_COLUMNS = (
 _WEEK_SLOT = StructType().add("day_of_week", "long").add("time_of_day", "string")
 
 
+def _headline_minutes() -> Column:
+    """Aggregate: the artists' minutes as the mart shows them, to one decimal, halves to even."""
+    return F.bround(F.zeroifnull(F.sum(F.col("total_minutes").cast("decimal(28,2)"))), 1)
+
+
 def summary_kpis(artist_mart: DataFrame, plays: DataFrame) -> DataFrame:
     """One row of headline figures. Tracks are counted by title, minutes as the mart shows them."""
     of_artists = artist_mart.agg(
         F.sum("total_plays").alias("plays"),
-        F.sum(F.col("total_minutes").cast("decimal(28,2)")).alias("minutes"),
+        _headline_minutes().alias("minutes"),
         F.count("*").alias("artists"),
     )
     of_titles = plays.agg(F.count_distinct("track_name").alias("titles"))
-    minutes = F.bround(F.zeroifnull(F.max("minutes")), 1)
+    minutes = F.max("minutes")
     return of_artists.unionByName(of_titles, allowMissingColumns=True).agg(
         F.zeroifnull(F.max("plays")).alias("total_plays"),
         minutes.cast("double").alias("total_minutes"),
@@ -52,6 +58,33 @@ def summary_kpis(artist_mart: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+def listener_figures(marts: Mapping[str, DataFrame], plays: DataFrame) -> DataFrame:
+    """Each device's headline figures and favourites, from ``marts`` that are built by device."""
+
+    def per_device(rows: DataFrame, **figures: Column) -> DataFrame:
+        return rows.groupBy("device_id").agg(*[how.alias(name) for name, how in figures.items()])
+
+    categories = marts["mart_plays_by_weather"].groupBy("device_id", "weather_category")
+    parts = [
+        per_device(
+            marts["mart_plays_by_artist"],
+            total_plays=F.sum("total_plays"),
+            total_minutes=_headline_minutes().cast("double"),
+            total_artists=F.count("*"),
+            top_artist=most_frequent(F.col("artist_name"), F.col("total_plays")),
+        ),
+        per_device(plays, total_tracks=F.count_distinct("track_name")),
+        per_device(
+            categories.agg(F.sum("play_count").alias("plays"), F.count("*").alias("rows")),
+            top_weather=most_frequent(F.col("weather_category"), F.col("plays")),
+            weather_rows=F.sum("rows"),
+        ),
+        per_device(marts["mart_plays_by_location"], location_rows=F.count("*")),
+        per_device(marts["mart_new_album_rotation"], album_rows=F.count("*")),
+    ]
+    return reduce(lambda figures, more: figures.join(more, "device_id", "left"), parts).fillna(0)
+
+
 def top_artists(artist_mart: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` most played artists."""
     ranked = top(artist_mart, [F.desc("total_plays"), "artist_name"], n)

@@ -14,7 +14,6 @@ from playcast.functions.grid import CELL
 from playcast.functions.measures import most_frequent
 from playcast.operators.marts import busiest_time_of_day, plays_per_time_of_day
 from playcast.operators.ranking import top
-from playcast.session import checkpoint
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -75,17 +74,17 @@ def approx_location_mart(enriched: DataFrame) -> DataFrame:
 def approx_top_tracks(plays: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` most played tracks, their counts off by at most 0.035% of all plays.
 
-    Tracks are sketched in shards, so no task merges the sketches of the whole cluster. If fewer
-    than ``n`` tracks stand out from the sketches' error, all are counted exactly instead.
+    Tracks are sketched in shards, so no task merges the sketches of the whole cluster. A shard
+    in which no track stands out from the sketch's error names any one of its tracks instead.
     """
-    leaders = checkpoint(
-        plays.groupBy(F.pmod(F.xxhash64("track_id"), TRACK_SHARDS))
-        .agg(_frequent_items("track_id", n, TRACKS_TRACKED).alias("leaders"))
-        .select(F.inline("leaders"))
+    standing_out = _frequent_items("track_id", n, TRACKS_TRACKED)
+    any_track = F.struct(F.min("track_id").alias("item"), F.lit(1).cast("long").alias("count"))
+    leaders = F.when(F.size(standing_out) > 0, standing_out).otherwise(F.array(any_track))
+    counts = (
+        plays.groupBy(F.pmod(F.xxhash64("track_id"), max(TRACK_SHARDS, n)))
+        .agg(leaders.alias("leaders"))
+        .select(F.inline("leaders").alias("track_id", "estimated_plays"))
     )
-    if leaders.count() < n:
-        leaders = plays.groupBy("track_id").count()
-    counts = leaders.toDF("track_id", "estimated_plays")
     ranked = top(counts, [F.desc("estimated_plays"), "track_id"], n)
     return ranked.select("position", *counts.columns)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcast.operators.devices import PLAY_ORDER
+from playcast.operators.joins import join_summary
 from playcast.operators.ordered import Previous, ordered_groups
 from playcast.session import checkpoint
 
@@ -65,6 +66,21 @@ def transition_rank(
     return artists.join(_solve(graph, artists, damping, tolerance), "artist_name")
 
 
+def flow_step(graph: DataFrame, weights: DataFrame) -> DataFrame:
+    """Send each artist's ``weight`` along its edges, of which one artist may have any share."""
+    is_loop = F.col("origin") == F.col("artist_name")
+    origins = weights.select(F.col("artist_name").alias("origin"), "weight")
+    return (
+        join_summary(graph, origins, ["origin"], "inner")
+        .groupBy("artist_name")
+        .agg(
+            (1 + F.sum(F.col("weight") * F.col("share"))).alias("weight"),
+            F.max(F.when(is_loop, F.col("weight"))).alias("last_weight"),
+            F.max("dead_end").alias("dead_end"),
+        )
+    )
+
+
 def _solve(graph: DataFrame, artists: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Iterate ``weight = 1 + inflow`` and scale the solution to a sum of 1.
 
@@ -72,20 +88,11 @@ def _solve(graph: DataFrame, artists: DataFrame, damping: float, tolerance: floa
     needs a sum over all artists. Between checkpoints the weights are rescaled until as much
     leaks out as the ones put in, which removes the part of the error that decays slowest.
     """
-    is_loop = F.col("origin") == F.col("artist_name")
     leak_rate = F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)
     weights = artists.select("artist_name", F.lit(1 / (1 - damping)).alias("weight"))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            weights = (
-                graph.join(weights.select(F.col("artist_name").alias("origin"), "weight"), "origin")
-                .groupBy("artist_name")
-                .agg(
-                    (1 + F.sum(F.col("weight") * F.col("share"))).alias("weight"),
-                    F.max(F.when(is_loop, F.col("weight"))).alias("last_weight"),
-                    F.max("dead_end").alias("dead_end"),
-                )
-            )
+            weights = flow_step(graph, weights)
         weights = checkpoint(weights)
         count, total, leaked, change = weights.agg(
             F.count("*"),

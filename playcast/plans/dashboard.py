@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,8 +26,10 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
 }
 
 
-def refresh_dashboard(warehouse: Warehouse, models: Models) -> dict[str, Table]:
-    """Replace the eight stored reports by those of ``models``, and return their tables.
+def refresh_dashboard(
+    warehouse: Warehouse, models: Models, names: Sequence[str] = tuple(REPORTS)
+) -> dict[str, Table]:
+    """Replace stored reports, by default all eight, by those of ``models``; return their tables.
 
     Inside ``models.published`` the reports share the enriched plays that the marts were built
     from, so they agree with each other and the history is not joined again.
@@ -40,5 +42,5 @@ def refresh_dashboard(warehouse: Warehouse, models: Models) -> dict[str, Table]:
         tables[name] = warehouse.table(f"reports/{name}", report.schema.toNullable())
         tables[name].replace(report)
 
-    in_parallel(warehouse.spark, [partial(write, name) for name in REPORTS])
-    return {name: tables[name] for name in REPORTS}
+    in_parallel(warehouse.spark, [partial(write, name) for name in names])
+    return {name: tables[name] for name in names}

@@ -45,11 +45,12 @@ def capture_to_outbox(
     return events
 
 
-def as_requests(events: DataFrame) -> DataFrame:
+def as_requests(events: DataFrame, *keep: str) -> DataFrame:
     """Play events as the requests of a phone that posts each one the moment it counts."""
     return events.select(
         F.xxhash64("id").alias("request_id"),
         encode_payload().alias("payload"),
         F.lit(PHONE_CHANNEL).alias("source"),
         F.col("committed_at").alias("received_at"),
+        *keep,
     )

@@ -6,8 +6,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from playcast.functions.grid import CELL
 from playcast.operators.enrichment import enrich_plays
 from playcast.operators.marts import MARTS
 from playcast.operators.staging import stage_plays, stage_weather
@@ -17,19 +19,58 @@ from playcast.sources.table import Table
 
 VIEWS = ("stg_plays", "stg_weather", "plays_enriched")
 
+# Not a view: the part of the enriched plays that marts, checks and reports read.
+FACTS = "facts"
+_UNREAD = (
+    "latitude",
+    "longitude",
+    "hour",
+    "apparent_temp_f",
+    "precipitation_in",
+    "wind_speed_mph",
+    "weather_code",
+    "play_date",
+    "month",
+)
+
 Models = Mapping[str, DataFrame]
 
 
-def silver_models(plays: DataFrame, weather: DataFrame, codes: DataFrame) -> Models:
-    """The staging and enriched models over bronze ``plays`` and ``weather``."""
-    staged = stage_plays(plays), stage_weather(weather)
-    return dict(zip(VIEWS, (*staged, enrich_plays(*staged, codes)), strict=True))
+def silver_models(
+    plays: DataFrame, weather: DataFrame, codes: DataFrame, zone: str = "UTC"
+) -> Models:
+    """The ``VIEWS`` and ``FACTS`` of bronze ``plays`` and ``weather``, labelled in ``zone``."""
+    plays, weather = stage_plays(plays), stage_weather(weather)
+    # A play that a repeated weather key repeats is marked, so the facts hold the staged plays too.
+    hour = Window.partitionBy(*CELL, "weather_date", "hour")
+    marked = weather.withColumn("repeated", F.row_number().over(hour.orderBy("weather_code")) > 1)
+    return {
+        "stg_plays": plays,
+        "stg_weather": weather,
+        "plays_enriched": enrich_plays(plays, weather, codes, zone),
+        FACTS: enrich_plays(plays, marked, codes, zone, ["repeated"]).drop(*_UNREAD),
+    }
 
 
 def stored_silver(warehouse: Warehouse) -> Models:
     """The silver models over the files that the warehouse's bronze tables have now."""
     tables = (warehouse.plays, warehouse.weather, warehouse.weather_codes)
-    return silver_models(*(table.read() for table in tables))
+    return silver_models(*(table.read() for table in tables), warehouse.zone)
+
+
+@contextmanager
+def joined_once(silver: Models) -> Iterator[Models]:
+    """Give the block all seven models, over one cached copy of the ``FACTS``.
+
+    The two models of plays have only the columns that marts, checks and reports read.
+    """
+    with cached(silver[FACTS], fill=True) as facts:
+        yield {
+            "stg_plays": facts.where(~F.col("repeated").eqNullSafe(True)),
+            "stg_weather": silver["stg_weather"],
+            "plays_enriched": facts,
+            **{name: mart.build(facts) for name, mart in MARTS.items()},
+        }
 
 
 def write_mart(warehouse: Warehouse, name: str, enriched: DataFrame) -> Table:
@@ -68,10 +109,14 @@ def named_models(warehouse: Warehouse) -> Models:
     return {model: warehouse.spark.table(name) for model, name in names.items()}
 
 
+def _name_views(silver: Models) -> None:
+    for name in VIEWS:
+        silver[name].createOrReplaceTempView(name)
+
+
 def attach(warehouse: Warehouse) -> Models:
     """Give this session the names of models that an earlier session built."""
-    for name, model in stored_silver(warehouse).items():
-        model.createOrReplaceTempView(name)
+    _name_views(stored_silver(warehouse))
     for name in MARTS:
         register_mart(warehouse, name)
     return named_models(warehouse)
@@ -86,11 +131,10 @@ def published(warehouse: Warehouse, silver: Models) -> Iterator[Models]:
     """
 
     def publish_mart(name: str) -> None:
-        write_mart(warehouse, name, silver["plays_enriched"])
+        warehouse.marts[name].replace(models[name])
         register_mart(warehouse, name)
 
-    for name, model in silver.items():
-        model.createOrReplaceTempView(name)
-    with cached(silver["stg_plays"]), cached(silver["plays_enriched"], fill=True):
+    _name_views(silver)
+    with joined_once(silver) as models:
         in_parallel(warehouse.spark, [partial(publish_mart, name) for name in MARTS])
-        yield named_models(warehouse)
+        yield {**named_models(warehouse), **{name: models[name] for name in VIEWS}}

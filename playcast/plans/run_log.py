@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -40,18 +40,32 @@ class Run:
 
     def log_failure(self, task: str) -> None:
         """Log that the run failed in ``task``."""
-        self._append(FAILURE, task, {})
+        log_runs(self.warehouse, {self: task})
 
     def log_success(self) -> None:
-        """Log success with the marts' row counts, or with the error if they cannot be counted."""
-        try:
-            marts = {name: table.read() for name, table in self.warehouse.marts.items()}
-            counts = dict(row_counts(marts).collect())
-        except Exception as error:
-            logger.warning("%s: the marts could not be counted: %s", self.run_id, error)
-            counts = {"error": str(error)}
-        self._append(SUCCESS, None, counts)
-
-    def _append(self, status: str, task: str | None, counts: dict) -> None:
-        entry = (self.dag_id, self.run_id, status, task, json.dumps(counts), datetime.now(UTC))
-        self.warehouse.run_log.append(literal_rows(self.warehouse.spark, [entry], schemas.RUN_LOG))
+        """Log that the run succeeded."""
+        log_runs(self.warehouse, {self: None})
+
+
+def log_runs(warehouse: Warehouse, failed_tasks: Mapping[Run, str | None]) -> None:
+    """Log each run as failed in its task or, without one, as a success.
+
+    A success has the marts' row counts, or the error if they cannot be counted.
+    """
+    counts = json.dumps(_mart_counts(warehouse)) if None in failed_tasks.values() else None
+    entries = [
+        (run.dag_id, run.run_id, FAILURE, task, "{}", datetime.now(UTC))
+        if task
+        else (run.dag_id, run.run_id, SUCCESS, None, counts, datetime.now(UTC))
+        for run, task in failed_tasks.items()
+    ]
+    warehouse.run_log.append(literal_rows(warehouse.spark, entries, schemas.RUN_LOG))
+
+
+def _mart_counts(warehouse: Warehouse) -> dict:
+    try:
+        marts = {name: table.read() for name, table in warehouse.marts.items()}
+        return dict(row_counts(marts).collect())
+    except Exception as error:
+        logger.warning("the marts could not be counted: %s", error)
+        return {"error": str(error)}

@@ -11,17 +11,21 @@ from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playcast.operators.feeds import load_reconciliation
 from playcast.operators.quality import failed_checks, run_checks
 from playcast.operators.weather import lookup_keys
 from playcast.plans.ingest import as_requests, capture_to_outbox, ingest_requests
-from playcast.plans.loads import load_plays, scanned_plays, store_buckets
+from playcast.plans.loads import scanned_plays, store_buckets
 from playcast.plans.models import published, stored_silver
-from playcast.plans.run_log import Run
-from playcast.plans.warehouse import Warehouse
+from playcast.plans.run_log import Run, log_runs
+from playcast.plans.warehouse import FROM_FILES, Warehouse
 from playcast.plans.weather import fetch_weather, load_weather
+from playcast.sources.folders import days_from
 from playcast.sources.providers import Provider
-from playcast.sources.raw_zone import files_of_days
+from playcast.sources.raw_zone import NoRawFiles, files_of_days, folder_day, raw_plays
+from playcast.sources.table import Table
 
 
 class Outcome(NamedTuple):
@@ -42,12 +46,90 @@ def yesterday() -> date:
 
 
 def daily_run(
-    warehouse: Warehouse, files: DataFrame, provider: Provider, day: date | str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    provider: Provider,
+    day: date | str | None = None,
+    *,
+    require_files: bool = False,
 ) -> Outcome:
-    """Process the raw ``files`` that arrived on ``day`` (``YYYY-MM-DD``), by default yesterday."""
+    """Process the raw ``files`` that arrived on ``day`` (``YYYY-MM-DD``), by default yesterday.
+
+    With ``require_files``, a day without any is logged as failed and raises ``NoRawFiles``.
+    """
     day = _as_date(day) or yesterday()
-    run = Run(warehouse, "daily", f"daily_{day}")
-    return _run_files(run, files_of_days(files, day, day), provider)
+    run, files = _daily(warehouse, day), files_of_days(files, day, day)
+    if require_files and files.isEmpty():
+        run.log_failure("load_plays")
+        raise NoRawFiles(day)
+    return _run_files(run, files, provider)
+
+
+class CatchUp(NamedTuple):
+    """What a catch-up did with each day: ``kept``, ``loaded`` or ``no_files``."""
+
+    outcomes: dict[date, str]
+    failed_checks: list[str]
+
+    def task_failed(self, day: date) -> str | None:
+        """The task in which ``day`` failed, if it did."""
+        if self.outcomes[day] == "no_files":
+            return "load_plays"
+        return "quality_suite" if self.outcomes[day] == "loaded" and self.failed_checks else None
+
+    def require_files(self) -> None:
+        """Raise ``NoRawFiles`` if there were days without any."""
+        if days := [day for day, outcome in self.outcomes.items() if outcome == "no_files"]:
+            raise NoRawFiles(*days)
+
+
+def catch_up(
+    warehouse: Warehouse,
+    files: DataFrame,
+    provider: Provider,
+    first: date | str | None = None,
+    last: date | str | None = None,
+) -> CatchUp:
+    """Run the days from ``first`` to ``last`` whose stored plays are not those of their ``files``.
+
+    By default these are all days up to the one after the last with any play. A day that has only
+    stored plays is kept. The days go through each step together and the models are built once,
+    but each day that is not kept gets its own entry in the log.
+    """
+    first, last = _as_date(first), _as_date(last)
+    run, files = Run(warehouse, "catch_up", "catch_up"), files_of_days(files, first, last)
+    with run.task("load_reconciliation"):
+        outcomes = _plan_days(warehouse, files, first, last)
+    due = [str(day) for day, outcome in outcomes.items() if outcome == "loaded"]
+    if due:
+        run = Run(warehouse, "catch_up", f"catch_up_{due[0]}_{due[-1]}")
+        _load_files(run, files.where(folder_day().isin(due)), provider)
+    done = CatchUp(outcomes, _publish_and_check(run))
+
+    tasks = {day: done.task_failed(day) for day, outcome in outcomes.items() if outcome != "kept"}
+    log_runs(warehouse, {_daily(warehouse, day): task for day, task in tasks.items()})
+    return done
+
+
+def _plan_days(
+    warehouse: Warehouse, files: DataFrame, first: date | None, last: date | None
+) -> dict[date, str]:
+    warehouse.create_tables()
+    in_range = F.col("dt").between(str(first or date.min), str(last or date.max))
+    stored = warehouse.plays.read(in_range & (F.col("origin") == FROM_FILES))
+    compared = load_reconciliation(raw_plays(files), stored)
+    needs_load = dict(compared.select("dt", "needs_load").collect())
+    if not needs_load and not (first and last):
+        return {}
+    with_files = {day for (day,) in files.select(folder_day()).distinct().collect()}
+
+    def outcome(day: date) -> str:
+        if not needs_load.get(day, True):
+            return "kept"
+        return "loaded" if str(day) in with_files else "no_files"
+
+    days = days_from(first or min(needs_load), last or max(needs_load) + timedelta(days=1))
+    return {day: outcome(day) for day in days}
 
 
 def backfill(
@@ -95,43 +177,55 @@ def _as_date(day: date | str | None) -> date | None:
     return date.fromisoformat(day) if isinstance(day, str) else day
 
 
+def _daily(warehouse: Warehouse, day: date) -> Run:
+    return Run(warehouse, "daily", f"daily_{day}")
+
+
 def _run_files(run: Run, files: DataFrame, provider: Provider) -> Outcome:
+    _load_files(run, files, provider)
+    return _finish(run)
+
+
+def _load_files(run: Run, files: DataFrame, provider: Provider) -> None:
     with ExitStack() as held:
         with run.task("scan_raw_zone"):
             plays = held.enter_context(scanned_plays(run.warehouse, files, run.run_id))
         with run.task("geo_time_buckets"):
             store_buckets(run.warehouse, plays)
-        _fetch_and_load(run, plays, provider)
-    return _publish_and_check(run)
+        _fetch_and_load(run, plays, provider, run.warehouse.plays)
 
 
 def _run_requests(run: Run, requests: DataFrame, provider: Provider) -> Outcome:
     landed = run.warehouse.landed
     with run.task("ingest_requests"):
-        ingest_requests(run.warehouse, requests, run.run_id)
-        # A load replaces whole days, so it takes what earlier batches landed on them too.
+        ingest_requests(run.warehouse, requests, f"{run.dag_id}_{run.run_id}")
+        # The load replaces the posted plays of these days, so it takes all that landed on them.
         plays = landed.read_partitions(landed.partitions_of(requests))
-    _fetch_and_load(run, plays, provider)
-    return _publish_and_check(run)
+    _fetch_and_load(run, plays, provider, run.warehouse.posted_plays)
+    return _finish(run)
 
 
-def _fetch_and_load(run: Run, plays: DataFrame, provider: Provider) -> None:
+def _fetch_and_load(run: Run, plays: DataFrame, provider: Provider, table: Table) -> None:
     with run.task("create_tables"):
         run.warehouse.create_tables()
     with run.task("fetch_weather"):
         hours = fetch_weather(run.warehouse, lookup_keys(plays), provider, run.run_id)
     with run.task("load_plays"):
-        load_plays(run.warehouse, plays)
+        table.replace_partitions(plays)
     with run.task("load_weather"):
         load_weather(run.warehouse, hours)
 
 
-def _publish_and_check(run: Run) -> Outcome:
+def _publish_and_check(run: Run) -> list[str]:
     with ExitStack() as held:
         with run.task("build_models"):
             models = held.enter_context(published(run.warehouse, stored_silver(run.warehouse)))
         with run.task("quality_suite"):
-            outcome = Outcome(run.run_id, failed_checks(run_checks(models)))
+            return failed_checks(run_checks(models))
+
+
+def _finish(run: Run) -> Outcome:
+    outcome = Outcome(run.run_id, _publish_and_check(run))
     if outcome.passed:
         run.log_success()
     else:

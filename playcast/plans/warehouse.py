@@ -13,9 +13,11 @@ from playcast import schemas
 from playcast.functions.clock import utc_date
 from playcast.operators.marts import MARTS
 from playcast.session import absolute_path, in_parallel, scratch_path
+from playcast.sources.keyed_table import KeyedTable
 from playcast.sources.table import Partition, Table, shards
 
 ARTIST_SHARDS = 8
+FROM_FILES = "files"
 
 # Output is filed under the batch that made it, so repeating a batch replaces it.
 BATCH = Partition("batch", "string")
@@ -28,17 +30,30 @@ def arrival_day() -> Partition:
 
 
 def channel() -> Partition:
-    """Folders by ``source``, made safe as a name. The exact value stays in the records."""
-    return Partition("channel", "string", F.url_encode(F.substring("source", 1, 16)))
+    """A folder for each ``source``. One that is unfit as a name is told apart by its hash."""
+    source = F.col("source")
+    hint = F.regexp_replace(F.substring(source, 1, 32), r"[^\w.-]", "_")
+    is_fit = source.rlike(r"\A[A-Za-z0-9][\w.-]{0,99}\z")
+    name = F.when(is_fit, source).otherwise(F.concat(hint, F.lit("~"), F.sha2(source, 256)))
+    return Partition("channel", "string", name)
+
+
+def origin(name: str) -> Partition:
+    """A folder for the rows of one kind of load, which no other kind replaces."""
+    return Partition("origin", "string", F.lit(name))
 
 
 class Warehouse:
-    """The tables under ``root``. The marts are also named in the catalog's ``database``."""
+    """The tables under ``root``. The marts are also named in the catalog's ``database``.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "gold"):
+    The models label weekdays, months and times of day by the clock of ``zone``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str = "gold", zone: str = "UTC"):
         self.spark = spark
         self.root = absolute_path(spark, root).rstrip("/")
         self.database = database
+        self.zone = zone
         day, source, table = arrival_day(), channel(), self.table
 
         self.landed = table("raw/landed", schemas.LANDED_PLAYS, [day, source, BATCH], "json")
@@ -54,7 +69,9 @@ class Warehouse:
         self.failed_lookups = table("quarantine/lookups", schemas.FAILED_LOOKUPS, [BATCH])
         self.unusable_responses = table("quarantine/responses", schemas.UNUSABLE_RESPONSES, [BATCH])
 
-        self.plays = table("bronze/plays", schemas.PLAYS, [day])
+        # One table, written by loads of raw files and by loads of what was landed from requests.
+        self.plays = table("bronze/plays", schemas.PLAYS, [day, origin(FROM_FILES)])
+        self.posted_plays = table("bronze/plays", schemas.PLAYS, [day, origin("requests")])
         self.weather = table("bronze/weather", schemas.WEATHER, [DATE])
         # The same files with one more column, which only revised hours fill.
         self.revised_weather = table("bronze/weather", schemas.REVISED_WEATHER, [DATE])
@@ -82,9 +99,14 @@ class Warehouse:
         schema: StructType,
         layout: Sequence[Partition] = (),
         format: str = "parquet",
+        order: Sequence[str] = (),
     ) -> Table:
         """A table in the folder ``name`` under the root."""
-        return Table(self.spark, f"{self.root}/{name}", schema, layout, format)
+        return Table(self.spark, f"{self.root}/{name}", schema, layout, format, order)
+
+    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        """A table for frequent small upserts in the folder ``name`` under the root."""
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
 
     def create_tables(self) -> None:
         """Create the plays, weather and run log tables where they are absent."""

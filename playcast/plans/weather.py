@@ -10,7 +10,7 @@ from playcast.functions.grid import CELL
 from playcast.operators.enrichment import join_weather, join_weather_codes
 from playcast.operators.json_records import set_aside, usable
 from playcast.operators.ranking import first_per_group
-from playcast.operators.staging import winning_records, with_cell_and_hour
+from playcast.operators.staging import earliest_plays, winning_records, with_cell_and_hour
 from playcast.operators.weather import (
     CELL_DAY,
     CELL_HOUR,
@@ -18,6 +18,7 @@ from playcast.operators.weather import (
     graded_responses,
     lookup_keys,
     newest_revisions,
+    play_hours,
 )
 from playcast.plans.warehouse import Warehouse
 from playcast.session import cached, checkpoint, in_parallel
@@ -91,6 +92,38 @@ def upsert_revisions(warehouse: Warehouse, responses: DataFrame) -> None:
         warehouse.revised_weather.create().upsert(revisions, CELL_HOUR)
 
 
+def fill_weather_gaps(warehouse: Warehouse, provider: Provider, batch: str) -> DataFrame:
+    """Look up the cells and days in which a stored play, however old, lacks its weather hour.
+
+    Every answered hour that is not stored is added. Returns one row per lookup: whether it
+    ``failed``, the ``hours_added``, and the plays without weather before and after.
+    """
+    plays = earliest_plays(warehouse.plays.create().read(), "played_at", "latitude", "longitude")
+    needed = checkpoint(play_hours(plays).groupBy(*CELL_HOUR).agg(F.count("*").alias("plays")))
+    gaps = checkpoint(missing_hours(warehouse, needed))
+    fetched = fetch_weather(warehouse, gaps.select(*CELL_DAY).distinct(), provider, batch)
+    added = checkpoint(missing_hours(warehouse, fetched))
+    warehouse.weather.append(added)
+
+    lookups = (
+        gaps.join(added.select(*CELL_HOUR, F.lit(True).alias("added")), CELL_HOUR, "full")
+        .groupBy(*CELL_DAY)
+        .agg(
+            F.count("added").alias("hours_added"),
+            F.sum("plays").alias("gaps_before"),
+            F.zeroifnull(F.sum(F.when(F.isnull("added"), F.col("plays")))).alias("gaps_after"),
+        )
+    )
+    return lookups.join(warehouse.failed_lookups.partition(batch).read(), CELL_DAY, "left").select(
+        *CELL,
+        F.col("date").alias("play_date"),
+        F.isnotnull("reason").alias("failed"),
+        "hours_added",
+        "gaps_before",
+        "gaps_after",
+    )
+
+
 def weather_for_late_plays(
     warehouse: Warehouse, plays: DataFrame, provider: Provider, batch: str
 ) -> DataFrame:

@@ -10,23 +10,26 @@ from pyspark.sql import functions as F
 from playcast.functions.grid import cell_columns
 from playcast.functions.labels import DISPLAY_ZONE
 from playcast.operators import charts, marts, reports
-from playcast.operators.joins import narrowed_to
+from playcast.operators.enrichment import enrich_plays, weather_for
+from playcast.operators.joins import looked_up
 from playcast.operators.ranking import top
+from playcast.operators.staging import stage_plays, stage_weather
 from playcast.plans.dashboard import refresh_dashboard
-from playcast.plans.models import published, silver_models
+from playcast.plans.models import joined_once, published
 from playcast.plans.warehouse import Warehouse
 from playcast.queries.common import bronze, enriched, silver, unique_plays
+from playcast.session import checkpoint
 
 
 def summary_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures: plays, minutes, artists and track titles."""
-    plays = enriched(spark, folder)
-    return reports.summary_kpis(marts.plays_by_artist(plays), plays)
+    titles = unique_plays(spark, folder, "track_name")
+    return reports.summary_kpis(marts.artist_totals(enriched(spark, folder)), titles)
 
 
 def top_artists(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     """The most played artists."""
-    return reports.top_artists(marts.plays_by_artist(enriched(spark, folder)), n)
+    return reports.top_artists(marts.artist_totals(enriched(spark, folder)), n)
 
 
 def weather_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +65,9 @@ def recent_plays(
     # Ids and times alone tell which plays these are, so no others are staged or given weather.
     latest = top(unique_plays(spark, folder, "played_at"), [F.desc("played_at"), "id"], n)
     plays, weather, codes = bronze(spark, folder)
-    models = silver_models(narrowed_to(plays, latest, "id"), weather, codes)
-    return reports.recent_plays(models["plays_enriched"], n, zone)
+    staged = checkpoint(stage_plays(looked_up(plays, latest, "id")))
+    hours = weather_for(staged, stage_weather(weather))
+    return reports.recent_plays(enrich_plays(staged, hours, codes), n, zone)
 
 
 def enriched_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +77,8 @@ def enriched_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all four marts, each mart numbered from its most played row."""
-    plays = enriched(spark, folder)
-    return reports.rank_marts({name: mart.build(plays) for name, mart in marts.MARTS.items()})
+    with joined_once(silver(spark, folder)) as models:
+        return reports.rank_marts(models)
 
 
 def local_time_profile(spark: SparkSession, folder: str, zone: str = DISPLAY_ZONE) -> DataFrame:

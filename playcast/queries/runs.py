@@ -1,10 +1,18 @@
-"""End-to-end runs. Each returns one of the marts it published, even if a check failed."""
+"""End-to-end runs. Each returns a part of what it stored, even if a check failed."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from playcast.functions.clock import utc_date
 from playcast.plans import runs
+from playcast.plans.late_signals import WAIT, CapturedHistory
+from playcast.plans.listeners import FIGURES, ListenerDashboards
+from playcast.plans.warehouse import Warehouse
 from playcast.queries.common import (
     WHOLE_INPUT,
     play_files,
@@ -12,11 +20,14 @@ from playcast.queries.common import (
     recorded_provider,
     warehouse_with,
 )
+from playcast.session import literal_rows
 from playcast.sources.inputs import read_input
 from playcast.sources.raw_zone import first_arrival_day
 
 STORED_TABLES = ("bronze_plays", "bronze_weather", "weather_codes", "run_log")
 
+_DAYS = StructType().add("dt", "date").add("outcome", "string").add("task_failed", "string")
+
 
 def daily_run(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """The artist mart after running one arrival day, by default the first with a raw play."""
@@ -45,11 +56,51 @@ def requests_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.marts["mart_plays_by_weather"].read()
 
 
+def _signals(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_input(spark, folder, table) for table in ("player_observations", "gps_deliveries")]
+
+
 def observations_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The artist mart of a warehouse that is built from the phones' signals alone."""
     warehouse = warehouse_with(spark, folder, "weather_codes")
-    observations = read_input(spark, folder, "player_observations")
-    deliveries = read_input(spark, folder, "gps_deliveries")
     provider = recorded_provider(spark, folder)
-    runs.run_signals(warehouse, observations, deliveries, provider, WHOLE_INPUT)
+    runs.run_signals(warehouse, *_signals(spark, folder), provider, WHOLE_INPUT)
     return warehouse.artist_mart.read()
+
+
+def catch_up_days(
+    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Load the days that a filled warehouse has missed, and say how each day stands after."""
+    warehouse = warehouse_with(spark, folder, *STORED_TABLES)
+    files = play_files(spark, folder)
+    done = runs.catch_up(warehouse, files, recorded_provider(spark, folder), first, last)
+    outcomes = [(day, outcome, done.task_failed(day)) for day, outcome in done.outcomes.items()]
+    days, arrival = literal_rows(spark, outcomes, _DAYS), utc_date("received_at")
+    for name, rows, day in (
+        ("plays_before", read_input(spark, folder, "bronze_plays"), arrival),
+        ("plays_after", warehouse.plays.read(), arrival),
+        ("weather_rows", warehouse.weather.read(), F.col("date")),
+        ("enriched_rows", spark.table("plays_enriched"), F.col("play_date")),
+    ):
+        days = days.join(rows.groupBy(day.alias("dt")).agg(F.count("*").alias(name)), "dt", "left")
+    return days.fillna(0)
+
+
+def listener_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every listener's own marts from the phones' signals; give their headline figures."""
+    dashboards = ListenerDashboards(warehouse_with(spark, folder, "weather_codes"))
+    dashboards.build(*_signals(spark, folder), recorded_provider(spark, folder))
+    return dashboards.tables[FIGURES].read()
+
+
+def replay_late_signals(spark: SparkSession, folder: str, wait: timedelta = WAIT) -> DataFrame:
+    """Store the plays of the timely signals, replay the late ones, and show what that changed."""
+    history = CapturedHistory(Warehouse.scratch(spark))
+    history.capture_timely(*_signals(spark, folder), wait)
+    changes, run = history.replay_set_aside(), ["device_id", "start_seq"]
+    stored = history.plays.read().join(changes.select(*run, "merge_action"), run, "left")
+    deleted = changes.where(F.col("new").isNull()).select("old.*", "merge_action")
+    shown = ["track_id", "artist_name", "played_at", "committed_at", "latitude", "longitude"]
+    every_play = stored.fillna({"merge_action": "kept"}).unionByName(deleted)
+    return every_play.select(*run, *shown, "merge_action")

@@ -13,7 +13,12 @@ SELECT
     count(*) FILTER (side = 'stored') AS stored_plays,
     count(*) FILTER (side = 'missing') AS missing,
     count(*) FILTER (side = 'surplus') AS surplus,
-    missing + surplus > 0 AS needs_load
+    raw_plays > 0 AND missing + surplus > 0 AS needs_load,
+    CASE
+        WHEN raw_plays = 0 THEN 'no_raw'
+        WHEN NOT needs_load THEN 'complete'
+        WHEN stored_plays = 0 THEN 'not_loaded'
+        ELSE 'differs'
+    END AS status
 FROM sides
 GROUP BY dt
-HAVING raw_plays > 0

@@ -1,7 +1,6 @@
 """The streaming jobs, run over an input table until it is used up.
 
-Jobs for which the order of arrival matters get the table replayed in slices of arrival time, with
-a restart between slices. The others read the table's own files as their stream.
+Each job gets its table replayed in slices of arrival time, with a restart between slices.
 """
 
 from __future__ import annotations
@@ -13,12 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.functions.clock import utc_date
+from playcast.functions.raw_keys import key_arrival
+from playcast.operators.recommits import COMMIT_COLUMNS
 from playcast.plans.warehouse import Warehouse
 from playcast.queries.listening import RUN_COLUMNS
-from playcast.sources.inputs import documents_input, read_input, stream_input
+from playcast.sources.inputs import documents_input, read_input
 from playcast.streaming import devices, ingest, plays
 from playcast.streaming.artist_mart import LiveArtistMart
-from playcast.streaming.reordering import greatest_lateness
 from playcast.streaming.runner import Stream, replay
 
 
@@ -36,8 +36,8 @@ def _static_weather(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The raw zone after validating and landing the requests as a stream."""
-    requests = documents_input(spark, folder, "play_requests", streaming=True)
-    landed = ingest.ingest(Warehouse.scratch(spark), requests).result()
+    job = partial(ingest.ingest, Warehouse.scratch(spark))
+    landed = replay(job, [documents_input(spark, folder, "play_requests")]).result()
     return landed.withColumn("dt", utc_date("received_at"))
 
 
@@ -49,8 +49,9 @@ def stream_ingest_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """A plays table filled from the raw files as a stream, each file once."""
-    files = documents_input(spark, folder, "raw_play_files", streaming=True)
-    return ingest.load_raw_zone(Warehouse.scratch(spark), files).result()
+    files = documents_input(spark, folder, "raw_play_files")
+    job = partial(ingest.load_raw_zone, Warehouse.scratch(spark))
+    return replay(job, [files.withColumn("received_at", key_arrival("path"))]).result()
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,44 +72,49 @@ def stream_weather_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Live play counts per cell and hour of listening."""
-    return _over_replayed_plays(spark, folder, plays.hourly_cells).drop("last_batch")
+    cells = _over_replayed_plays(spark, folder, plays.hourly_cells).drop("last_batch")
+    return cells.withColumn("total_duration_ms", cells.total_duration_ms.try_cast("long"))
 
 
 def stream_artist_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The artist mart as a stream of plays keeps it."""
     mart = LiveArtistMart(Warehouse.scratch(spark), **_static_weather(spark, folder))
-    return mart.start(stream_input(spark, folder, "bronze_plays")).result()
+    return replay(mart.start, [read_input(spark, folder, "bronze_plays")]).result()
 
 
 def stream_last_location(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's last good fix, as a stream of deliveries keeps it."""
-    deliveries = stream_input(spark, folder, "gps_deliveries")
-    return devices.last_location(Warehouse.scratch(spark), deliveries).result()
+    job = partial(devices.last_location, Warehouse.scratch(spark))
+    return replay(job, [read_input(spark, folder, "gps_deliveries")]).result()
+
+
+def _over_signals(job: devices.PlayStream, folder: str, *tables: str) -> DataFrame:
+    """Signals beyond the job's ``max_lateness`` are replayed at the end, so all of them count."""
+    history = [read_input(job.warehouse.spark, folder, table) for table in tables]
+    replay(job.start, history)
+    return job.finish(*history)
 
 
 def stream_qualify_plays(
-    spark: SparkSession, folder: str, max_lateness: timedelta | None = None
+    spark: SparkSession, folder: str, max_lateness: timedelta = devices.MAX_LATENESS
 ) -> DataFrame:
-    """The plays of live observations. By default it waits as long as the latest row needs."""
-    observations = read_input(spark, folder, "player_observations")
-    if max_lateness is None:
-        max_lateness = greatest_lateness(observations, "observed_at")
+    """The plays of live observations."""
     job = devices.QualifiedPlays(Warehouse.scratch(spark), max_lateness)
-    replay(job.start, [observations])
-    return job.drain().select(*RUN_COLUMNS, "started_at", "committed_at")
+    qualified = _over_signals(job, folder, "player_observations")
+    return qualified.select(*RUN_COLUMNS, "started_at", "committed_at")
+
+
+def stream_recommit_plays(
+    spark: SparkSession, folder: str, max_lateness: timedelta = devices.MAX_LATENESS
+) -> DataFrame:
+    """The commits of live observations if a track that is paused and resumed can count again."""
+    job = devices.RepeatedCommits(Warehouse.scratch(spark), max_lateness)
+    return _over_signals(job, folder, "player_observations").select(*COMMIT_COLUMNS)
 
 
 def stream_capture_plays(
-    spark: SparkSession, folder: str, max_lateness: timedelta | None = None
+    spark: SparkSession, folder: str, max_lateness: timedelta = devices.MAX_LATENESS
 ) -> DataFrame:
     """Located play events from live observations and live location deliveries."""
-    observations = read_input(spark, folder, "player_observations")
-    deliveries = read_input(spark, folder, "gps_deliveries")
-    if max_lateness is None:
-        max_lateness = max(
-            greatest_lateness(observations, "observed_at"),
-            greatest_lateness(deliveries, "delivered_at"),
-        )
     job = devices.CapturedPlays(Warehouse.scratch(spark), max_lateness)
-    replay(job.start, [observations, deliveries])
-    return job.drain()
+    return _over_signals(job, folder, "player_observations", "gps_deliveries")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playcast.operators import weather
 from playcast.plans import weather as jobs
 from playcast.plans.loads import load_plays, scanned_plays, store_buckets
+from playcast.plans.models import published, stored_silver
 from playcast.plans.warehouse import Warehouse
 from playcast.queries.common import (
     WHOLE_INPUT,
@@ -73,6 +74,14 @@ def upsert_weather_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.revised_weather.read()
 
 
+def fill_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the weather that stored plays lack and rebuild the models; one row per lookup."""
+    warehouse = warehouse_with(spark, folder, "bronze_plays", "bronze_weather", "weather_codes")
+    lookups = jobs.fill_weather_gaps(warehouse, recorded_provider(spark, folder), WHOLE_INPUT)
+    with published(warehouse, stored_silver(warehouse)):
+        return lookups
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Raw plays that arrived after their play day, with the weather of that earlier day."""
     warehouse = warehouse_with(spark, folder, "bronze_weather", "weather_codes")

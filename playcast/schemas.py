@@ -162,6 +162,15 @@ GPS_DELIVERIES = (
     .add("received_at", "timestamp", False)
 )
 
+COMMIT = (
+    StructType()
+    .add("device_id", "string", False)
+    .add("start_seq", "long", False)
+    .add("committed_at", "timestamp", False)
+)
+
+CAPTURED_PLAYS = StructType([*COMMIT, *PLAY_EVENT.toNullable()])
+
 RUN_LOG = (
     StructType()
     .add("dag_id", "string", False)
@@ -217,3 +226,17 @@ ALBUM_MART = (
     .add("total_minutes", "double")
     .add("days_in_rotation", "long")
 )
+
+LISTENER_FIGURES = (
+    StructType()
+    .add("device_id", "string", False)
+    .add("total_plays", "long")
+    .add("total_minutes", "double")
+    .add("total_artists", "long")
+    .add("total_tracks", "long")
+    .add("top_artist", "string")
+    .add("top_weather", "string")
+    .add("weather_rows", "long")
+    .add("location_rows", "long")
+    .add("album_rows", "long")
+)

@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playcast.sources.folders import file_system
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCRATCH_FOLDER = f"playcast-{uuid.uuid4().hex}"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -79,8 +83,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """An unused path in a shared folder that this process makes, and that goes when it ends."""
+    own = f"{shared_folder(spark).rstrip('/')}/{_SCRATCH_FOLDER}"
+    files, location = file_system(spark, own)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -89,6 +97,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a loop that joins rows with themselves.
+
+    A checkpoint keeps its plan's estimated size, which such a loop squares until planning never
+    ends. Files have their true size.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame, *, fill: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block; what an executor loses is computed again.

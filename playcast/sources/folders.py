@@ -6,8 +6,9 @@ import re
 from collections.abc import Iterable
 from datetime import date, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 _PLAIN_VALUE = re.compile(r"[\w.+-]+", re.ASCII)
 
@@ -40,3 +41,15 @@ def load_if_present(reader: DataFrameReader, pattern: str) -> DataFrame | None:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path as that system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = file_system(spark, path)
+    return files.exists(location)

@@ -39,16 +39,13 @@ def stream_input(spark: SparkSession, folder: str, table: str, **options: str) -
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
-def documents_input(
-    spark: SparkSession, folder: str, table: str, *, streaming: bool = False
-) -> DataFrame:
+def documents_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table of JSON texts, dealt out over all cores if it is small and has few files.
 
     Spark sizes scan tasks by compressed bytes, which leaves cores idle when each row is costly to
     parse. A larger table keeps them busy by itself and is not shuffled.
     """
-    stored = read_input(spark, folder, table)
-    rows = stream_input(spark, folder, table) if streaming else stored
+    rows = read_input(spark, folder, table)
     cores = spark.sparkContext.defaultParallelism
-    is_small = stored.rdd.getNumPartitions() <= cores and len(stored.inputFiles()) < cores
+    is_small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
     return rows.repartition(cores, _DOCUMENT_KEYS[table]) if is_small else rows

@@ -5,15 +5,23 @@ from __future__ import annotations
 import dataclasses
 import secrets
 from collections.abc import Collection, Sequence
+from functools import partial
 from typing import Literal, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playcast.schemas import extend
-from playcast.session import literal_rows
-from playcast.sources.folders import folder_name, folders_pattern, load_if_present
+from playcast.session import in_parallel, literal_rows
+from playcast.sources.folders import (
+    exists,
+    file_system,
+    folder_name,
+    folders_pattern,
+    load_if_present,
+)
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -29,6 +37,9 @@ _FORMAT_OPTIONS = {
 # Names the folder in which Hadoop's committer gathers a job's files until the job succeeds.
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
+# Spark can swap only folders with such a name, so a table without a layout lies in this one.
+_ONLY_FOLDER = "version=current"
+
 
 class SchemaMismatch(ValueError):
     """Rows lack a column of the table they were meant for, or have it with another type."""
@@ -51,8 +62,8 @@ def shards(count: int, *keys: str) -> Partition:
 class Table:
     """Reads and writes one folder on any file system that Spark supports.
 
-    Every write checks the rows against ``schema``. Spark makes a job's files visible only when
-    all its tasks have succeeded, so a refused or stopped write adds nothing.
+    Every write checks the rows against ``schema``. New files are written aside and take their
+    place only when all tasks have succeeded, so a refused or stopped write changes nothing.
     """
 
     spark: SparkSession
@@ -60,12 +71,29 @@ class Table:
     schema: StructType
     layout: Sequence[Partition] = ()
     format: Literal["parquet", "json", "text"] = "parquet"
+    # Files are sorted by these columns, so that a search for a few values skips most pages.
+    order: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if not self.layout and "=" not in self.path.rpartition("/")[2]:
+            object.__setattr__(self, "path", f"{self.path}/{_ONLY_FOLDER}")
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
-        self._writer(self._nothing_to_write()).mode("ignore").save(self.path)
+        files, location = file_system(self.spark, self.path)
+        files.mkdirs(location)
         return self
 
+    def files(self) -> set[str]:
+        """The files that hold the rows now. Every write gives its files new names."""
+        is_there = exists(self.spark, self.path)
+        return set(self._reader().load(self.path).inputFiles()) if is_there else set()
+
+    def stored_partitions(self) -> set[str]:
+        """The top-level folders that hold files."""
+        folders = (file.split("/")[-1 - len(self.layout)] for file in self.files())
+        return {unquote(folder).partition("=")[2] for folder in folders}
+
     def no_rows(self) -> DataFrame:
         """What reading the table would give if it were empty."""
         return literal_rows(self.spark, [], self.schema)
@@ -75,13 +103,15 @@ class Table:
         rows = self._reader().load(self.path)
         return (rows if where is None else rows.where(where)).selectExpr(*self.schema.names)
 
-    def read_partitions(self, values: Collection[object]) -> DataFrame:
+    def read_partitions(self, values: Collection[object], where: Column | None = None) -> DataFrame:
         """The rows in some top-level folders, which need not exist. No other one is listed."""
         if not values:
             return self.no_rows()
         wanted = folders_pattern(self.path, self.layout[0].name, values)
         rows = load_if_present(self._reader().option("basePath", self.path), wanted)
-        return self.no_rows() if rows is None else rows.selectExpr(*self.schema.names)
+        if rows is None:
+            return self.no_rows()
+        return (rows if where is None else rows.where(where)).selectExpr(*self.schema.names)
 
     def partition(self, value: object) -> Table:
         """One top-level folder as a table of its own."""
@@ -96,16 +126,28 @@ class Table:
         self._writer(rows).options(**own_attempt).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace everything. The old rows go first, so after a stop this must be run again."""
-        self._overwrite(rows, "static")
+        """Replace everything: swap in the new folders, then empty those that got no rows."""
+        old = self.files()
+        if not old:
+            self._overwrite(rows, "static")
+            return
+        self.replace_partitions(rows)
+        left_over = {unquote(file.rpartition("/")[0]) for file in old & self.files()}
+        in_parallel(self.spark, [partial(self._empty, folder) for folder in left_over])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders for which there are ``rows``, once all new files are written."""
-        self._overwrite(rows, "dynamic")
+        table = self
+        if not self.layout:
+            parent, _, folder = self.path.rpartition("/")
+            name, _, value = folder.partition("=")
+            level = Partition(name, "string", F.lit(value))
+            table = dataclasses.replace(self, path=parent, layout=[level])
+        table._overwrite(rows, "dynamic", by_folder=bool(self.layout))
 
     def clear(self) -> None:
         """Replace everything by nothing, which ``replace_partitions`` cannot do to a folder."""
-        self.replace(self._nothing_to_write())
+        self._empty(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], stale: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their (non-null) ``keys``.
@@ -159,8 +201,10 @@ class Table:
         columns = [field.name if field.nullable else required(field.name) for field in wanted]
         return rows.selectExpr(*columns).withColumns(derived)
 
-    def _nothing_to_write(self) -> DataFrame:
-        return literal_rows(self.spark, [], self._stored_schema())
+    def _empty(self, folder: str) -> None:
+        # Written by partitions, no rows make no file at all.
+        nothing = self.spark.range(0).withColumn("part", F.col("id")).write.partitionBy("part")
+        nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
     def _stored_schema(self) -> StructType:
         stored = extend(self.schema)
@@ -173,14 +217,17 @@ class Table:
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         return reader.schema(self._stored_schema())
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
+    def _overwrite(self, rows: DataFrame, mode: str, by_folder: bool = True) -> None:
+        writer = self._writer(rows, by_folder).mode("overwrite")
+        writer.option("partitionOverwriteMode", mode).save(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, by_folder: bool = True) -> DataFrameWriter:
         rows = self.conform(rows)
         folders = [level.name for level in self.layout]
-        if folders:
+        if folders and by_folder:
             # Few files per folder; unlike a repartition, this splits a folder that is too large.
             rows = rows.hint("rebalance", *folders)
+        if self.order:
+            rows = rows.sortWithinPartitions(*folders, *self.order)
         writer = rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         return writer.partitionBy(*folders)

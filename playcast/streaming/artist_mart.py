@@ -1,43 +1,24 @@
 """Keeping an artist mart current while play records stream in, in any order.
 
-A replay with an earlier ``played_at`` takes the place of a record that is counted already, so the
-mart cannot only add. Each micro-batch appends to a ledger the records that won their id and those
-that were beaten, adds and subtracts them in stored subtotals, and rolls up the artists concerned.
-The history is searched for ids that come again, but it is never joined or summed again.
+The stream's state says for each id how often it has come and between which days it was played. So
+a micro-batch knows which of its ids are replays and where in the ledger their rivals lie. One
+without replays reads nothing of the ledger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playcast import schemas
-from playcast.operators.enrichment import enrich_plays
-from playcast.operators.joins import narrowed_to
-from playcast.operators.marts import artist_subtotals, roll_up_artists
-from playcast.operators.staging import (
-    BEATEN,
-    PLAY_COLUMNS,
-    merge_changes,
-    stage_plays,
-    stage_weather,
-)
-from playcast.plans.incremental import upsert_artists
-from playcast.plans.warehouse import BATCH, Warehouse
+from playcast.functions.clock import utc_date
+from playcast.operators.joins import looked_up
+from playcast.operators.staging import PLAY_COLUMNS, PRECEDENCE, stage_weather
+from playcast.plans.artist_totals import ArtistTotals
+from playcast.plans.warehouse import Warehouse
 from playcast.session import checkpoint
-from playcast.streaming.runner import CarriedState, Stream, start
-
-# A record is kept with the weather it was counted with, so that exactly that is subtracted.
-_COUNTED = [*PLAY_COLUMNS, "temperature_f", "weather_category", "time_of_day"]
-_LEDGER = (
-    StructType([schemas.ENRICHED_PLAYS[name] for name in _COUNTED])
-    .add("sign", "long", False)
-    .add("number", "long", False)
-)
-
-_SUBTOTAL_KEY = ["artist_name", "track_id", "weather_category", "per_weather"]
-_SPAN = ["first_played", "last_played"]
+from playcast.streaming.first_arrivals import least_per_key, with_sightings
+from playcast.streaming.runner import Stream, start
 
 
 class LiveArtistMart:
@@ -47,94 +28,28 @@ class LiveArtistMart:
         self.warehouse = warehouse
         self.weather = stage_weather(weather)
         self.codes = codes
-        gold = warehouse.artist_mart
-        self.table = warehouse.table("live/artist_mart", gold.schema, gold.layout).create()
-        self._ledger = warehouse.table("state/artist_mart/ledger", _LEDGER, [BATCH])
-        subtotals = artist_subtotals(self._ledger.no_rows()).drop(*_SPAN).schema.toNullable()
-        self._subtotals = CarriedState(warehouse, "artist_mart/subtotals", subtotals)
-        self._sums = [field for field in subtotals if field.name not in _SUBTOTAL_KEY]
+        self.table = warehouse.keyed_table("live/artist_mart", schemas.ARTIST_MART, ["artist_name"])
+        self._totals = ArtistTotals(warehouse, "live_artist_mart")
 
     def start(self, plays: DataFrame, every: str | None = None) -> Stream:
         """Start or resume on a stream of play records."""
-        return Stream(start(self.warehouse, "artist_mart", plays, self._apply, every), self.table)
+        day = utc_date("played_at")
+        days = F.min(day).alias("first_day"), F.max(day).alias("last_day")
+        sighted = with_sightings(plays, ["id"], PRECEDENCE, *days)
+        return Stream(start(self.warehouse, "artist_mart", sighted, self._apply, every), self.table)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        entries = self._enter(batch, number)
-        self._subtotals.save(number, self._add_up(self._subtotals.before(number), entries))
-
-        spans = self._spans(entries)
-        artists = entries.select("artist_name").distinct()
-        subtotals = self._subtotals.after(number).join(artists, "artist_name", "left_semi")
-        unknown_span = {name: F.lit(None).cast("timestamp") for name in _SPAN}
-        totals = roll_up_artists(subtotals.withColumns(unknown_span)).drop(*_SPAN)
-        upsert_artists(self.table, artists, totals.join(spans, "artist_name"))
-
-    def _enter(self, batch: DataFrame, number: int) -> DataFrame:
-        """Write and return the micro-batch's ledger entries: ``sign`` 1 if won, -1 if beaten."""
-        challengers = enrich_plays(stage_plays(batch), self.weather, self.codes)
-        earlier_wins = self._ledger.no_rows()
-        if number:
-            earlier = self._ledger.read(F.col(BATCH.name) != str(number))
-            earlier_wins = narrowed_to(earlier.where(F.col("sign") > 0), batch, "id")
-        newest = F.rank().over(Window.partitionBy("id").orderBy(F.desc("number")))
-        holders = earlier_wins.withColumn("place", newest).where(F.col("place") == 1)
-        changes = merge_changes(holders.select(*_COUNTED), challengers.select(*_COUNTED))
-        sign = F.when(F.col("merge_action") == BEATEN, -1).otherwise(1)
-        page = self._ledger.partition(number)
-        page.replace(
-            changes.withColumns({"sign": sign.cast("long"), "number": F.lit(number).cast("long")})
-        )
-        return page.read()
-
-    def _add_up(self, subtotals: DataFrame, entries: DataFrame) -> DataFrame:
-        won = artist_subtotals(entries.where(F.col("sign") > 0))
-        lost = artist_subtotals(entries.where(F.col("sign") < 0)).withColumns(
-            {field.name: -F.col(field.name) for field in self._sums}
-        )
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in self._sums]
-        return (
-            subtotals.unionByName(won.unionByName(lost).drop(*_SPAN))
-            .groupBy(*_SUBTOTAL_KEY)
-            .agg(*sums)
-            .where(F.col("plays") > 0)
-        )
-
-    def _spans(self, entries: DataFrame) -> DataFrame:
-        """The first and last play of the artists of ``entries``.
-
-        These cannot be subtracted. An artist who has just lost one of them is looked up in the
-        ledger; for all others the stored span can only widen.
-        """
-        won = F.when(F.col("sign") > 0, F.col("played_at"))
-        lost = F.when(F.col("sign") < 0, F.col("played_at"))
-        first, last = map(F.col, _SPAN)
-        spans = checkpoint(
-            entries.groupBy("artist_name")
-            .agg(
-                F.min(won).alias("first_won"),
-                F.max(won).alias("last_won"),
-                F.min(lost).alias("first_lost"),
-                F.max(lost).alias("last_lost"),
+        challengers = checkpoint(least_per_key(batch, ["id"], "first_day", "last_day"))
+        replays = challengers.where(~F.col("is_new"))
+        spans = replays.select("first_day", "last_day").distinct()
+        days = spans.select(F.explode(F.sequence("first_day", "last_day").cast("array<string>")))
+        holders = checkpoint(
+            self._totals.counted(
+                number,
+                [day for (day,) in days.distinct().collect()],
+                lambda ledger: looked_up(ledger, replays, "id"),
             )
-            .join(self.table.read(), "artist_name", "left")
-            .select(
-                "artist_name",
-                F.least(first, "first_won").alias("first_played"),
-                F.greatest(last, "last_won").alias("last_played"),
-                ((F.col("first_lost") <= first) | (F.col("last_lost") >= last)).alias("shrunk"),
-            )
-            .fillna({"shrunk": False})
-        )
-        widened, shrunk = spans.where(~F.col("shrunk")).drop("shrunk"), spans.where("shrunk")
-        return widened if shrunk.isEmpty() else widened.unionByName(self._spans_in_ledger(shrunk))
-
-    def _spans_in_ledger(self, artists: DataFrame) -> DataFrame:
-        return (
-            narrowed_to(self._ledger.read(), artists, "artist_name")
-            .groupBy("artist_name", "played_at")
-            .agg(F.sum("sign").alias("records"))
-            .where(F.col("records") > 0)
-            .groupBy("artist_name")
-            .agg(F.min("played_at").alias("first_played"), F.max("played_at").alias("last_played"))
-            .join(artists, "artist_name", "left_semi")
         )
+        records = challengers.select(*PLAY_COLUMNS).union(holders.select(*PLAY_COLUMNS))
+        artists = self._totals.recount(number, holders, records, self.weather, self.codes)
+        self.table.upsert(number, artists)

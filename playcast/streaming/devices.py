@@ -1,54 +1,62 @@
 """Streams over the phones' signals: last locations, qualified plays and located play events.
 
 Signals come late and out of order, and one late row can undo a play, so they wait in a
-``ReorderBuffer``. The batch operators then run over the signals that it releases, and all that is
-carried on is one row per open run and at most two fixes per device. Unlike a state function per
-device, this spreads a very busy device over many tasks, and the listening rules exist only once.
+``ReorderBuffer``. The batch operators then run over the signals that it releases. All that is
+carried on is a few signals per device that stand in for its past, and only those of the devices
+that were heard from are touched. Unlike a state function per device, this spreads a very busy
+device over many tasks, and the listening rules exist only once.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from playcast import schemas
+from playcast.operators import recommits
+from playcast.operators.joins import looked_up, narrowed_to
 from playcast.operators.listening import (
     PLAY_THRESHOLD,
     player_signals,
     resume_signals,
     runs_of_signals,
 )
-from playcast.operators.location import accepted_fixes, last_fixes, play_events, with_fix
+from playcast.operators.location import (
+    accepted_fixes,
+    is_good_fix,
+    last_fixes,
+    newest_fixes,
+    play_events,
+    with_fix,
+)
+from playcast.plans.late_signals import play_changes
 from playcast.plans.warehouse import BATCH, Warehouse
-from playcast.session import cached, in_parallel, literal_rows
-from playcast.sources.table import shards
+from playcast.session import cached, checkpoint, in_parallel, literal_rows
 from playcast.streaming.reordering import ReorderBuffer
-from playcast.streaming.runner import CarriedState, Stream, start, upserting
+from playcast.streaming.runner import Stream, start
 
 MAX_LATENESS = timedelta(days=2)
-DEVICE_SHARDS = 8
+MAX_SILENCE = timedelta(days=1)
 
 _PLAYER, _GPS = "player", "gps"
-
-_COMMIT = (
-    StructType()
-    .add("device_id", "string", False)
-    .add("start_seq", "long", False)
-    .add("committed_at", "timestamp", False)
-)
+_REPLAYED = "replayed"
 
 
 def last_location(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> Stream:
     """Keep each device's latest good fix. An older one that arrives later replaces nothing."""
     latest = last_fixes(accepted_fixes(deliveries))
-    layout = [shards(DEVICE_SHARDS, "device_id")]
-    table = warehouse.table("live/last_location", latest.schema, layout).create()
-    store = upserting(table, ["device_id"])
+    table = warehouse.keyed_table("live/last_location", latest.schema, ["device_id"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.upsert(number, batch.hint("rebalance"))
+
     return Stream(start(warehouse, "last_location", latest, store, every), table)
 
 
@@ -57,40 +65,61 @@ def _player_feed(signals: DataFrame) -> DataFrame:
 
 
 def _gps_feed(fixes: DataFrame) -> DataFrame:
-    return fixes.withColumns({"at_us": F.unix_micros("fixed_at"), "feed": F.lit(_GPS)})
+    """A bad fix has no time: it only shows that the feed is alive."""
+    at_us = F.when(is_good_fix(), F.unix_micros("fixed_at"))
+    return fixes.withColumns({"at_us": at_us, "feed": F.lit(_GPS)})
 
 
 def _merged(*feeds: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
 
 
-class _PlayStream(ABC):
-    """Applies the listening rule to live signals and stores each play once, in ``table``.
+class PlayStream(ABC):
+    """Applies a listening rule to live signals and stores each play once, in ``table``.
 
-    Signals that are later than ``max_lateness`` allows are kept in ``too_late`` and not counted.
+    Signals that are later than ``max_lateness`` allows wait in ``too_late`` for ``finish``.
     """
 
     name: str
-    feeds: tuple[str, ...]
     schema: StructType
+    feeds: tuple[str, ...] = (_PLAYER,)
+    keys: tuple[str, ...] = ("device_id", "start_seq")
+    stand_in_columns: tuple[str, ...] = ()
 
     def __init__(
         self,
         warehouse: Warehouse,
         max_lateness: timedelta = MAX_LATENESS,
         threshold: float = PLAY_THRESHOLD,
+        max_silence: timedelta = MAX_SILENCE,
     ):
         self.warehouse = warehouse
         self.threshold = threshold
         self._signal = _merged(
             player_signals(literal_rows(warehouse.spark, [], schemas.PLAYER_OBSERVATIONS)),
-            _gps_feed(accepted_fixes(literal_rows(warehouse.spark, [], schemas.GPS_DELIVERIES))),
+            _gps_feed(newest_fixes(literal_rows(warehouse.spark, [], schemas.GPS_DELIVERIES))),
         ).schema.toNullable()
-        self._buffer = ReorderBuffer(warehouse, self.name, self._signal, self.feeds, max_lateness)
-        self._carried = CarriedState(warehouse, f"{self.name}/carried", self._signal)
+        for name in self.stand_in_columns:
+            self._signal.add(name, "long")
+        self._buffer = ReorderBuffer(
+            warehouse, self.name, self._signal, self.feeds, max_lateness, max_silence
+        )
+        carried = StructType().add("device_id", "string").add("signals", ArrayType(self._signal))
+        self._carried = warehouse.keyed_table(f"state/{self.name}/carried", carried, ["device_id"])
         self.table = warehouse.table(f"live/{self.name}", self.schema, [BATCH])
         self.too_late = self._buffer.too_late
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> Stream:
+        """Start or resume on a stream per feed, each in ``received_at`` order; any may lead."""
+        arriving = schemas.extend(self._signal).add("received_at", "timestamp")
+        signals = self._signals_of(*streams).to(arriving)
+        return Stream(start(self.warehouse, self.name, signals, self._advance, every), self.table)
+
+    def finish(self, *history: DataFrame) -> DataFrame:
+        """After the query has ended: ``replay_late`` and ``drain``, so that every signal counts."""
+        self.replay_late(*history)
+        return self.drain()
+
     def drain(self) -> DataFrame:
         """After the query has ended: store the plays that still wait, and read the table.
 
@@ -100,72 +129,116 @@ class _PlayStream(ABC):
         """
         last = self._buffer.last_number()
         if last is not None:
-            signals = self._buffer.waiting_after(last).unionByName(self._carried.after(last))
-            with cached(self._runs(signals)) as runs:
-                plays, _ = self._settle(runs, signals)
+            waiting = self._buffer.waiting_after(last)
+            with self._settled(self._resumed(waiting, last + 1)) as (plays, _):
                 self.table.partition(last + 1).replace(plays)
         return self.table.create().read()
 
-    def _start(self, signals: DataFrame, every: str | None) -> Stream:
-        signals = signals.to(schemas.extend(self._signal).add("received_at", "timestamp"))
-        return Stream(start(self.warehouse, self.name, signals, self._advance, every), self.table)
+    def replay_late(self, *history: DataFrame) -> None:
+        """After the query has ended: correct the devices that have signals in ``too_late``.
+
+        Their settled plays and carried state are worked out again from ``history``, which is all
+        that the streams have brought. A replay that stops is completed by the next.
+        """
+        if not self.too_late.files():
+            return
+        last, late = self._buffer.last_number(), self.too_late.read()
+        signals = narrowed_to(self._signals_of(*history).to(self._signal), late, "device_id")
+        filed = self.warehouse.table(
+            f"live/{self.name}", schemas.extend(self.schema).add(BATCH.name, "string"), [BATCH]
+        )
+        stored = narrowed_to(filed.read(F.col(BATCH.name) != str(last + 1)), late, "device_id")
+        is_settled = F.col("at_us") < self._buffer.settled_after(last)
+        with self._settled(checkpoint(signals.where(is_settled))) as (plays, carried):
+            changes = play_changes(stored, plays.select(*self.schema.names), self.keys)
+            changes = checkpoint(changes.where(F.col("merge_action") != "kept"))
+            # A changed play stays in its folder, so a stop between folders cannot double it.
+            folder = F.coalesce(F.col("old")[BATCH.name], F.lit(_REPLAYED)).alias(BATCH.name)
+            new = changes.where(F.col("new").isNotNull()).select("new.*", folder)
+            filed.upsert(new, self.keys, changes.where(F.col("old").isNotNull()).select("old.*"))
+            self._carried.amend(last, carried)
+        self.too_late.clear()
 
     def _advance(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            signals = self._buffer.admit(batch, number).unionByName(self._carried.before(number))
-            with cached(self._runs(signals), fill=True) as runs:
-                plays, stand_ins = self._settle(runs, signals)
+            signals = self._resumed(self._buffer.admit(batch, number), number)
+            with self._settled(signals) as (plays, carried):
                 in_parallel(
                     batch.sparkSession,
                     [
                         lambda: self.table.partition(number).replace(plays),
-                        lambda: self._carried.save(number, stand_ins.to(self._signal)),
+                        lambda: self._carried.upsert(number, carried),
                     ],
                 )
 
-    def _runs(self, signals: DataFrame) -> DataFrame:
+    def _resumed(self, signals: DataFrame, number: int) -> DataFrame:
+        """``signals`` and the stand-ins that their devices bring into the micro-batch."""
+        carried = self._carried.before(number, lambda rows: looked_up(rows, signals, "device_id"))
+        return signals.unionByName(carried.select(F.inline("signals")))
+
+    @contextmanager
+    def _settled(self, signals: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The new plays of ``signals``, and what each of their devices carries on."""
         runs = runs_of_signals(signals.where(F.col("feed") == _PLAYER), self.threshold)
-        return runs.withColumn("is_new", F.col("committed_at").isNotNull() & ~F.col("counted"))
+        is_new = F.col("committed_at").isNotNull() & ~F.col("counted")
+        with cached(runs.withColumn("is_new", is_new), fill=True) as runs:
+            plays, stand_ins = self._settle(runs, signals)
+            packed = stand_ins.to(self._signal).select("device_id", F.struct("*").alias("signal"))
+            heard_from = _merged(packed, signals.select("device_id").distinct())
+            carried = heard_from.groupBy("device_id").agg(F.collect_list("signal").alias("signals"))
+            yield plays, carried.withColumn("removed", F.size("signals") == 0)
+
+    def _signals_of(self, observations: DataFrame) -> DataFrame:
+        return _player_feed(player_signals(observations, "received_at"))
 
     @abstractmethod
     def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The new plays of settled ``signals``, and the few signals that stand in for these."""
 
 
-class QualifiedPlays(_PlayStream):
+class QualifiedPlays(PlayStream):
     """The runs of a stream of observations that count as plays."""
 
     name = "qualified_plays"
-    feeds = (_PLAYER,)
     schema = (
-        schemas.extend(_COMMIT)
+        schemas.extend(schemas.COMMIT)
         .add("track_id", "string")
         .add("artist_name", "string")
         .add("started_at", "timestamp")
     )
 
-    def start(self, observations: DataFrame, every: str | None = None) -> Stream:
-        """Start or resume on a stream of observations in ``received_at`` order."""
-        return self._start(_player_feed(player_signals(observations, "received_at")), every)
-
     def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
         return runs.where("is_new"), _player_feed(resume_signals(runs))
 
 
-class CapturedPlays(_PlayStream):
+class RepeatedCommits(PlayStream):
+    """The commits of a stream of observations under the phone's repeat rule."""
+
+    name = "repeated_commits"
+    keys = (*PlayStream.keys, "commit_no")
+    stand_in_columns = recommits.COUNTERS
+    schema = (
+        schemas.extend(schemas.COMMIT)
+        .add("commit_no", "long", False)
+        .add("track_id", "string")
+        .add("started_at", "timestamp")
+    )
+
+    def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        commits, stand_ins = recommits.resumed_commits(signals, runs, self.threshold)
+        return commits, _player_feed(stand_ins)
+
+
+class CapturedPlays(PlayStream):
     """Whole play events, from a stream of observations and one of GPS deliveries."""
 
     name = "captured_plays"
     feeds = (_PLAYER, _GPS)
-    schema = StructType([*_COMMIT, *schemas.PLAY_EVENT.toNullable()])
-
-    def start(
-        self, observations: DataFrame, deliveries: DataFrame, every: str | None = None
-    ) -> Stream:
-        """Start or resume on two streams in ``received_at`` order; either may run ahead."""
-        player = _player_feed(player_signals(observations, "received_at"))
-        gps = _gps_feed(accepted_fixes(deliveries, "received_at"))
-        return self._start(_merged(player, gps), every)
+    schema = schemas.CAPTURED_PLAYS
+
+    def _signals_of(self, observations: DataFrame, deliveries: DataFrame) -> DataFrame:
+        gps = _gps_feed(newest_fixes(deliveries, "received_at"))
+        return _merged(super()._signals_of(observations), gps)
 
     def _settle(self, runs: DataFrame, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
         fixes = signals.where(F.col("feed") == _GPS).select(

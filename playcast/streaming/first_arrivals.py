@@ -3,14 +3,14 @@
 ``dropDuplicates`` keeps whichever row of a micro-batch it meets first, and shuffles every copy of
 a hot key to one task. Here the stream's state is only a count per key, which is summed before the
 shuffle. A key is new if all the rows ever counted for it are in the current micro-batch, and its
-first row is then chosen by a batch query.
+first row is then chosen by a batch query. There is no watermark, which would drop unseen keys too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,25 @@ from playcast.plans.warehouse import Warehouse
 from playcast.streaming.runner import BatchHandler, start
 
 
+def with_sightings(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *remembered: Column
+) -> DataFrame:
+    """A stream of ``rows`` and, for their keys, the count and ``remembered`` aggregates so far."""
+    sightings = rows.groupBy(*keys).agg(F.count("*").alias("ever"), *remembered)
+    arrivals = rows.select(*keys, F.struct(*order).alias("row"))
+    return arrivals.unionByName(sightings, allowMissingColumns=True)
+
+
+def least_per_key(batch: DataFrame, keys: Sequence[str], *remembered: str) -> DataFrame:
+    """Of a micro-batch of ``with_sightings``: each key's first row, and whether it ``is_new``."""
+    per_key = batch.groupBy(*keys).agg(
+        F.min("row").alias("first"),
+        (F.count("row") >= F.max("ever")).alias("is_new"),
+        *[F.max(name).alias(name) for name in remembered],
+    )
+    return per_key.select(*keys, "first.*", "is_new", *remembered)
+
+
 def start_first_arrivals(
     warehouse: Warehouse,
     name: str,
@@ -26,28 +45,14 @@ def start_first_arrivals(
     order: Sequence[str],
     handle: BatchHandler,
     every: str | None,
-    remember: str | None,
 ) -> StreamingQuery:
     """Like ``runner.start``, but ``handle`` gets only each new key's first row by ``order``.
 
     That row has the columns ``keys`` and ``order``, which begins with the time of arrival. No
-    micro-batch reads earlier output. With ``remember=None`` keys never expire, so a copy is
-    absorbed however late it comes. A span such as ``"30 days"`` bounds the state instead: a copy
-    that comes later than that may pass as new, and bare keys are shuffled without being summed.
+    micro-batch reads earlier output, and a copy is absorbed however late it comes.
     """
-    if remember is None:
-        sightings = rows.groupBy(*keys).agg(F.count("*").alias("ever"))
-    else:
-        recent = rows.select(*keys, order[0]).withWatermark(order[0], remember)
-        unseen = recent.dropDuplicatesWithinWatermark(list(keys))
-        sightings = unseen.select(*keys, F.lit(1).alias("ever"))
-    arrivals = rows.select(*keys, F.struct(*order).alias("row"))
 
     def handle_new(batch: DataFrame, number: int) -> None:
-        per_key = batch.groupBy(*keys).agg(
-            F.min("row").alias("first"), (F.count("row") >= F.max("ever")).alias("is_new")
-        )
-        handle(per_key.where("is_new").select(*keys, "first.*"), number)
+        handle(least_per_key(batch, keys).where("is_new").drop("is_new"), number)
 
-    both = arrivals.unionByName(sightings, allowMissingColumns=True)
-    return start(warehouse, name, both, handle_new, every)
+    return start(warehouse, name, with_sightings(rows, keys, order), handle_new, every)

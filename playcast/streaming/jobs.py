@@ -8,7 +8,7 @@ from enum import StrEnum
 from functools import partial
 
 from playcast.plans.warehouse import Warehouse
-from playcast.sources.inputs import stream_input
+from playcast.sources.inputs import read_input, stream_input
 from playcast.sources.raw_zone import stream_files
 from playcast.streaming import devices, ingest, plays
 from playcast.streaming.artist_mart import LiveArtistMart
@@ -29,25 +29,50 @@ class StreamJob(StrEnum):
     ARTIST_MART = "artist-mart"
     LAST_LOCATION = "last-location"
     QUALIFY = "qualify"
+    RECOMMIT = "recommit"
     CAPTURE = "capture"
 
 
+# The jobs that wait for late signals, and the tables that each reads.
+_PLAY_STREAMS = {
+    StreamJob.QUALIFY: (devices.QualifiedPlays, ["player_observations"]),
+    StreamJob.RECOMMIT: (devices.RepeatedCommits, ["player_observations"]),
+    StreamJob.CAPTURE: (devices.CapturedPlays, ["player_observations", "gps_deliveries"]),
+}
+
+
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a job paces itself, and how long it waits for late rows and remembers old ones."""
+    """How a job paces itself, and how long it waits for late rows and for a silent feed."""
 
     every: str | None = None
     max_batch_bytes: int | None = None
     max_lateness: timedelta = devices.MAX_LATENESS
-    remember: str | None = None
+    max_silence: timedelta = devices.MAX_SILENCE
+
+    @property
+    def pace(self) -> dict[str, str]:
+        """The options that make a file stream keep to ``max_batch_bytes``."""
+        return {"maxBytesPerTrigger": str(self.max_batch_bytes)} if self.max_batch_bytes else {}
+
+
+def run_job(job: StreamJob, warehouse: Warehouse, folder: str, settings: StreamSettings) -> None:
+    """Start or resume ``job`` and wait for its end, after which it holds nothing back.
+
+    One that needs weather uses what the warehouse has at its start.
+    """
+    if job not in _PLAY_STREAMS:
+        _start(job, warehouse, folder, settings).query.awaitTermination()
+        return
+    spark, (kind, tables) = warehouse.spark, _PLAY_STREAMS[job]
+    rule = kind(warehouse, settings.max_lateness, max_silence=settings.max_silence)
+    streams = [stream_input(spark, folder, table, **settings.pace) for table in tables]
+    rule.start(*streams, every=settings.every).query.awaitTermination()
+    rule.finish(*(read_input(spark, folder, table) for table in tables))
 
 
-def start_job(
-    job: StreamJob, warehouse: Warehouse, folder: str, settings: StreamSettings
-) -> Stream:
-    """Start or resume ``job``. One that needs weather uses what the warehouse has at its start."""
-    spark, every, remember = warehouse.spark, settings.every, settings.remember
-    pace = {"maxBytesPerTrigger": str(settings.max_batch_bytes)} if settings.max_batch_bytes else {}
+def _start(job: StreamJob, warehouse: Warehouse, folder: str, settings: StreamSettings) -> Stream:
+    spark, every, pace = warehouse.spark, settings.every, settings.pace
     watch = partial(stream_input, spark, folder, **pace)
     match StreamJob(job):
         case StreamJob.INGEST:
@@ -59,22 +84,16 @@ def start_job(
         case StreamJob.LOAD_RAW_FOLDER:
             return ingest.load_raw_zone(warehouse, stream_files(spark, folder, **pace), every)
         case StreamJob.DEDUP:
-            return plays.dedup(warehouse, watch("bronze_plays"), every, remember)
+            return plays.dedup(warehouse, watch("bronze_plays"), every)
         case StreamJob.ENRICH:
             weather, codes = warehouse.weather.read(), warehouse.weather_codes.read()
-            return plays.enrich(warehouse, watch("bronze_plays"), weather, codes, every, remember)
+            return plays.enrich(warehouse, watch("bronze_plays"), weather, codes, every)
         case StreamJob.WEATHER_LOOKUPS:
-            return plays.weather_lookups(warehouse, watch("bronze_plays"), every, remember)
+            return plays.weather_lookups(warehouse, watch("bronze_plays"), every)
         case StreamJob.HOURLY_CELLS:
-            return plays.hourly_cells(warehouse, watch("bronze_plays"), every, remember)
+            return plays.hourly_cells(warehouse, watch("bronze_plays"), every)
         case StreamJob.ARTIST_MART:
             weather, codes = warehouse.weather.read(), warehouse.weather_codes.read()
             return LiveArtistMart(warehouse, weather, codes).start(watch("bronze_plays"), every)
         case StreamJob.LAST_LOCATION:
             return devices.last_location(warehouse, watch("gps_deliveries"), every)
-        case StreamJob.QUALIFY:
-            qualified = devices.QualifiedPlays(warehouse, settings.max_lateness)
-            return qualified.start(watch("player_observations"), every)
-        case StreamJob.CAPTURE:
-            captured = devices.CapturedPlays(warehouse, settings.max_lateness)
-            return captured.start(watch("player_observations"), watch("gps_deliveries"), every)

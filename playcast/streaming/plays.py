@@ -1,18 +1,15 @@
-"""Streams over play records that come in ``received_at`` order. No play is ever too late.
-
-Each remembers the ids or keys it has seen: for good, or for the span given as ``remember``.
-"""
+"""Streams over play records that come in ``received_at`` order. No play is ever too late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from playcast import schemas
 from playcast.functions.clock import hour_start, utc_date
 from playcast.functions.grid import CELL, cell_columns, is_located
-from playcast.operators.enrichment import enrich_plays
+from playcast.operators.enrichment import enrich_plays, weather_for
 from playcast.operators.staging import PRECEDENCE, stage_weather, with_cell_and_hour
 from playcast.plans.warehouse import BATCH, Warehouse
 from playcast.session import cached
@@ -29,23 +26,19 @@ _HOURLY_CELLS = (
     .add("lon_bucket", "double", False)
     .add("hour_start", "timestamp", False)
     .add("play_count", "long", False)
-    .add("total_duration_ms", "long")
+    .add("total_duration_ms", DecimalType(38))
     .add("last_batch", "long", False)
 )
 
 
-def dedup(
-    warehouse: Warehouse, plays: DataFrame, every: str | None = None, remember: str | None = None
-) -> Stream:
+def dedup(warehouse: Warehouse, plays: DataFrame, every: str | None = None) -> Stream:
     """Append each id's first arrival to a table, absorbing the phones' replays."""
     table = warehouse.table("live/unique_plays", schemas.PLAYS, [BATCH])
 
     def append(new: DataFrame, number: int) -> None:
         table.partition(number).replace(new)
 
-    query = start_first_arrivals(
-        warehouse, "dedup", plays, ["id"], _BY_ARRIVAL, append, every, remember
-    )
+    query = start_first_arrivals(warehouse, "dedup", plays, ["id"], _BY_ARRIVAL, append, every)
     return Stream(query, table)
 
 
@@ -55,24 +48,21 @@ def enrich(
     weather: DataFrame,
     codes: DataFrame,
     every: str | None = None,
-    remember: str | None = None,
 ) -> Stream:
     """Append each id's first arrival with the static ``weather`` of when it was played."""
     table = warehouse.table("live/enriched_plays", schemas.ENRICHED_PLAYS, [BATCH])
 
     def append(new: DataFrame, number: int) -> None:
-        enriched = enrich_plays(with_cell_and_hour(new), stage_weather(weather), codes)
-        table.partition(number).replace(enriched)
+        with cached(new, fill=True):
+            hours = weather_for(new, stage_weather(weather))
+            enriched = enrich_plays(with_cell_and_hour(new), hours, codes, warehouse.zone)
+            table.partition(number).replace(enriched)
 
-    query = start_first_arrivals(
-        warehouse, "enrich", plays, ["id"], _BY_ARRIVAL, append, every, remember
-    )
+    query = start_first_arrivals(warehouse, "enrich", plays, ["id"], _BY_ARRIVAL, append, every)
     return Stream(query, table)
 
 
-def weather_lookups(
-    warehouse: Warehouse, plays: DataFrame, every: str | None = None, remember: str | None = None
-) -> Stream:
+def weather_lookups(warehouse: Warehouse, plays: DataFrame, every: str | None = None) -> Stream:
     """Queue one lookup the first time that a cell and play day appear, replays included."""
     wanted = plays.where(is_located()).select(
         *cell_columns(),
@@ -86,14 +76,12 @@ def weather_lookups(
 
     cell_day = [*CELL, "play_date"]
     query = start_first_arrivals(
-        warehouse, "weather_lookups", wanted, cell_day, ["requested_at"], append, every, remember
+        warehouse, "weather_lookups", wanted, cell_day, ["requested_at"], append, every
     )
     return Stream(query, queue)
 
 
-def hourly_cells(
-    warehouse: Warehouse, plays: DataFrame, every: str | None = None, remember: str | None = None
-) -> Stream:
+def hourly_cells(warehouse: Warehouse, plays: DataFrame, every: str | None = None) -> Stream:
     """Keep the plays and their duration per cell and play hour, counting each id once.
 
     A micro-batch rewrites only the play days it adds to. Each row notes the ``last_batch`` that
@@ -105,7 +93,7 @@ def hourly_cells(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_CELL_HOUR).agg(
             F.sum("play_count").alias("play_count"),
-            F.try_sum("total_duration_ms").alias("total_duration_ms"),
+            F.sum("total_duration_ms").alias("total_duration_ms"),
             F.max("last_batch").alias("last_batch"),
         )
 
@@ -114,7 +102,7 @@ def hourly_cells(
             *cell_columns(),
             hour_start("played_at").alias("hour_start"),
             F.lit(1).alias("play_count"),
-            F.col("duration_ms").alias("total_duration_ms"),
+            F.col("duration_ms").cast(DecimalType(38)).alias("total_duration_ms"),
             F.lit(number).cast("long").alias("last_batch"),
         )
         with cached(add_up(singles)) as additions:
@@ -123,7 +111,5 @@ def hourly_cells(
             due = additions.join(done, _CELL_HOUR, "left_anti")
             table.replace_partitions(add_up(due.unionByName(stored)))
 
-    query = start_first_arrivals(
-        warehouse, "hourly_cells", plays, ["id"], _BY_ARRIVAL, add, every, remember
-    )
+    query = start_first_arrivals(warehouse, "hourly_cells", plays, ["id"], _BY_ARRIVAL, add, every)
     return Stream(query, table)

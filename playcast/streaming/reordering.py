@@ -2,7 +2,8 @@
 
 A time is *settled* once every feed has been received ``max_lateness`` beyond it. This follows
 arrival times, not the phones' own: with an event-time watermark, one phone whose clock runs a
-year ahead would make the rows of all the others count as late.
+year ahead would make the rows of all the others count as late. A feed that lags more than
+``max_silence`` behind another is not waited for.
 """
 
 from __future__ import annotations
@@ -23,23 +24,15 @@ _MICROSECOND = timedelta(microseconds=1)
 _DAY_US = timedelta(days=1) // _MICROSECOND
 _BEFORE_ALL_TIME, _AFTER_ALL_TIME = -(2**63), 2**63 - 1
 
-# For a longer span it is cheaper to list all waiting days than to name each wanted one.
-_MAX_NAMED_DAYS = 100
-
 _PROGRESS = StructType().add("number", "long").add("feed", "string").add("received_us", "long")
 
 
-def greatest_lateness(rows: DataFrame, time: str) -> timedelta:
-    """The longest that any of ``rows`` took from ``time`` to ``received_at``."""
-    delay = F.unix_micros("received_at") - F.unix_micros(time)
-    return rows.agg(F.greatest(F.max(delay), F.lit(0))).first()[0] * _MICROSECOND
-
-
 class ReorderBuffer:
     """Releases each row once, in the micro-batch that settles its time ``at_us``.
 
-    A waiting row is written once, under its day, and is not rewritten however long it waits.
-    Rows that come after their time was settled are kept in ``too_late`` and never released.
+    A waiting row is written once, under its day, and goes when that day is settled. Rows that
+    come after their time was settled are kept in ``too_late``. A row without a time only shows
+    how far its feed has come.
     """
 
     def __init__(
@@ -49,9 +42,11 @@ class ReorderBuffer:
         schema: StructType,
         feeds: Sequence[str],
         max_lateness: timedelta,
+        max_silence: timedelta,
     ):
         self.feeds = feeds
         self.max_lateness = max_lateness
+        self.max_silence = max_silence
         self.too_late = warehouse.table(f"quarantine/{name}", schema, [BATCH])
         day = Partition("day", "long", F.expr(f"(at_us - pmod(at_us, {_DAY_US})) div {_DAY_US}"))
         self._waiting = warehouse.table(f"state/{name}/waiting", schema, [day, BATCH])
@@ -62,18 +57,23 @@ class ReorderBuffer:
         spark, time = batch.sparkSession, F.col("at_us")
         received = _by_feed(self._progress.before(number))
         since = self._settled_until(received)
-        news = batch.groupBy("feed").agg(F.unix_micros(F.max("received_at")), F.min(time)).collect()
-        for feed, latest, _ in news:
+        news = batch.groupBy("feed").agg(F.unix_micros(F.max("received_at")), F.some(time < since))
+        any_too_late = False
+        for feed, latest, has_too_late in news.collect():
             received[feed] = max(latest, received.get(feed, latest))
+            any_too_late |= bool(has_too_late)
         until = self._settled_until(received)
 
         early = batch.where(time >= until).withColumn(BATCH.name, F.lit(str(number)))
         reached = literal_rows(spark, [(number, *feed) for feed in received.items()], _PROGRESS)
+        # The micro-batch before this one is committed, so the days it settled are done with.
+        settled_days = [day for day in self._waiting_days() if day < since // _DAY_US]
         writes = [
             lambda: self._waiting.replace_partitions(early),
             lambda: self._progress.save(number, reached),
+            *[self._waiting.partition(day).clear for day in settled_days],
         ]
-        if any(earliest < since for _, _, earliest in news):
+        if any_too_late:
             late = batch.where(time < since)
             writes.append(lambda: self.too_late.partition(number).replace(late))
         in_parallel(spark, writes)
@@ -85,23 +85,28 @@ class ReorderBuffer:
         """The number of the latest micro-batch; ``None`` until a row has come."""
         return self._progress.last_two().agg(F.max("number")).first()[0]
 
+    def settled_after(self, number: int) -> int:
+        """The time before which all is settled after the latest micro-batch, ``number``."""
+        return self._settled_until(_by_feed(self._progress.after(number)))
+
     def waiting_after(self, number: int) -> DataFrame:
         """The rows that still wait after the latest micro-batch, ``number``."""
-        since = self._settled_until(_by_feed(self._progress.after(number)))
-        return self._waited(since, _AFTER_ALL_TIME)
+        return self._waited(self.settled_after(number), _AFTER_ALL_TIME)
 
     def _settled_until(self, received: dict[str, int]) -> int:
-        if len(received) < len(self.feeds):
+        if not received:
             return _BEFORE_ALL_TIME
-        return min(received.values()) - self.max_lateness // _MICROSECOND
+        slowest = min(received.get(feed, _BEFORE_ALL_TIME) for feed in self.feeds)
+        waited_out = max(received.values()) - self.max_silence // _MICROSECOND
+        return max(max(slowest, waited_out) - self.max_lateness // _MICROSECOND, _BEFORE_ALL_TIME)
+
+    def _waiting_days(self) -> list[int]:
+        return [int(day) for day in self._waiting.stored_partitions()]
 
     def _waited(self, since: int, until: int) -> DataFrame:
-        first, last = since // _DAY_US, until // _DAY_US
-        if last - first < _MAX_NAMED_DAYS:
-            rows = self._waiting.read_partitions(range(first, last + 1))
-        else:
-            rows = self._waiting.read(F.col("day").between(first, last))
-        return rows.where((F.col("at_us") >= since) & (F.col("at_us") < until))
+        days = [day for day in self._waiting_days() if since // _DAY_US <= day <= until // _DAY_US]
+        time = F.col("at_us")
+        return self._waiting.read_partitions(days, (time >= since) & (time < until))
 
 
 def _by_feed(progress: DataFrame) -> dict[str, int]:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from playcast.plans.warehouse import Warehouse
 from playcast.session import cached, in_parallel, scratch_path
+from playcast.sources.keyed_table import KeyedTable
 from playcast.sources.table import Partition, Table
 
 REPLAY_SLICES = 2
@@ -34,7 +35,7 @@ class Stream(NamedTuple):
     """A started streaming job and the table that it keeps."""
 
     query: StreamingQuery
-    table: Table
+    table: Table | KeyedTable
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
@@ -132,7 +133,7 @@ def replay(
 
     ``job`` takes one stream per table. The span of ``received_at`` is cut into equal slices. Each
     in turn is added to the folders that the streams read, and the job is started on its
-    checkpoint to catch up, so equal arrival times share a micro-batch.
+    checkpoint to catch up, so equal arrival times share a micro-batch. Rows without one are first.
     """
     spark = tables[0].sparkSession
     arrivals = reduce(DataFrame.union, [table.select("received_at") for table in tables])
@@ -140,9 +141,10 @@ def replay(
     first, last = (micros or 0 for micros in span)
     edges = [first + (last + 1 - first) * step // slices for step in range(slices + 1)]
 
+    arrival = F.coalesce("received_at", F.timestamp_micros(F.lit(first)))
     inboxes = [Table(spark, scratch_path(spark, "inbox"), table.schema) for table in tables]
     for begin, end in pairwise(F.timestamp_micros(F.lit(edge)) for edge in edges):
-        in_slice = (F.col("received_at") >= begin) & (F.col("received_at") < end)
+        in_slice = (arrival >= begin) & (arrival < end)
         deliveries = zip(inboxes, tables, strict=True)
         in_parallel(spark, [partial(box.append, rows.where(in_slice)) for box, rows in deliveries])
         stream = job(*[spark.readStream.schema(box.schema).parquet(box.path) for box in inboxes])

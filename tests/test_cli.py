@@ -8,7 +8,9 @@ import pytest
 
 from playcast import cli, queries, schemas
 from playcast.plans.dashboard import REPORTS
+from playcast.plans.late_signals import CapturedHistory
 from playcast.sources.inputs import INPUT_SCHEMAS
+from playcast.sources.raw_zone import NoRawFiles
 from playcast.streaming.jobs import StreamJob
 from tests.rows import (
     DAY,
@@ -89,10 +91,42 @@ def test_a_stream_catches_up_and_stores_its_one_row(spark, warehouse, run, input
     watched = inputs / "site" if job == StreamJob.LOAD_RAW_FOLDER else inputs
     warehouse.weather.create()
     warehouse.weather_codes.create()
-    settings = ["--max-lateness-hours=0", "--max-batch-bytes=1000000", "--remember=1 day"]
+    settings = ["--max-lateness-hours=1", "--max-batch-bytes=1000000"]
     run("stream", job, "--input", watched, *settings)
     if job == StreamJob.INGEST:
         assert warehouse.landed.read().count() == 1
     else:
         (table,) = Path(warehouse.root, "live").iterdir()
         assert spark.read.parquet(str(table)).count() == 1
+
+
+def test_a_day_without_files_fails_unless_that_is_allowed(warehouse, run, inputs):
+    wrong = ["--raw", inputs / "mistyped", "--provider", inputs / "weather_responses.parquet"]
+    run("init")
+    with pytest.raises(NoRawFiles):
+        run("daily", *wrong, "--day", DAY)
+    assert tuples(warehouse.run_log.read(), "status", "task_failed") == [("failure", "load_plays")]
+    run("daily", *wrong, "--day", DAY, "--allow-empty")
+
+
+def test_catching_up_loads_what_it_can_and_then_reports_the_rest(warehouse, run, inputs):
+    provider = ["--provider", inputs / "weather_responses.parquet"]
+    run("init")
+    with pytest.raises(NoRawFiles, match="2024-03-19"):
+        run("catch-up", "--raw", inputs / "site/bronze/plays", *provider)
+    warehouse.weather.clear()
+    run("fill-weather", *provider, "--zone", "Asia/Tokyo")
+    columns = ("total_plays", "avg_temp_f", "most_common_time_of_day")
+    assert tuples(warehouse.artist_mart.read(), *columns) == [(1, 60.0, "evening")]
+
+
+def test_the_commands_over_phone_signals(warehouse, run, inputs, capsys):
+    signals = ["--observations", inputs / "player_observations.parquet"]
+    signals += ["--deliveries", inputs / "gps_deliveries.parquet"]
+    run("init")
+    run("replay-signals", *signals)
+    assert tuples(CapturedHistory(warehouse).plays.read(), "track_id") == [("a",)]
+    run("listeners", *signals, "--provider", inputs / "weather_responses.parquet")
+    for device, is_shown in (("phone", True), ("Phone", False)):
+        run("listener", "--device", device)
+        assert ("Artist a" in capsys.readouterr().out) == is_shown

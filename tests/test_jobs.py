@@ -2,6 +2,8 @@
 
 import json
 import os
+from contextlib import nullcontext
+from datetime import timedelta
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -11,22 +13,27 @@ from playcast import cli, schemas
 from playcast.operators.marts import MARTS, plays_by_artist
 from playcast.operators.staging import PLAY_COLUMNS
 from playcast.plans import incremental, loads, runs
+from playcast.plans.late_signals import CapturedHistory
 from playcast.plans.loads import LoadMode
-from playcast.plans.models import published, silver_models, stored_silver, write_mart
+from playcast.plans.models import published, silver_models, stored_silver
 from playcast.plans.run_log import Run
 from playcast.plans.warehouse import Warehouse
 from playcast.sources.providers import RecordedProvider
 from playcast.sources.table import Table
 from tests import brute_force
 from tests.rows import (
+    DAY,
     HOUR,
     arrow,
     at,
     bag,
     frame,
+    observation,
     play,
     random_plays,
+    random_signals,
     raw_file,
+    request,
     response,
     tuples,
     weather_hour,
@@ -48,8 +55,8 @@ def plays_of(spark):
     return lambda *records: frame(spark, schemas.PLAYS, records)
 
 
-def stored_ids(table):
-    return sorted(id for (id,) in tuples(table.read(), "id"))
+def stored_ids(table, column="id"):
+    return sorted(id for (id,) in tuples(table.read(), column))
 
 
 def log_of(warehouse):
@@ -166,7 +173,8 @@ def test_a_merge_that_stops_between_two_folders_is_mended_by_the_next(warehouse,
     assert tuples(warehouse.staged_plays.read(), "played_at") == [(at(0),)]
 
 
-def test_a_stopped_refresh_still_reaches_every_affected_artist(spark, warehouse, codes, plays_of):
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_refresh_reaches_every_affected_artist(spark, warehouse, codes, plays_of, stops):
     history = plays_of(
         play("1", artist_name="Untouched", played_at=at(0)),
         play("2", artist_name="Gains weather"),
@@ -177,13 +185,16 @@ def test_a_stopped_refresh_still_reaches_every_affected_artist(spark, warehouse,
     warehouse.weather_codes.replace(codes)
     warehouse.weather.create()
     warehouse.plays.append(history)
-    write_mart(warehouse, "mart_plays_by_artist", stored_silver(warehouse)["plays_enriched"])
+    incremental.recount_artist_mart(warehouse)
 
     plays = plays_of(play("3", artist_name="Winner", played_at=at(0), **NEXT_DAY))
     hours = frame(spark, schemas.WEATHER, [weather_hour()])
-    with stopping(incremental, "upsert_artists"), pytest.raises(Stop):
-        incremental.refresh_artist_mart(warehouse, plays, hours)
-    assert dict(tuples(incremental.refresh_artist_mart(warehouse, plays, hours))) == {
+    if stops:
+        with stopping(incremental, "upsert_artists"), pytest.raises(Stop):
+            incremental.refresh_artist_mart(warehouse, plays, hours)
+    with nullcontext() if stops else stopping(incremental, "recount_artist_mart"):
+        changes = incremental.refresh_artist_mart(warehouse, plays, hours)
+    assert dict(tuples(changes)) == {
         "Gains weather": "updated",
         "Beaten": "removed",
         "Reloaded away": "removed",
@@ -203,10 +214,78 @@ def test_a_small_refresh_sees_the_rivals_for_its_ids_and_changes_nobody_else(
     warehouse.weather_codes.replace(codes)
     stored = [*bystanders, beaten_by_a_bystander, play("f", artist_name="Few")]
     warehouse.plays.append(plays_of(*stored))
-    write_mart(warehouse, "mart_plays_by_artist", stored_silver(warehouse)["plays_enriched"])
+    incremental.recount_artist_mart(warehouse)
 
     news = plays_of(play("new", artist_name="Few", **NEXT_DAY))
     changes = incremental.refresh_artist_mart(warehouse, news, frame(spark, schemas.WEATHER, []))
     assert tuples(changes) == [("Few", "updated")]
     totals = tuples(warehouse.artist_mart.read(), "artist_name", "total_plays")
     assert sorted(totals) == [("Bystander", 9), ("Few", 2)]
+
+
+def test_channels_that_begin_alike_are_compacted_apart(spark, warehouse):
+    channels = [f"{stem}_v{n}" for stem in ("partner_import", "é" * 300) for n in (1, 2)]
+    for channel in channels:
+        files = frame(spark, schemas.RAW_FILES, [raw_file(play("p", source=channel))])
+        loads.compact_raw_zone(warehouse, files, "batch")
+    assert sorted(tuples(warehouse.compacted.read(), "source")) == [(name,) for name in channels]
+
+
+def test_files_requests_and_signals_of_one_day_keep_each_others_plays(
+    spark, warehouse, codes, plays_of
+):
+    warehouse.weather_codes.replace(codes)
+    warehouse.plays.append(plays_of(play("stored", track_id="stored")))
+    provider = RecordedProvider(frame(spark, schemas.WEATHER_RESPONSES, []))
+    heard = [observation(0, "heard"), observation(200, None)]
+    no_fixes = frame(spark, schemas.GPS_DELIVERIES, [])
+    signals = frame(spark, schemas.PLAYER_OBSERVATIONS, heard), no_fixes
+    posted = [request(1, raw_file(play("posted", track_id="posted"))["body"][1:-1])]
+
+    runs.run_signals(warehouse, *signals, provider, "batch")
+    runs.run_requests(warehouse, frame(spark, schemas.PLAY_REQUESTS, posted), provider, "batch")
+    runs.run_signals(warehouse, *signals, provider, "batch")
+    assert stored_ids(warehouse.plays, "track_id") == ["heard", "posted", "stored"]
+    loads.load_plays(warehouse, plays_of(play("filed", track_id="filed")))
+    assert stored_ids(warehouse.plays, "track_id") == ["filed", "heard", "posted"]
+
+
+def test_catching_up_runs_only_the_days_that_need_it(spark, warehouse, codes, plays_of):
+    def on_day(day, id):
+        return play(id, received_at=at((11 + 24 * day) * HOUR))
+
+    warehouse.weather_codes.replace(codes)
+    warehouse.plays.append(plays_of(on_day(0, "no raw"), on_day(1, "whole"), on_day(3, "half")))
+    landed = [raw_file(on_day(1, "whole")), raw_file(on_day(3, "half"), on_day(3, "rest"))]
+    files = frame(spark, schemas.RAW_FILES, [*landed, raw_file(on_day(4, "cut")) | {"body": "["}])
+    provider = RecordedProvider(frame(spark, schemas.WEATHER_RESPONSES, [response(1)]))
+
+    done = runs.catch_up(warehouse, files, provider, last="2024-03-23")
+    outcomes = ["kept", "kept", "no_files", "loaded", "loaded", "no_files"]
+    assert done.outcomes == {DAY + timedelta(n): outcome for n, outcome in enumerate(outcomes)}
+    assert bag(warehouse.run_log.read(), "task_failed") == {(None,): 2, ("load_plays",): 2}
+    again = runs.catch_up(warehouse, files, provider, "2024-03-21", "2024-03-21")
+    assert list(again.outcomes.values()) == ["kept"]
+    assert stored_ids(warehouse.plays) == ["half", "no raw", "rest", "whole"]
+
+
+def test_signals_replayed_in_any_pieces_give_the_plays_of_all(spark, warehouse):
+    observations, deliveries = random_signals(seed=14)
+    history, columns = CapturedHistory(warehouse), ("device_id", "committed_at", "latitude")
+
+    def replay(piece):
+        return history.replay(
+            frame(spark, schemas.PLAYER_OBSERVATIONS, observations[piece::3]),
+            frame(spark, schemas.GPS_DELIVERIES, deliveries[piece::3]),
+        )
+
+    replay(2)
+    before = bag(history.plays.read(), *columns)
+    with stopping(Table, "replace_partitions"), pytest.raises(Stop):
+        replay(0)
+    assert bag(history.plays.read(), *columns) == before
+    assert len(bag(replay(0), "merge_action")) == 3
+    replay(1)
+    assert replay(0).isEmpty()
+    expected = brute_force.located_plays(observations, deliveries)
+    assert bag(history.plays.read(), *columns) == bag(expected, *columns)

@@ -42,9 +42,18 @@ def test_a_hot_key_is_spread_even_if_its_clock_stands_still(spark):
     assert largest_window(ordered_groups(rows, ["key"], ["time", "id"])) < 15_000
 
 
-def test_a_mass_of_copies_is_merged_where_allowed(spark):
+def test_a_mass_of_copies_is_spread_and_kept(spark):
     rows = spark.range(150_000).selectExpr("0 AS key", "if(id % 3 = 0, -1, id) AS step")
-    assert largest_window(ordered_groups(rows, ["key"], ["step"], copies_matter=False)) < 15_000
+    groups = ordered_groups(rows, ["key"], ["step"])
+    assert largest_window(groups) < 15_000 and groups.rows.count() == 150_000
+
+
+def test_an_asof_join_keeps_copies(spark, splitting):
+    rows = spark.range(60).selectExpr("0 AS key", "id % 20 AS time", "0 AS n")
+    facts = spark.range(4).selectExpr("0 AS key", "id % 2 * 10 + 5 AS since", "0 AS n")
+    orders = {"rows_order": ("time", "n"), "facts_order": ("since", "n")}
+    joined = joins.asof_join(rows, facts, ["key"], **orders, name="fact")
+    assert bag(joined, "fact.since") == {(None,): 15, (5,): 30, (15,): 15}
 
 
 def test_numbering_without_groups_has_no_gaps(spark, splitting):

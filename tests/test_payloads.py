@@ -36,7 +36,7 @@ FIELD_CASES = [
     ("duration_ms", "92233720368547758070e-1", 2**63 - 1),
     ("duration_ms", "0.00120E+4", 12),
     ("duration_ms", "0e99999999999999999999", 0),
-    *[("duration_ms", text, REJECTED) for text in ("9223372036854775808e0", "1e-400", "1e9999999999")],
+    *[("duration_ms", text, REJECTED) for text in (f"{2**63}e0", "1e-400", "1e9999999999")],
     ("latitude", '{"é": 1, "ü": 2, "ü": [3]}', REJECTED),
     ("latitude", "[1]", REJECTED),
     ("track_name", r'"a\": \"b\": 1"', 'a": "b": 1'),

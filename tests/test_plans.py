@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playcast import queries, schemas
-from playcast.operators import enrichment, joins, quality
+from playcast.learning.recommendations import with_factor_ids
+from playcast.operators import enrichment, joins, quality, transitions
 from playcast.operators.staging import stage_weather, with_cell_and_hour
-from playcast.plans.models import published
+from playcast.plans.models import joined_once, published
 from playcast.queries.common import silver
 from playcast.sources import raw_zone
 from playcast.sources.inputs import read_input
@@ -104,3 +105,37 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_count(large_cluster, p
     joined = joins.join_summary(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_all_checks_share_one_weather_join(large_cluster, folder, plan_of):
+    with joined_once(silver(large_cluster, folder)) as models:
+        plan = plan_of(quality.run_checks(models), "formatted")
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+    assert len(set(re.findall(r"Right keys \[4\]: .*", plan))) == 1
+
+
+def test_the_latest_plays_read_only_the_weather_of_their_days(large_cluster, folder, plan_of):
+    plan = plan_of(QUERIES["recent_plays"](large_cluster, folder), "formatted")
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(date,", plan)
+
+
+def test_a_hot_origin_is_split_in_every_step_of_the_rank(large_cluster, plan_of):
+    graph = large_cluster.range(60_000, numPartitions=8).selectExpr(
+        "md5(string(if(id % 3 = 0, 0, id))) AS origin",
+        "md5(string(id)) AS artist_name",
+        "0.5 AS share",
+        "false AS dead_end",
+    )
+    weights = graph.select("artist_name", F.lit(1.0).alias("weight"))
+    for _ in range(3):
+        weights = transitions.flow_step(graph, weights)
+    assert weights.toArrow().num_rows == 60_000
+    assert plan_of(weights).count("skew=true") == 3
+
+
+def test_a_hot_artist_is_fitted_in_shares_and_no_id_is_shared(spark):
+    pairs = spark.range(900).selectExpr("id div 3 AS device_id", "id % 3 * id AS artist_name")
+    numbered = with_factor_ids(pairs, max_pairs=50)
+    for number, name in (("user", "device_id"), ("item", "artist_name")):
+        groups = numbered.groupBy(number).agg(F.count("*"), F.count_distinct(name)).collect()
+        assert all(size < 80 and names == 1 for _, size, names in groups)

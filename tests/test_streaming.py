@@ -1,5 +1,6 @@
 """Streams give the batch result for any split into micro-batches, restarts and repeats included."""
 
+import random
 from collections import Counter
 from datetime import timedelta
 from functools import partial
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playcast import schemas
 from playcast.functions.grid import CELL
 from playcast.operators.marts import plays_by_artist
+from playcast.operators.recommits import COMMIT_COLUMNS, repeated_commits
 from playcast.operators.staging import with_cell_and_hour
 from playcast.plans.models import silver_models
 from playcast.sources import raw_zone
@@ -101,15 +103,23 @@ def test_dedup_keeps_first_arrivals(warehouse, feed):
     assert bag(feed(partial(plays.dedup, warehouse), PLAY_BATCHES)) == bag(FIRST_ARRIVALS)
 
 
-def test_a_long_memory_changes_nothing_and_a_short_one_forgets(warehouse, feed):
+def test_no_delay_loses_a_new_id_or_revives_an_old_one(warehouse, feed):
     def on_day(day, id):
         return play(id, received_at=at(day * 24 * HOUR))
 
-    job = partial(plays.dedup, warehouse, remember="5 days")
-    assert bag(feed(job, PLAY_BATCHES)) == bag(FIRST_ARRIVALS)
-    weeks_later = [[on_day(20, "new")], [on_day(21, "new"), on_day(21, "hot")]]
-    found = feed(job, (schemas.PLAYS, weeks_later))
-    assert bag(found) == bag([*FIRST_ARRIVALS, on_day(20, "new"), on_day(21, "hot")])
+    batches = [[on_day(0, "old")], [on_day(400, "new")], [on_day(1, "delayed"), on_day(401, "old")]]
+    found = feed(partial(plays.dedup, warehouse), (schemas.PLAYS, batches))
+    assert bag(found) == bag([on_day(0, "old"), on_day(400, "new"), on_day(1, "delayed")])
+
+
+def test_a_sum_beyond_bigint_survives_between_batches(warehouse, feed):
+    durations = [[2**62, 2**62], [-(2**62), 5]]
+    batches = [
+        [play(f"{batch}-{n}", duration_ms=ms) for n, ms in enumerate(own)]
+        for batch, own in enumerate(durations)
+    ]
+    found = feed(partial(plays.hourly_cells, warehouse), (schemas.PLAYS, batches))
+    assert tuples(found, "total_duration_ms") == [(2**62 + 5,)]
 
 
 def test_enrichment_equals_the_batch_view_of_first_arrivals(spark, warehouse, feed, codes):
@@ -158,6 +168,20 @@ def test_the_live_mart_takes_back_beaten_records(spark, warehouse, feed, codes):
     assert bag(found) == bag(plays_by_artist(enriched))
 
 
+def test_a_batch_of_the_live_mart_touches_only_what_it_changes(spark, warehouse, feed, codes):
+    job = LiveArtistMart(warehouse, frame(spark, schemas.WEATHER, WEATHER), codes)
+    past = [play(f"p{n}", track_id=f"t{n}", played_at=at(-n * 24 * HOUR)) for n in range(1, 30)]
+    feed(job.start, (schemas.PLAYS, [past, [play("today", artist_name="Other")]]))
+    state = Path(warehouse.root, "state/live_artist_mart")
+    # Damage, made up for the test, on which any read of the ledger's earlier days would fail.
+    for file in state.glob("ledger/*/number=0/*.parquet"):
+        file.write_text("unreadable")
+
+    found = feed(job.start, (schemas.PLAYS, [[play("new"), play("today", played_at=at(9))]]))
+    assert tuples(found, "artist_name", "total_plays", "unique_tracks") == [("Artist", 32, 29)]
+    assert pq.read_table(state / "sums/page=0").num_rows < 10
+
+
 def request_batches():
     good = raw_file(play("p"))["body"][1:-1]
     batches = [
@@ -253,7 +277,7 @@ def test_a_drained_stream_can_go_on_and_sets_aside_what_is_too_late(warehouse, f
     assert tuples(job.too_late.read(), "seq") == [(50,)]
 
 
-def test_a_waiting_signal_is_written_once_and_released_on_its_own_day(warehouse, feed):
+def test_a_waiting_signal_is_written_once_released_on_its_day_and_then_removed(warehouse, feed):
     day = 24 * HOUR
     job = devices.QualifiedPlays(warehouse, timedelta(days=2))
     fast_clock = [
@@ -267,4 +291,62 @@ def test_a_waiting_signal_is_written_once_and_released_on_its_own_day(warehouse,
     for days, settled in ((3, []), (4, ["a"]), (303, ["a", "f"])):
         found = feed(job.start, (schemas.PLAYER_OBSERVATIONS, [[observation(days * day, None)]]))
         assert sorted(track for (track,) in tuples(found, "track_id")) == settled
-    assert waiting and all(file.exists() for file in waiting)
+        if days == 3:
+            assert len(waiting) == 3 and all(file.exists() for file in waiting)
+    assert [file.parts[-3] for file in waiting if file.exists()] == ["day=20100"]
+
+
+@pytest.mark.parametrize("fixes", [[], [delivery(1_000, (1.0, 1.0, 900.0))]])
+def test_neither_bad_fixes_nor_a_silent_feed_stop_the_clock(warehouse, feed, fixes):
+    patience = timedelta(days=1) if fixes else timedelta(seconds=500)
+    found = feed(
+        devices.CapturedPlays(warehouse, timedelta(0), max_silence=patience).start,
+        (
+            schemas.PLAYER_OBSERVATIONS,
+            [[observation(0, "a"), observation(200, None), observation(1_000, None)]],
+        ),
+        (schemas.GPS_DELIVERIES, [fixes]),
+    )
+    assert tuples(found, "track_id", "latitude") == [("a", None)]
+
+
+def test_signals_that_were_too_late_count_after_a_replay(spark, warehouse, feed):
+    signals = random_signals(seed=12)
+    kinds = (schemas.PLAYER_OBSERVATIONS, schemas.GPS_DELIVERIES)
+    batches = [by_arrival(rows, 15_000, 30_000) for rows in signals]
+    for first, second, _ in batches:
+        second += first[::4]
+        del first[::4]
+    job = devices.CapturedPlays(warehouse, timedelta(minutes=10))
+
+    feed(job.start, *[(kind, own[:2]) for kind, own in zip(kinds, batches)])
+    assert not job.too_late.read().isEmpty()
+    job.finish(*[frame(spark, kind, own[0] + own[1]) for kind, own in zip(kinds, batches)])
+    feed(job.start, *[(kind, own[2:]) for kind, own in zip(kinds, batches)])
+    assert job.too_late.read().isEmpty()
+    expected = brute_force.located_plays(*signals)
+    assert bag(job.drain(), *COMMIT, "latitude") == bag(expected, *COMMIT, "latitude")
+
+
+def test_an_idle_device_is_not_carried_through_a_batch(warehouse, feed):
+    job = devices.QualifiedPlays(warehouse, timedelta(0))
+    idle = [observation(0, "a", device_id=f"idle {n}") for n in range(5)]
+    ticks = [observation(second, "b") for second in (10, 20, 30)]
+    feed(job.start, (schemas.PLAYER_OBSERVATIONS, [[*idle, ticks[0]], ticks[1:2], ticks[2:]]))
+    page = pq.read_table(Path(warehouse.root, "state", job.name, "carried/page=0"))
+    assert page["device_id"].to_pylist() == ["phone"]
+
+
+def test_repeated_commits_equal_the_batch_rule_wherever_a_run_is_cut(spark, warehouse, feed):
+    pick, observations = random.Random(13).choice, []
+    for device in range(300):
+        clock, duration = 0, pick([100_000, 100_000, 200_000, 400_000, 0, 2**62])
+        for seq in range(30):
+            clock += pick([0, 25, 25, 50, 100])
+            status, kind = pick(["playing", "playing", "paused"]), pick(["song"] * 4 + ["other"])
+            sent = {"device_id": str(device), "seq": seq, "duration_ms": duration}
+            observations.append(observation(clock, "a", status, item_kind=kind, **sent))
+    job = devices.RepeatedCommits(warehouse, timedelta(seconds=100))
+    feed(job.start, (schemas.PLAYER_OBSERVATIONS, by_arrival(observations, 400, 460, 800)))
+    expected = repeated_commits(frame(spark, schemas.PLAYER_OBSERVATIONS, observations))
+    assert bag(job.drain(), *COMMIT_COLUMNS) == bag(expected)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from playcast import session
+from playcast.sources.keyed_table import KeyedTable
 from playcast.sources.table import Partition, SchemaMismatch, Table
 from tests.rows import frame, tuples
 
@@ -60,7 +61,7 @@ def cluster_session(**settings):
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     spark, chosen = cluster_session(**{session.CHECKPOINT_DIR: "hdfs:///shared/"})
-    assert session.scratch_path(spark, "job").startswith("hdfs:///shared/job-")
+    assert session.shared_folder(spark) == "hdfs:///shared/"
     assert chosen == ["hdfs:///shared/"]
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):
         session.shared_folder(cluster_session()[0])
@@ -102,3 +103,35 @@ def test_an_append_does_not_publish_what_a_killed_job_left_behind(table, rows, t
     shutil.copytree(tmp_path / "table/folder=c", leftover)
     table.append(rows((5, "a")))
     assert sorted(tuples(table.read(), "key")) == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_scratch_paths_lie_in_the_shared_folder(spark):
+    assert session.scratch_path(spark, "job").startswith(session.shared_folder(spark))
+
+
+@pytest.mark.parametrize("layout", [[], [Partition("folder", "string")]])
+def test_a_replacement_that_fails_midway_leaves_the_old_rows(spark, rows, tmp_path, layout):
+    stored = Table(spark, str(tmp_path / "a table"), SCHEMA, layout)
+    stored.replace(rows((1, "a"), (2, "b/ %")))
+    with pytest.raises(Exception, match="key must not be null"):
+        stored.replace(rows((3, "a"), (None, "c")).repartition(2))
+    assert sorted(tuples(stored.read(), "key")) == [(1,), (2,)]
+    for keys in ([4], []):
+        stored.replace(rows(*[(key, "a") for key in keys]))
+        assert tuples(stored.read(), "key") == [(key,) for key in keys]
+
+
+def test_a_keyed_table_equals_a_dict_and_keeps_few_pages(spark, rows, tmp_path):
+    stored, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
+    for number in range(9):
+        assert dict(tuples(stored.before(number), "key", "folder")) == expected
+        gone = 3 * number % 5
+        changes = rows(*[(key, str(number)) for key in {number % 4, gone}])
+        for _ in range(2):
+            stored.upsert(number, changes.withColumn("removed", changes.key == gone))
+        expected[number % 4] = str(number)
+        expected.pop(gone, None)
+        assert dict(tuples(stored.read(), "key", "folder")) == expected
+    stored.amend(8, rows((0, "amended")))
+    assert dict(tuples(stored.before(9), "key", "folder")) == expected | {0: "amended"}
+    assert len(list(tmp_path.glob("page=*"))) == 4
