@@ -11,6 +11,7 @@ travels once per block like any other.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from itertools import count, pairwise
 
@@ -39,7 +40,7 @@ from playcast.llm.arrays import (
     whole_runs,
 )
 from playcast.llm.storage import shuffle_partitions
-from playcast.llm.tasks import share, whole_text
+from playcast.llm.tasks import leaving_no_memory, share, whole_text
 from playcast.llm.tokenizing import Cuts, WordTable, allows
 
 BLOCK_WORDS = 3_000_000
@@ -49,6 +50,9 @@ _MAX_SHARDS = 8192
 _WORDS_PER_BATCH = 1 << 18
 _REQUEST_BYTES_AT_ONCE = 2 << 20
 
+# Handing a row to Python costs far more than joining it, so each row brings several ids.
+_IDS_PER_ROW = 8
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id`` and ``ids``, as ``tokenizer.encode(text, add_special_tokens=False)`` has them.
@@ -72,6 +76,7 @@ def _word_blocks(split: DataFrame, block_words: int) -> DataFrame:
     """Per block: its distinct ``words``, their ``shards``, and the ``codes`` of all positions."""
     n_shards = min(shuffle_partitions(split.sparkSession), _MAX_SHARDS)
 
+    @leaving_no_memory
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, numbers = TaskContext.get().partitionId(), count()
         for batch in batches:
@@ -99,6 +104,7 @@ def _word_blocks(split: DataFrame, block_words: int) -> DataFrame:
 def _requests(word_blocks: DataFrame) -> DataFrame:
     """A row for each block and shard, with the words that the one asks of the other."""
 
+    @leaving_no_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
@@ -119,13 +125,16 @@ def _requests(word_blocks: DataFrame) -> DataFrame:
 
 def _encode_distinct(requests: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Answer each request with the ``ids`` of its words and the ``sizes`` of their lists."""
-    table = share(requests.sparkSession, WordTable(tokenizer))
+    empty_table = share(requests.sparkSession, WordTable(tokenizer))
 
+    @leaving_no_memory
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # No other task is asked for these words, so the table ends with this one.
+        table = copy.copy(empty_table.value)
         for batch in batches:
             for rows in blocks(pc.binary_length(batch["words"]).to_numpy(), _REQUEST_BYTES_AT_ONCE):
                 asked = [unpack_strings(words) for words in batch["words"][rows].to_pylist()]
-                ids = table.value.ids_of(pa.concat_arrays(asked))
+                ids = table.ids_of(pa.concat_arrays(asked))
                 parts = [ids[a:b] for a, b in pairwise(bounds_of([len(words) for words in asked]))]
                 yield pa.record_batch(
                     {
@@ -154,6 +163,7 @@ def _ids_by_code(block: pa.StructScalar) -> pa.Array:
     return ids.take(sort_with_order(order)[1])
 
 
+@leaving_no_memory
 def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
@@ -174,13 +184,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     put together again without a shuffle.
     """
     vocabulary = tokenizer.get_vocab()
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    listed = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    pieces = encoded.sparkSession.createDataFrame(listed)
     others = encoded.drop("ids", "decoded")
-    tokens = encoded.select(
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    strips = encoded.select(
         F.struct(*[others[n] for n in range(len(others.columns))]).alias("row"),
-        F.posexplode_outer("ids").alias("position", "id"),
-    ).fillna({"position": 0})
-    named = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+        F.transform(firsts, lambda first: F.slice("ids", first, _IDS_PER_ROW)).alias("strips"),
+    ).select("row", F.posexplode_outer("strips").alias("position", "ids"))
+    names = [f"piece_{n}" for n in range(_IDS_PER_ROW)]
+    for n, name in enumerate(names):
+        keyed = strips.withColumn("id", F.get("ids", n))
+        strips = keyed.join(F.broadcast(pieces), "id", "left").withColumnRenamed("piece", name)
     decoder = tokenizer.decoder
 
     def starts(batch: pa.RecordBatch) -> np.ndarray:
@@ -191,8 +206,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             positions, firsts = batch["position"].to_numpy(), starts(batch)
             if ((np.diff(positions, prepend=-1) != 1) & (positions > 0)).any():
                 raise RuntimeError("the join did not keep the tokens in order")
-            known = bounds_of(np.asarray(batch["piece"].is_valid()))
-            lists = as_lists(batch["piece"].drop_null(), known[np.append(firsts, len(batch))])
+            found = batch["pieces"].flatten()
+            known = bounds_of(np.asarray(found.is_valid()))
+            lists = as_lists(found.drop_null(), known[_IDS_PER_ROW * np.append(firsts, len(batch))])
             if decoder is None:
                 texts = pc.binary_join(lists, " ")
             else:
@@ -202,4 +218,5 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     once = F.when(F.col("position") == 0, F.col("row")).alias("row")
     schema = StructType(list(others.schema.toNullable())).add("decoded", "string")
-    return named.select(once, "position", "piece").mapInArrow(assemble, schema)
+    named = strips.select(once, "position", F.array(*names).alias("pieces"))
+    return named.mapInArrow(assemble, schema)

@@ -19,6 +19,8 @@ BLOCK_BYTES = 4 << 20
 # Rows of a few numbers or a short name each; this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def whole_text(name: str = "text") -> Column:
     """The column ``name`` as the operators see it: never null, and valid UTF-8."""
@@ -55,6 +57,16 @@ def of_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     return F.arrow_udf(by_block, returns).asNondeterministic()(whole_text())
 
 
+def leaving_no_memory(work: BatchFunction) -> BatchFunction:
+    """``work``, after which Arrow gives back its pool, for jobs that leave many workers idle."""
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidily
+
+
 class _WithItsCode:
     def __init__(self, value: object):
         self.value = value
