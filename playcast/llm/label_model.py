@@ -18,6 +18,10 @@ _ITERATIONS = 30
 # tends to keep it. So the fit is run with the dependencies let in at each of these iterations.
 _FIRST_DEPENDENT_ITERATIONS = (0, 3)
 
+# Where a tree cannot describe the votes, the many unlabelled rows would bend the classes to fit
+# them. Labelled rows count this many times to hold the classes in place (Nigam and others, 2000).
+_LABELLED_WEIGHT = 20
+
 # Imagined rows, by label and vote. They keep rates off zero and say which class is the toxic one.
 _PRIOR_ROWS = np.array([[1.0, 0.02], [1.0, 0.1]])
 
@@ -38,6 +42,7 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> LabelModel:
         """Fit to ballots: their ``votes`` of 0 or 1, number of ``rows`` and label, or NaN."""
+        rows = np.where(np.isnan(labels), rows, _LABELLED_WEIGHT * rows)
 
         def fitted(first_dependent: int) -> LabelModel:
             toxic = 1 - _CLEAN_WITHOUT_VOTES * _CLEAN_PER_VOTE ** votes.sum(axis=1)

@@ -48,7 +48,7 @@ _COPY_SHINGLE_WORDS = 5
 # is in this many toxic texts. Texts longer than the last figure count as if cut down to it.
 _MIN_GAIN, _MIN_PRECISION, _MIN_TOXIC_TEXTS, _FULL_WEIGHT_WORDS = 8.0, 0.6, 1.5, 500
 
-_RIDGE, _STEPS = 0.01, 600
+_RIDGE, _STEPS = 0.002, 1000
 
 
 class _Examples(NamedTuple):
@@ -187,7 +187,8 @@ def _telling_terms(texts: DataFrame) -> list[str]:
             )
 
     sums = [F.sum(name).alias(name) for name in ("toxic", "total")]
-    used = texts.select("text", "target").mapInArrow(uses, "word string, toxic double, total double")
+    fields = "word string, toxic double, total double"
+    used = texts.select("text", "target").mapInArrow(uses, fields)
     words = checkpoint(used.groupBy("word").agg(*sums))
     all_toxic, everything = words.agg(*sums).first()
     usual = ((all_toxic or 0) + 1) / ((everything or 0) + 2)
@@ -267,9 +268,8 @@ def _logistic_regression(examples: _Examples) -> tuple[np.ndarray, float]:
     for step in range(_STEPS):
         weights, bias = ahead[:-1], ahead[-1]
         errors = sigmoid(bias + examples.per_text(weights)) - examples.targets
-        slope = np.append(
-            examples.per_term(errors) + _RIDGE * weights, errors.sum() + sigmoid(bias) - prior_target
-        )
+        bias_slope = errors.sum() + sigmoid(bias) - prior_target
+        slope = np.append(examples.per_term(errors) + _RIDGE * weights, bias_slope)
         moved = ahead - slope / curvature
         moved[:-1] = moved[:-1].clip(0) * allowed
         fitted, ahead = moved, moved + step / (step + 3) * (moved - fitted)
