@@ -7,6 +7,8 @@ repeated rows and empty tables is said at the operator that it calls.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from playcast.llm.language_id import LanguageFilters
 from playcast.llm.queries import held_out, read_table, round_trip_digests
 from playcast.llm.simhash import drop_near_duplicates
 from playcast.llm.toxicity import ToxicityModel
-from playcast.session import scratch_path
+from playcast.session import build_session, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those unlike every language of the corpus."""
+    """Drop the documents without letters, and those that no one language of the corpus fits."""
     return LanguageFilters.train(docs.where(~held_out(4, 2))).keep_recognised(docs)
 
 
@@ -56,8 +58,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, and return the result of the last.
 
-    Each stage is written as Parquet under the new folder ``output``, by default one in the
-    session's shared folder, and the next reads it from there.
+    Each stage is written as Parquet under the new folder ``output``, and the next reads it from
+    there. By default that is a scratch folder, which lasts as long as this process.
     """
     output = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
@@ -65,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()

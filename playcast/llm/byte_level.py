@@ -69,7 +69,8 @@ class TextEncoder(WordTable):
         if not is_plain.any():
             return super()._encode(words)
         listed = "!".join(words.filter(is_plain).to_numpy(zero_copy_only=False))
-        ((spelled, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(listed)
+        bytes_as_characters = ByteLevel(add_prefix_space=False, use_regex=False)
+        ((spelled, _),) = bytes_as_characters.pre_tokenize_str(listed)
         pieces = list(map(self.tokenizer.model.tokenize, spelled.split("!")))
         ids = np.array([piece.id for own in pieces for piece in own], self.id_type)
         plain = as_lists(ids, bounds_of([len(own) for own in pieces]))

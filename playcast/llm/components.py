@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcast.operators.joins import join_summary
-from playcast.session import checkpoint
+from playcast.session import written
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -27,9 +27,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     never grow in number and long chains halve. Nodes meet only in ``min`` aggregates and in joins
     that Spark can split, so a component may hold any share of them.
     """
-    links = checkpoint(links.where(F.col("node") > F.col("root")).distinct())
+    links = written(links.where(F.col("node") > F.col("root")).distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     return links
 
 

@@ -26,6 +26,9 @@ from playcast.llm.words import NOT_ALPHABETIC, split_words
 
 UNDETERMINED = "und"
 
+# Below this, a text is in no learned language or is an even mixture of several.
+MIN_SCORE = 0.65
+
 # With 256 KiB per language, this bounds the broadcast filters.
 MAX_LANGUAGES = 512
 
@@ -119,7 +122,7 @@ class LanguageFilters:
         return found.select("doc_id", "found.*")
 
     def keep_recognised(
-        self, docs: DataFrame, min_score: float = 0.3, wanted: Collection[str] | None = None
+        self, docs: DataFrame, min_score: float = MIN_SCORE, wanted: Collection[str] | None = None
     ) -> DataFrame:
         """The documents in a ``wanted`` language, by default any learned, with ``min_score``.
 
@@ -150,10 +153,10 @@ class LanguageFilters:
         best, best_share = np.full(len(texts), len(self.languages)), np.full(len(texts), -np.inf)
         for n, false_rate in enumerate(self.false_positive_rates):
             hits = sum(reduce_lists(masks[:, n // 8] >> n % 8 & 1, at) for masks, at in found)
-            share = (per_text(hits) / n_ngrams - false_rate) / max(1 - false_rate, 1e-9)
-            share = share.clip(0, 1)
-            better = has_letter & (share > best_share)
-            best[better], best_share[better] = n, share[better]
+            beyond_chance = per_text(hits) / n_ngrams - false_rate
+            true_share = (beyond_chance / max(1 - false_rate, 1e-9)).clip(0, 1)
+            better = has_letter & (true_share > best_share)
+            best[better], best_share[better] = n, true_share[better]
         names = pa.array([*self.languages, UNDETERMINED])
         return as_struct(lang_pred=names.take(best), score=best_share.clip(0))
 
@@ -183,8 +186,8 @@ def _ngram_counts(sample: DataFrame) -> DataFrame:
 
 def _filter_words(rates: DataFrame, min_share: float) -> DataFrame:
     """The non-zero 64-bit words of each language's filter."""
-    highest = F.max("rate").over(Window.partitionBy("key"))
-    contained = rates.withColumn("share", F.col("rate") / highest).where(F.col("share") >= min_share)
+    of_highest = F.col("rate") / F.max("rate").over(Window.partitionBy("key"))
+    contained = rates.withColumn("share", of_highest).where(F.col("share") >= min_share)
     slots = [F.shiftrightunsigned("key", shift).bitwiseAND(_SLOTS - 1) for shift in _SLOT_SHIFTS]
     return (
         contained.select("language", F.explode(F.array(*slots)).alias("slot"))

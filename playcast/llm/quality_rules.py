@@ -120,7 +120,8 @@ def _repetition(words: Words, codes: np.ndarray, n_distinct: int) -> dict[str, n
     np.maximum.at(top_word, owners[order[heads]], np.diff(np.flatnonzero(np.append(heads, True))))
 
     starts = np.flatnonzero(owners[:-2] == owners[2:])
-    order, heads = _equal_within_text(codes[starts] * n_distinct + codes[starts + 1], owners[starts])
+    pairs = codes[starts] * n_distinct + codes[starts + 1]
+    order, heads = _equal_within_text(pairs, owners[starts])
     # Only a pair of words that comes again can begin a run of three that does.
     again = ~(heads & np.roll(heads, -1))
     starts, pairs = starts[order[again]], heads.cumsum()[again]
@@ -227,7 +228,9 @@ def ablation(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     ``_regained`` would be kept if the policy gave up the rule, and ``_lost`` would go if it took
     the rule up.
     """
-    rules = [F.struct(F.lit(name).alias("name"), F.lit(n).alias("bit")) for name, n in _BITS.items()]
+    rules = [
+        F.struct(F.lit(name).alias("name"), F.lit(bit).alias("bit")) for name, bit in _BITS.items()
+    ]
     fails = F.col("failed_bits").bitwiseAND(F.col("bit")) != 0
     conditions = {
         "failing": fails,

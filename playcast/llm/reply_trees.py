@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playcast.llm.tasks import whole_text
 from playcast.operators.ranking import first_per_group, numbered, top_per_group
-from playcast.session import checkpoint
+from playcast.session import checkpoint, written
 
 
 def as_replies(turns: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     rooted, jumps = _climb(nodes.select("node", "above", "total", F.lit(1).cast("long").alias("n")))
 
     leaves = rooted.join(nodes.select(F.col("above").alias("node")).distinct(), "node", "left_anti")
-    scored = leaves.select("node.conv_id", "node", "n", (F.col("total") / F.col("n")).alias("score"))
+    scored = leaves.selectExpr("node.conv_id", "node", "n", "total / n AS score")
     chosen = top_per_group(scored, ["conv_id"], [F.desc("score"), F.desc("n"), "node"], per_tree)
     path = ["conv_id", "branch", "score"]
     steps = chosen.withColumnRenamed("position", "branch").select(
@@ -94,5 +94,5 @@ def _climb(reach: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             (F.col("total") + F.coalesce("ahead.total", F.lit(0.0))).alias("total"),
             (F.col("n") + F.coalesce("ahead.n", F.lit(0))).alias("n"),
         )
-        reach = checkpoint(further.unionByName(reach.where(arrived)).hint("rebalance"))
+        reach = written(further.unionByName(reach.where(arrived)))
     return reach.where(arrived), jumps

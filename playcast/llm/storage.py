@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playcast.sources.folders import file_system
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of parts into which the session's shuffles cut their rows."""
@@ -28,12 +30,10 @@ def write_binary(contents: DataFrame, folder: str, suffix: str, **options: objec
     (column,) = contents.columns
     contents.select(F.col(column).cast("string")).write.options(**options).text(folder)
 
-    spark = contents.sparkSession
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = hadoop_path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    for status in files.listStatus(hadoop_path(folder)):
+    files, location = file_system(contents.sparkSession, folder)
+    for status in files.listStatus(location):
         stem, is_part, _ = status.getPath().getName().partition(".txt")
-        if is_part and not files.rename(status.getPath(), hadoop_path(folder, stem + suffix)):
+        if is_part and not files.rename(status.getPath(), location.suffix(f"/{stem}{suffix}")):
             raise OSError(f"could not name {folder}/{stem}{suffix}")
 
 

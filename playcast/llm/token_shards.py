@@ -145,7 +145,7 @@ class TokenShards:
     ) -> TokenShards:
         """Encode ``docs``, whose ids are integers, into a new ``folder``, adding only ``end_id``.
 
-        A null ``doc_id`` comes first, and equal ones are ordered by their texts. Building a shard
+        A null ``doc_id`` comes first, and a hash of the text orders equal ones. Building a shard
         takes about 20 bytes of memory for each of its ``shard_tokens``.
         """
         spark = docs.sparkSession
@@ -158,7 +158,8 @@ class TokenShards:
                 yield pa.record_batch({"content": [_Shard.of(rows).to_bytes(number)]})
 
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        order = ["doc_id", F.xxhash64("text")]
+        in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         contents = in_order.mapInArrow(build, "content binary")
         write_binary(contents, folder, _SUFFIX, maxRecordsPerFile=1)
 

@@ -24,6 +24,7 @@ from playcast.operators.joins import join_summary
 from playcast.session import checkpoint
 
 MIN_REVISIT_BYTES = 1000
+RECORDS_PER_FILE = 10_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _BLANK_LINE = "\r\n\r\n"
@@ -140,7 +141,8 @@ def describe(records: DataFrame) -> DataFrame:
     targets = whole.groupBy(F.col("record_id").alias("target"), "declared").agg(
         F.max("measured").alias("measured")
     )
-    resolved = join_summary(parsed.where(revisits).drop("measured"), targets, ["target", "declared"])
+    referring = parsed.where(revisits).drop("measured")
+    resolved = join_summary(referring, targets, ["target", "declared"])
     return whole.unionByName(resolved).select(
         _page_id(F.col("record_id")).alias("page_id"),
         "measured.*",
@@ -151,13 +153,16 @@ def describe(records: DataFrame) -> DataFrame:
     )
 
 
-def write_files(records: DataFrame, folder: str, compressed: bool = True) -> None:
+def write_files(
+    records: DataFrame, folder: str, compressed: bool = True, per_file: int = RECORDS_PER_FILE
+) -> None:
     """Write ``records`` to a new ``folder`` of ``.warc.gz`` or ``.warc`` files, in any order."""
     write_binary(
         records.select(F.concat("head", "payload").alias("record")),
         folder,
         ".warc.gz" if compressed else ".warc",
         lineSep=_BLANK_LINE,
+        maxRecordsPerFile=per_file,
         compression="gzip" if compressed else "none",
         **{"zlib.compress.level": "BEST_SPEED"},
     )

@@ -37,13 +37,17 @@ def test_the_best_paths_equal_a_walk_from_every_leaf(spark):
 def test_an_orphan_is_a_root_and_a_cycle_has_none(spark):
     links = [(1, 1, 99), (1, 2, 1), (2, 1, 2), (2, 2, 1), (2, 3, 1), (3, 1, 1)]
     found = reply_trees.best_paths(messages(spark, *links))
-    assert sorted(tuples(found, "conv_id", "turn", "role", "text")) == [(1, 0, "", ""), (1, 1, "", "")]
+    turns = sorted(tuples(found, "conv_id", "turn", "role", "text"))
+    assert turns == [(1, 0, "", ""), (1, 1, "", "")]
 
 
 def test_the_template_and_its_mask(spark):
-    tree = [(1, 1, None, "user", "Hi 🎵"), (1, 2, 1, "assistant", "No", 0), (1, 3, 1, "assistant", "<|", 1)]
+    tree = [(1, 1, None, "user", "Hi 🎵")]
+    tree += [(1, 2, 1, "assistant", "No", 0), (1, 3, 1, "assistant", "<|", 1)]
     (found,) = dicts(chat.format_trees(messages(spark, *tree)))
-    assert found["text"] == "<|im_start|>user\nHi 🎵<|im_end|>\n<|im_start|>assistant\n<\\|<|im_end|>\n"
+    assert found["text"] == (
+        "<|im_start|>user\nHi 🎵<|im_end|>\n<|im_start|>assistant\n<\\|<|im_end|>\n"
+    )
     assert [found["text"][span["start"] : span["end"]] for span in found["loss_spans"]] == ["<\\|"]
 
 
@@ -64,4 +68,5 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark, tiny_batches):
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert not tuples(chat.audit(chat.format_trees(reply_trees.as_replies(frame(spark, TURNS, [])))))
+    replies = reply_trees.as_replies(frame(spark, TURNS, []))
+    assert not tuples(chat.audit(chat.format_trees(replies)))

@@ -27,7 +27,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, sample, tmp_path):
         "simhash_near_dedup": clean.replace(" ", "\n"),
         "decontamination": f"{leaky} {table_rows(sample, 'benchmark')[0]['text']}",
     }
-    rows = [{"doc_id": 10**6 + n, "text": text} for n, text in enumerate([clean, *planted.values()])]
+    texts = enumerate([clean, *planted.values()], start=10**6)
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in texts]
     added = pa.Table.from_pylist([*rows, {"doc_id": -1}], tables["documents"].schema)
     tables["documents"] = pa.concat_tables([tables["documents"], added])
     for name, table in tables.items():

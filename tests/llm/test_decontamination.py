@@ -20,7 +20,8 @@ def words_of(text):
 def by_sliding(rows, items, width):
     windows = defaultdict(set)
     for item in items:
-        words, name = words_of(item["text"]), "" if item["item_id"] is None else str(item["item_id"])
+        words = words_of(item["text"])
+        name = "" if item["item_id"] is None else str(item["item_id"])
         for start in range(max(len(words) - width + 1, bool(words))):
             windows[tuple(words[start : start + width])].add(name)
     lengths = set(map(len, windows))
@@ -49,10 +50,10 @@ def test_hits_equal_a_sliding_window(spark, max_broadcast_bytes):
 
 def test_the_sample_equals_a_sliding_window(spark, sample):
     slid = by_sliding(table_rows(sample, "documents"), table_rows(sample, "benchmark"), 10)
-    expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(ids), len(spans))
-        for *counts, spans, ids in slid
-    ]
+    expected = []
+    for *counts, spans, ids in slid:
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((*counts, len(ids), digest, bool(ids), len(spans)))
     assert any(row[2] for row in expected)
     assert sorted(tuples(queries.benchmark_overlaps(spark, sample))) == sorted(expected)
 

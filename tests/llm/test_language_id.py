@@ -35,7 +35,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark):
 
 def test_the_filter_keeps_known_languages_whatever_their_label_and_case(spark):
     filters = LanguageFilters.train(documents(spark, LABELLED))
-    texts = ["the night", "ÜBER DIE STRAßE", "天気がいい", "хорошая погода", "42", None]
+    texts = ["the night", "ÜBER DIE STRAßE", "天気がとてもいいですね", "хорошая погода", "42", None]
     docs = documents(spark, [row | {"lang": "de"} for row in numbered(texts)])
     predicted = [lang for (lang,) in tuples(filters.identify(docs), "lang_pred")]
     assert predicted == ["en", "de", "ja", "en", "und", "und"]

@@ -53,7 +53,8 @@ def test_measurements_equal_a_loop(spark):
 
 @pytest.fixture(scope="module")
 def ledger(spark, tmp_path_factory):
-    docs = documents(spark, numbered([*POOR.values(), "\n".join(LINES), None, "A SHOUT AT YOU ALL"]))
+    texts = [*POOR.values(), "\n".join(LINES), None, "A SHOUT AT YOU ALL"]
+    docs = documents(spark, numbered(texts))
     return quality_rules.write_ledger(docs, f"{tmp_path_factory.mktemp('quality')}/ledger")
 
 

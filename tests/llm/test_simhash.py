@@ -48,8 +48,8 @@ def test_odd_rows(spark):
     prints = {row["doc_id"]: fingerprint(row["text"]) for row in rows}
     classes = classes_by_all_pairs({key: prints[key] for key in prints if key is not None})
     expected = [
-        {"id": row["doc_id"], "print": signed(prints[row["doc_id"]]), "of": classes.get(row["doc_id"])}
-        for row in rows
+        {"id": doc_id, "print": signed(prints[doc_id]), "class": classes.get(doc_id)}
+        for doc_id in (row["doc_id"] for row in rows)
     ]
     assert bag(simhash.near_duplicates(documents(spark, rows))) == bag(expected)
 

@@ -109,7 +109,8 @@ def test_cutting_into_words_changes_no_id(monkeypatch):
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     chance = np.random.default_rng(2)
     toxic = chance.random(60_000) < 0.15
-    hits, false_alarms = np.array([0.8, 0.7, 0.6, 0.7, 0.3]), np.array([0.01, 0.02, 0.01, 0.02, 0.03])
+    hits = np.array([0.8, 0.7, 0.6, 0.7, 0.3])
+    false_alarms = np.array([0.01, 0.02, 0.01, 0.02, 0.03])
     votes = chance.random((len(toxic), 5)) < np.where(toxic[:, None], hits, false_alarms)
     votes = np.column_stack([votes, votes[:, 4]]).astype(np.int64)
     ballots, rows = np.unique(votes, axis=0, return_counts=True)

@@ -47,7 +47,7 @@ def test_pieces_that_span_spaces_are_not_cut(spark):
 
 def test_decoding_skips_what_is_no_id_and_spans_batches(spark, tiny_batches):
     lists = [None, [], [None, 0, 10**9, -1, 1], [2] * 500, [3] * 56, [4]]
-    encoded = frame(spark, "n int, ids array<int>", [{"n": n, "ids": i} for n, i in enumerate(lists)])
+    encoded = frame(spark, "doc_id long, ids array<int>", [{"ids": ids} for ids in lists])
     decoded = [text for _, text in tuples(bpe.decode(encoded, load_tokenizer(WORD_TOKENIZER)))]
     assert decoded == ["", "", '! "', " ".join("#" * 500), " ".join("$" * 56), "%"]
 
