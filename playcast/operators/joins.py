@@ -38,10 +38,11 @@ def narrowed_to(history: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
 
 
 def looked_up(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Like ``narrowed_to`` for one text ``key``, but reading little if few values are wanted."""
-    named = wanted.select(key).distinct().limit(_MAX_NAMED_VALUES + 1).collect()
+    """Exactly the rows of ``history`` with a ``wanted`` text ``key``, filtered as they are read."""
+    values = wanted.select(key).distinct()
+    named = values.limit(_MAX_NAMED_VALUES + 1).collect()
     if len(named) > _MAX_NAMED_VALUES:
-        return narrowed_to(history, wanted, key)
+        return join_summary(narrowed_to(history, wanted, key), values, [key], "left_semi")
     return history.where(F.col(key).isin([value for (value,) in named]))
 
 

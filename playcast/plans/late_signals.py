@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playcast import schemas
 from playcast.functions.clock import utc_date
-from playcast.operators.joins import narrowed_to
+from playcast.operators.joins import looked_up
 from playcast.operators.location import capture_plays
 from playcast.plans.warehouse import Warehouse
 from playcast.session import checkpoint, in_parallel
@@ -84,7 +84,7 @@ class CapturedHistory:
         self._add(self._counted, observations, deliveries)
         devices = observations.select("device_id").union(deliveries.select("device_id"))
         *signals, stored = (
-            narrowed_to(table.read(), devices, "device_id")
+            looked_up(table.read(), devices, "device_id")
             for table in (*self._counted, self.plays.create())
         )
         changes = play_changes(stored, capture_plays(*signals), _KEYS)

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from playcast import schemas
 from playcast.operators import recommits
-from playcast.operators.joins import looked_up, narrowed_to
+from playcast.operators.joins import looked_up
 from playcast.operators.listening import (
     PLAY_THRESHOLD,
     player_signals,
@@ -143,11 +143,11 @@ class PlayStream(ABC):
         if not self.too_late.files():
             return
         last, late = self._buffer.last_number(), self.too_late.read()
-        signals = narrowed_to(self._signals_of(*history).to(self._signal), late, "device_id")
+        signals = looked_up(self._signals_of(*history).to(self._signal), late, "device_id")
         filed = self.warehouse.table(
             f"live/{self.name}", schemas.extend(self.schema).add(BATCH.name, "string"), [BATCH]
         )
-        stored = narrowed_to(filed.read(F.col(BATCH.name) != str(last + 1)), late, "device_id")
+        stored = looked_up(filed.read(F.col(BATCH.name) != str(last + 1)), late, "device_id")
         is_settled = F.col("at_us") < self._buffer.settled_after(last)
         with self._settled(checkpoint(signals.where(is_settled))) as (plays, carried):
             changes = play_changes(stored, plays.select(*self.schema.names), self.keys)

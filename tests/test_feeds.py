@@ -37,6 +37,7 @@ def test_equal_counts_do_not_hide_a_broken_load(spark):
     landed = frame(spark, schemas.PLAYS, [play("a"), play("a"), whole])
     stored = frame(spark, schemas.PLAYS, [play("a"), play("b"), whole, old])
     assert sorted(tuples(feeds.load_reconciliation(landed, stored))) == [
-        (DAY, 2, 2, 1, 1, True),
-        (whole["received_at"].date(), 1, 1, 0, 0, False),
+        (old["received_at"].date(), 0, 1, 0, 1, False, "no_raw"),
+        (DAY, 2, 2, 1, 1, True, "differs"),
+        (whole["received_at"].date(), 1, 1, 0, 0, False, "complete"),
     ]

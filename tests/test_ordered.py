@@ -84,3 +84,11 @@ def test_narrowing_broadcasts_only_below_its_bound(spark, monkeypatch):
     assert sorted(tuples(joins.narrowed_to(history, wanted, "id"))) == [(97,), (98,), (99,)]
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     assert joins.narrowed_to(history, wanted, "id") is history
+
+
+def test_a_lookup_is_exact_however_many_values_are_wanted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 600)
+    history = spark.range(2_000).selectExpr("string(id % 1000) AS key")
+    for count in (0, 3, 550, 700):
+        wanted = spark.range(count).selectExpr("string(id) AS key")
+        assert joins.looked_up(history, wanted, "key").count() == 2 * count
