@@ -11,14 +11,18 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playcast.llm import bpe
 from playcast.llm.decontamination import drop_contaminated
 from playcast.llm.language_id import LanguageFilters
-from playcast.llm.queries import held_out, read_table, round_trip_digests
+from playcast.llm.queries import WORD_TOKENIZER, held_out, read_table, round_trip_digests
 from playcast.llm.simhash import drop_near_duplicates
+from playcast.llm.tasks import in_small_batches
+from playcast.llm.tokenizing import load_tokenizer
 from playcast.llm.toxicity import ToxicityModel
-from playcast.session import build_session, scratch_path
+from playcast.session import build_session, scratch_path, written
 
 
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. A third of the labels is left for evaluation."""
     seen = ~held_out(3, 1)
@@ -26,24 +30,34 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return ToxicityModel.train(docs.where(seen), labels).keep_clean(docs)
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that no one language of the corpus fits."""
     return LanguageFilters.train(docs.where(~held_out(4, 2))).keep_recognised(docs)
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash class."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's number of BPE ids, and digests of the ids and of their decoded text."""
-    return round_trip_digests(docs)
+    """Each document's ``token_ids``, their number, and digests of them and their decoded text.
+
+    The ids are stored before they are decoded, so that a task needs only one Python worker.
+    """
+    tokenizer = load_tokenizer(WORD_TOKENIZER)
+    encoded = written(bpe.encode(docs, tokenizer))
+    checked = round_trip_digests(encoded.withColumn("token_ids", encoded.ids), tokenizer)
+    return checked.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
 
 STAGES = [

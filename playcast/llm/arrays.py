@@ -158,6 +158,21 @@ def blocks(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)])]
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], lists: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Batches that each end where their rows and the elements of ``lists`` reach ``size``."""
+    held, room = [], size
+    for batch in batches:
+        while (bounds := list_bounds(batch[lists]) + np.arange(len(batch) + 1))[-1] >= room:
+            cut = int(np.searchsorted(bounds, room))
+            full, held = pa.concat_batches([*held, batch[:cut]]), []
+            yield full
+            room, batch = size, batch[cut:]
+        held.append(batch)
+        room -= bounds[-1]
+    if room < size:
+        yield pa.concat_batches(held)
+
+
 def whole_runs(
     batches: Iterable[pa.RecordBatch], run_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,7 @@ from playcast.llm.arrays import (
     list_bounds,
     pack,
     pack_strings,
+    regrouped,
     run_heads,
     sort_with_order,
     unpack,
@@ -79,28 +80,37 @@ def _word_blocks(split: DataFrame, block_words: int) -> DataFrame:
     @leaving_no_memory
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, numbers = TaskContext.get().partitionId(), count()
-        for batch in batches:
-            for rows in blocks(batch["words"].value_lengths().to_numpy(), block_words):
-                doc_ids, words = batch[rows].columns
-                coded = words.flatten().dictionary_encode()
-                distinct = pack_strings(coded.dictionary)
-                yield pa.record_batch(
-                    {
-                        # With the digest in the key, ids can only ever join the words they are for.
-                        "block": [f"{task}-{next(numbers)}-{xxhash.xxh3_128_hexdigest(distinct)}"],
-                        "doc_ids": as_lists(doc_ids, [0, len(doc_ids)]),
-                        "sizes": [pack(words.value_lengths().to_numpy())],
-                        "codes": [pack(coded.indices.to_numpy())],
-                        "words": [distinct],
-                        "shards": [pack(hash_strings(coded.dictionary) % n_shards)],
-                    }
-                )
+        for block in regrouped(_with_coded_words(batches), "words", block_words):
+            doc_ids, words = block.columns
+            coded = words.flatten()
+            distinct = pack_strings(coded.dictionary)
+            yield pa.record_batch(
+                {
+                    # With the digest in the key, ids can only ever join the words they are for.
+                    "block": [f"{task}-{next(numbers)}-{xxhash.xxh3_128_hexdigest(distinct)}"],
+                    "doc_ids": as_lists(doc_ids, [0, len(doc_ids)]),
+                    "sizes": [pack(words.value_lengths().to_numpy())],
+                    "codes": [pack(coded.indices.to_numpy())],
+                    "words": [distinct],
+                    "shards": [pack(hash_strings(coded.dictionary) % n_shards)],
+                }
+            )
 
     doc_ids = f"doc_ids array<{dict(split.dtypes)['doc_id']}>"
     packed = "sizes binary, codes binary, words binary, shards binary"
     return split.mapInArrow(gather, f"block string, {doc_ids}, {packed}")
 
 
+def _with_coded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words are held as numbers while a block fills; joining parts merges their dictionaries."""
+    for batch in batches:
+        for rows in blocks(batch["words"].value_lengths().to_numpy(), _WORDS_PER_BATCH):
+            doc_ids, words = batch[rows].columns
+            coded = as_lists(words.flatten().dictionary_encode(), list_bounds(words))
+            # A copy, as a slice would keep the whole batch alive.
+            yield pa.record_batch({"doc_id": pa.concat_arrays([doc_ids]), "words": coded})
+
+
 def _requests(word_blocks: DataFrame) -> DataFrame:
     """A row for each block and shard, with the words that the one asks of the other."""
 
@@ -201,6 +211,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def starts(batch: pa.RecordBatch) -> np.ndarray:
         return np.flatnonzero(batch["position"].to_numpy() == 0)
 
+    @leaving_no_memory
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, starts):
             positions, firsts = batch["position"].to_numpy(), starts(batch)

@@ -35,7 +35,13 @@ from playcast.llm.arrays import (
     run_heads,
     sum_by_key,
 )
-from playcast.llm.tasks import BLOCK_BYTES, ids_and_texts, text_blocks, text_size, whole_text
+from playcast.llm.tasks import (
+    LARGE_BLOCK_BYTES,
+    ids_and_texts,
+    text_blocks,
+    text_size,
+    whole_text,
+)
 from playcast.llm.words import split_words
 from playcast.session import checkpoint
 
@@ -148,7 +154,7 @@ class LanguageModel:
         shards = math.ceil((text_size(docs) + 1) / shard_bytes)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches):
+            for block in text_blocks(batches, LARGE_BLOCK_BYTES):
                 for length, _, keys in _Tokens(block["text"]).ngrams(order):
                     distinct, counts = np.unique(keys, return_counts=True)
                     yield _by_shard(length, distinct, shards, counts=counts)
@@ -270,7 +276,7 @@ class LanguageModel:
             scores = scorer.scores(rows["text"].combine_chunks(), lookup)
             return pa.Table.from_struct_array(scores).add_column(0, "doc_id", rows["doc_id"])
 
-        n_blocks = math.ceil((text_size(docs) + 1) / BLOCK_BYTES)
+        n_blocks = math.ceil((text_size(docs) + 1) / LARGE_BLOCK_BYTES)
         block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
         blocks = ids_and_texts(docs).withColumn("block", block)
         asked = blocks.groupBy("block").applyInArrow(

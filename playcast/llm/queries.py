@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from playcast.llm import bpe, decontamination, quality_rules, simhash, warc
 from playcast.llm.language_id import LanguageFilters
 from playcast.llm.language_model import LanguageModel
+from playcast.llm.tasks import in_small_batches
 from playcast.llm.token_shards import TokenShards
 from playcast.llm.tokenizing import load_tokenizer
 from playcast.llm.toxicity import ToxicityModel
@@ -50,24 +52,28 @@ def _marked(results: DataFrame, is_held_out: Column) -> DataFrame:
     return results.select("doc_id", is_held_out.alias("held_out"), *results.columns[1:])
 
 
+@in_small_batches
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of each document under a bigram model of nine tenths of them."""
     docs, unseen = read_table(spark, folder, "documents"), held_out(10, 0)
     return _marked(LanguageModel.train(docs.where(~unseen)).score(docs), unseen)
 
 
+@in_small_batches
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     classes = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+@in_small_batches
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from three quarters of them."""
     docs, unseen = read_table(spark, folder, "documents"), held_out(4, 2)
     return _marked(LanguageFilters.train(docs.where(~unseen)).identify(docs), unseen)
 
 
+@in_small_batches
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from two thirds of them and their labels."""
     docs, unseen = read_table(spark, folder, "documents"), held_out(3, 1)
@@ -75,6 +81,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _marked(ToxicityModel.train(docs.where(~unseen), labels).score(docs), unseen)
 
 
+@in_small_batches
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's WARC record: archived, put together again, written to a file and read back."""
     archive = warc.archive_pages(read_table(spark, folder, "pages"), scratch_path(spark, "archive"))
@@ -83,6 +90,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.describe(warc.read_files(spark, files)).drop("record_id", "url")
 
 
+@in_small_batches
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in the stream of token ids, as read back from wavelet shards."""
     docs, tokenizer = read_table(spark, folder, "documents"), load_tokenizer(BYTE_TOKENIZER)
@@ -91,6 +99,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+@in_small_batches
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measurements, and whether the standard policy keeps it."""
     docs = read_table(spark, folder, "documents")
@@ -110,24 +119,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def round_trip_digests(docs: DataFrame) -> DataFrame:
-    """Encode ``docs`` with the word tokenizer, decode the ids, and digest both."""
-    tokenizer = load_tokenizer(WORD_TOKENIZER)
-    encoded = bpe.encode(docs, tokenizer).withColumns(
+def round_trip_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Replace ``ids`` by their number, their digest and that of their decoded text."""
+    digested = encoded.withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
         }
     )
-    decoded = bpe.decode(encoded, tokenizer)
+    decoded = bpe.decode(digested, tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+@in_small_batches
 def bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE ids, and digests of the ids and of their decoded text."""
-    return round_trip_digests(read_table(spark, folder, "documents"))
+    docs, tokenizer = read_table(spark, folder, "documents"), load_tokenizer(WORD_TOKENIZER)
+    return round_trip_digests(bpe.encode(docs, tokenizer), tokenizer)
 
 
+@in_small_batches
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of which items."""
     index = decontamination.build_index(read_table(spark, folder, "documents"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,14 +17,37 @@ from pyspark.sql import functions as F
 from playcast.llm.arrays import blocks
 
 # A task works on this much text at a time, and needs about twenty times as much memory for it.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+
+# For work that gains much from meeting a word again within its block.
+LARGE_BLOCK_BYTES = 4 << 20
 
 # Rows of a few numbers or a short name each; this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Two large blocks, less some room for the row that goes beyond the limit.
+_BATCH_BYTES = LARGE_BLOCK_BYTES * 15 // 8
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``job`` of a session, which first lowers that session's limit on batches for Python.
+
+    The JVM and every worker keep buffers of a few batches, by default of 64 MiB each. The limit
+    is read when a result is computed, so it has to stay after ``job`` returns.
+    """
+
+    @wraps(job)
+    def limited(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        if spark.conf.get(_BATCH_LIMIT, None) is None:
+            spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+        return job(spark, *args, **options)
+
+    return limited
+
+
 def whole_text(name: str = "text") -> Column:
     """The column ``name`` as the operators see it: never null, and valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -37,6 +63,13 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
 
 
+def _give_back_memory() -> None:
+    """Allocators keep what a task has freed, and an executor keeps its idle workers."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -44,25 +77,28 @@ def text_blocks(
     for batch in batches:
         for block in blocks(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
             yield batch[block]
+    _give_back_memory()
 
 
 def of_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that ``compute`` derives from the column ``text``, a block at a time."""
 
-    def by_block(texts: pa.Array) -> pa.Array:
-        cuts = blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES) or [slice(0)]
-        return pa.concat_arrays([compute(texts[block]) for block in cuts])
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            cuts = blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES) or [slice(0)]
+            yield pa.concat_arrays([compute(texts[block]) for block in cuts])
+        _give_back_memory()
 
     # Marked so that the optimiser does not copy the call into each filter that uses its result.
     return F.arrow_udf(by_block, returns).asNondeterministic()(whole_text())
 
 
 def leaving_no_memory(work: BatchFunction) -> BatchFunction:
-    """``work``, after which Arrow gives back its pool, for jobs that leave many workers idle."""
+    """``work``, which then frees its memory as ``text_blocks`` and ``of_text`` do."""
 
     def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
+        _give_back_memory()
 
     return tidily
 

@@ -14,7 +14,7 @@ places in that alphabet; and the ``doc_ids`` and ``sizes`` of the documents. The
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playcast.llm.arrays import as_lists, blocks, bounds_of, list_bounds
+from playcast.llm.arrays import as_lists, blocks, bounds_of, regrouped
 from playcast.llm.byte_level import TextEncoder
 from playcast.llm.storage import read_binary, write_binary
-from playcast.llm.tasks import broadcast_if_few, share, text_blocks, whole_text
+from playcast.llm.tasks import LARGE_BLOCK_BYTES, broadcast_if_few, share, text_blocks, whole_text
 from playcast.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 22
@@ -109,20 +109,6 @@ def _encoded(block: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> pa.Rec
     return pa.record_batch({"doc_id": block["doc_id"], "ids": ended})
 
 
-def _in_shards(encoded: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    """Close a shard after the document with which it reaches ``shard_tokens``."""
-    held, room = [], shard_tokens
-    for batch in encoded:
-        while (bounds := list_bounds(batch["ids"]))[-1] >= room:
-            cut = int(np.searchsorted(bounds, room))
-            yield pa.concat_batches([*held, batch[:cut]])
-            held, room, batch = [], shard_tokens, batch[cut:]
-        held.append(batch)
-        room -= bounds[-1]
-    if room < shard_tokens:
-        yield pa.concat_batches(held)
-
-
 def _header_number(offset: int) -> Column:
     return F.conv(F.hex(F.substring("content", offset + 1, 8)), 16, 10).cast("long")
 
@@ -152,9 +138,10 @@ class TokenShards:
         encoder = share(spark, TextEncoder(tokenizer))
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoded = (_encoded(rows, encoder.value, end_id) for rows in text_blocks(batches))
+            in_blocks = text_blocks(batches, LARGE_BLOCK_BYTES)
+            encoded = (_encoded(rows, encoder.value, end_id) for rows in in_blocks)
             first = TaskContext.get().partitionId() << 32
-            for number, rows in enumerate(_in_shards(encoded, shard_tokens), first):
+            for number, rows in enumerate(regrouped(encoded, "ids", shard_tokens), first):
                 yield pa.record_batch({"content": [_Shard.of(rows).to_bytes(number)]})
 
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

@@ -55,7 +55,7 @@ def test_without_false_positives_scores_equal_a_loop(spark, order):
 
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(language_model, "LARGE_BLOCK_BYTES", 10_000)
     model = LanguageModel.train(documents(spark, TRAINING), 3, probes=2, shard_bytes=2_000)
     docs = documents(spark, ROWS)
     assert bag(model.score(docs, max_broadcast_bytes=0)) == bag(model.score(docs))

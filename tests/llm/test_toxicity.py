@@ -37,7 +37,7 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     ]
     texts = rude + [remark(chance) for _ in range(400)]
     model = ToxicityModel.train(documents(spark, numbered(texts)))
-    assert verdicts(spark, model, *texts) == [1] * 80 + [0] * 400
+    assert verdicts(spark, model, *texts) == [any(sign in text for sign in known) for text in texts]
     unseen = numbered([remark(chance, *["ZORP!"] * 4), remark(chance)])
     (slurred,), (neutral,) = tuples(model.score(documents(spark, unseen)), "score")
     assert slurred > 20 * neutral
