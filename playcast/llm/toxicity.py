@@ -25,12 +25,14 @@ from playcast.llm.label_model import LabelModel, sigmoid
 from playcast.llm.simhash import shingle_hashes
 from playcast.llm.tasks import ids_and_texts, of_text, text_blocks
 from playcast.llm.voters import (
+    SOME_ENDING,
     STEM_LENGTHS,
     STOCK_VOTERS,
     Lexicon,
     TermCounter,
     Voter,
     ballots,
+    letters_of,
     stem_length,
 )
 from playcast.operators.ranking import first_per_group
@@ -195,7 +197,7 @@ def _telling_terms(texts: DataFrame) -> list[str]:
 
     word, toxic, total = F.col("word"), F.col("toxic"), F.col("total")
     stems = [
-        F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*")))
+        F.when(F.length(word) > length, F.concat(F.left(word, F.lit(length)), F.lit(SOME_ENDING)))
         for length in STEM_LENGTHS
     ]
     precision = toxic / total
@@ -236,9 +238,9 @@ def _mined_lexicons(labelled: _Examples) -> list[Lexicon]:
     supported = [labelled.terms[n] for n in np.flatnonzero(labelled.supported())]
     groups: dict[str, list[str]] = {}
     for term in supported:
-        length, stem = stem_length(term), term.rstrip("*")
+        length, stem = stem_length(term), letters_of(term)
         groups.setdefault(f"mined_stems_{length}" if length else "mined_words", []).append(term)
-        taken = [other.rstrip("*") for other in groups.setdefault("mined_clearest", [])]
+        taken = [letters_of(other) for other in groups.setdefault("mined_clearest", [])]
         if not any(stem.startswith(other) or other.startswith(stem) for other in taken):
             groups["mined_clearest"].append(term)
 

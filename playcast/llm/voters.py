@@ -1,8 +1,9 @@
 """Cheap and fallible signs of toxicity: lexicons and patterns that each vote on a text.
 
-A *term* is a lower-case word, or a word's first three to eight letters followed by ``*``. The
-*strength* of some matches is their number over the square root of the text's words, so that a
-passing mention in a long text counts for little.
+A *term* is a lower-case word, or a stem: a word's first three to eight letters and a mark. After
+``*`` any letters may follow. After ``+`` at least one must, which tells insults from the harmless
+word that they are built on. The *strength* of some matches is their number over the square root
+of the text's words, so that a passing mention in a long text counts for little.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from playcast.llm.arrays import owners_of, reduce_lists
 from playcast.llm.words import NOT_ALPHABETIC, split_words
 
 STEM_LENGTHS = range(3, 9)
+ANY_ENDING, SOME_ENDING = "*", "+"
 
 # One match in about a thousand words.
 _ANY_MENTION = 0.03
@@ -42,7 +44,7 @@ class TermCounter:
 
     def strengths(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the term and the strength wherever a text has a term, ordered by text."""
-        owners, cells = owners_of(self.words.bounds), []
+        owners, cells = owners_of(self.words.bounds), [np.zeros(0, np.int64)]
         for words, matched in self._matches(terms):
             term_of = np.full(len(self.vocabulary), -1)
             term_of[words] = matched
@@ -54,19 +56,27 @@ class TermCounter:
 
     def _matches(self, terms: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of term, the distinct words that match one, and which."""
-        for length in (None, *STEM_LENGTHS):
-            own = np.flatnonzero([stem_length(term) == length for term in terms])
-            if length and not len(own):
-                continue
-            wanted = pa.array([terms[n].rstrip("*") for n in own], pa.large_string())
+        kinds: dict[tuple[int | None, bool], list[int]] = {}
+        for n, term in enumerate(terms):
+            kinds.setdefault((stem_length(term), term.endswith(SOME_ENDING)), []).append(n)
+        for (length, needs_ending), own in kinds.items():
+            wanted = pa.array([letters_of(terms[n]) for n in own], pa.large_string())
             cut = pc.utf8_slice_codeunits(self.vocabulary, 0, length) if length else self.vocabulary
             places = pc.index_in(cut, wanted).fill_null(-1).to_numpy()
-            yield np.flatnonzero(places >= 0), own[places[places >= 0]]
+            matches = places >= 0
+            if needs_ending:
+                matches &= np.asarray(pc.not_equal(cut, self.vocabulary))
+            yield np.flatnonzero(matches), np.array(own)[places[matches]]
+
+
+def letters_of(term: str) -> str:
+    """A term without its mark."""
+    return term.rstrip(ANY_ENDING + SOME_ENDING)
 
 
 def stem_length(term: str) -> int | None:
     """The number of letters in a stem; ``None`` for a whole word."""
-    return len(term) - 1 if term.endswith("*") else None
+    return len(term) - 1 if term.endswith((ANY_ENDING, SOME_ENDING)) else None
 
 
 class Lexicon(NamedTuple):

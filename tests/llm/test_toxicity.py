@@ -57,6 +57,18 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert tuples(model.keep_clean(docs)) == tuples(docs)[len(rude) :]
 
 
+def test_insults_are_told_from_the_harmless_word_they_are_built_on(spark):
+    chance = random.Random(8)
+    insults = [f"zorp{first}{second}" for first in "aeiou" for second in "bdgklmnp"]
+    rude = [remark(chance, *insults[n : n + 2]) for n in range(0, len(insults), 2)]
+    rows = numbered(rude + [remark(chance, *["zorp"] * (n % 3)) for n in range(300)])
+    labels = [{"doc_id": n, "toxic": int(n < len(rude))} for n in range(len(rows))]
+    docs = documents(spark, rows)
+    model = ToxicityModel.train(docs, frame(spark, "doc_id long, toxic int", labels))
+    unseen = remark(chance, "zorpish", "zorpy"), remark(chance, "zorp", "zorp", "zorp")
+    assert verdicts(spark, model, *unseen) == [1, 0]
+
+
 def test_odd_rows_are_scored_and_left_alone(spark):
     rows = odd_rows()
     found = dicts(ToxicityModel.train(documents(spark, rows)).score(documents(spark, rows)))
