@@ -156,16 +156,29 @@ def describe(records: DataFrame) -> DataFrame:
 def write_files(
     records: DataFrame, folder: str, compressed: bool = True, per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Write ``records`` to a new ``folder`` of ``.warc.gz`` or ``.warc`` files, in any order."""
-    write_binary(
-        records.select(F.concat("head", "payload").alias("record")),
-        folder,
-        ".warc.gz" if compressed else ".warc",
-        lineSep=_BLANK_LINE,
-        maxRecordsPerFile=per_file,
-        compression="gzip" if compressed else "none",
-        **{"zlib.compress.level": "BEST_SPEED"},
-    )
+    """Write ``records`` to a new ``folder`` of ``.warc.gz`` or ``.warc`` files, in any order.
+
+    Each record is compressed by itself, as the standard advises, so a reader can start at any.
+    """
+    content, suffix, ending = F.concat("head", "payload"), ".warc", _BLANK_LINE
+    if compressed:
+        content, suffix, ending = F.arrow_udf(_gzip_members, "binary")(content), ".warc.gz", "\0"
+    stored = records.select(content.alias("record"))
+    write_binary(stored, folder, suffix, lineSep=ending, maxRecordsPerFile=per_file)
+
+
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member, less the zero byte that the writer puts after every value.
+
+    A member ends in the highest byte of its size. Where that is not zero, from 16 MiB on, an
+    empty member follows.
+    """
+
+    def member(record: pa.Scalar) -> bytes:
+        packed = gzip.compress(record.as_py() + _BLANK_LINE.encode(), compresslevel=1, mtime=0)
+        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+
+    return pa.array(map(member, records), pa.binary())
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -54,6 +55,31 @@ def test_records_survive_being_files(spark, stored, tmp_path, compressed):
     assert bag(warc.read_files(spark, f"{tmp_path}/files")) == bag(stored.records())
 
 
+def test_each_record_is_a_gzip_member_of_its_own(stored, tmp_path):
+    warc.write_files(stored.records(), f"{tmp_path}/files")
+    members = []
+    for file in tmp_path.glob("files/*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            reader = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            members.append(reader.decompress(rest))
+            assert reader.eof
+            rest = reader.unused_data
+    expected = [head + payload + b"\r\n\r\n" for head, payload in tuples(stored.records())]
+    assert sorted(members) == sorted(expected)
+
+
+def test_records_of_over_16_mib_survive_compression(spark, tmp_path):
+    size = 17 << 20
+    head = f"WARC/1.1\r\nContent-Length: {size}\r\n\r\n".encode()
+    payload = F.repeat(F.col("id").cast("string"), size).cast("binary").alias("payload")
+    records = spark.range(2, numPartitions=1).select(F.lit(head).alias("head"), payload)
+    warc.write_files(records, f"{tmp_path}/files")
+    digests = ["head", F.sha1("payload")]
+    found = warc.read_files(spark, f"{tmp_path}/files")
+    assert bag(found.select(*digests)) == bag(records.select(*digests))
+
+
 def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     def record(kind, block):
         fields = b"content-type:%s\r\nX-Odd:  \xff\r\nCONTENT-LENGTH: %d" % (kind, len(block))
