@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +33,13 @@ from playcast.llm.arrays import (
     extend_keys,
     hash_strings,
     owners_of,
+    pack,
+    pack_strings,
     reduce_lists,
     run_heads,
     sum_by_key,
+    unpack,
+    unpack_strings,
 )
 from playcast.llm.tasks import (
     LARGE_BLOCK_BYTES,
@@ -247,12 +253,15 @@ class LanguageModel:
     def _score_at_shards(
         self, docs: DataFrame, scorer: _Scorer, shards: int, probes: int
     ) -> DataFrame:
-        def ask(rows: pa.Table) -> pa.Table:
-            ngrams = _Tokens(rows["text"].combine_chunks()).ngrams(scorer.order)
-            asked = pa.Table.from_batches(
-                [_by_shard(length, np.unique(keys), shards) for length, _, keys in ngrams]
-            )
-            return asked.append_column("block", pa.repeat(rows["block"][0], len(asked)))
+        """Send each block's distinct keys to the shards, and join the counts back to the block."""
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _rows_of(batches):
+                tokens = _Tokens(unpack_strings(block["texts"].as_py()))
+                for length, _, keys in tokens.ngrams(scorer.order):
+                    keys = np.sort(keys)
+                    asked = _by_shard(length, keys[run_heads(keys)], shards)
+                    yield asked.append_column("block", pa.repeat(block["block"], len(asked)))
 
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
             (shard,) = stored.to_pylist()
@@ -265,34 +274,56 @@ class LanguageModel:
                 _exact_counts(*tokens, keys),
                 count_filter.estimate_counts(data, start, start + len(data), keys, probes),
             )
+            # The middle of a level can be a half. Doubled, most counts pack into under a byte.
+            doubled = (2 * counts).astype(np.int64)
+            packed = [pack(doubled[first:end]) for first, end in pairwise(bounds)]
             answers = asked.select(["block", "shard", "length"])
-            return answers.append_column("counts", as_lists(counts, bounds))
-
-        def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            def lookup(length: int, _: np.ndarray) -> np.ndarray:
-                own = answers.filter(pc.field("length") == length)
-                return _flat(own.sort_by("shard"), "counts")
-
-            scores = scorer.scores(rows["text"].combine_chunks(), lookup)
-            return pa.Table.from_struct_array(scores).add_column(0, "doc_id", rows["doc_id"])
+            return answers.append_column("doubled", pa.array(packed, pa.binary()))
 
-        n_blocks = math.ceil((text_size(docs) + 1) / LARGE_BLOCK_BYTES)
-        block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
-        blocks = ids_and_texts(docs).withColumn("block", block)
-        asked = blocks.groupBy("block").applyInArrow(
-            ask, "shard long, length long, keys array<long>, block long"
-        )
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _rows_of(batches):
+                texts = unpack_strings(block["texts"].as_py())
+                scores = scorer.scores(texts, partial(_answered, block["answers"].as_py()))
+                doc_ids = block["doc_ids"].values
+                yield pa.RecordBatch.from_struct_array(scores).add_column(0, "doc_id", doc_ids)
+
+        blocks = _stored_blocks(docs)
+        asked = blocks.mapInArrow(ask, "shard long, length long, keys array<long>, block long")
         # Each copy of a shard serves as many blocks as there are shards: one block's worth of keys.
-        asked = asked.withColumn("copy", F.floor(F.col("block") / shards))
-        copies = F.sequence(F.lit(0).cast("long"), F.lit((n_blocks - 1) // shards))
-        served = self.shards.withColumn("copy", F.explode(copies))
+        copies = max(round(blocks.count() / shards), 1)
+        asked = asked.withColumn("copy", F.pmod(F.hash("block"), copies))
+        served = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         answers = (
             asked.groupBy("shard", "copy")
             .cogroup(served.groupBy("shard", "copy"))
-            .applyInArrow(answer, "block long, shard long, length long, counts array<double>")
-        )
-        return (
-            blocks.groupBy("block")
-            .cogroup(checkpoint(answers).groupBy("block"))
-            .applyInArrow(score, f"doc_id {dict(blocks.dtypes)['doc_id']}, {_SCORES}")
+            .applyInArrow(answer, "block long, shard long, length long, doubled binary")
+            .repartition("block")
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("shard", "length", "doubled")).alias("answers"))
+            .withColumn("answers", F.sort_array("answers"))
         )
+        joined = blocks.join(answers.hint("merge"), "block")
+        return joined.mapInArrow(score, f"doc_id {dict(docs.dtypes)['doc_id']}, {_SCORES}")
+
+
+def _stored_blocks(docs: DataFrame) -> DataFrame:
+    """A row per ``block`` of documents, formed where they are read, with compressed ``texts``."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, LARGE_BLOCK_BYTES):
+            doc_ids = as_lists(block["doc_id"], [0, len(block)])
+            yield pa.record_batch({"doc_ids": doc_ids, "texts": [pack_strings(block["text"])]})
+
+    fields = f"doc_ids array<{dict(docs.dtypes)['doc_id']}>, texts binary"
+    blocks = ids_and_texts(docs).mapInArrow(compress, fields)
+    return checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _answered(answers: list[dict], length: int, _: np.ndarray) -> np.ndarray:
+    """A block's lookup. Its ``answers`` are ordered by shard, and so by key."""
+    own = [unpack(answer["doubled"]) for answer in answers if answer["length"] == length]
+    return np.concatenate([np.zeros(0), *own]) / 2
