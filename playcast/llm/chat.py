@@ -37,15 +37,17 @@ def format_trees(
 ) -> DataFrame:
     """Format each path that ``reply_trees.best_paths`` chooses as one conversation.
 
-    Gives ``conv_id``, ``branch``, ``score``, ``part``, ``n_turns``, ``text`` and ``loss_spans``:
-    where the texts of ``learned_role`` start and end, in code points from 0. A conversation of
-    more than ``turns_per_row`` turns goes on in further rows, which ``part`` numbers from 0.
+    Gives ``conv_id``, ``branch``, ``n_parts``, ``part``, ``score``, ``n_turns``, ``text`` and
+    ``loss_spans``: where the texts of ``learned_role`` start and end, in code points from 0. A
+    conversation of more than ``turns_per_row`` turns takes ``n_parts`` rows, numbered from 0.
     """
-    keys = ["conv_id", "branch", "score", "part"]
+    # With the score among the keys, Spark would not let the grouping use the window's shuffle.
+    keys = ["conv_id", "branch", "n_parts", "part"]
     opening = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     body = F.regexp_replace("text", r"<(\\*\|)", r"<\\$1")
     turns = best_paths(messages, per_tree).withColumns(
         {
+            "n_parts": F.ceil(F.col("length") / turns_per_row),
             "part": F.floor(F.col("turn") / turns_per_row),
             "skipped": F.length(opening),
             "text": F.concat(opening, body, F.lit(f"{TURN_END}\n")),
@@ -61,6 +63,7 @@ def format_trees(
         turns.withColumn("span", F.when(F.col("role") == learned_role, span))
         .groupBy(*keys)
         .agg(
+            F.max("score").alias("score"),
             F.count("*").alias("n_turns"),
             F.array_join(in_order["text"], "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
@@ -83,7 +86,8 @@ def audit(formatted: DataFrame) -> DataFrame:
 
     Gives ``conv_id``, ``branch``, ``n_turns``, ``turns_sha256`` (of each role and text, each with
     a line feed), ``loss_chars`` and ``loss_sha256`` (of the masked texts, unescaped), and
-    ``formatted_chars``. The parts of a conversation stream through, so its length does not matter.
+    ``formatted_chars``. Only conversations of several parts are shuffled. Their parts stream
+    through in order, so their length does not matter.
     """
     keys = ["conv_id", "branch"]
     digests = StructType.fromDDL(
@@ -105,8 +109,12 @@ def audit(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = formatted.repartition(*keys).sortWithinPartitions(*keys, "part")
-    return in_order.select(*keys, "text", "loss_spans").mapInArrow(read, schema)
+    def digested(parts: DataFrame) -> DataFrame:
+        return parts.select(*keys, "text", "loss_spans").mapInArrow(read, schema)
+
+    is_whole = F.col("n_parts") == 1
+    in_order = formatted.where(~is_whole).repartition(*keys).sortWithinPartitions(*keys, "part")
+    return digested(formatted.where(is_whole)).union(digested(in_order))
 
 
 def _digests(parts: Iterable[dict]) -> dict[str, object]:

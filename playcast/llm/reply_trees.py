@@ -6,14 +6,19 @@ Messages have a ``conv_id``, a ``message_id`` within it, the ``parent_id`` that
 Paths are found by joining the messages with themselves, each time doubling how far a message
 sees towards its root, so a depth of ``d`` takes ``log2(d)`` joins. These carry ids and sums only.
 Every path is ranked, but only the chosen ones are spelled out, and no tree is gathered in a task.
+Texts are read last and shuffled once, unless they have to settle a tie between rows. The input is
+read several times, so store it first if it is costly to compute.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcast.llm.tasks import whole_text
+from playcast.llm.tasks import broadcast_if_few, whole_text
+from playcast.operators.ordered import Previous, ordered_groups
 from playcast.operators.ranking import first_per_group, numbered, top_per_group
 from playcast.session import checkpoint, written
 
@@ -23,26 +28,28 @@ def as_replies(turns: DataFrame) -> DataFrame:
 
     Every row stays, repeats included. A null turn comes last; role and text order equal turns.
     """
-    said = turns.select("conv_id", "turn", *_role_and_text())
-    ordered = numbered(said, ["conv_id"], [F.col("turn").isNull(), "turn", "role", "text"])
-    return ordered.select(
-        "conv_id",
-        F.col("position").alias("message_id"),
-        F.nullif(F.col("position") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
+    said = turns.select("conv_id", "turn", *_role_and_text(), F.lit(1).alias("position"))
+    placed = _with_ties_settled(
+        said,
+        F.struct("conv_id", "turn"),
+        lambda tied: numbered(tied.drop("position"), ["conv_id", "turn"], ["role", "text"]),
     )
+    # A row knows this id without its neighbours, so reading its text needs no window.
+    place = F.struct(F.col("turn").isNull().alias("is_last"), "turn", "position")
+    messages = placed.select("conv_id", place.alias("message_id"), "role", "text")
+    in_order = ordered_groups(messages, ["conv_id"], ["message_id"])
+    replies = in_order.running(parent_id=Previous(F.col("message_id"))).rows
+    return replies.withColumn("score", F.lit(0.0))
 
 
 def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The turns of the ``per_tree`` paths of each ``conv_id`` with the highest mean score.
 
-    Gives ``conv_id``, ``branch`` (1 for the best), its ``score``, and ``turn`` (from 0), ``role``
-    and ``text``. Ties go to the longer path, then to the smaller leaf id. A null score is 0, a
-    null role or text is empty, and a null ``conv_id`` is a tree like any other. Of rows with one
-    id the best scored counts. A message whose parent is missing is a root; those that lead into
-    a cycle have no root and are left out.
+    Gives ``conv_id``, ``branch`` (1 for the best), its ``score`` and ``length``, and ``turn``
+    (from 0), ``role`` and ``text``. Ties go to the longer path, then to the smaller leaf id. A
+    null score is 0, a null role or text is empty, and a null ``conv_id`` is a tree like any other.
+    Of rows with one id the best scored counts. A message whose parent is missing is a root; those
+    that lead into a cycle have no root and are left out.
     """
     parent = _key(F.col("parent_id").cast(messages.schema["message_id"].dataType))
     keyed = messages.select(
@@ -51,21 +58,42 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("total"),
         *_role_and_text(),
     )
-    nodes = checkpoint(first_per_group(keyed, ["node"], [F.desc("total"), "above", "role", "text"]))
-    rooted, jumps = _climb(nodes.select("node", "above", "total", F.lit(1).cast("long").alias("n")))
+    best_first = [F.desc("total"), "above", "role", "text"]
+    nodes = _with_ties_settled(
+        keyed, F.col("node"), lambda tied: first_per_group(tied, ["node"], best_first)
+    )
+    links = written(nodes.select("node", "above", "total", F.lit(1).cast("long").alias("n")))
+    rooted, jumps = _climb(links)
 
-    leaves = rooted.join(nodes.select(F.col("above").alias("node")).distinct(), "node", "left_anti")
+    leaves = rooted.join(links.select(F.col("above").alias("node")).distinct(), "node", "left_anti")
     scored = leaves.selectExpr("node.conv_id", "node", "n", "total / n AS score")
     chosen = top_per_group(scored, ["conv_id"], [F.desc("score"), F.desc("n"), "node"], per_tree)
-    path = ["conv_id", "branch", "score"]
-    steps = chosen.withColumnRenamed("position", "branch").select(
-        *path, "node", (F.col("n") - 1).alias("turn")
+    path = ["conv_id", "branch", "score", "length"]
+    steps = chosen.withColumnsRenamed({"position": "branch", "n": "length"}).select(
+        *path, "node", (F.col("length") - 1).alias("turn")
     )
     # Every distance from the leaf is one sum of distinct powers of two, so no step comes twice.
     for level, jump in reversed(list(enumerate(jumps))):
         both = f"stack(2, node, turn, above, turn - {1 << level}) AS (node, turn)"
         steps = steps.join(jump, "node", "left").selectExpr(*path, both).where(F.col("turn") >= 0)
-    return steps.join(nodes, "node").select(*path, "turn", "role", "text")
+    return written(steps).join(nodes, "node").select(*path, "turn", "role", "text")
+
+
+def _with_ties_settled(
+    rows: DataFrame, key: Column, settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rows``, of which those that share a ``key`` have gone through ``settle``.
+
+    Keys are compared by their hashes, so ``settle`` must leave a row without a rival as it is.
+    """
+    digest = F.xxhash64(key)
+    counts = rows.groupBy(digest.alias("shared")).count()
+    shared = checkpoint(counts.where(F.col("count") > 1).select("shared"))
+    if shared.isEmpty():
+        return rows
+    shared, is_shared = broadcast_if_few(shared), digest == F.col("shared")
+    settled = written(settle(rows.join(shared, is_shared, "left_semi")))
+    return rows.join(shared, is_shared, "left_anti").unionByName(settled)
 
 
 def _role_and_text() -> list[Column]:

@@ -67,6 +67,29 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark, tiny_batches):
     assert found[:6] == (None, 1, len(log), digests[0], len(learned), digests[1])
 
 
+def test_a_conversation_with_most_rows_is_read_back_beside_short_ones(spark, splitting):
+    sizes = {1: 40, 2: 3, 3: 4, 4: 1}
+    rows = [
+        {"conv_id": conv_id, "turn": n, "role": "user", "text": f"{conv_id}.{n}"}
+        for conv_id, size in sizes.items()
+        for n in reversed(range(size))
+    ]
+    replies = reply_trees.as_replies(frame(spark, TURNS, rows))
+    found = chat.audit(chat.format_trees(replies, turns_per_row=3))
+
+    def digest(conv_id):
+        turns = "".join(f"user\n{conv_id}.{n}\n" for n in range(sizes[conv_id]))
+        return conv_id, hashlib.sha256(turns.encode()).hexdigest()
+
+    assert sorted(tuples(found, "conv_id", "turns_sha256")) == list(map(digest, sizes))
+
+
+def test_texts_pass_no_window_on_their_way_to_the_paths(spark, capsys):
+    rows = [{"conv_id": 1, "turn": n, "role": "user", "text": "Hi"} for n in range(2)]
+    reply_trees.best_paths(reply_trees.as_replies(frame(spark, TURNS, rows))).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_no_turns_give_no_conversations(spark):
     replies = reply_trees.as_replies(frame(spark, TURNS, []))
     assert not tuples(chat.audit(chat.format_trees(replies)))
