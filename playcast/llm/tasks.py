@@ -25,24 +25,30 @@ LARGE_BLOCK_BYTES = 4 << 20
 # Rows of a few numbers or a short name each; this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Two large blocks, less some room for the row that goes beyond the limit.
-_BATCH_BYTES = LARGE_BLOCK_BYTES * 15 // 8
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_WORKER_LIMITS = {
+    # Two large blocks, less some room for the row that goes beyond the limit.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(LARGE_BLOCK_BYTES * 15 // 8),
+    # A block takes seconds, so a worker that neither reads nor writes for this long is stuck.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "180",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """``job`` of a session, which first lowers that session's limit on batches for Python.
+    """``job`` of a session, which first sets those limits on Python workers that it lacks.
 
-    The JVM and every worker keep buffers of a few batches, by default of 64 MiB each. The limit
-    is read when a result is computed, so it has to stay after ``job`` returns.
+    By default, the JVM and every worker keep a few batches of 64 MiB each, and a stuck worker
+    holds its job for ever instead of failing a task that Spark would run again. The limits are
+    read when a result is computed, so they have to stay after ``job`` returns.
     """
 
     @wraps(job)
     def limited(spark: SparkSession, *args: object, **options: object) -> DataFrame:
-        if spark.conf.get(_BATCH_LIMIT, None) is None:
-            spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+        for setting, value in _WORKER_LIMITS.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
         return job(spark, *args, **options)
 
     return limited
