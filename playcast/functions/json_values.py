@@ -51,6 +51,18 @@ def bare_nan_as_null(text: Column | str) -> Column:
     return F.regexp_replace(text, rf'\G((?:[^"N]++|{_STRING})*+)NaN', "$1null")
 
 
+def nesting_depth(text: Column) -> Column:
+    """The most lists and objects that are open at once in JSON ``text``."""
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}?|[^"\[\]{{}}]++', ""), "")
+
+    def step(levels: Column, bracket: Column) -> Column:
+        now = levels["now"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(now, levels["most"]).alias("most"))
+
+    outside = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(brackets, outside, step)["most"]
+
+
 def as_text(value: Column) -> Column:
     """A JSON string."""
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))

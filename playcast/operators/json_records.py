@@ -27,6 +27,9 @@ _STRICT_AND_UNLIMITED = {
 # Well below the parser's limit on the length of a name, which no option lifts.
 _LONGEST_NAME = 20_000
 
+# Spark cannot give a more deeply nested value as text, and no option lifts that limit either.
+_DEEPEST_VALUE = 1000
+
 
 def _object_type(names: Sequence[str] | None) -> str:
     if names is None:
@@ -107,6 +110,16 @@ def with_records(files: DataFrame, body: Column, shape: RecordShape, *, lone: bo
     return files.withColumn("records", records).drop("_body", "_inside", "_objects", "_elements")
 
 
+def why_unread(body: Column) -> Column:
+    """Why ``with_records`` found no ``records`` in ``body``; null if it did.
+
+    Depth is an obstacle only inside a wanted field, or in a list that holds more than objects.
+    """
+    too_deep = json_values.nesting_depth(body) > _DEEPEST_VALUE
+    reason = F.when(too_deep, "nested too deeply").otherwise("unreadable body")
+    return F.when(F.col("records").isNull(), reason)
+
+
 def explode_records(files: DataFrame, shape: RecordShape, required: Sequence[str]) -> DataFrame:
     """One typed row for each of a file's ``records``, numbered by ``position``.
 

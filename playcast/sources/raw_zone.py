@@ -16,7 +16,13 @@ from playcast import schemas
 from playcast.functions import json_values
 from playcast.functions.clock import utc_date
 from playcast.functions.raw_keys import key_arrival, key_channel
-from playcast.operators.json_records import RecordShape, explode_records, usable, with_records
+from playcast.operators.json_records import (
+    RecordShape,
+    explode_records,
+    usable,
+    why_unread,
+    with_records,
+)
 from playcast.session import literal_rows
 from playcast.sources.folders import days_from, folders_pattern, load_if_present
 
@@ -103,10 +109,9 @@ def parse_play_files(files: DataFrame) -> DataFrame:
         key_channel("path").alias("source"),
         key_arrival("path").alias("received_at"),
         "records",
+        why_unread(F.col("body")).alias("reason"),
     )
-    reason = F.when(F.col("received_at").isNull(), "unexpected path").when(
-        F.col("records").isNull(), "unreadable body"
-    )
+    reason = F.when(F.col("received_at").isNull(), "unexpected path").otherwise(F.col("reason"))
     graded = listed.withColumn("reason", reason)
     records = explode_records(graded, shape, _required_in(schemas.PLAY_EVENT))
     return records.select("path", "position", *schemas.PLAYS.names, "reason")
@@ -130,7 +135,7 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
     """One row per record of bodies that are JSON lists of weather hours; ``NaN`` means null."""
     shape = _shape_of(schemas.WEATHER)
     strict = files.withColumn("body", json_values.bare_nan_as_null("body"))
-    listed = with_records(strict, F.col("body"), shape, lone=False).select("path", "records")
-    graded = listed.withColumn("reason", F.when(F.col("records").isNull(), "unreadable body"))
+    listed = with_records(strict, F.col("body"), shape, lone=False)
+    graded = listed.select("path", "records", why_unread(F.col("body")).alias("reason"))
     records = explode_records(graded, shape, _required_in(schemas.WEATHER))
     return records.select("path", "position", *schemas.WEATHER.names, "reason")

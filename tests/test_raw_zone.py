@@ -137,3 +137,12 @@ def test_no_field_of_one_record_costs_the_others(spark):
 
     hour = '[{"lat_bucket": 1, "lon_bucket": 2, "date": "2024-03-18", "hour": 1, "hour": 2}]'
     assert tuples(usable(raw_zone.parse_weather_files(files_of(spark, [hour]))), "hour") == [(2,)]
+
+
+def test_a_file_beyond_the_parsers_depth_is_told_from_a_damaged_one(spark):
+    deep = "[" * 1_100 + "]" * 1_100
+    too_deep = [f'[{{"id": {deep}, "hour": {deep}}}]', f'[7, {{"x": {deep}}}]']
+    cut_off = [f'[{{"id": "{deep}"', f'[{{"id": "{deep}', "[" + "{}," * 1_100]
+    files = files_of(spark, too_deep + cut_off)
+    for parse in (raw_zone.parse_play_files, raw_zone.parse_weather_files):
+        assert bag(parse(files), "reason") == {("nested too deeply",): 2, ("unreadable body",): 3}
