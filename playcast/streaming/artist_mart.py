@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playcast import schemas
 from playcast.functions.clock import utc_date
-from playcast.operators.joins import looked_up
+from playcast.operators.joins import looked_up, narrowed_to
 from playcast.operators.staging import PLAY_COLUMNS, PRECEDENCE, stage_weather
 from playcast.plans.artist_totals import ArtistTotals
 from playcast.plans.warehouse import Warehouse
@@ -39,8 +39,13 @@ class LiveArtistMart:
         return Stream(start(self.warehouse, "artist_mart", sighted, self._apply, every), self.table)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        challengers = checkpoint(least_per_key(batch, ["id"], "first_day", "last_day"))
-        replays = challengers.where(~F.col("is_new"))
+        is_record, is_repeated = F.col("row").isNotNull(), F.col("ever") > 1
+        batch = checkpoint(batch.where(is_record | is_repeated))
+        challengers = batch.where(is_record).select("id", "row.*")
+        # An id that has come only once is no replay, so its record need not meet its count.
+        repeated = narrowed_to(batch, batch.where(is_repeated), "id")
+        per_id = least_per_key(repeated, ["id"], "first_day", "last_day")
+        replays = checkpoint(per_id.where(~F.col("is_new")).select("id", "first_day", "last_day"))
         spans = replays.select("first_day", "last_day").distinct()
         days = spans.select(F.explode(F.sequence("first_day", "last_day").cast("array<string>")))
         holders = checkpoint(

@@ -14,6 +14,7 @@ from playcast.operators.staging import stage_plays
 from playcast.plans import incremental
 from playcast.plans.models import silver_models, stored_silver
 from playcast.queries.common import warehouse_with
+from playcast.queries.streams import stream_artist_mart
 from tests.rows import CODES, HOUR, arrow, at, bag, frame, play, tuples, weather_hour
 
 PLAYS, WIDTH = 400, 8_000
@@ -107,3 +108,9 @@ def test_first_and_last_plays_follow_the_plays_that_are_lost(spark, warehouse, c
     incremental.refresh_artist_mart(warehouse, news, frame(spark, schemas.WEATHER, []))
     rebuilt = plays_by_artist(stored_silver(warehouse)["plays_enriched"])
     assert bag(warehouse.artist_mart.read()) == bag(rebuilt)
+
+
+def test_the_live_mart_shuffles_a_new_play_once(spark, folder_with_wide, copies_shuffled):
+    mart = stream_artist_mart(spark, folder_with_wide("track_name"))
+    assert copies_shuffled() < 1.5
+    assert tuples(mart, "total_plays", "first_played") == [(PLAYS, at(HOUR))]
