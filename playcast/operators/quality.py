@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playcast.operators.joins import flagged, key_digests
 from playcast.schemas import extend
-from playcast.session import literal_rows
+from playcast.session import checkpoint, literal_rows
 
 CHANNELS = ("ios", "lastfm")
 
@@ -70,7 +71,8 @@ def offending_values(
 ) -> DataFrame:
     """One row per check and ``bad_value``, with the ``row_count`` of rows that hold it.
 
-    Each model is read once, however many checks it has.
+    Each model is read once, however many checks it has. Before that, a column that must be unique
+    is counted by its hashes, so that only the values that may repeat are shuffled.
     """
     by_model: dict[str, dict[int, Check]] = {}
     for number, check in enumerate(checks):
@@ -95,20 +97,25 @@ def _listed(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
 
 def _offenders(model: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """The ``number`` of a check, a ``bad_value`` that may break it, and a count of its ``rows``."""
+    key_check = next((n for n, check in checks.items() if check.check_name == "unique"), None)
+    if key_check is not None:
+        key = checks[key_check].column_name
+        model = flagged(model, key, checkpoint(key_digests(model, key, at_least=2)), "_may_repeat")
 
     def suspect(number: int, check: Check) -> Column:
         value = F.col(check.column_name).cast("string")
         found = F.struct(F.lit(number).alias("number"), value.alias("bad_value"))
+        if number == key_check:
+            return F.when(check.suspects() & F.col("_may_repeat"), found)
         return F.when(check.suspects(), found)
 
     findings = F.inline(F.array(*[suspect(*numbered) for numbered in checks.items()]))
     suspects = model.select("*", findings).where(F.col("number").isNotNull())
-    key_check = next((n for n, check in checks.items() if check.check_name == "unique"), None)
     if key_check is None:
         return suspects.select("number", "bad_value", F.lit(1).alias("rows"))
     # With the key itself among the groups, a model that is partitioned by it is not shuffled.
     return (
-        suspects.groupBy(checks[key_check].column_name, "number", "bad_value")
+        suspects.groupBy(key, "number", "bad_value")
         .agg(F.count("*").alias("rows"))
         .where((F.col("number") != key_check) | (F.col("rows") > 1))
         .select("number", "bad_value", "rows")

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from playcast import schemas
-from playcast.operators import joins
+from playcast.operators import joins, quality
 from playcast.operators.marts import plays_by_artist
 from playcast.operators.staging import stage_plays
-from playcast.plans import incremental
+from playcast.plans import incremental, runs
 from playcast.plans.models import silver_models, stored_silver
 from playcast.queries.common import warehouse_with
 from playcast.queries.streams import stream_artist_mart
+from playcast.sources.providers import RecordedProvider
 from tests.rows import CODES, HOUR, arrow, at, bag, frame, play, tuples, weather_hour
 
 PLAYS, WIDTH = 400, 8_000
@@ -114,3 +115,18 @@ def test_the_live_mart_shuffles_a_new_play_once(spark, folder_with_wide, copies_
     mart = stream_artist_mart(spark, folder_with_wide("track_name"))
     assert copies_shuffled() < 1.5
     assert tuples(mart, "total_plays", "first_played") == [(PLAYS, at(HOUR))]
+
+
+def test_a_catch_up_shuffles_no_id_to_check_it(spark, folder_with_wide, copies_shuffled):
+    warehouse = warehouse_with(spark, folder_with_wide("id"), *BRONZE)
+    provider = RecordedProvider(frame(spark, schemas.WEATHER_RESPONSES, []))
+    done = runs.catch_up(warehouse, frame(spark, schemas.RAW_FILES, []), provider)
+    assert copies_shuffled() < 1.5
+    assert done.failed_checks == []
+
+
+def test_a_repeated_id_is_found_without_shuffling_others(spark, folder_with_wide, copies_shuffled):
+    plays = spark.read.parquet(f"{folder_with_wide('id')}/bronze_plays.parquet")
+    found = quality.offending_values({"plays": plays}, [quality.Check("plays", "id", "unique")])
+    assert tuples(found, "bad_value", "row_count") == [(plays.first().id, 2)]
+    assert copies_shuffled() < 0.5
