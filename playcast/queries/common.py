@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playcast.operators.enrichment import enrich_plays
-from playcast.operators.staging import earliest_plays, stage_plays, stage_weather
+from playcast.operators.staging import earliest_plays, stage_in_place, stage_weather
 from playcast.plans.models import Models, silver_models
 from playcast.plans.warehouse import Warehouse
 from playcast.session import in_parallel
@@ -32,7 +32,7 @@ def silver(spark: SparkSession, folder: str) -> Models:
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched plays of the input."""
     plays, weather, codes = bronze(spark, folder)
-    return enrich_plays(stage_plays(plays), stage_weather(weather), codes)
+    return enrich_plays(stage_in_place(plays), stage_weather(weather), codes)
 
 
 def unique_plays(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

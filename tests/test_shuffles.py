@@ -13,7 +13,8 @@ from playcast.operators.marts import plays_by_artist
 from playcast.operators.staging import stage_plays
 from playcast.plans import incremental, runs
 from playcast.plans.models import silver_models, stored_silver
-from playcast.queries.common import warehouse_with
+from playcast.queries.common import enriched, warehouse_with
+from playcast.queries.models import local_clock_models
 from playcast.queries.streams import stream_artist_mart
 from playcast.sources.providers import RecordedProvider
 from tests.rows import CODES, HOUR, arrow, at, bag, frame, play, tuples, weather_hour
@@ -130,3 +131,14 @@ def test_a_repeated_id_is_found_without_shuffling_others(spark, folder_with_wide
     found = quality.offending_values({"plays": plays}, [quality.Check("plays", "id", "unique")])
     assert tuples(found, "bad_value", "row_count") == [(plays.first().id, 2)]
     assert copies_shuffled() < 0.5
+
+
+def test_publishing_and_reading_each_shuffle_plays_once(spark, folder_with_wide, copies_shuffled):
+    session, folder = spark.newSession(), folder_with_wide("track_name")
+    # As with a long history, the code list is small enough to broadcast and the weather is not.
+    code_list = Path(folder, "weather_codes.parquet")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 2 * code_list.stat().st_size)
+    assert local_clock_models(session, folder).toArrow().num_rows == PLAYS
+    assert copies_shuffled() < 2.5
+    assert enriched(session, folder).toArrow().num_rows == PLAYS
+    assert copies_shuffled() < 3.5
